@@ -6,13 +6,12 @@ nor the session's time zone changes a result.
 """
 
 from collections.abc import Callable
+from functools import update_wrapper
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fetemart.functions.text import as_column, is_blank
-
-Parser = Callable[[Column | str], Column]
+from fetemart.functions.text import NOT_PADDING
 
 NUMBER_TYPE = "decimal(12,2)"
 
@@ -28,57 +27,84 @@ _ISO_DATE = _MONTH + r"-[0-9]{2}"
 _STAMP = r"[A-Za-z]{3} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+ " + _YEAR
 
 
-def _whole_cell(pattern: str) -> str:
-    return rf"\A[\x00-\x20]*({pattern})[\x00-\x20]*\z"
+class Parser:
+    """A cell format. Call it with a column's name for the parsed column.
+
+    It is written as SQL text so that a whole sheet is parsed by one ``selectExpr``, rather than by
+    hundreds of calls into the JVM.
+    """
 
+    def __init__(self, template: Callable[[str], str]):
+        self.template = template
+        update_wrapper(self, template)
 
-def _cast_if_fits(cell: Column | str, pattern: str, data_type: str) -> Column:
-    cell = as_column(cell)
-    return F.when(cell.rlike(_whole_cell(pattern)), cell.try_cast(data_type))
+    def sql(self, column: str) -> str:
+        """The expression that parses the column."""
+        return self.template(f"`{column}`")
 
+    def __call__(self, column: str) -> Column:
+        return F.expr(self.sql(column))
+
+
+def _whole_cell(pattern: str) -> str:
+    return rf"r'\A[\x00-\x20]*{pattern}[\x00-\x20]*\z'"
 
-def _fitting_text(cell: Column | str, pattern: str) -> Column:
-    """The cell without its padding, or empty text if it does not fit."""
-    return F.regexp_extract(cell, _whole_cell(pattern), 1)
 
+def _cast_if_fits(cell: str, pattern: str, data_type: str, surely_fits: str = "false") -> str:
+    return f"CASE WHEN {surely_fits} OR {cell} RLIKE {_whole_cell(pattern)} THEN try_cast({cell} AS {data_type}) END"
 
-def keep_text(cell: Column | str) -> Column:
+
+@Parser
+def keep_text(cell: str) -> str:
     """Free text, unchanged."""
-    return as_column(cell)
+    return cell
 
 
-def parse_id(cell: Column | str) -> Column:
+@Parser
+def parse_id(cell: str) -> str:
     """Up to 18 digits, as BIGINT."""
-    return _cast_if_fits(cell, _ID, "bigint")
+    # For short text that starts with a digit the cast is strict enough, except that it trims U+007F.
+    plain = f"octet_length({cell}) <= 18 AND {cell} >= '0' AND {cell} < ':' AND NOT contains({cell}, chr(127))"
+    return _cast_if_fits(cell, _ID, "bigint", surely_fits=plain)
 
 
-def parse_count(cell: Column | str) -> Column:
+@Parser
+def parse_count(cell: str) -> str:
     """A whole number of up to 9 digits, as INT."""
     return _cast_if_fits(cell, _COUNT, "int")
 
 
-def parse_number(cell: Column | str) -> Column:
+@Parser
+def parse_number(cell: str) -> str:
     """A number with up to two decimals, as DECIMAL(12,2)."""
     return _cast_if_fits(cell, _NUMBER, NUMBER_TYPE)
 
 
-def parse_iso_date(cell: Column | str) -> Column:
+@Parser
+def parse_iso_date(cell: str) -> str:
     """A real date written ``yyyy-MM-dd``."""
-    return _fitting_text(cell, _ISO_DATE).try_cast("date")
+    return _cast_if_fits(cell, _ISO_DATE, "date")
 
 
-def parse_month(cell: Column | str) -> Column:
+@Parser
+def parse_month(cell: str) -> str:
     """A month written ``yyyy-MM``, as its first day."""
-    return _fitting_text(cell, _MONTH).try_cast("date")
+    return _cast_if_fits(cell, _MONTH, "date")
 
 
-def parse_stamp(cell: Column | str) -> Column:
+@Parser
+def parse_stamp(cell: str) -> str:
     """The wall clock of a stamp like ``Sat Jan 06 00:00:00 WAT 2024``; weekday and zone are ignored."""
-    stamp = _fitting_text(cell, _STAMP)
-    year = F.substring(stamp, -4, 4)
-    month = F.find_in_set(F.substring(stamp, 5, 3), F.lit(_MONTH_NAMES)).cast("string")
-    day_and_time = F.substring(stamp, 9, 11)
-    return F.concat_ws("-", year, month, day_and_time).try_cast("timestamp_ntz")
+    stamp = f"regexp_extract({cell}, {_whole_cell(f'({_STAMP})')}, 1)"
+    numbered = ", ".join(f"'-{number}-'" for number in range(1, 13))
+    month = f"array(NULL, {numbered})[find_in_set(substr({stamp}, 5, 3), '{_MONTH_NAMES}')]"
+    return f"try_cast(concat(substr({stamp}, -4), {month}, substr({stamp}, 9, 11)) AS timestamp_ntz)"
+
+
+@Parser
+def parse_any_date(cell: str) -> str:
+    """The day of a stamp or of an ISO date."""
+    return f"coalesce(date({parse_stamp.template(cell)}), {parse_iso_date.template(cell)})"
 
 
 def format_stamp(moment: Column | str, zone: str = "WAT") -> Column:
@@ -86,16 +112,11 @@ def format_stamp(moment: Column | str, zone: str = "WAT") -> Column:
     return F.date_format(moment, f"EEE MMM dd HH:mm:ss '{zone}' yyyy")
 
 
-def is_valid_date(cell: Column | str) -> Column:
-    """Whether the cell is readable as a stamp or as an ISO date."""
-    return parse_stamp(cell).isNotNull() | parse_iso_date(cell).isNotNull()
-
-
 def strictly(parser: Parser) -> Parser:
     """A parser that fails the job on unreadable text. Blank cells still give null."""
 
-    def parse(cell: Column | str) -> Column:
-        complaint = F.raise_error(F.concat(F.lit("unreadable cell: "), cell))
-        return F.coalesce(parser(cell), F.when(~is_blank(cell), complaint))
+    def template(cell: str) -> str:
+        complaint = f"CASE WHEN {cell} RLIKE r'{NOT_PADDING}' THEN raise_error('unreadable cell: ' || {cell}) END"
+        return f"coalesce({parser.template(cell)}, {complaint})"
 
-    return parse
+    return Parser(template)

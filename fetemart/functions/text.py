@@ -7,6 +7,7 @@ UNKNOWN = "Unknown"
 
 # Spreadsheet cells come padded with spaces and control characters: U+0000 to U+0020.
 _PADDING = "".join(map(chr, range(0x21)))
+NOT_PADDING = r"[^\x00-\x20]"
 
 
 def as_column(column: Column | str) -> Column:
@@ -21,7 +22,8 @@ def trimmed(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null or nothing but padding."""
-    return F.isnull(text) | (trimmed(text) == "")
+    text = as_column(text)
+    return text.isNull() | ~text.rlike(NOT_PADDING)
 
 
 def blank_to_null(text: Column | str) -> Column:

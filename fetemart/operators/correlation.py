@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import pearson
-from fetemart.operators.frames import constant_rows, records
+from fetemart.operators.frames import constant_rows, constants
 
 
 def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -14,12 +14,16 @@ def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
     ``pairs`` counts the rows that have both values, and ``correlation`` is Pearson's over them.
     """
-    names = [{"first": first, "second": second} for first, second in pairs]
-    points = rows.select(
-        records({**pair, "x": F.col(pair["first"]).cast("double"), "y": F.col(pair["second"]).cast("double")} for pair in names)
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    wanted = constants(
+        "first string, second string, i int, j int",
+        ({"first": a, "second": b, "i": columns.index(a), "j": columns.index(b)} for a, b in pairs),
+    )
+    points = rows.select(F.array(*columns).cast("array<double>").alias("values"), wanted).select(
+        "first", "second", F.get("values", "i").alias("x"), F.get("values", "j").alias("y")
     )
     return (
-        points.unionByName(constant_rows(rows.sparkSession, names), allowMissingColumns=True)
+        points.unionByName(constant_rows(rows.sparkSession, wanted), allowMissingColumns=True)
         .groupBy("first", "second")
         .agg(F.regr_count("y", "x").alias("pairs"), pearson("x", "y").alias("correlation"))
     )

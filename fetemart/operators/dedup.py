@@ -4,31 +4,31 @@ Everything here shrinks each group on the map side, before the shuffle, so a key
 a table costs no more than any other. Rows that tie in the order column must be copies.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fetemart.operators.frames import where_present
+
 FIRST_ROW_NO = "first_row_no"
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], pick: Callable, order: str, extra: Sequence[Column]) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], pick: str, order: str, extra: Sequence[Column]) -> DataFrame:
     # One aggregate per column, not one of a struct: Catalyst can then prune the unused ones, and
     # fixed-width columns stay in a hash aggregate.
-    picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
-    for key in keys:
-        rows = rows.where(F.isnotnull(key))
-    return rows.groupBy(*keys).agg(*picked, *extra)
+    picked = [F.expr(f"{pick}(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in keys]
+    return where_present(rows, *keys).groupBy(*keys).agg(*picked, *extra)
 
 
 def first_per_key(rows: DataFrame, *keys: str, order: str = "row_no", extra: Sequence[Column] = ()) -> DataFrame:
     """The first row of each non-null key, with any ``extra`` aggregates over all its rows."""
-    return _pick(rows, keys, F.min_by, order, extra)
+    return _pick(rows, keys, "min_by", order, extra)
 
 
 def last_per_key(rows: DataFrame, *keys: str, order: str = "row_no", extra: Sequence[Column] = ()) -> DataFrame:
     """The last row of each non-null key, with any ``extra`` aggregates over all its rows."""
-    return _pick(rows, keys, F.max_by, order, extra)
+    return _pick(rows, keys, "max_by", order, extra)
 
 
 def first_per_key_ignoring_case(rows: DataFrame, *keys: str) -> DataFrame:

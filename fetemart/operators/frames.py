@@ -1,5 +1,6 @@
 """Small reshaping helpers."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +13,11 @@ def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     return reduce(lambda united, frame: united.unionByName(frame, allowMissingColumns=pad), frames)
 
 
+def where_present(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all these columns. Unlike ``dropna``, each test is pushed down on its own."""
+    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
 def _record_array(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows))
 
@@ -21,9 +27,14 @@ def records(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(_record_array(rows))
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few constant rows, such as the lines that a report has even when its input is empty."""
-    return spark.range(1, numPartitions=1).select(records(rows))
+def constants(schema: str, rows: Iterable[Mapping[str, object]]) -> Column:
+    """Like ``records``, for plain values. They reach the JVM as one literal, however many there are."""
+    return F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>"))
+
+
+def constant_rows(spark: SparkSession, generator: Column) -> DataFrame:
+    """The rows of a constant generator, such as the lines that a report has even for empty input."""
+    return spark.range(1, numPartitions=1).select(generator)
 
 
 def summary_rows(rows: DataFrame, columns: Sequence[str], summary: Iterable[Sequence[object]]) -> DataFrame:

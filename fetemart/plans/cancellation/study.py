@@ -15,7 +15,7 @@ from fetemart.models.forests import SEED, Forest
 from fetemart.models.period_regressors import fit_each, gradient_boosting, least_squares
 from fetemart.operators.correlation import correlate
 from fetemart.operators.dedup import first_per_key
-from fetemart.operators.frames import constant_rows, union_all, with_group_scores
+from fetemart.operators.frames import constant_rows, constants, union_all, with_group_scores
 from fetemart.operators.lookup import lookup
 from fetemart.operators.numbering import number_rows
 from fetemart.operators.quantiles import median
@@ -157,5 +157,8 @@ def cancellation_rate_histogram(spark: SparkSession, source_dir: str) -> DataFra
     counts = rates.groupBy(sum(edge.cast("int") for edge in reached).alias("bin")).agg(
         F.sum("services").alias("services"), F.sum(F.col("services") * F.col("total")).alias("reservations")
     )
-    bins = ({"bin": i, "lower_edge": float(edges[i]), "upper_edge": float(edges[i + 1])} for i in range(RATE_BINS))
+    bins = constants(
+        "bin int, lower_edge double, upper_edge double",
+        ({"bin": i, "lower_edge": float(edges[i]), "upper_edge": float(edges[i + 1])} for i in range(RATE_BINS)),
+    )
     return constant_rows(spark, bins).where(F.lit(any(extremes))).join(counts, "bin", "left").fillna(0)

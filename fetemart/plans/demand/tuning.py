@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fetemart.functions import errors
 from fetemart.models.forecasting import forecast
-from fetemart.operators.frames import constant_rows, records, with_group_scores
+from fetemart.operators.frames import constant_rows, constants, with_group_scores
 from fetemart.plans.demand import series
 from fetemart.plans.demand.dashboard import TUNED_MODEL, dashboard_days
 from fetemart.plans.demand.forecasts import PUBLISHED_MODEL
@@ -47,11 +47,12 @@ def forecast_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     The score is the mean relative error, or the root mean squared error if a tested day is 0. A
     setting without folds, or with a failed fit, gets a score that any other beats.
     """
-    settings = [
-        {"config_no": number, **dict(zip(GRID, values))} for number, values in enumerate(product(*GRID.values()), 1)
-    ]
+    settings = constants(
+        "config_no int, changepoint_prior_scale double, seasonality_prior_scale double, seasonality_mode string",
+        ({"config_no": number, **dict(zip(GRID, values))} for number, values in enumerate(product(*GRID.values()), 1)),
+    )
     days = dashboard_days(derived_bookings(Sheets.exported(spark, source_dir))).where(~F.col("is_future"))
-    fits = TOTAL.folds(days.select("ds", "y", *TUNED_MODEL.regressors)).select("*", records(settings))
+    fits = TOTAL.folds(days.select("ds", "y", *TUNED_MODEL.regressors)).select("*", settings)
     tested = forecast(fits, ["cutoff", *GRID], TUNED_MODEL, learn_from=_is_training_day()).where(~_is_training_day())
 
     y, yhat = F.col("y"), F.col("yhat")

@@ -8,7 +8,6 @@ from fetemart.functions.text import blank_to_null, default_if_null, is_blank, wi
 from fetemart.models.chained import chained_fill
 from fetemart.models.text_classifier import TextClassifier
 from fetemart.operators.dedup import last_per_key, without_copies
-from fetemart.operators.lookup import lookup
 from fetemart.operators.quantiles import median
 from fetemart.plans import entities
 from fetemart.plans.imputation import methods

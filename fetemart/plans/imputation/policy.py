@@ -13,7 +13,7 @@ from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.parsing import NUMBER_TYPE, keep_text
 from fetemart.functions.text import UNKNOWN, is_blank
 from fetemart.models.text_classifier import TextClassifier
-from fetemart.operators.frames import constant_rows, records, union_all
+from fetemart.operators.frames import constant_rows, constants, records, union_all
 from fetemart.operators.lookup import lookup
 from fetemart.plans.imputation import methods
 from fetemart.session import concurrently
@@ -142,12 +142,12 @@ def _audit(cells: DataFrame, policy: Sequence[Rule]) -> DataFrame:
     tally = cells.groupBy(*names, "missing", "content").agg(
         F.count_if(~F.col("written")).alias("before"), F.count_if("written").alias("after")
     )
-    rules = constant_rows(
-        cells.sparkSession,
+    rules = constants(
+        "table_name string, column_name string, method string",
         ({"table_name": rule.sheet.name, "column_name": rule.column, "method": rule.method.name} for rule in policy),
     )
     return (
-        tally.unionByName(rules, allowMissingColumns=True)
+        tally.unionByName(constant_rows(cells.sparkSession, rules), allowMissingColumns=True)
         .groupBy(*names)
         .agg(
             F.max("method").alias("method"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fetemart.functions.arithmetic import mean, money_total, or_zero, ratio
 from fetemart.functions.dates import CALENDAR_END, CALENDAR_START, month_start, month_text
 from fetemart.functions.text import as_label, blank_to_null, default_if_null
-from fetemart.operators.frames import records, union_all
+from fetemart.operators.frames import constant_rows, records, union_all
 from fetemart.operators.numbering import rank_rows
 from fetemart.operators.series import MONTHLY, Series
 from fetemart.plans import entities
@@ -60,7 +60,7 @@ def marketing_return_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     all_months = F.sequence(F.lit(CALENDAR_START), F.lit(CALENDAR_END), F.make_ym_interval(months=F.lit(1)))
     month = month_start("ds").alias("month")
     figures = [
-        spark.range(1, numPartitions=1).select(F.explode(all_months).alias("month")),
+        constant_rows(spark, F.explode(all_months).alias("month")),
         entities.monthly_marketing(sheets),
         entities.daily_traffic(sheets).select(month, "visitors", "reservations"),
         entities.reservations(sheets).where(F.isnotnull("ds")).select(month, "revenue"),

@@ -31,7 +31,7 @@ def measure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         rows.select(F.lit(name).alias("measure"), F.col(name).cast(NUMBER_TYPE).alias("value"))
         for name, rows in holders.items()
     )
-    measures = constant_rows(spark, ({"measure": name} for name in holders))
+    measures = constant_rows(spark, F.explode(F.lit(list(holders))).alias("measure"))
     summary = measures.join(summarize(values, "value", by=["measure"]), "measure", "left")
     return summary.fillna(0, ["value_count", "missing_count", "distinct_values"])
 

@@ -1,15 +1,15 @@
 """Completeness, uniqueness and date validity of the raw sheets."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import PERCENT_TYPE, or_zero, percentage
-from fetemart.functions.parsing import is_valid_date
-from fetemart.functions.text import trimmed
-from fetemart.operators.frames import union_all
-from fetemart.sources.schemas import EXPORTED_SHEETS
+from fetemart.functions.parsing import keep_text, parse_any_date
+from fetemart.functions.text import NOT_PADDING
+from fetemart.operators.frames import constant_rows, union_all
+from fetemart.sources.schemas import EXPORTED_SHEETS, LOAD_COLUMNS
 from fetemart.sources.sheets import Sheets
 
 QUALITY_THRESHOLD = 95
@@ -18,58 +18,87 @@ QUALITY_THRESHOLD = 95
 DATE_KEYWORDS = ("date", "time")
 
 
-def _count_true(conditions: Iterable[Column]) -> Column:
-    return sum((condition.cast("int") for condition in conditions), F.lit(0))
+def cell_counts(columns: Sequence[str]) -> list[str]:
+    """Expressions for a row's ``cells``, ``filled_cells``, ``date_cells`` and ``valid_dates``."""
+    dates = [name for name in columns if any(keyword in name.lower() for keyword in DATE_KEYWORDS)]
 
+    def present(values: Iterable[str]) -> str:
+        return " + ".join(["0", *(f"int({value} IS NOT NULL)" for value in values)])
 
-def completeness(columns: Sequence[str], copies: Column) -> Column:
-    """Aggregate: the percentage of cells that are not null. Each row stands for ``copies`` rows."""
-    return percentage(F.sum(copies * _count_true(map(F.isnotnull, columns))), F.sum(copies) * len(columns))
+    return [
+        f"{len(columns)} AS cells",
+        f"{present(map(keep_text.sql, columns))} AS filled_cells",
+        f"{len(dates)} AS date_cells",
+        f"{present(map(parse_any_date.sql, dates))} AS valid_dates",
+    ]
 
 
-def date_validity(columns: Sequence[str], copies: Column) -> Column:
-    """Aggregate: the percentage of date cells that are readable; 100 without any."""
-    dates = [name for name in columns if any(keyword in name.lower() for keyword in DATE_KEYWORDS)]
-    score = percentage(F.sum(copies * _count_true(map(is_valid_date, dates))), F.sum(copies) * len(dates))
-    return F.coalesce(score, F.lit(100).cast(PERCENT_TYPE))
-
-
-def score_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the three scores of these text columns and their mean, ``overall``, in one scan."""
-    copies = F.col("_copies")
-    distinct_rows = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    scores = distinct_rows.agg(
-        completeness(columns, copies).alias("completeness"),
-        F.coalesce(percentage(F.count("*"), F.sum(copies)), F.lit(100).cast(PERCENT_TYPE)).alias("uniqueness"),
-        date_validity(columns, copies).alias("validity"),
+def _share(part: str, whole: str, copies: Column | int) -> Column:
+    return percentage(F.sum(F.col(part) * copies), F.sum(F.col(whole) * copies))
+
+
+def _or_percent(score: Column, default: int) -> Column:
+    return F.coalesce(score, F.lit(default).cast(PERCENT_TYPE))
+
+
+def completeness(copies: Column | int = 1) -> Column:
+    """Aggregate of ``cell_counts``: the percentage of cells that are not null."""
+    return _share("filled_cells", "cells", copies).alias("completeness")
+
+
+def validity(copies: Column | int = 1) -> Column:
+    """Aggregate of ``cell_counts``: the percentage of date cells that are readable; 100 without any."""
+    return _or_percent(_share("valid_dates", "date_cells", copies), 100).alias("validity")
+
+
+def score_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The three scores of each all-text table and their mean, ``overall``, from one scan of it."""
+    distinct_rows = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("copies", *cell_counts(rows.columns))
+        .withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
     )
+    names = constant_rows(spark, F.explode(F.lit(list(tables))).alias("table_name"))
+    copies = F.col("copies")
+    uniqueness = _or_percent(percentage(F.count(copies), F.sum(copies)), 100).alias("uniqueness")
     overall = (F.col("completeness") + F.col("uniqueness") + F.col("validity")) / 3
-    return scores.withColumn("overall", overall.cast(PERCENT_TYPE))
+    return (
+        union_all([*distinct_rows, names], pad=True)
+        .groupBy("table_name")
+        .agg(completeness(copies), uniqueness, validity(copies))
+        .withColumn("overall", overall.cast(PERCENT_TYPE))
+    )
 
 
-def missing_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: its null cells, its blank cells and the percentage of nulls."""
-    counts = (
-        F.struct(
-            F.count_if(F.isnull(name)).alias("null_cells"), F.count_if(trimmed(name) == "").alias("blank_cells")
-        ).alias(name)
-        for name in columns
-    )
-    missing_pct = F.coalesce(percentage("cells.null_cells", "_rows"), F.lit(0).cast(PERCENT_TYPE))
+def missing_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its null cells, its blank cells and the percentage of nulls."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        gaps = ", ".join(
+            f"struct('{name}' AS column_name, count_if(`{name}` IS NULL) AS null_cells, "
+            f"count_if(`{name}` NOT RLIKE r'{NOT_PADDING}') AS blank_cells)"
+            for name in rows.columns
+        )
+        return rows.selectExpr("count(*) AS total_rows", f"array({gaps}) AS gaps")
+
     return (
-        rows.agg(F.count("*").alias("_rows"), *counts)
-        .unpivot("_rows", list(columns), "column_name", "cells")
-        .select("column_name", "cells.*", missing_pct.alias("missing_pct"))
+        union_all(counted(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+        .select("table_name", "total_rows", F.inline("gaps"))
+        .withColumn("missing_pct", _or_percent(percentage("null_cells", "total_rows"), 0))
+        .drop("total_rows")
     )
 
 
+def _sheet_cells(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    sheets = Sheets.exported(spark, source_dir)
+    return {sheet.name: sheets.raw(sheet).drop(*LOAD_COLUMNS) for sheet in EXPORTED_SHEETS}
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every sheet, add the mean score as table 'ALL', and test each against the 95% threshold."""
-    sheets = Sheets.exported(spark, source_dir)
-    tables = union_all(
-        score_table(sheets.raw(sheet), list(sheet.columns)).withColumn("sheet", F.lit(sheet.name))
-        for sheet in EXPORTED_SHEETS
-    )
+    tables = score_tables(spark, _sheet_cells(spark, source_dir)).withColumnRenamed("table_name", "sheet")
     is_single = F.grouping("sheet") == 0
     report = tables.rollup("sheet").agg(
         *(F.when(is_single, F.max(score)).alias(score) for score in ("completeness", "uniqueness", "validity")),
@@ -84,10 +113,6 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the missing share of every column, worst first within each sheet."""
-    sheets = Sheets.exported(spark, source_dir)
-    columns = union_all(
-        missing_cells(sheets.raw(sheet), list(sheet.columns)).select(F.lit(sheet.name).alias("table_name"), "*")
-        for sheet in EXPORTED_SHEETS
-    )
+    columns = missing_cells(_sheet_cells(spark, source_dir))
     worst_first = Window.partitionBy("table_name").orderBy(F.desc("null_cells"), "column_name")
     return columns.withColumn("position", F.row_number().over(worst_first))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.dates import date_key, day_of_key
 from fetemart.operators.dedup import without_copies
+from fetemart.operators.frames import where_present
 from fetemart.operators.merge import apply_changes, change_set
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
@@ -70,7 +71,7 @@ def matched_reservations(lookups: Lookups) -> DataFrame:
         .groupBy("id_reservation", "id_service", "id_event", "ds")
         .agg(F.max("final_price").alias("final_price"), F.min("row_no").alias("row_no"))
     )
-    return _having(lookups.resolve(versions), *MANDATORY_LOOKUPS.values())
+    return where_present(lookups.resolve(versions), *MANDATORY_LOOKUPS.values())
 
 
 def distinct_reservation_rows(sheets: Sheets) -> DataFrame:
@@ -78,25 +79,20 @@ def distinct_reservation_rows(sheets: Sheets) -> DataFrame:
     return without_copies(fact_input(entities.reservation_rows(sheets)))
 
 
-def _having(rows: DataFrame, *columns: str) -> DataFrame:
-    # Unlike dropna, separate conditions let Catalyst push each one down to its own lookup.
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def _strict_rows(lookups: Lookups) -> DataFrame:
     return matched_reservations(lookups).select(*COLUMNS, "id_service", "id_event")
 
 
 def _lenient_rows(lookups: Lookups) -> DataFrame:
     resolved = lookups.resolve(fact_input(entities.reservations(lookups.sheets)))
-    return _having(resolved, "reservation_sk").select(*COLUMNS)
+    return where_present(resolved, "reservation_sk").select(*COLUMNS)
 
 
 def _key_rows(lookups: Lookups) -> DataFrame:
     surrogates = [dimension.surrogate for dimension in KEYS.dimensions]
     tables = {dimension.key: lookups.keys(dimension) for dimension in KEYS.dimensions}
     linked = lookups.attach(distinct_reservation_rows(lookups.sheets), **tables)
-    return _having(linked, *surrogates).select("row_no", *surrogates)
+    return where_present(linked, *surrogates).select("row_no", *surrogates)
 
 
 def _season_rows(lookups: Lookups) -> DataFrame:
@@ -107,7 +103,7 @@ def _season_rows(lookups: Lookups) -> DataFrame:
         id_event=lookups.with_season(lookups.events(with_complaint=False)),
         id_service=lookups.services(categorised=False),
     )
-    return _having(linked, *surrogates, "ds").select(
+    return where_present(linked, *surrogates, "ds").select(
         "row_no", *surrogates, date_key("ds").alias("date_id"), "price", "budget", "final_price"
     )
 

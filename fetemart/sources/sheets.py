@@ -31,8 +31,9 @@ def parse_sheet(raw: DataFrame, sheet: Sheet, keep_raw: str | None = None) -> Da
 
     Catalyst drops the parsers of columns that go unused.
     """
-    raw_cells = [F.struct(*sheet.columns).alias(keep_raw)] if keep_raw else []
-    return raw.select(*LOAD_COLUMNS, *(parse(name).alias(name) for name, parse in sheet.columns.items()), *raw_cells)
+    parsed = [f"{parser.sql(name)} AS `{name}`" for name, parser in sheet.columns.items()]
+    cells = ", ".join(f"`{name}`" for name in sheet.columns)
+    return raw.selectExpr(*LOAD_COLUMNS, *parsed, *([f"struct({cells}) AS `{keep_raw}`"] if keep_raw else []))
 
 
 def _read_export(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:

@@ -12,7 +12,7 @@ from fetemart.functions.arithmetic import money_total
 from fetemart.operators.dedup import last_per_key
 from fetemart.operators.merge import unseen_rows
 from fetemart.operators.numbering import number_rows
-from fetemart.plans.quality.scores import QUALITY_THRESHOLD, completeness, date_validity
+from fetemart.plans.quality.scores import QUALITY_THRESHOLD, cell_counts, completeness, validity
 from fetemart.plans.staging.rejects import ACCEPTED, QUARANTINE, split_vetted, vet_reservations
 from fetemart.plans.warehouse.dimensions import PERSONAL_FIELDS, personal_details
 from fetemart.session import concurrently
@@ -99,15 +99,11 @@ def delivery_scores(store: Store) -> Ledger:
 
 def keep_deliveries_scored(landing: Landing, store: Store) -> DataStreamWriter:
     """Score each delivery of events, however it is spread over batches. The state is a few counters per day."""
-    columns, once = list(EVENT.columns), F.lit(1)
     scores = (
         landing.stream(EVENT)
+        .selectExpr("drop_date", *cell_counts(list(EVENT.columns)))
         .groupBy("drop_date")
-        .agg(
-            F.count("*").alias("total_rows"),
-            completeness(columns, once).alias("completeness"),
-            date_validity(columns, once).alias("validity"),
-        )
+        .agg(F.count("*").alias("total_rows"), completeness(), validity())
         .withColumn("alert", F.least("completeness", "validity") < QUALITY_THRESHOLD)
     )
     return each_batch(scores, store, "quality_monitor", delivery_scores(store).mirror)
