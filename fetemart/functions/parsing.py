@@ -95,10 +95,15 @@ def parse_month(cell: str) -> str:
 @Parser
 def parse_stamp(cell: str) -> str:
     """The wall clock of a stamp like ``Sat Jan 06 00:00:00 WAT 2024``; weekday and zone are ignored."""
-    stamp = f"regexp_extract({cell}, {_whole_cell(f'({_STAMP})')}, 1)"
-    numbered = ", ".join(f"'-{number}-'" for number in range(1, 13))
-    month = f"array(NULL, {numbered})[find_in_set(substr({stamp}, 5, 3), '{_MONTH_NAMES}')]"
-    return f"try_cast(concat(substr({stamp}, -4), {month}, substr({stamp}, 9, 11)) AS timestamp_ntz)"
+    numbered_months = ", ".join(f"'-{number}-'" for number in range(1, 13))
+
+    def iso_text(stamp: str) -> str:
+        month = f"array(NULL, {numbered_months})[find_in_set(substr({stamp}, 5, 3), '{_MONTH_NAMES}')]"
+        return f"concat(substr({stamp}, -4), {month}, substr({stamp}, 9, 11))"
+
+    # Nearly all stamps come without padding, and those need only one pass of the pattern.
+    unpadded = f"regexp_extract({cell}, {_whole_cell(f'({_STAMP})')}, 1)"
+    return rf"try_cast(if({cell} RLIKE r'\A{_STAMP}\z', {iso_text(cell)}, {iso_text(unpadded)}) AS timestamp_ntz)"
 
 
 @Parser

@@ -1,5 +1,7 @@
 """Cleaning of free text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,12 @@ def without_quotes(text: Column | str) -> Column:
     return F.replace(text, F.lit('"'))
 
 
+def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's cells, to shuffle in place of the text. Null differs from empty text."""
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"xxhash64({seed}, {cells})")
+
+
 def percent_text(value: Column | str) -> Column:
     """A rounded number as a dashboard shows it, such as ``12.5%``."""
     return F.concat(as_column(value).cast("string"), F.lit("%"))

@@ -1,5 +1,6 @@
 """Predicting a label from text: TF-IDF word weights and multinomial logistic regression."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,12 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetemart.operators.lookup import shuffle_partitions
 from fetemart.sources.scratch import cached
 
 # The model has one weight per label and word, whatever the number of training rows.
 VOCABULARY_SIZE = 1 << 15
 ITERATIONS = 20
 REGULARIZATION = 0.01
+MIN_ROWS_PER_TASK = 4000
 
 _WORD = r"[\p{L}\p{N}]+"
 
@@ -33,21 +36,26 @@ class TextClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, text: str, label: str) -> "TextClassifier":
         """Train on rows that all have a label."""
-        with cached(examples.select(F.col(label).alias("_label"), _words(text).alias("_words"))) as training:
-            tally = training.groupBy("_label").agg(F.count("*").alias("n"), F.max(F.size("_words")).alias("words"))
-            labels = sorted(tally.collect(), key=lambda row: (-row.n, row["_label"]))
-            total = sum(row.n for row in labels)
-            shares = {row["_label"]: row.n / total for row in labels}
-            if len(labels) < 2 or not any(row.words for row in labels):
-                return cls(shares)
-            stages = [
-                CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE),
-                IDF(inputCol="_counts", outputCol="_weights"),
-                Normalizer(inputCol="_weights", outputCol="features"),
-                LogisticRegression(family="multinomial", maxIter=ITERATIONS, regParam=REGULARIZATION),
-            ]
-            indexer = StringIndexerModel.from_labels(list(shares), inputCol="_label", outputCol="label")
-            return cls(shares, Pipeline(stages=stages).fit(indexer.transform(training)))
+        has_words = F.max(F.col(text).rlike(_WORD)).alias("has_words")
+        tally = examples.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n"), has_words)
+        labels = sorted(tally.collect(), key=lambda row: (-row.n, row.label))
+        total = sum(row.n for row in labels)
+        shares = {row.label: row.n / total for row in labels}
+        if len(labels) < 2 or not any(row.has_words for row in labels):
+            return cls(shares)
+
+        # Training costs far more per byte than a scan, so the input's own partitions are too coarse.
+        tasks = min(math.ceil(total / MIN_ROWS_PER_TASK), shuffle_partitions(examples))
+        indexer = StringIndexerModel.from_labels(list(shares), inputCol=label, outputCol="label")
+        spread = indexer.transform(examples.select(label, text).repartition(tasks))
+        stages = [
+            CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE),
+            IDF(inputCol="_counts", outputCol="_weights"),
+            Normalizer(inputCol="_weights", outputCol="features"),
+            LogisticRegression(family="multinomial", maxIter=ITERATIONS, regParam=REGULARIZATION),
+        ]
+        with cached(spread.select("label", _words(text).alias("_words"))) as training:
+            return cls(shares, Pipeline(stages=stages).fit(training))
 
     def predict(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``predicted``, a training label, and its probability ``confidence``.

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetemart.functions.parsing import NUMBER_TYPE
 from fetemart.functions.text import blank_to_null, default_if_null, is_blank, without_quotes
 from fetemart.models.chained import chained_fill
 from fetemart.models.text_classifier import TextClassifier
@@ -13,24 +12,22 @@ from fetemart.plans import entities
 from fetemart.plans.imputation import methods
 from fetemart.plans.imputation.features import review_variables
 from fetemart.sources.delimited import BAR_DELIMITED
-from fetemart.sources.schemas import COMPETITOR, EVENT, LOAD_COLUMNS, REVIEW, SERVICE, Sheet
+from fetemart.sources.schemas import COMPETITOR, EVENT, REVIEW, SERVICE, Sheet
 from fetemart.sources.scratch import materialize
-from fetemart.sources.sheets import Sheets, parse_sheet
+from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 
 NEIGHBOUR_SLACK = 1.09
 HOLDOUT_SEED = 42
 
 
-def _with_raw_cells(spark: SparkSession, source_dir: str, sheet: Sheet) -> DataFrame:
-    return parse_sheet(Sheets.exported(spark, source_dir).raw(sheet), sheet, keep_raw="_raw")
+def _typed_and_raw(rows: DataFrame, sheet: Sheet) -> DataFrame:
+    return materialize(methods.with_raw_cells(rows, sheet))
 
 
-def _completed_sheet(estimated: DataFrame, column: str) -> DataFrame:
-    """The raw rows again, with the estimate in place of a missing number and nothing else changed."""
-    filling = F.when(F.isnull(column), F.col("estimate").cast(NUMBER_TYPE).cast("string")).alias("_filling")
-    raw = estimated.select(*LOAD_COLUMNS, "_raw.*", filling)
-    return raw.withColumn(column, F.coalesce("_filling", column)).drop("_filling")
+def _last_rows(spark: SparkSession, source_dir: str, sheet: Sheet) -> DataFrame:
+    keyed = Sheets.exported(spark, source_dir).raw(sheet).withColumn("_key", sheet.parsed_key())
+    return _typed_and_raw(last_per_key(keyed, "_key"), sheet)
 
 
 def _given_or_estimated(column: str) -> list[Column]:
@@ -39,10 +36,10 @@ def _given_or_estimated(column: str) -> list[Column]:
 
 def impute_competitor_price_knn(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing competitor prices from the five most similar listings, and export the completed sheet."""
-    listings = materialize(without_copies(_with_raw_cells(spark, source_dir, COMPETITOR)))
+    listings = _typed_and_raw(without_copies(Sheets.exported(spark, source_dir).raw(COMPETITOR)), COMPETITOR)
     estimated = listings.join(materialize(methods.estimate_starting_prices(listings).drop("donors")), "row_no", "left")
     folder = Store(spark, output_dir).export_folder("competitor_completed")
-    BAR_DELIMITED.write(_completed_sheet(estimated, "starting_price"), folder)
+    BAR_DELIMITED.write(methods.completed_rows(estimated, COMPETITOR, "starting_price"), folder)
     return estimated.select("row_no", *_given_or_estimated("starting_price"))
 
 
@@ -62,10 +59,9 @@ def impute_competitor_price_approx(spark: SparkSession, source_dir: str, slack:
 
 def impute_event_budget_forest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing event budgets with a forest on type and month, and export the completed sheet."""
-    events = materialize(last_per_key(_with_raw_cells(spark, source_dir, EVENT), "id_event"))
-    estimated = methods.estimate_budgets(events)
+    estimated = methods.estimate_budgets(_last_rows(spark, source_dir, EVENT))
     folder = Store(spark, output_dir).export_folder("event_completed")
-    BAR_DELIMITED.write(_completed_sheet(estimated, "budget"), folder)
+    BAR_DELIMITED.write(methods.completed_rows(estimated, EVENT, "budget"), folder)
     return estimated.select(
         "id_event", "event_month", F.col("budget").alias("given_budget"), "estimate", *_given_or_estimated("budget")
     )
@@ -73,9 +69,8 @@ def impute_event_budget_forest(spark: SparkSession, source_dir: str, output_dir:
 
 def impute_service_price_forest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing list prices with a forest on subcategory and title, and stage the completed services."""
-    services = materialize(last_per_key(_with_raw_cells(spark, source_dir, SERVICE), "id_service"))
-    estimated = methods.estimate_list_prices(services)
-    Store(spark, output_dir).table("stg_service_priced").replace(_completed_sheet(estimated, "price"))
+    estimated = methods.estimate_list_prices(_last_rows(spark, source_dir, SERVICE))
+    Store(spark, output_dir).table("stg_service_priced").replace(methods.completed_rows(estimated, SERVICE, "price"))
     return estimated.select("id_service", F.col("price").alias("given_price"), "estimate", *_given_or_estimated("price"))
 
 

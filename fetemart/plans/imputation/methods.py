@@ -1,17 +1,38 @@
 """The marketplace's imputation models, each on the typed rows of its sheet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import commonest
-from fetemart.functions.text import blank_to_null, without_quotes
+from fetemart.functions.parsing import NUMBER_TYPE, keep_text
+from fetemart.functions.text import blank_to_null, is_blank, without_quotes
 from fetemart.models.forests import forest_estimates
 from fetemart.models.neighbours import neighbour_estimates
 from fetemart.operators.dedup import without_copies
+from fetemart.sources.schemas import LOAD_COLUMNS, Sheet
+from fetemart.sources.sheets import parse_sheet
 
 COMPETITOR_SCORES = ("rating_stars", "value_money", "functionality")
 
 
+def with_raw_cells(raw: DataFrame, sheet: Sheet) -> DataFrame:
+    """Typed rows for a model, which also carry what ``completed_rows`` needs."""
+    return parse_sheet(raw, sheet, keep_raw="_raw")
+
+
+def is_missing(sheet: Sheet, column: str) -> Column:
+    """Whether a raw cell is blank or, if its column has a format, unreadable."""
+    parse = sheet.columns[column]
+    return is_blank(column) if parse is keep_text else parse(column).isNull()
+
+
+def completed_rows(estimated: DataFrame, sheet: Sheet, column: str) -> DataFrame:
+    """The raw rows again, with ``estimate`` in the missing cells of one column and nothing else changed."""
+    estimate = F.col("estimate") if sheet.columns[column] is keep_text else F.col("estimate").cast(NUMBER_TYPE)
+    filled = F.coalesce(F.when(is_missing(sheet, column), estimate.cast("string")), column)
+    return estimated.select(*LOAD_COLUMNS, "_raw.*", "estimate").withColumn(column, filled).drop("estimate")
+
+
 def estimate_budgets(events: DataFrame) -> DataFrame:
     """Add ``event_month`` and an ``estimate`` of the budget from it and the type."""
     dated = events.withColumn("event_month", F.month("event_date"))

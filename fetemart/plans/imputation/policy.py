@@ -3,15 +3,13 @@
 Completed sheets keep all their rows and stay raw text, so the loads can take them for exports.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetemart.functions.arithmetic import or_zero
-from fetemart.functions.parsing import NUMBER_TYPE, keep_text
-from fetemart.functions.text import UNKNOWN, is_blank
+from fetemart.functions.text import UNKNOWN, fingerprint, is_blank
 from fetemart.models.text_classifier import TextClassifier
 from fetemart.operators.frames import constant_rows, constants, records, union_all
 from fetemart.operators.lookup import lookup
@@ -23,13 +21,12 @@ from fetemart.sources.schemas import (
     COMPLAINT,
     EVALUATION,
     EVENT,
-    LOAD_COLUMNS,
     PROVIDER,
     REVIEW,
     SERVICE,
     Sheet,
 )
-from fetemart.sources.sheets import Sheets, parse_sheet
+from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 
 
@@ -49,11 +46,6 @@ class Rule:
     column: str
     method: Method
 
-    def is_missing(self) -> Column:
-        """Whether the raw cell is blank or, if the column has a format, unreadable."""
-        parse = self.sheet.columns[self.column]
-        return is_blank(self.column) if parse is keep_text else parse(self.column).isNull()
-
 
 def constant(text: str) -> Method:
     """Fill with a fixed text."""
@@ -106,57 +98,46 @@ DEFAULT_POLICY = (
 )
 
 
-def fill_cell(rule: Rule, estimate: Column) -> Column:
-    """The raw cell, or the estimate as text in the column's format if the cell is missing."""
-    if rule.sheet.columns[rule.column] is not keep_text:
-        estimate = estimate.cast(NUMBER_TYPE)
-    return F.coalesce(F.when(rule.is_missing(), estimate.cast("string")), rule.column)
-
-
-def complete_sheet(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def complete_sheet(raw: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Apply the rules of one sheet, in order, to its raw rows."""
     for rule in rules:
-        estimated = rule.method.estimate(parse_sheet(raw, rule.sheet, keep_raw="_raw"), rule.column)
-        raw = estimated.select(*LOAD_COLUMNS, "_raw.*", "estimate")
-        raw = raw.withColumn(rule.column, fill_cell(rule, F.col("estimate"))).drop("estimate")
+        estimated = rule.method.estimate(methods.with_raw_cells(raw, rule.sheet), rule.column)
+        raw = methods.completed_rows(estimated, rule.sheet, rule.column)
     return raw
 
 
-def _ruled_cells(rows: DataFrame, rules: Sequence[Rule], written: bool) -> DataFrame:
-    cells = records(
-        {
-            "table_name": rule.sheet.name,
-            "column_name": rule.column,
-            "missing": rule.is_missing(),
-            "content": F.when(~rule.is_missing(), F.xxhash64("row_no", rule.column)),
-        }
-        for rule in rules
-    )
+def _ruled_cells(rows: DataFrame, rules: Mapping[int, Rule], written: bool) -> DataFrame:
+    """Each cell under a rule, with a hash of its row and text as ``content``; null if it is missing."""
+
+    def content(rule: Rule) -> Column:
+        return F.when(~methods.is_missing(rule.sheet, rule.column), fingerprint(["row_no", rule.column]))
+
+    cells = records({"rule": number, "content": content(rule)} for number, rule in rules.items())
     return rows.select(cells, F.lit(written).alias("written"))
 
 
 def _audit(cells: DataFrame, policy: Sequence[Rule]) -> DataFrame:
-    """A present cell is altered if its row and text occur less often after the run than before."""
-    names = ["table_name", "column_name"]
-    missing, before, after = F.col("missing"), F.col("before"), F.col("after")
-    tally = cells.groupBy(*names, "missing", "content").agg(
-        F.count_if(~F.col("written")).alias("before"), F.count_if("written").alias("after")
-    )
-    rules = constants(
-        "table_name string, column_name string, method string",
-        ({"table_name": rule.sheet.name, "column_name": rule.column, "method": rule.method.name} for rule in policy),
-    )
-    return (
-        tally.unionByName(constant_rows(cells.sparkSession, rules), allowMissingColumns=True)
-        .groupBy(*names)
+    """A present cell is altered if its content occurs less often after the run than before."""
+    missing, before, after = F.isnull("content"), F.col("before"), F.col("after")
+    counts = (
+        cells.groupBy("rule", "content")
+        .agg(F.count_if(~F.col("written")).alias("before"), F.count_if("written").alias("after"))
+        .groupBy("rule")
         .agg(
-            F.max("method").alias("method"),
-            or_zero(F.sum(after)).alias("total_rows"),
-            or_zero(F.sum(F.when(missing, before))).alias("missing_before"),
-            or_zero(F.sum(F.when(missing, after))).alias("missing_after"),
-            or_zero(F.sum(F.when(~missing & (before > after), before - after))).alias("altered_cells"),
+            F.sum(after).alias("total_rows"),
+            F.sum(F.when(missing, before)).alias("missing_before"),
+            F.sum(F.when(missing, after)).alias("missing_after"),
+            F.sum(F.when(~missing & (before > after), before - after)).alias("altered_cells"),
         )
     )
+    rules = constants(
+        "rule int, table_name string, column_name string, method string",
+        (
+            {"rule": number, "table_name": rule.sheet.name, "column_name": rule.column, "method": rule.method.name}
+            for number, rule in enumerate(policy)
+        ),
+    )
+    return constant_rows(cells.sparkSession, rules).join(counts, "rule", "left").drop("rule").fillna(0)
 
 
 def imputation_policy_run(
@@ -166,8 +147,8 @@ def imputation_policy_run(
     sheets, store = Sheets.exported(spark, source_dir), Store(spark, output_dir)
 
     def complete(sheet: Sheet) -> DataFrame:
-        rules = [rule for rule in policy if rule.sheet is sheet]
-        written = store.table(f"{sheet.name}_completed").replace(complete_sheet(sheets.raw(sheet), rules))
+        rules = {number: rule for number, rule in enumerate(policy) if rule.sheet is sheet}
+        written = store.table(f"{sheet.name}_completed").replace(complete_sheet(sheets.raw(sheet), rules.values()))
         return _ruled_cells(sheets.raw(sheet), rules, False).unionByName(_ruled_cells(written, rules, True))
 
     return _audit(union_all(concurrently(spark, complete, dict.fromkeys(rule.sheet for rule in policy))), policy)

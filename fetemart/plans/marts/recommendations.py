@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import clamp
 from fetemart.functions.text import as_label, default_if_null
-from fetemart.operators.dedup import first_per_key, last_per_key, top_per_group
+from fetemart.operators.dedup import last_per_key, top_per_group
+from fetemart.operators.frames import where_present
 from fetemart.operators.lookup import lookup
 from fetemart.operators.numbering import rank_rows
 from fetemart.plans import entities
@@ -63,34 +64,55 @@ def _in_group(column: str) -> Column:
     return F.concat_ws(":", F.col(column).cast("string"), "peer_group").alias("_key")
 
 
-def recommend_services(sheets: Sheets, count: int = RECOMMENDATIONS) -> DataFrame:
-    """Each beneficiary's best ``count`` services, by ``rank``, with the peer group's ``score``."""
-    events = sheets.last(EVENT).select("row_no", "id_event", "id_beneficiary", _peer_group().alias("peer_group"))
-    experiences = materialize(_experiences(sheets, events))
-    rankings = materialize(_rankings(sheets, experiences))
+def _people(sheets: Sheets, events: DataFrame, experiences: DataFrame) -> DataFrame:
+    """Each beneficiary with the peer group of their latest event and their number of ``bookings``."""
     plans = last_per_key(events, "id_beneficiary").select("id_beneficiary", "peer_group")
-    people = materialize(sheets.last(BENEFICIARY).select("id_beneficiary").join(plans, "id_beneficiary", "left"))
-
-    # The best free places of a ranking all lie within `count` steps after its top or a booked place.
-    history = lookup(experiences.drop("peer_group"), people.withColumn("is_member", F.lit(True)), "id_beneficiary")
-    history = _also_for_everyone(history.where("is_member")).select("*", _in_group("id_service"))
-    booked = lookup(history, rankings.select(_in_group("id_service"), "place"), "_key").where(F.isnotnull("place"))
-    seat = ["id_beneficiary", "peer_group", "place"]
-    taken = booked.select(*seat).unionByName(_also_for_everyone(people).withColumn("place", F.lit(0)))
+    bookings = experiences.groupBy("id_beneficiary").agg(F.count("*").alias("bookings"))
+    people = sheets.last(BENEFICIARY).select("id_beneficiary")
+    return people.join(plans, "id_beneficiary", "left").join(bookings, "id_beneficiary", "left").fillna(0, ["bookings"])
+
+
+def _best_free_places(people: DataFrame, experiences: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` places, in each of a beneficiary's rankings, that they have not booked.
+
+    These all lie within ``count`` steps after the top or after a booked place, and no further down
+    than ``count`` plus the beneficiary's bookings.
+    """
+    history = where_present(lookup(experiences.drop("peer_group"), people, "id_beneficiary"), "bookings")
+    booked = lookup(
+        _also_for_everyone(history).select("*", _in_group("id_service")),
+        rankings.select(_in_group("id_service"), "place"),
+        "_key",
+        keyed_like=_also_for_everyone(experiences).select(_in_group("id_service")),
+    )
+    seat = ["id_beneficiary", "peer_group"]
+    in_the_way = booked.where(F.col("place") <= F.col("bookings") + count).select(*seat, "place")
+    tops = _also_for_everyone(people).select(*seat, F.lit(0).alias("place"))
     free = (
-        taken.withColumn("steps", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .withColumn("place", F.col("place") + F.col("steps"))
-        .groupBy(*seat)
+        tops.unionByName(in_the_way.distinct())
+        .withColumn("steps", F.explode(F.sequence(F.lit(0), F.lit(count))))
+        .groupBy(*seat, (F.col("place") + F.col("steps")).alias("place"))
         .agg(F.min("steps").alias("steps"))
         .where(F.col("steps") > 0)
     )
+    return top_per_group(free, seat, ["place"], count).select(*seat, "place")
+
+
+def recommend_services(sheets: Sheets, count: int = RECOMMENDATIONS) -> DataFrame:
+    """Each beneficiary's best ``count`` services, by ``rank``, with the peer group's ``score``."""
+    peer_group = _peer_group().alias("peer_group")
+    events = materialize(sheets.last(EVENT).select("row_no", "id_event", "id_beneficiary", peer_group))
+    experiences = materialize(_experiences(sheets, events))
+    rankings = materialize(_rankings(sheets, experiences))
+    people = materialize(_people(sheets, events, experiences))
+    places = materialize(_best_free_places(people, experiences, rankings, count)).select("*", _in_group("place"))
 
-    shortlist = top_per_group(free, seat[:2], ["place"], count).select(*seat, _in_group("place"))
     services = rankings.select(_in_group("place"), "id_service", "price", "score")
-    candidates = lookup(shortlist, services, "_key", spread_by="id_beneficiary").where(F.isnotnull("id_service"))
-    ordered = candidates.withColumn("order", F.struct(F.col("peer_group") == EVERYONE, "place"))
-    distinct = first_per_key(ordered, "id_beneficiary", "id_service", order="order")
-    chosen = top_per_group(distinct, ["id_beneficiary"], ["order"], count)
+    candidates = where_present(lookup(places, services, "_key", spread_by="id_beneficiary"), "id_service")
+    preference = [F.col("peer_group") == EVERYONE, "place"]
+    # A beneficiary has at most 2 * count candidates, so one partitioning serves both steps.
+    distinct = top_per_group(candidates.repartition("id_beneficiary"), ["id_beneficiary", "id_service"], preference, 1)
+    chosen = top_per_group(distinct, ["id_beneficiary"], preference, count)
     return chosen.select("id_beneficiary", "rank", "id_service", "price", "peer_group", "score")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import in_calendar
+from fetemart.functions.text import fingerprint
 from fetemart.operators.frames import union_all
 from fetemart.sources.schemas import (
     BENEFICIARY,
@@ -84,9 +85,9 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _key_summary(sheet: Sheet, raw: DataFrame) -> DataFrame:
-    # Versions of a key conflict exactly if their smallest and largest differ, which takes one shuffle.
-    cells = F.struct(*(name for name in sheet.columns if name != sheet.key))
-    keys = raw.groupBy(sheet.columns[sheet.key](sheet.key).alias("key")).agg(
+    # Versions of a key conflict if their smallest and largest fingerprint differ: one narrow shuffle.
+    cells = fingerprint(name for name in sheet.columns if name != sheet.key)
+    keys = raw.groupBy(sheet.parsed_key().alias("key")).agg(
         F.count("*").alias("count"), (F.min(cells) != F.max(cells)).alias("conflicts")
     )
     has_key = F.isnotnull("key")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.text import is_blank
 from fetemart.operators.dedup import first_per_key
+from fetemart.operators.frames import where_present
 from fetemart.operators.lookup import lookup
 from fetemart.sources.schemas import BENEFICIARY, RESERVATION, Sheet
 from fetemart.sources.sheets import Sheets
@@ -18,18 +19,16 @@ def split_duplicates(sheets: Sheets, sheet: Sheet, store: Store) -> tuple[DataFr
     text ``differs`` from that row's. Rows without a readable key are in neither table.
     """
     key = sheet.key
-    rows = sheets.raw(sheet).withColumn(key, sheet.columns[key](key)).where(F.isnotnull(key))
-    kept = store.table(f"{sheet.name}_kept").replace(first_per_key(rows, key))
+    rows = sheets.raw(sheet).withColumn(key, sheet.parsed_key()).where(F.isnotnull(key))
+    kept = store.table(f"{sheet.name}_kept").replace(first_per_key(rows, key, extra=[F.count("*").alias("source_rows")]))
 
     cells = F.struct(*(name for name in sheet.columns if name != key))
-    originals = kept.select(key, F.col("row_no").alias("kept_row_no"), cells.alias("_kept_cells"))
-    sent = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    removed_copies = F.col("_copies") - (F.col("row_no") == F.col("kept_row_no")).cast("int")
-    removed = lookup(sent, originals, key, keyed_like=rows).select(
-        *rows.columns,
-        "kept_row_no",
-        removed_copies.alias("removed_copies"),
-        (cells != F.col("_kept_cells")).alias("differs"),
+    repeated = kept.where(F.col("source_rows") > 1).select(key, F.col("row_no").alias("kept_row_no"), cells.alias("kept"))
+    is_kept = F.col("row_no") == F.col("kept_row_no")
+    removed = (
+        where_present(lookup(rows, repeated, key), "kept_row_no")
+        .groupBy(*rows.columns, "kept_row_no", (cells != F.col("kept")).alias("differs"))
+        .agg((F.count("*") - is_kept.cast("int")).alias("removed_copies"))
     )
     return kept, store.table(f"{sheet.name}_removed").replace(removed.where(F.col("removed_copies") > 0))
 

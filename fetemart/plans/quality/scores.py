@@ -1,13 +1,14 @@
 """Completeness, uniqueness and date validity of the raw sheets."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import PERCENT_TYPE, or_zero, percentage
 from fetemart.functions.parsing import keep_text, parse_any_date
-from fetemart.functions.text import NOT_PADDING
+from fetemart.functions.text import NOT_PADDING, fingerprint
 from fetemart.operators.frames import constant_rows, union_all
 from fetemart.sources.schemas import EXPORTED_SHEETS, LOAD_COLUMNS
 from fetemart.sources.sheets import Sheets
@@ -52,20 +53,22 @@ def validity(copies: Column | int = 1) -> Column:
 
 
 def score_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The three scores of each all-text table and their mean, ``overall``, from one scan of it."""
-    distinct_rows = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("copies", *cell_counts(rows.columns))
-        .withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
+    """The three scores of each all-text table and their mean, ``overall``, from one scan of it.
+
+    Rows are told apart by 128 bits of hash, so no text is shuffled.
+    """
+
+    def distinct_rows(name: str, rows: DataFrame) -> DataFrame:
+        counts = [F.expr(count) for count in cell_counts(rows.columns)]
+        hashes = [fingerprint(rows.columns, seed).alias(f"hash{seed}") for seed in (0, 1)]
+        return rows.groupBy(*hashes, *counts).agg(F.count("*").alias("copies"), F.lit(name).alias("table_name"))
+
     names = constant_rows(spark, F.explode(F.lit(list(tables))).alias("table_name"))
     copies = F.col("copies")
     uniqueness = _or_percent(percentage(F.count(copies), F.sum(copies)), 100).alias("uniqueness")
     overall = (F.col("completeness") + F.col("uniqueness") + F.col("validity")) / 3
     return (
-        union_all([*distinct_rows, names], pad=True)
+        union_all([*starmap(distinct_rows, tables.items()), names], pad=True)
         .groupBy("table_name")
         .agg(completeness(copies), uniqueness, validity(copies))
         .withColumn("overall", overall.cast(PERCENT_TYPE))

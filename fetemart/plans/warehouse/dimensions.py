@@ -11,6 +11,7 @@ from fetemart.plans import entities
 from fetemart.plans.warehouse.loader import Dimension
 from fetemart.sources import schemas
 from fetemart.sources.schemas import Sheet
+from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import Sheets
 
 PERSONAL_FIELDS = ("first_name", "last_name", "email", "phone")
@@ -62,7 +63,8 @@ def _services(sheets: Sheets) -> DataFrame:
     return services.select("id_service", "description", "given_title", "first_description", FIRST_ROW_NO)
 
 
-def _with_titles(services: DataFrame) -> DataFrame:
+def _with_titles(members: DataFrame) -> DataFrame:
+    services = materialize(members)
     untitled = F.isnull("given_title")
     examples = services.where(~untitled & ~is_blank("first_description"))
     classifier = TextClassifier.fit(examples, text="first_description", label="given_title")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fetemart.functions.arithmetic import money_total
 from fetemart.operators.merge import compare
 from fetemart.plans.warehouse import facts
-from fetemart.plans.warehouse.lookups import Lookups, first_failed_lookup
+from fetemart.plans.warehouse.lookups import Lookups, fact_input, first_failed_lookup
 from fetemart.plans.warehouse.revenues import REVENUES
 from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
@@ -67,10 +67,11 @@ def fact_lookup_losses(spark: SparkSession, source_dir: str, output_dir: str | N
 
     A row counts under the first lookup that it fails, or as 'loaded'. Dropped rows are quarantined.
     """
-    sheets = Sheets.exported(spark, source_dir)
-    rows = facts.distinct_reservation_rows(sheets)
+    lookups = Lookups(Sheets.exported(spark, source_dir))
+    rows = fact_input(lookups.sheets)
+    resolved = lookups.with_context(facts.each_version_once(lookups.with_reservation(rows)))
     outcome = F.coalesce(first_failed_lookup(), F.lit("loaded")).alias("outcome")
-    judged = materialize(Lookups(sheets).resolve(rows).select(*rows.columns, outcome))
+    judged = materialize(resolved.select(*rows.columns, outcome))
     Store(spark, output_dir).table(QUARANTINE).replace(judged.where(F.col("outcome") != "loaded"))
     totals = judged.groupBy("outcome").agg(
         F.count("*").alias("source_rows"), money_total("final_price").alias("final_price_sum")

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.functions.dates import date_key, day_of_key
-from fetemart.operators.dedup import without_copies
+from fetemart.operators.dedup import first_per_key
 from fetemart.operators.frames import where_present
 from fetemart.operators.merge import apply_changes, change_set
-from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension, refresh_dimensions
 from fetemart.plans.warehouse.lookups import MANDATORY_LOOKUPS, Lookups, fact_input
@@ -63,20 +62,29 @@ class Fact:
 def matched_reservations(lookups: Lookups) -> DataFrame:
     """The versions of reservations that pass every mandatory lookup, one row per ``GRAIN``.
 
-    Of all measures only the final price can differ within the grain, so versions merge before the
-    lookups, while the rows are narrow.
+    Versions merge, each measure taking its maximum, right after the lookups by reservation. They
+    are partitioned by reservation then, so the merge needs no shuffle of its own.
     """
-    versions = (
-        fact_input(entities.reservation_rows(lookups.sheets))
-        .groupBy("id_reservation", "id_service", "id_event", "ds")
-        .agg(F.max("final_price").alias("final_price"), F.min("row_no").alias("row_no"))
-    )
-    return where_present(lookups.resolve(versions), *MANDATORY_LOOKUPS.values())
+    rated = where_present(lookups.with_reservation(fact_input(lookups.sheets)), "reservation_sk", "evaluation_sk")
+    grain = ["id_reservation", "id_service", "id_event", "ds"]
+    merged = rated.groupBy(*grain).agg(*(F.max(name).alias(name) for name in rated.columns if name not in grain))
+    return where_present(lookups.with_context(merged), *MANDATORY_LOOKUPS.values())
+
+
+def first_bookings(lookups: Lookups) -> DataFrame:
+    """The first row of each member of the reservation dimension, after the lookups by reservation."""
+    first_rows = first_per_key(fact_input(lookups.sheets), "id_reservation")
+    return where_present(lookups.with_reservation(first_rows), "reservation_sk")
+
 
+def each_version_once(rows: DataFrame) -> DataFrame:
+    """Reservation rows without their copies. Naming the id too lets a partitioning by it serve."""
+    return rows.dropDuplicates(["id_reservation", "row_no"])
 
-def distinct_reservation_rows(sheets: Sheets) -> DataFrame:
-    """``fact_input`` for every version of every reservation."""
-    return without_copies(fact_input(entities.reservation_rows(sheets)))
+
+def _keyed_versions(lookups: Lookups) -> DataFrame:
+    keyed = lookups.attach(fact_input(lookups.sheets), id_reservation=lookups.keys(dimensions.RESERVATION))
+    return each_version_once(where_present(keyed, "reservation_sk"))
 
 
 def _strict_rows(lookups: Lookups) -> DataFrame:
@@ -84,22 +92,21 @@ def _strict_rows(lookups: Lookups) -> DataFrame:
 
 
 def _lenient_rows(lookups: Lookups) -> DataFrame:
-    resolved = lookups.resolve(fact_input(entities.reservations(lookups.sheets)))
-    return where_present(resolved, "reservation_sk").select(*COLUMNS)
+    return lookups.with_context(first_bookings(lookups)).select(*COLUMNS)
 
 
 def _key_rows(lookups: Lookups) -> DataFrame:
     surrogates = [dimension.surrogate for dimension in KEYS.dimensions]
-    tables = {dimension.key: lookups.keys(dimension) for dimension in KEYS.dimensions}
-    linked = lookups.attach(distinct_reservation_rows(lookups.sheets), **tables)
+    linked = lookups.attach(
+        _keyed_versions(lookups), id_service=lookups.keys(dimensions.SERVICE), id_event=lookups.keys(dimensions.EVENT)
+    )
     return where_present(linked, *surrogates).select("row_no", *surrogates)
 
 
 def _season_rows(lookups: Lookups) -> DataFrame:
     surrogates = [dimension.surrogate for dimension in SEASON.dimensions]
     linked = lookups.attach(
-        distinct_reservation_rows(lookups.sheets),
-        id_reservation=lookups.keys(dimensions.RESERVATION),
+        _keyed_versions(lookups),
         id_event=lookups.with_season(lookups.events(with_complaint=False)),
         id_service=lookups.services(categorised=False),
     )

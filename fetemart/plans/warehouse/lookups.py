@@ -16,7 +16,7 @@ from fetemart.operators.lookup import lookup
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension
-from fetemart.sources.schemas import COMPLAINT, EVALUATION, EVENT, RESERVATION, SERVICE, Sheet
+from fetemart.sources.schemas import COMPLAINT, EVALUATION, EVENT, RESERVATION, Sheet
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 
@@ -41,10 +41,11 @@ def first_failed_lookup() -> Column:
     return F.coalesce(*(F.when(F.isnull(column), name) for name, column in MANDATORY_LOOKUPS.items()))
 
 
-def fact_input(reservations: DataFrame) -> DataFrame:
-    """The columns of reservation rows that the facts use."""
+def fact_input(sheets: Sheets) -> DataFrame:
+    """All reservation rows, with the columns that the facts use."""
     price = or_zero("final_price").alias("final_price")
-    return computed_once(reservations.select("row_no", "id_reservation", "id_service", "id_event", "ds", price))
+    rows = entities.reservation_rows(sheets)
+    return computed_once(rows.select("row_no", "id_reservation", "id_service", "id_event", "ds", price))
 
 
 class Lookups:
@@ -83,10 +84,10 @@ class Lookups:
         columns = ["id_service", "service_sk", "provider_sk", or_zero("price").alias("price")]
         if categorised:
             categories = entities.category_by_subcategory(self.sheets)
-            links["id_subcategory"] = self._with_key(categories, dimensions.CATEGORY, spread_by="id_subcategory")
+            links["id_subcategory"] = self._with_key(categories, dimensions.CATEGORY)
             columns += ["category_sk", "id_category", "category_name"]
         services = entities.services_with(self.sheets, **links)
-        return self._with_key(services, dimensions.SERVICE, keyed_like=self.sheets.typed(SERVICE)).select(*columns)
+        return self._with_key(services, dimensions.SERVICE).select(*columns)
 
     def events(self, with_complaint: bool = True) -> DataFrame:
         """By ``id_event``: its key, day, budget and beneficiary, and their last complaint if wanted."""
@@ -95,7 +96,7 @@ class Lookups:
             complaints = self._last_about(COMPLAINT, "id_beneficiary", dimensions.COMPLAINT)
             hosts = hosts.join(complaints.select("id_beneficiary", "complaint_sk"), "id_beneficiary", "left")
         rows = self.sheets.typed(EVENT)
-        events = self._with_key(self.sheets.last(EVENT), dimensions.EVENT, keyed_like=rows)
+        events = self._with_key(self.sheets.last(EVENT), dimensions.EVENT)
         return lookup(events, hosts, "id_beneficiary", keyed_like=rows).select(
             "id_event",
             "event_sk",
@@ -119,14 +120,19 @@ class Lookups:
             rows = lookup(rows, table, key, keyed_like=self.sheets.typed(RESERVATION))
         return rows
 
-    def resolve(self, rows: DataFrame, services: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
-        """Give rows of ``fact_input`` all their keys and measures; null where a lookup fails.
+    def with_reservation(self, rows: DataFrame) -> DataFrame:
+        """Add the keys and measures that hang on ``id_reservation``; null where a lookup fails."""
+        return self.attach(rows, id_reservation=self.reservations().join(self.evaluations(), "id_reservation", "left"))
+
+    def with_context(
+        self, rows: DataFrame, services: DataFrame | None = None, events: DataFrame | None = None
+    ) -> DataFrame:
+        """Add those that hang on the event, the service and the day; null where a lookup fails.
 
         ``services`` and ``events`` stand in for the usual lookup tables if a fact needs more columns.
         """
         linked = self.attach(
             rows,
-            id_reservation=self.reservations().join(self.evaluations(), "id_reservation", "left"),
             id_event=entities.with_traffic(events or self.events(), self.sheets, "event_day"),
             id_service=services or self.services(),
         )
@@ -138,8 +144,13 @@ class Lookups:
         rows = self.sheets.typed(sheet)
         return self._with_key(last_per_key(rows.where(F.isnotnull(sheet.key)), subject), dimension, keyed_like=rows)
 
-    def _with_key(self, members: DataFrame, dimension: Dimension, **skew_hints) -> DataFrame:
-        """Add the surrogate key to rows that are known to name members."""
-        if self.warehouse:
-            return lookup(members, self.keys(dimension), dimension.key, **skew_hints)
-        return members.withColumn(dimension.surrogate, F.col(dimension.key))
+    def _with_key(self, members: DataFrame, dimension: Dimension, keyed_like: DataFrame | None = None) -> DataFrame:
+        """Add the surrogate key to rows that are known to name members.
+
+        Pass ``keyed_like``, as for ``lookup``, unless each member is named by only a few rows.
+        """
+        if not self.warehouse:
+            return members.withColumn(dimension.surrogate, F.col(dimension.key))
+        if keyed_like is None:
+            return members.join(self.keys(dimension), dimension.key, "left")
+        return lookup(members, self.keys(dimension), dimension.key, keyed_like=keyed_like)

@@ -13,10 +13,9 @@ from fetemart.functions.parsing import NUMBER_TYPE
 from fetemart.functions.text import as_label
 from fetemart.operators.frames import union_all
 from fetemart.operators.lookup import lookup
-from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
-from fetemart.plans.warehouse.facts import STAR, Fact
-from fetemart.plans.warehouse.lookups import Lookups, fact_input
+from fetemart.plans.warehouse.facts import STAR, Fact, first_bookings
+from fetemart.plans.warehouse.lookups import Lookups
 from fetemart.sources.schemas import COMPETITOR, REVIEW
 
 _RESERVATION_DIMENSIONS = (*STAR, dimensions.LOCATION, dimensions.SEASON)
@@ -33,12 +32,8 @@ def _located_services(lookups: Lookups) -> DataFrame:
 
 
 def _reservation_rows(lookups: Lookups) -> DataFrame:
-    resolved = lookups.resolve(
-        fact_input(entities.reservations(lookups.sheets)),
-        services=_located_services(lookups),
-        events=lookups.with_season(lookups.events()),
-    )
-    return resolved.where(F.isnotnull("reservation_sk")).select(
+    services, events = _located_services(lookups), lookups.with_season(lookups.events())
+    return lookups.with_context(first_bookings(lookups), services, events).select(
         F.lit("reservation").alias("grain"),
         *(dimension.surrogate for dimension in _RESERVATION_DIMENSIONS),
         "event_date_fk",

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 from fetemart.functions.parsing import (
     Parser,
     keep_text,
@@ -37,6 +39,10 @@ class Sheet:
         """The schema of the raw export."""
         return ", ".join([_LOAD_SCHEMA, *(f"`{column}` string" for column in self.columns)])
 
+    def parsed_key(self) -> Column:
+        """The business key of a raw row; null if it is unreadable."""
+        return self.columns[self.key](self.key)
+
 
 RESERVATION = Sheet(
     "stg_reservation",

@@ -26,8 +26,8 @@ DAILY_DEMAND = "daily_demand"
 ALERTS = "cancellation_alerts"
 
 
-def _booked(batch: DataFrame, services: DataFrame) -> DataFrame:
-    return lookup(entities.booking_fields(parse_sheet(batch, RESERVATION)), services, "id_service")
+def _booking_rows(batch: DataFrame) -> DataFrame:
+    return entities.booking_fields(parse_sheet(batch, RESERVATION))
 
 
 def keep_daily_demand(landing: Landing, store: Store, catalogue: Sheets) -> DataStreamWriter:
@@ -47,8 +47,13 @@ def keep_daily_demand(landing: Landing, store: Store, catalogue: Sheets) -> Data
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        defaults = {"id_category": default_if_null("id_category"), "booked_value": or_zero("final_price")}
-        demand.apply(_booked(batch, categories).withColumns(defaults), batch_id)
+        rows = _booking_rows(batch)
+        fields = {"id_category": default_if_null("id_category"), "booked_value": or_zero("final_price")}
+
+        def describe(first_rows: DataFrame) -> DataFrame:
+            return lookup(first_rows, categories, "id_service", keyed_like=rows).withColumns(fields)
+
+        demand.apply(rows, batch_id, describe)
 
     return each_batch(landing.stream(RESERVATION), store, DAILY_DEMAND, update)
 
@@ -76,8 +81,13 @@ def keep_cancellation_alerts(landing: Landing, store: Store, catalogue: Sheets)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         cancelled, reservations = F.col("cancelled"), F.col("reservations")
-        rows = _booked(batch, providers).withColumns({"month": month_start("ds"), "cancelled": cancelled.cast("int")})
-        months.apply(rows, batch_id)
+        rows = _booking_rows(batch)
+        fields = {"month": month_start("ds"), "cancelled": cancelled.cast("int")}
+
+        def describe(last_rows: DataFrame) -> DataFrame:
+            return lookup(last_rows, providers, "id_service", keyed_like=rows).withColumns(fields)
+
+        months.apply(rows, batch_id, describe)
         over_target = months.totals.read().where(100 * cancelled > entities.CANCELLATION_TARGET_PERCENT * reservations)
         store.table(ALERTS).replace(over_target.withColumn("cancellation_rate", cancelled / reservations))
 

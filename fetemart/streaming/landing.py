@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +12,8 @@ from fetemart.sources.schemas import Sheet
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
 from fetemart.sources.store import Store
 
+BACKFILL_PERIOD_STARTS = (date(2024, 1, 1), DEFAULT_SPLIT_DAY)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -48,15 +51,27 @@ def catch_up(stream: DataStreamWriter) -> None:
 
 
 def backfill(sheets: Sheets, streamed: Sequence[Sheet], job: Callable[[Landing, Store], DataStreamWriter]) -> Store:
-    """Play exported sheets, unchanged, through a streaming job, and return the store that it filled.
+    """Play exported sheets, unchanged, through a streaming job, and return the new store that it filled.
 
-    The earlier deliveries land as two batches. The stream then stops, the later ones land, and it
-    resumes from its saved progress.
+    The deliveries land in three periods, a batch each. The stream is stopped before the last one
+    lands, and resumes from its saved progress.
     """
-    spark, store = sheets.spark, Store(sheets.spark)
-    landing = Landing(spark, f"{store.root}/_landing", max(sheets.raw(streamed[0]).rdd.getNumPartitions(), 1))
-    for deliveries, batches in ((sheets.delivered_before(DEFAULT_SPLIT_DAY), 2), (sheets.delivered_since(DEFAULT_SPLIT_DAY), 1)):
-        files = {sheet: deliveries.raw(sheet).repartition(batches * landing.files_per_batch) for sheet in streamed}
-        concurrently(spark, lambda delivery: landing.deliver(*delivery), files.items())
-        catch_up(job(landing, store))
+    store = Store(sheets.spark)
+    landing = Landing(sheets.spark, f"{store.root}/landing")
+    second_start, third_start = BACKFILL_PERIOD_STARTS
+
+    def land(period: Sheets) -> None:
+        concurrently(sheets.spark, lambda sheet: landing.deliver(sheet, period.raw(sheet)), streamed)
+
+    land(sheets.delivered_before(second_start))
+    stream = job(landing, store)
+    running = stream.start()
+    try:
+        running.processAllAvailable()
+        land(sheets.delivered_since(second_start).delivered_before(third_start))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    land(sheets.delivered_since(third_start))
+    catch_up(stream)
     return store

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.operators.dedup import first_per_key, last_per_key
+from fetemart.operators.frames import where_present
 from fetemart.sources.store import Table
 
 BATCH = "batch_id"
@@ -77,27 +78,28 @@ class RunningTotals:
     measures: dict[str, str]
     latest_wins: bool
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch of rows with the key, ``row_no``, the groups and the measures."""
-        self.ledger.record(batch_id, lambda: self._takeovers(rows))
-        if self.totals.is_at(batch_label(batch_id)):
-            return
-        signed = F.array(F.col("now").withField("sign", F.lit(1)), F.col("was").withField("sign", F.lit(-1)))
-        deltas = self.ledger.changed_by(batch_id).select(F.inline(signed)).dropna(subset=list(self.groups))
-        parts = deltas.select(
-            *self.groups, F.col("sign").alias(self.counter), *((F.col("sign") * F.col(name)).alias(name) for name in self.measures)
-        )
-        if self.totals.exists():
-            parts = parts.unionByName(self.totals.read())
-        sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in {self.counter: "bigint", **self.measures}.items())
-        self.totals.replace(parts.groupBy(*self.groups).agg(*sums).where(F.col(self.counter) > 0), batch_label(batch_id))
+    def apply(self, rows: DataFrame, batch_id: int, describe: Callable[[DataFrame], DataFrame]) -> None:
+        """Take in a batch. ``describe`` adds the groups and measures to its one winning row per key."""
+        pick = last_per_key if self.latest_wins else first_per_key
+        self.ledger.record(batch_id, lambda: self._takeovers(describe(pick(rows, self.ledger.key))))
+        if not self.totals.is_at(batch_label(batch_id)):
+            self.totals.replace(self._totals_after(self.ledger.changed_by(batch_id)), batch_label(batch_id))
 
-    def _takeovers(self, rows: DataFrame) -> DataFrame:
+    def _takeovers(self, winners: DataFrame) -> DataFrame:
         key = self.ledger.key
-        pick = last_per_key if self.latest_wins else first_per_key
-        offered = pick(rows, key).select(key, F.struct("row_no", *self.groups, *self.measures).alias("now"))
+        offered = winners.select(key, F.struct("row_no", *self.groups, *self.measures).alias("now"))
         if not self.ledger.table.exists():
             return offered.withColumn("was", F.lit(None).cast(offered.schema["now"].dataType))
         standing = self.ledger.current(among=offered).select(key, F.col("now").alias("was"))
         now, was = F.col("now.row_no"), F.col("was.row_no")
         return offered.join(standing, key, "left").where(was.isNull() | (now > was if self.latest_wins else now < was))
+
+    def _totals_after(self, takeovers: DataFrame) -> DataFrame:
+        signed = (F.col(side).withField(self.counter, F.lit(sign)) for side, sign in (("now", 1), ("was", -1)))
+        parts = where_present(takeovers.select(F.inline(F.array(*signed))), *self.groups).drop("row_no")
+        parts = parts.withColumns({name: F.col(name) * F.col(self.counter) for name in self.measures})
+        if self.totals.exists():
+            parts = parts.unionByName(self.totals.read())
+        types = {self.counter: "bigint", **self.measures}
+        sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in types.items())
+        return parts.groupBy(*self.groups).agg(*sums).where(F.col(self.counter) > 0)
