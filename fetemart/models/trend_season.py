@@ -79,6 +79,8 @@ def _fit(trend: np.ndarray, effects: np.ndarray, y: np.ndarray, scales: np.ndarr
     split, bends = trend.shape[1], slice(2, trend.shape[1])
     weights = np.zeros(len(scales))
     weights[0] = y.mean()
+    if np.ptp(y) == 0:
+        return weights
     if not multiplicative:
         return _penalised_fit(np.hstack([trend, effects]), y, scales, bends, weights)
 
@@ -123,10 +125,7 @@ def fit_predict(days: np.ndarray, y: np.ndarray, regressors: np.ndarray, setting
     seasonal_scale = settings.seasonality_prior_scale
     scales = np.repeat([settings.changepoint_prior_scale, seasonal_scale, seasonal_scale, REGRESSOR_PRIOR_SCALE], widths)
     scales[:2] = TREND_PRIOR_SCALE
-    if known.sum() == 1:
-        weights = np.eye(len(scales))[0] * y[known] / unit
-    else:
-        weights = _fit(trend_basis[known], np.hstack(effect_bases)[known], y[known] / unit, scales, multiplicative)
+    weights = _fit(trend_basis[known], np.hstack(effect_bases)[known], y[known] / unit, scales, multiplicative)
 
     parts = {
         name: basis @ own * (1.0 if multiplicative and name != "trend" else unit)

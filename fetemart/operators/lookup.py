@@ -1,11 +1,20 @@
 """Joining rows to a table with one row per key, however unevenly the rows spread over the keys."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 MAX_SALTED_KEYS = 256
 MIN_SAMPLED_ROWS = 10
+
+# A key is hot if its rows would fill more than this share of an average partition.
+HOT_SHARE = 0.25
+
+# Salts hash to partitions at random, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 256
+
 _SALT = "_salt"
 
 
@@ -28,14 +37,17 @@ def lookup(
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    hot_keys = _frequent_keys(rows if keyed_like is None else keyed_like, key)
-    if not hot_keys:
+    salts = _salts_per_hot_key(rows if keyed_like is None else keyed_like, key)
+    if not salts:
         return rows.join(table, key, "left")
 
-    ways = shuffle_partitions(rows)
-    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot_keys if value is not None])
-    dealt = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(spread_by), ways)).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    null_salts = salts.pop(None, 1)
+    ways = F.when(F.isnull(key), null_salts)
+    if salts:
+        ways = ways.when(F.col(key).isin(*salts), F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))[F.col(key)])
+    ways = ways.otherwise(1)
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copies, [key, _SALT], "left").drop(_SALT)
 
 
@@ -55,7 +67,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= threshold
 
 
-def _frequent_keys(rows: DataFrame, key: str) -> list:
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(MAX_SALTED_KEYS)]
+def _salts_per_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
+    """The keys, null included, that would fill a good part of a partition, with salts to match."""
+    is_total = (F.grouping(key) == 1).alias("is_total")
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).rollup(key).agg(is_total, F.count("*").alias("sampled"))
+    frequent = counts.where(F.col("sampled") >= MIN_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("sampled"))
+    total, *keys = frequent.take(MAX_SALTED_KEYS + 1) or [None]
+    partitions = shuffle_partitions(rows)
+    filled = {row[key]: row.sampled / total.sampled * partitions for row in keys}
+    return {value: math.ceil(share * SALTS_PER_PARTITION) for value, share in filled.items() if share > HOT_SHARE}

@@ -33,6 +33,8 @@ class Delimited:
             "lineSep": self.line_end,
             "encoding": "UTF-8",
             "escape": '"',
+            # Left unset, this is U+0000, which the parser would then drop from quoted cells.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

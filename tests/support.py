@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from fetemart.sources.schemas import EXPORTED_SHEETS, WORKBOOK_NAME
 
-EARLY, LATE = date(2024, 6, 1), date(2025, 6, 1)
+EARLY = date(2024, 6, 1)
 
 _LOAD_FIELDS = [("row_no", pa.int64()), ("drop_date", pa.date32())]
 SCHEMAS = {
@@ -41,6 +41,27 @@ def write_exports(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def matched_bookings(days: int) -> dict[str, list[dict]]:
+    """Exports in which one reservation a day, from January 2024, passes every lookup with a demand of 5."""
+    held = stamp(date(2024, 12, 24))
+    booking = {"id_service": "1", "id_event": "1", "status": "confirmed"}
+    return {
+        "stg_reservation": [
+            {"id_reservation": str(day), "reservation_date": stamp(date(2024, 1, 1) + timedelta(day)), **booking}
+            for day in range(days)
+        ],
+        "stg_evaluation": [{"id_evaluation": str(day), "id_reservation": str(day)} for day in range(days)],
+        "stg_event": [{"id_event": "1", "event_date": held, "id_beneficiary": "1"}],
+        "stg_service": [{"id_service": "1", "id_provider": "1", "id_subcategory": "S1"}],
+        "stg_provider": [{"id_provider": "1"}],
+        "stg_beneficiary": [{"id_beneficiary": "1"}],
+        "stg_complaint": [{"id_complaint": "1", "id_beneficiary": "1"}],
+        "stg_visitors": [{"date": held, "reservations": "5"}],
+        "stg_marketing_spend": [{"month": f"2024-{month:02d}"} for month in range(1, 13)],
+        "stg_workbook": [{"sheet": "category", "cells": ["C1", "Food"]}, {"sheet": "category_service", "cells": ["C1", "S1"]}],
+    }
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each export."""
     connection = duckdb.connect()

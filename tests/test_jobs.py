@@ -1,0 +1,35 @@
+"""Every job on ordinary, awkward and empty sheets, against its SQL where it has any."""
+
+import importlib
+
+import pytest
+
+from fetemart.cli import all_jobs
+from fetemart.plans.marts.market_demand import market_demand_report
+from fetemart.plans.warehouse.full_run import warehouse_load
+from tests.support import assert_same_rows, duckdb_over, query_duckdb
+
+# These two have their own tests: one needs an external feed, the other is part of the recovery drill.
+JOBS = {name: job for name, job in all_jobs().items() if job not in (market_demand_report, warehouse_load)}
+
+
+def expected_sql(name: str) -> str | None:
+    package = JOBS[name].__module__.rpartition(".")[0]
+    return getattr(importlib.import_module(f"{package}.sql"), f"{name.upper()}_SQL", None)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_selected_jobs(request, start_job):
+    for item in request.session.items:
+        if item.module is request.module:
+            start_job(JOBS[item.callspec.params["name"]], item.callspec.params["folder"])
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_result(result, exports, name, folder):
+    rows = result(JOBS[name], folder)
+    assert rows.schema.types == result(JOBS[name]).schema.types
+    assert rows.num_rows or folder == "empty"
+    if sql := expected_sql(name):
+        assert_same_rows(rows, query_duckdb(duckdb_over(exports[folder]), sql))
