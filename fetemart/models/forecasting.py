@@ -31,7 +31,8 @@ def forecast(days: DataFrame, by: Sequence[str], settings: Settings, learn_from:
     def fit_group(series: pa.Table) -> pa.Table:
         series = series.sort_by("ds")
         own = replace(settings, **{name: series[name][0].as_py() for name in overridden})
-        regressors = np.array(series["_regressors"].combine_chunks().flatten()).reshape(len(series), len(own.regressors))
+        values = series["_regressors"].combine_chunks().flatten()
+        regressors = np.array(values).reshape(len(series), len(own.regressors))
         try:
             outputs = fit_predict(_day_numbers(series), series["_target"].to_numpy(), regressors, own)
         except np.linalg.LinAlgError:

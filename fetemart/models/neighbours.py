@@ -115,7 +115,8 @@ class _Space:
         """Each point under all cells that can hold a donor within its radius; at most three per axis."""
         reach = (radius + 2 * _TIE_RESOLUTION) * F.sqrt(F.bit_count("_pattern") / (len(self.axes) + 1))
         level = F.least(F.ceil(F.log2(F.greatest(F.col("_reach") / self.unit, F.lit(1.0)))), F.lit(self.top_level))
-        return self.visiting(points.withColumn("_reach", reach).withColumn("_level", level.cast("int")), F.col("_reach"))
+        placed = points.withColumn("_reach", reach).withColumn("_level", level.cast("int"))
+        return self.visiting(placed, F.col("_reach"))
 
     def meet(self, visits: DataFrame, filed: DataFrame) -> DataFrame:
         """The donors in the visited cells, with their distance from the visitor."""
@@ -180,12 +181,16 @@ def neighbour_estimates(rows: DataFrame, target: str, features: Sequence[str], s
     patterns = [sum(has << index for index, has in enumerate(flags)) for flags in overview.patterns]
 
     donors = rows.where(~needy).select(
-        "row_no", F.col(target).cast("double").alias("value"), *(axis.coordinate().alias(axis.donor) for axis in space.axes)
+        "row_no",
+        F.col(target).cast("double").alias("value"),
+        *(axis.coordinate().alias(axis.donor) for axis in space.axes),
     )
     filed = space.filed(materialize(space.seen_from(donors, patterns)))
     wanted = rows.where(needy).select("row_no", *(axis.coordinate().alias(axis.own) for axis in space.axes))
     wanted = wanted.withColumn("_pattern", space.pattern())
-    points = wanted.select(*space.point).distinct().repartition(shuffle_partitions(rows), *space.point)
+    # Each point meets hundreds of donors, so its few bytes must not decide how many tasks there are.
+    points = wanted.select(*space.point).distinct()
+    points = points.repartition(shuffle_partitions(rows), *(axis.own for axis in space.axes))
 
     own_cells = space.visiting(space.on_all_levels(points), reach=F.lit(0.0))
     scouted = materialize(space.nearest(space.meet(own_cells, _first_few(filed, space.cell))))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from fetemart.operators.lookup import shuffle_partitions
 from fetemart.sources.scratch import cached
 
-# The model has one weight per label and word, whatever the number of training rows.
-VOCABULARY_SIZE = 1 << 15
-ITERATIONS = 20
-REGULARIZATION = 0.01
+# The model has one weight per label and frequent word, and at most this many whatever the data.
+MAX_WEIGHTS = 1 << 21
+ITERATIONS = 12
 MIN_ROWS_PER_TASK = 4000
 
+# The variance of the weights' prior. Words are not standardised, which would favour the rare ones.
+PRIOR_VARIANCE = 3.0
+
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -49,10 +51,12 @@ class TextClassifier:
         indexer = StringIndexerModel.from_labels(list(shares), inputCol=label, outputCol="label")
         spread = indexer.transform(examples.select(label, text).repartition(tasks))
         stages = [
-            CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE),
+            CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=math.ceil(MAX_WEIGHTS / len(labels))),
             IDF(inputCol="_counts", outputCol="_weights"),
             Normalizer(inputCol="_weights", outputCol="features"),
-            LogisticRegression(family="multinomial", maxIter=ITERATIONS, regParam=REGULARIZATION),
+            LogisticRegression(
+                family="multinomial", maxIter=ITERATIONS, regParam=1 / (PRIOR_VARIANCE * total), standardization=False
+            ),
         ]
         with cached(spread.select("label", _words(text).alias("_words"))) as training:
             return cls(shares, Pipeline(stages=stages).fit(training))
@@ -65,7 +69,9 @@ class TextClassifier:
         """
         if self.model is None:
             label, share = next(iter(self.label_shares.items()), (None, None))
-            return rows.withColumns({"predicted": F.lit(label).cast("string"), "confidence": F.lit(share).cast("double")})
+            return rows.withColumns(
+                {"predicted": F.lit(label).cast("string"), "confidence": F.lit(share).cast("double")}
+            )
         return self.model.transform(rows.withColumn("_words", _words(text))).select(
             *rows.columns,
             F.lit(list(self.label_shares))[F.col("prediction").cast("int")].alias("predicted"),

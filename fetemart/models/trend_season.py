@@ -62,7 +62,9 @@ def _standardised(regressors: np.ndarray, known: np.ndarray) -> np.ndarray:
     return (regressors - history.mean(axis=0)) * varies / np.where(varies, history.std(axis=0), 1)
 
 
-def _penalised_fit(design: np.ndarray, y: np.ndarray, scales: np.ndarray, bends: slice, start: np.ndarray) -> np.ndarray:
+def _penalised_fit(
+    design: np.ndarray, y: np.ndarray, scales: np.ndarray, bends: slice, start: np.ndarray
+) -> np.ndarray:
     """Least squares with normal priors of the given scales, Laplace on the bends, and unknown noise."""
     gram, moment, energy = design.T @ design, design.T @ y, y @ y
     penalty, weights = scales**-2.0, start
@@ -70,7 +72,9 @@ def _penalised_fit(design: np.ndarray, y: np.ndarray, scales: np.ndarray, bends:
         noise = max((energy - weights @ (2 * moment - gram @ weights)) / len(y), _LEAST_NOISE)
         if weights[bends].any():
             penalty[bends] = 1 / (scales[bends] * np.maximum(np.abs(weights[bends]), _LEAST_BEND))
-        weights = np.linalg.solve(gram + np.diag(noise * penalty), moment)
+        previous, weights = weights, np.linalg.solve(gram + np.diag(noise * penalty), moment)
+        if np.abs(weights - previous).max() < _CONVERGED:
+            break
     return weights
 
 
@@ -90,12 +94,18 @@ def _fit(trend: np.ndarray, effects: np.ndarray, y: np.ndarray, scales: np.ndarr
         priors[bends] = np.abs(candidate / scales)[bends]
         return np.log(max(np.mean(errors**2), _LEAST_NOISE)) / 2 + priors.sum() / len(y)
 
-    # Gauss-Newton: fit the product's tangent, and take the longest step that lowers the cost.
+    def with_best_effects(candidate: np.ndarray) -> np.ndarray:
+        level = trend @ candidate[:split]
+        best = _penalised_fit(effects * level[:, None], y - level, scales[split:], slice(0), candidate[split:])
+        return np.concatenate([candidate[:split], best])
+
+    # Variable projection: Gauss-Newton moves the trend, and the effects, linear given it, follow exactly.
+    weights = with_best_effects(weights)
     for _ in range(_LINEARISATIONS):
         level, lift, before = trend @ weights[:split], effects @ weights[split:], cost(weights)
         tangent = np.hstack([trend * (1 + lift)[:, None], effects * level[:, None]])
         step = _penalised_fit(tangent, y + level * lift, scales, bends, weights) - weights
-        trials = (weights + step / 2**halvings for halvings in range(8))
+        trials = (with_best_effects(weights + step / 2**halvings) for halvings in range(6))
         weights = next((trial for trial in trials if cost(trial) < before), weights)
         if before - cost(weights) < _CONVERGED:
             break
@@ -123,7 +133,8 @@ def fit_predict(days: np.ndarray, y: np.ndarray, regressors: np.ndarray, setting
     trend_basis, *effect_bases = bases.values()
     widths = [basis.shape[1] for basis in bases.values()]
     seasonal_scale = settings.seasonality_prior_scale
-    scales = np.repeat([settings.changepoint_prior_scale, seasonal_scale, seasonal_scale, REGRESSOR_PRIOR_SCALE], widths)
+    priors = [settings.changepoint_prior_scale, seasonal_scale, seasonal_scale, REGRESSOR_PRIOR_SCALE]
+    scales = np.repeat(priors, widths)
     scales[:2] = TREND_PRIOR_SCALE
     weights = _fit(trend_basis[known], np.hstack(effect_bases)[known], y[known] / unit, scales, multiplicative)
 

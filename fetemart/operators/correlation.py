@@ -17,7 +17,7 @@ def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     wanted = constants(
         "first string, second string, i int, j int",
-        ({"first": a, "second": b, "i": columns.index(a), "j": columns.index(b)} for a, b in pairs),
+        ((first, second, columns.index(first), columns.index(second)) for first, second in pairs),
     )
     points = rows.select(F.array(*columns).cast("array<double>").alias("values"), wanted).select(
         "first", "second", F.get("values", "i").alias("x"), F.get("values", "j").alias("y")

@@ -27,9 +27,11 @@ def records(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(_record_array(rows))
 
 
-def constants(schema: str, rows: Iterable[Mapping[str, object]]) -> Column:
-    """Like ``records``, for plain values. They reach the JVM as one literal, however many there are."""
-    return F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>"))
+def constants(schema: str, rows: Iterable[Sequence[object]]) -> Column:
+    """Like ``records``, for rows of plain values. They reach the JVM as one literal, however many there are."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    document = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return F.inline(F.from_json(F.lit(document), f"array<struct<{schema}>>"))
 
 
 def constant_rows(spark: SparkSession, generator: Column) -> DataFrame:

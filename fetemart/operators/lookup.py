@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 256
 MIN_SAMPLED_ROWS = 10
+MAX_SALTED_KEYS = 256
 
 # A key is hot if its rows would fill more than this share of an average partition.
 HOT_SHARE = 0.25
@@ -19,36 +19,29 @@ _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread_by: str = "row_no",
-    keyed_like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "row_no", keyed_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of ``table``, which has each key once, to ``rows``; null where there is no match.
 
     Filter on an added column to keep only the matches; Catalyst then plans an inner join.
 
-    A table within Spark's broadcast threshold is broadcast. Beyond it, both sides are shuffled,
-    and the rows of the most frequent keys are dealt over all partitions by ``spread_by``, with a
-    copy of their table row in each. Those keys are found in a sample of ``keyed_like``, a frame
-    that is cheaper than ``rows`` and has about the same keys. The sample steers only where rows are
-    joined, never the result, and adaptive execution splits any skew that it misses.
+    A table within Spark's broadcast threshold is broadcast. Beyond it the rows of hot keys are
+    salted by ``spread_by``, with a copy of their table row for each salt. Hot keys are found in a
+    sample of ``keyed_like``, a frame that is cheaper than ``rows`` and has about the same keys. The
+    sample steers only where rows are joined, never the result.
     """
-    if _fits_broadcast(table):
+    if _is_small(table):
         return rows.join(F.broadcast(table), key, "left")
-    salts = _salts_per_hot_key(rows if keyed_like is None else keyed_like, key)
-    if not salts:
-        return rows.join(table, key, "left")
+    return _salted_join(rows, table, key, spread_by, keyed_like)
 
-    null_salts = salts.pop(None, 1)
-    ways = F.when(F.isnull(key), null_salts)
-    if salts:
-        ways = ways.when(F.col(key).isin(*salts), F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))[F.col(key)])
-    ways = ways.otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), ways).cast("int"))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copies, [key, _SALT], "left").drop(_SALT)
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "row_no", keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for a table about as large as the rows, which is never worth broadcasting."""
+    if _is_small(table) and _is_small(rows):
+        return rows.join(table.hint("shuffle_hash"), key, "left")
+    return _salted_join(rows, table.hint("merge"), key, spread_by, keyed_like)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -56,23 +49,42 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether all inputs of the table together are within the broadcast threshold.
+def _is_small(frame: DataFrame) -> bool:
+    """Whether all inputs of the frame together are within the broadcast threshold.
 
     Spark's own estimate multiplies the sizes of joined inputs, which is far too cautious for
-    lookups that never multiply rows.
+    lookups, as they never multiply rows.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= threshold
 
 
 def _salts_per_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
     """The keys, null included, that would fill a good part of a partition, with salts to match."""
     is_total = (F.grouping(key) == 1).alias("is_total")
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).rollup(key).agg(is_total, F.count("*").alias("sampled"))
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup(key).agg(is_total, F.count("*").alias("sampled"))
     frequent = counts.where(F.col("sampled") >= MIN_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("sampled"))
     total, *keys = frequent.take(MAX_SALTED_KEYS + 1) or [None]
     partitions = shuffle_partitions(rows)
     filled = {row[key]: row.sampled / total.sampled * partitions for row in keys}
     return {value: math.ceil(share * SALTS_PER_PARTITION) for value, share in filled.items() if share > HOT_SHARE}
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, keyed_like: DataFrame | None
+) -> DataFrame:
+    salts = _salts_per_hot_key(rows if keyed_like is None else keyed_like, key)
+    if not salts:
+        return rows.join(table, key, "left")
+
+    ways = F.when(F.isnull(key), salts.pop(None, 1))
+    if salts:
+        by_key = F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))
+        ways = ways.when(F.col(key).isin(*salts), by_key[F.col(key)])
+    ways = ways.otherwise(1)
+    # The partition id also spreads identical copies. Unlike a random salt, it is the same on a retry.
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways).cast("int"))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copies, [key, _SALT], "left").drop(_SALT)

@@ -31,9 +31,11 @@ def _distribution(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
 def _quantile(probability: float) -> Column:
     """Aggregate over a distribution: linear interpolation at position ``probability * (n - 1)``."""
     position = probability * (F.col(TOTAL) - 1)
-    below, above = (
-        F.max(F.when(F.col(PRECEDING) <= place, F.col("_hundredths"))) for place in (F.floor(position), F.ceil(position))
-    )
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(F.col(PRECEDING) <= place, F.col("_hundredths")))
+
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return (below + (above - below) * F.max(position - F.floor(position))) / 100
 
 

@@ -107,10 +107,12 @@ def cancellation_dashboard_series(spark: SparkSession, source_dir: str, output_d
 
 def cancellation_dashboard_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the four cards: predicted rate, deviation from the target, model reliability and accuracy."""
-    months = materialize(monthly_features(stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))))
+    bookings = stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))
+    months = materialize(monthly_features(bookings))
     all_months = months.unionByName(next_month_features(months), allowMissingColumns=True)
     actual, predicted = F.col("cancellation_rate"), F.col("predicted_rate")
     upcoming = F.round(100 * F.max_by(predicted, "month"), 2)
+    month_count = F.count(actual).cast("int")
     target = CANCELLATION_TARGET_PERCENT
     cards = [
         ("Predicted Cancellation Rate", "KPI", upcoming, "Next Month Est."),
@@ -121,5 +123,5 @@ def cancellation_dashboard_kpis(spark: SparkSession, source_dir: str, output_dir
     return summary_rows(
         _fit(months).predict(all_months, "predicted_rate"),
         ("name", "visual_type", "value", "display", "status", "months"),
-        [(name, kind, value, percent_text(value), status, F.count(actual).cast("int")) for name, kind, value, status in cards],
+        [(name, kind, value, percent_text(value), status, month_count) for name, kind, value, status in cards],
     )

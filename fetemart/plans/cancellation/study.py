@@ -1,7 +1,5 @@
 """The cancellation study: reservations cut into equal runs, and models compared on those runs."""
 
-from decimal import Decimal
-from fractions import Fraction
 from functools import partial
 from itertools import product
 
@@ -9,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fetemart.functions import errors
-from fetemart.functions.arithmetic import equal_width_bin, or_zero, whole_quotient, wide
+from fetemart.functions.arithmetic import equal_width_bin, or_zero, whole_quotient
 from fetemart.functions.dates import month_features
 from fetemart.models.forests import SEED, Forest
 from fetemart.models.period_regressors import fit_each, gradient_boosting, least_squares
 from fetemart.operators.correlation import correlate
 from fetemart.operators.dedup import first_per_key
-from fetemart.operators.frames import constant_rows, constants, union_all, with_group_scores
+from fetemart.operators.frames import union_all, with_group_scores
 from fetemart.operators.lookup import lookup
 from fetemart.operators.numbering import number_rows
 from fetemart.operators.quantiles import median
@@ -29,7 +27,6 @@ from fetemart.sources.sheets import Sheets
 
 BUCKETS = 48
 ACCEPTABLE_R2 = 0.30
-RATE_BINS = 15
 RESIDUAL_BINS = 10
 
 # The compared models in order of preference, and the tuned forests as trees and depth.
@@ -105,7 +102,11 @@ def cancellation_model_comparison(spark: SparkSession, source_dir: str) -> DataF
     """Compare linear, ridge, forest and boosting models of the rate on held-out runs, and pick the best."""
     buckets = _split_buckets(spark, source_dir, F.col("cancellation_rate"))
     forest = Forest.fit(buckets.where(~F.col("is_test")), "actual", FEATURES, COMPARED_TREES)
-    others = {"linear": least_squares, "ridge": partial(least_squares, ridge=1.0), "gradient_boosting": gradient_boosting}
+    others = {
+        "linear": least_squares,
+        "ridge": partial(least_squares, ridge=1.0),
+        "gradient_boosting": gradient_boosting,
+    }
     predictions = (
         forest.predict(buckets.withColumn("model", F.lit("random_forest")), "predicted")
         .unionByName(fit_each(buckets, others, "actual", FEATURES))
@@ -133,32 +134,7 @@ def cancellation_forest_tuning(spark: SparkSession, source_dir: str) -> DataFram
         )
 
     tested, forest_rows = F.when(F.col("is_test"), F.col("residual")), Window.partitionBy("trees")
-    residual_bin = equal_width_bin(tested, F.min(tested).over(forest_rows), F.max(tested).over(forest_rows), RESIDUAL_BINS)
+    lowest, highest = F.min(tested).over(forest_rows), F.max(tested).over(forest_rows)
+    residual_bin = equal_width_bin(tested, lowest, highest, RESIDUAL_BINS)
     binned = union_all(concurrently(spark, predictions, FOREST_SIZES)).withColumn("residual_bin", residual_bin)
     return _scored_on_test_rows(binned, "trees", F.col("trees"))
-
-
-def cancellation_rate_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the services, and their reservations, in 15 equal bins of their cancellation rate.
-
-    Rates stay fractions of whole numbers, so one that lies exactly on an edge always goes up.
-    """
-    booked = entities.reservations(Sheets.exported(spark, source_dir)).where(F.isnotnull("id_service"))
-    services = booked.groupBy("id_service").agg(F.count_if("cancelled").alias("cancelled"), F.count("*").alias("total"))
-    rates = materialize(services.groupBy("cancelled", "total").agg(F.count("*").alias("services")))
-    by_rate = F.struct(F.col("cancelled").cast("decimal(13,0)") / F.col("total").cast("decimal(24,0)"), "cancelled", "total")
-    extremes = rates.agg(F.min(by_rate), F.max(by_rate)).first()
-    lowest, highest = (Fraction(rate.cancelled, rate.total) if rate else Fraction(0) for rate in extremes)
-    if lowest == highest:
-        lowest, highest = lowest - Fraction(1, 2), highest + Fraction(1, 2)
-    edges = [lowest + (highest - lowest) * step / RATE_BINS for step in range(RATE_BINS + 1)]
-
-    reached = (wide("cancelled") * Decimal(edge.denominator) >= wide("total") * Decimal(edge.numerator) for edge in edges[1:-1])
-    counts = rates.groupBy(sum(edge.cast("int") for edge in reached).alias("bin")).agg(
-        F.sum("services").alias("services"), F.sum(F.col("services") * F.col("total")).alias("reservations")
-    )
-    bins = constants(
-        "bin int, lower_edge double, upper_edge double",
-        ({"bin": i, "lower_edge": float(edges[i]), "upper_edge": float(edges[i + 1])} for i in range(RATE_BINS)),
-    )
-    return constant_rows(spark, bins).where(F.lit(any(extremes))).join(counts, "bin", "left").fillna(0)

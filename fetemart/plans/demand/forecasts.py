@@ -93,13 +93,11 @@ def forecast_publish(spark: SparkSession, source_dir: str, output_dir: str | Non
         F.current_timestamp().alias("last_update"),
     )
     past = history.select("ds", "y", "marketing_spend", "visitors", "is_weekend")
-    steps = (
-        lambda: COMMA_SEPARATED.write(warehouse.table("forecast").replace(table), warehouse.export_folder("forecast_csv")),
-        lambda: COMMA_SEPARATED.write(past, warehouse.export_folder("history_csv")),
-        lambda: warehouse.table("forecast_metrics").replace(metrics),
-    )
-    concurrently(spark, lambda step: step(), steps)
-    return warehouse.read("forecast")
+    tables = {"forecast": table, "forecast_metrics": metrics}
+    published, _ = concurrently(spark, lambda name: warehouse.table(name).replace(tables[name]), tables)
+    COMMA_SEPARATED.write(published, warehouse.export_folder("forecast_csv"))
+    COMMA_SEPARATED.write(past, warehouse.export_folder("history_csv"))
+    return published
 
 
 def _document(history: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ MIN_BOOKED_DAYS = 60
 def provider_counts(sheets: Sheets) -> DataFrame:
     """The reservations ``y`` of each provider on each day that has any, partitioned by provider."""
     providers = sheets.last(SERVICE).select("id_service", "id_provider")
-    booked = entities.reservations_with(sheets, providers, "id_service")
+    booked = entities.reservations_with(sheets, id_service=providers)
     placed = booked.where(F.isnotnull("id_provider") & F.isnotnull("ds"))
     return PER_PROVIDER.spread(placed.groupBy("id_provider", "ds").agg(F.count("*").alias("y")))
 
@@ -69,10 +69,11 @@ def _repeat_last_week(counts: DataFrame, cutoffs: Column) -> DataFrame:
     provider's counts are one map, no larger than the calendar, from days before its last to count.
     """
     days_back = F.datediff(F.max("ds").over(Window.partitionBy("id_provider")), "ds")
+    counts_by_day = F.map_from_entries(F.collect_list(F.struct("days_back", "y")))
     providers = (
         counts.withColumn("days_back", days_back)
         .groupBy("id_provider")
-        .agg((F.max("days_back") + 1).alias("days"), F.map_from_entries(F.collect_list(F.struct("days_back", "y"))).alias("ys"))
+        .agg((F.max("days_back") + 1).alias("days"), counts_by_day.alias("ys"))
     )
     cutoff, horizon = F.col("cutoff"), F.col("horizon")
     near_cutoff = F.map_filter("ys", lambda back, _: back.between(cutoff - HORIZON_DAYS, cutoff + 6))

@@ -55,8 +55,8 @@ def add_features(days: DataFrame, series: Series) -> DataFrame:
             "_position": series.position(),
         }
     )
-    scaled = windowed.withColumns({name: series.min_max_scaled(name.removesuffix("_norm")) for name in SCALED_REGRESSORS})
-    return scaled.where(F.col("_position") > WARM_UP_ROWS).drop("_position")
+    scaled = {name: series.min_max_scaled(name.removesuffix("_norm")) for name in SCALED_REGRESSORS}
+    return windowed.withColumns(scaled).where(F.col("_position") > WARM_UP_ROWS).drop("_position")
 
 
 def total_features(bookings: DataFrame) -> DataFrame:

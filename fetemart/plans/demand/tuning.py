@@ -49,7 +49,7 @@ def forecast_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     settings = constants(
         "config_no int, changepoint_prior_scale double, seasonality_prior_scale double, seasonality_mode string",
-        ({"config_no": number, **dict(zip(GRID, values))} for number, values in enumerate(product(*GRID.values()), 1)),
+        ((number, *values) for number, values in enumerate(product(*GRID.values()), 1)),
     )
     days = dashboard_days(derived_bookings(Sheets.exported(spark, source_dir))).where(~F.col("is_future"))
     fits = TOTAL.folds(days.select("ds", "y", *TUNED_MODEL.regressors)).select("*", settings)

@@ -12,7 +12,7 @@ from fetemart.functions.dates import calendar_day, in_calendar, month_start
 from fetemart.operators.dedup import first_per_key, first_per_key_ignoring_case, last_per_key
 from fetemart.operators.frames import computed_once
 from fetemart.operators.lookup import lookup
-from fetemart.sources.schemas import CATEGORY, CATEGORY_BRIDGE, MARKETING_SPEND, RESERVATION, SERVICE, VISITORS
+from fetemart.sources.schemas import CATEGORY, CATEGORY_BRIDGE, MARKETING_SPEND, RESERVATION, SERVICE, VISITORS, Sheet
 from fetemart.sources.sheets import Sheets
 
 # The business aims to keep cancellations at or under this percentage of reservations.
@@ -47,17 +47,24 @@ def reservations(sheets: Sheets) -> DataFrame:
     return first_per_key(reservation_rows(sheets), "id_reservation")
 
 
-def reservations_with(sheets: Sheets, table: DataFrame, key: str) -> DataFrame:
-    """One row per reservation, with the columns of its service or event in ``table``."""
-    return lookup(reservations(sheets), table, key, keyed_like=sheets.typed(RESERVATION))
+def follow_links(rows: DataFrame, sheets: Sheets, sheet: Sheet, **tables: DataFrame) -> DataFrame:
+    """Look rows that stem from a sheet up in tables, each given by the name of its key."""
+    for key, table in tables.items():
+        rows = lookup(rows, table, key, keyed_like=sheets.typed(sheet))
+    return rows
+
+
+def reservations_with(sheets: Sheets, **tables: DataFrame) -> DataFrame:
+    """One row per reservation, with the columns of tables given by the name of their key.
+
+    Name ``id_reservation`` first: the reservations are partitioned by it until the next lookup.
+    """
+    return follow_links(reservations(sheets), sheets, RESERVATION, **tables)
 
 
 def services_with(sheets: Sheets, **tables: DataFrame) -> DataFrame:
     """One row per service, with the columns of tables given by the name of their key."""
-    services = sheets.last(SERVICE)
-    for key, table in tables.items():
-        services = lookup(services, table, key, keyed_like=sheets.typed(SERVICE))
-    return services
+    return follow_links(sheets.last(SERVICE), sheets, SERVICE, **tables)
 
 
 def categories(sheets: Sheets) -> DataFrame:

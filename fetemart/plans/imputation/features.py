@@ -25,7 +25,8 @@ def imputation_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlate review description lengths and competitor prices with their candidate predictors."""
     sheets = Sheets.exported(spark, source_dir)
     reviews = correlate(review_variables(sheets), [("description_length", name) for name in ("title_length", "rating")])
-    listings = correlate(sheets.first(COMPETITOR), [("starting_price", name) for name in ("rating_stars", "value_money")])
+    scores = ("rating_stars", "value_money")
+    listings = correlate(sheets.first(COMPETITOR), [("starting_price", name) for name in scores])
     return reviews.unionByName(listings).withColumnsRenamed({"first": "target", "second": "predictor"})
 
 

@@ -71,7 +71,9 @@ def impute_service_price_forest(spark: SparkSession, source_dir: str, output_dir
     """Fill missing list prices with a forest on subcategory and title, and stage the completed services."""
     estimated = methods.estimate_list_prices(_last_rows(spark, source_dir, SERVICE))
     Store(spark, output_dir).table("stg_service_priced").replace(methods.completed_rows(estimated, SERVICE, "price"))
-    return estimated.select("id_service", F.col("price").alias("given_price"), "estimate", *_given_or_estimated("price"))
+    return estimated.select(
+        "id_service", F.col("price").alias("given_price"), "estimate", *_given_or_estimated("price")
+    )
 
 
 def impute_service_title(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def impute_booked_price_median(spark: SparkSession, source_dir: str) -> DataFram
     """Give every reservation its service's list price and title, or the median price and 'Unknown'."""
     sheets = Sheets.exported(spark, source_dir)
     services = sheets.last(SERVICE).select("id_service", "price", "title")
-    booked = entities.reservations_with(sheets, services, "id_service")
+    booked = entities.reservations_with(sheets, id_service=services)
     return booked.withColumn("estimate", F.lit(median(booked, "price"))).select(
         "id_reservation", *_given_or_estimated("price"), default_if_null("title").alias("title"), "cancelled"
     )

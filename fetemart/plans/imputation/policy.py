@@ -72,10 +72,7 @@ def _most_frequent(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _similar_listings(rows: DataFrame, column: str) -> DataFrame:
-    estimates = methods.estimate_starting_prices(rows).select("row_no", "estimate")
-    # Copies of a row are alike in every column, so only their place in the files can spread them.
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
-    return lookup(placed, estimates, "row_no", spread_by="_place").drop("_place")
+    return lookup(rows, methods.estimate_starting_prices(rows).select("row_no", "estimate"), "row_no")
 
 
 MODE = Method("mode", _most_frequent)
@@ -132,10 +129,7 @@ def _audit(cells: DataFrame, policy: Sequence[Rule]) -> DataFrame:
     )
     rules = constants(
         "rule int, table_name string, column_name string, method string",
-        (
-            {"rule": number, "table_name": rule.sheet.name, "column_name": rule.column, "method": rule.method.name}
-            for number, rule in enumerate(policy)
-        ),
+        ((number, rule.sheet.name, rule.column, rule.method.name) for number, rule in enumerate(policy)),
     )
     return constant_rows(cells.sparkSession, rules).join(counts, "rule", "left").drop("rule").fillna(0)
 

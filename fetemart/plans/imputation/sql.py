@@ -45,7 +45,8 @@ FROM reservation LEFT JOIN service s USING (id_service)
 _DESCRIPTION_LENGTH = f"length({unless_blank('description')})"
 
 IMPUTATION_CORRELATIONS_SQL = ENTITIES + union_all(
-    f"""SELECT '{target}' AS target, '{predictor}' AS predictor, count(x + y) AS pairs, {pearson("x", "y")} AS correlation
+    f"""SELECT '{target}' AS target, '{predictor}' AS predictor, count(x + y) AS pairs,
+               {pearson("x", "y")} AS correlation
         FROM (SELECT {x} AS x, {y} AS y FROM {entity})"""
     for entity, target, x, predictor, y in (
         ("review", "description_length", _DESCRIPTION_LENGTH, "title_length", f"length({unless_blank('title')})"),

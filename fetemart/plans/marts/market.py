@@ -28,7 +28,7 @@ def market_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     sheets = Sheets.exported(spark, source_dir)
     services = entities.services_with(sheets, id_subcategory=entities.category_by_subcategory(sheets))
     counts = materialize(
-        entities.reservations_with(sheets, services.select("id_service", "id_category"), "id_service")
+        entities.reservations_with(sheets, id_service=services.select("id_service", "id_category"))
         .where(F.isnotnull("id_category") & F.isnotnull("ds"))
         .groupBy("id_category", month_start("ds").alias("month"))
         .agg(F.count("*").alias("reservations"), money_total("revenue").alias("revenue"))
@@ -95,7 +95,7 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select("id_service", blank_to_null("category_name").alias("category"), blank_to_null("city").alias("city"))
     labels = ("category", "city", "month")
     totals = (
-        entities.reservations_with(sheets, services, "id_service")
+        entities.reservations_with(sheets, id_service=services)
         .withColumn("month", month_text("ds"))
         .withColumns({label: default_if_null(label) for label in labels})
         .rollup(*labels)
@@ -116,7 +116,8 @@ def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     The category dimension keeps one subcategory per category; this is the whole hierarchy.
     """
     sheets = Sheets.exported(spark, source_dir)
-    offers = sheets.last(SERVICE).groupBy("id_subcategory").agg(F.count("*").alias("services"), mean("price").alias("avg_price"))
+    services = sheets.last(SERVICE)
+    offers = services.groupBy("id_subcategory").agg(F.count("*").alias("services"), mean("price").alias("avg_price"))
     return (
         entities.categories(sheets)
         .join(category_links(sheets).join(offers, "id_subcategory", "left"), "id_category", "left")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from fetemart.functions.arithmetic import commonest, mean, money_total, or_zero, ratio
 from fetemart.functions.text import as_label, default_if_null
 from fetemart.operators.frames import union_all
-from fetemart.operators.lookup import lookup
 from fetemart.operators.quantiles import quantiles
 from fetemart.plans import entities
-from fetemart.sources.schemas import BENEFICIARY, COMPLAINT, EVALUATION, EVENT, PROVIDER, RESERVATION, SERVICE
+from fetemart.sources.schemas import BENEFICIARY, COMPLAINT, EVALUATION, EVENT, PROVIDER, SERVICE
 from fetemart.sources.sheets import Sheets
 
 
@@ -26,8 +25,7 @@ def provider_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("rating").alias("ratings"), F.sum("rating").alias("rating_sum"))
     )
     business = (
-        entities.reservations_with(sheets, services, "id_service")
-        .join(ratings, "id_reservation", "left")
+        entities.reservations_with(sheets, id_reservation=ratings, id_service=services)
         .groupBy("id_provider")
         .agg(
             F.count("*").alias("reservations"),
@@ -71,7 +69,8 @@ def budget_by_event_type(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     medians = quantiles(events, "budget", {"median_budget": 0.5}, by=["event_type"])
     spending = ("total_spend", "over_budget_events")
-    return totals.join(medians, "event_type", "left").select(*totals.drop(*spending).columns, "median_budget", *spending)
+    columns = [*totals.drop(*spending).columns, "median_budget", *spending]
+    return totals.join(medians, "event_type", "left").select(columns)
 
 
 def beneficiary_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,8 +78,11 @@ def beneficiary_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
     sheets = Sheets.exported(spark, source_dir)
     events = sheets.last(EVENT)
     services = entities.services_with(sheets, id_subcategory=entities.category_by_subcategory(sheets))
-    booked = entities.reservations_with(sheets, events.select("id_event", "id_beneficiary"), "id_event")
-    booked = lookup(booked, services.select("id_service", "id_category"), "id_service", keyed_like=sheets.typed(RESERVATION))
+    booked = entities.reservations_with(
+        sheets,
+        id_event=events.select("id_event", "id_beneficiary"),
+        id_service=services.select("id_service", "id_category"),
+    )
 
     members = sheets.typed(BENEFICIARY).select("id_beneficiary", F.isnotnull("id_beneficiary").alias("is_member"))
     per_type = events.groupBy("id_beneficiary", as_label("type").alias("type")).agg(

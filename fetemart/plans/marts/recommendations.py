@@ -40,22 +40,19 @@ def _experiences(sheets: Sheets, events: DataFrame) -> DataFrame:
     rated = sheets.last(EVALUATION).where(F.isnotnull("rating"))
     ratings = last_per_key(rated, "id_reservation").select("id_reservation", "rating")
     stars = clamp(F.coalesce("rating", F.lit(NEUTRAL_RATING)), 1, 5)
-    return (
-        entities.reservations_with(sheets, events.drop("row_no"), "id_event")
-        .join(ratings, "id_reservation", "left")
-        .select(
-            "row_no",
-            "id_beneficiary",
-            "peer_group",
-            "id_service",
-            F.when(F.col("cancelled"), 0.0).otherwise((stars - 1) / 4).alias("satisfaction"),
-        )
+    return entities.reservations_with(sheets, id_reservation=ratings, id_event=events.drop("row_no")).select(
+        "row_no",
+        "id_beneficiary",
+        "peer_group",
+        "id_service",
+        F.when(F.col("cancelled"), 0.0).otherwise((stars - 1) / 4).alias("satisfaction"),
     )
 
 
 def _rankings(sheets: Sheets, experiences: DataFrame) -> DataFrame:
     """The ``place`` in each peer group of every existing service that satisfied someone there."""
-    scores = _also_for_everyone(experiences).groupBy("peer_group", "id_service").agg(F.sum("satisfaction").alias("score"))
+    score = F.sum("satisfaction").alias("score")
+    scores = _also_for_everyone(experiences).groupBy("peer_group", "id_service").agg(score)
     offered = scores.where(F.col("score") > 0).join(sheets.last(SERVICE).select("id_service", "price"), "id_service")
     return rank_rows(offered, [F.desc("score"), "id_service"], "place", by=["peer_group"])
 

@@ -69,7 +69,9 @@ def _id_link(sheets: Sheets, sheet: Sheet, target: Sheet) -> DataFrame:
         return sheets.typed(of).select(F.col(target.key).alias("value"), F.lit(is_target).alias("is_target"))
 
     both = ids(sheet, False).unionByName(ids(target, True))
-    values = both.groupBy("value").agg(F.count_if(~F.col("is_target")).alias("count"), F.max("is_target").alias("found"))
+    values = both.groupBy("value").agg(
+        F.count_if(~F.col("is_target")).alias("count"), F.max("is_target").alias("found")
+    )
     return _link_summary(sheet, target.key, values)
 
 
@@ -81,7 +83,9 @@ def _day_link(sheets: Sheets, sheet: Sheet, column: str) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, for each link between the sheets or to the calendar, the null and the dangling rows."""
     sheets = Sheets.exported(spark, source_dir)
-    return union_all([*(_id_link(sheets, *link) for link in ID_LINKS), *(_day_link(sheets, *link) for link in DAY_LINKS)])
+    id_links = [_id_link(sheets, sheet, target) for sheet, target in ID_LINKS]
+    day_links = [_day_link(sheets, sheet, column) for sheet, column in DAY_LINKS]
+    return union_all(id_links + day_links)
 
 
 def _key_summary(sheet: Sheet, raw: DataFrame) -> DataFrame:

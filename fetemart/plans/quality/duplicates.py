@@ -20,10 +20,13 @@ def split_duplicates(sheets: Sheets, sheet: Sheet, store: Store) -> tuple[DataFr
     """
     key = sheet.key
     rows = sheets.raw(sheet).withColumn(key, sheet.parsed_key()).where(F.isnotnull(key))
-    kept = store.table(f"{sheet.name}_kept").replace(first_per_key(rows, key, extra=[F.count("*").alias("source_rows")]))
+    first_rows = first_per_key(rows, key, extra=[F.count("*").alias("source_rows")])
+    kept = store.table(f"{sheet.name}_kept").replace(first_rows)
 
     cells = F.struct(*(name for name in sheet.columns if name != key))
-    repeated = kept.where(F.col("source_rows") > 1).select(key, F.col("row_no").alias("kept_row_no"), cells.alias("kept"))
+    repeated = kept.where(F.col("source_rows") > 1).select(
+        key, F.col("row_no").alias("kept_row_no"), cells.alias("kept")
+    )
     is_kept = F.col("row_no") == F.col("kept_row_no")
     removed = (
         where_present(lookup(rows, repeated, key), "kept_row_no")

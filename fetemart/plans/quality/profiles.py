@@ -40,7 +40,7 @@ def provider_price_quartiles_approx(spark: SparkSession, source_dir: str) -> Dat
     """Estimate the quartiles of each provider's final prices with mergeable sketches."""
     sheets = Sheets.exported(spark, source_dir)
     providers = sheets.last(SERVICE).select("id_service", "id_provider")
-    priced = entities.reservations_with(sheets, providers, "id_service").where(
+    priced = entities.reservations_with(sheets, id_service=providers).where(
         F.isnotnull("id_provider") & F.isnotnull("final_price")
     )
     quartiles = F.percentile_approx("final_price", list(QUARTILES.values()), QUANTILE_ACCURACY)
@@ -56,7 +56,7 @@ def monthly_reach_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct services, events and beneficiaries booked per month and in 'ALL' months."""
     sheets = Sheets.exported(spark, source_dir)
     hosts = sheets.last(EVENT).select("id_event", "id_beneficiary")
-    booked = entities.reservations_with(sheets, hosts, "id_event").where(F.isnotnull("ds"))
+    booked = entities.reservations_with(sheets, id_event=hosts).where(F.isnotnull("ds"))
     reached = {"services": "id_service", "events": "id_event", "beneficiaries": "id_beneficiary"}
     sketches = booked.groupBy(month_start("ds").alias("month")).agg(
         F.count("*").alias("reservations"),

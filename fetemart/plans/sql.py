@@ -27,7 +27,8 @@ def label(cell: str) -> str:
 
 
 def _read(cell: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({trimmed(cell)}, '{pattern}') THEN try_cast({trimmed(cell)} AS {data_type}) END"
+    text = trimmed(cell)
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
 
 
 def as_id(cell: str) -> str:

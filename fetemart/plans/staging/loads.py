@@ -49,7 +49,9 @@ def _stored_cells(sheet: Sheet, stored: DataFrame) -> DataFrame:
     )
 
 
-def staging_full_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def staging_full_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Replace the staging tables of the sheets that are exported whole, and reconcile them.
 
     Returns the stored rows, filled cells and characters of each column. The load runs twice unless

@@ -83,7 +83,7 @@ def each_version_once(rows: DataFrame) -> DataFrame:
 
 
 def _keyed_versions(lookups: Lookups) -> DataFrame:
-    keyed = lookups.attach(fact_input(lookups.sheets), id_reservation=lookups.keys(dimensions.RESERVATION))
+    keyed = lookups.with_reservation(fact_input(lookups.sheets), rated=False)
     return each_version_once(where_present(keyed, "reservation_sk"))
 
 
@@ -126,19 +126,21 @@ SEASON = Fact(
 )
 
 
-def _refresh_dimensions_of(fact: Fact, sheets: Sheets, warehouse: Store, keep_keys: bool = False) -> None:
+def _prepare_load(fact: Fact, sheets: Sheets, warehouse: Store, keep_keys: bool = False) -> str:
+    """Make the fact's dimensions current, and return a label for these sheets and dimension versions."""
     needed = fact.dimensions
     if warehouse.is_scratch:
         # Nobody else can find a scratch warehouse, so text that no fact reads is not worth storing.
         needed = [each if each in _DESCRIBED else each.keys_only() for each in needed]
     refresh_dimensions(needed, sheets, warehouse, keep_keys)
+    return f"{sheets.fingerprint()}-v{sum(warehouse.table(each.name).version() for each in needed)}"
 
 
-def _store(fact: Fact, rows: DataFrame, sheets: Sheets, warehouse: Store) -> None:
+def _store(fact: Fact, rows: DataFrame, warehouse: Store, label: str) -> None:
     partition_by = [_YEAR] if fact.day_key else []
     if fact.day_key:
         rows = rows.withColumn(_YEAR, F.year(day_of_key(fact.day_key))).sortWithinPartitions(_YEAR, fact.day_key)
-    warehouse.table(fact.name).replace(rows, sheets.fingerprint(), partition_by)
+    warehouse.table(fact.name).replace(rows, label, partition_by)
 
 
 def read_fact(fact: Fact, warehouse: Store) -> DataFrame:
@@ -148,9 +150,9 @@ def read_fact(fact: Fact, warehouse: Store) -> DataFrame:
 
 def load_fact(fact: Fact, sheets: Sheets, warehouse: Store) -> DataFrame:
     """Load a fact after its dimensions, skipping what is current already, and return it as stored."""
-    if not warehouse.table(fact.name).is_at(sheets.fingerprint()):
-        _refresh_dimensions_of(fact, sheets, warehouse)
-        _store(fact, fact.rows(Lookups(sheets, warehouse)), sheets, warehouse)
+    label = _prepare_load(fact, sheets, warehouse)
+    if not warehouse.table(fact.name).is_at(label):
+        _store(fact, fact.rows(Lookups(sheets, warehouse)), warehouse, label)
     return read_fact(fact, warehouse)
 
 
@@ -161,10 +163,9 @@ def merge_fact(sheets: Sheets, warehouse: Store) -> DataFrame:
     derived in full. Their difference from the stored rows is kept in ``CHANGES_TABLE``, for
     consumers that follow changes, and then applied. Members keep their surrogate keys.
     """
-    label, journal = sheets.fingerprint(), warehouse.table(CHANGES_TABLE)
+    label = _prepare_load(STRICT, sheets, warehouse, keep_keys=True)
     if not warehouse.table(STRICT.name).is_at(label):
-        _refresh_dimensions_of(STRICT, sheets, warehouse, keep_keys=True)
-        stored = read_fact(STRICT, warehouse)
-        changes = journal.replace(change_set(stored, STRICT.rows(Lookups(sheets, warehouse)), GRAIN), label)
-        _store(STRICT, apply_changes(stored, changes, GRAIN), sheets, warehouse)
+        stored, wanted = read_fact(STRICT, warehouse), STRICT.rows(Lookups(sheets, warehouse))
+        changes = warehouse.table(CHANGES_TABLE).replace(change_set(stored, wanted, GRAIN), label)
+        _store(STRICT, apply_changes(stored, changes, GRAIN), warehouse, label)
     return read_fact(STRICT, warehouse)

@@ -34,7 +34,7 @@ def load_warehouse(
     if stop_after == "dimensions":
         return
     facts.load_fact(facts.STRICT, staged, warehouse)
-    enforce_constraints(facts.STRICT, dimensions.ALL, warehouse, label)
+    enforce_constraints(facts.STRICT, dimensions.ALL, warehouse)
 
 
 def table_sizes(warehouse: Store) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetemart.functions.arithmetic import or_zero
-from fetemart.operators.frames import union_all
+from fetemart.operators.frames import constant_rows, constants, union_all, where_present
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.facts import Fact, read_fact
 from fetemart.plans.warehouse.loader import Dimension
@@ -19,46 +18,54 @@ class IntegrityError(RuntimeError):
     """The stored warehouse breaks a constraint."""
 
 
-def _verdict(counted: DataFrame, table: str, column: str, constraint: str) -> DataFrame:
-    return counted.agg(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(constraint).alias("constraint_type"),
-        or_zero(F.sum("count")).alias("checked_rows"),
-        or_zero(F.sum(F.when(F.col("broken"), F.col("count")))).alias("violating_rows"),
-    )
-
-
-def _unique_key(dimension: Dimension, warehouse: Store) -> DataFrame:
-    counted = warehouse.read(dimension.name).groupBy(dimension.key).count()
-    broken = F.isnull(dimension.key) | (F.col("count") > 1)
-    return _verdict(counted.withColumn("broken", broken), dimension.name, dimension.key, "unique")
-
-
-def _foreign_key(fact: Fact, column: str, dimension: Dimension, warehouse: Store) -> DataFrame:
-    # Counting first leaves one row per key for the join, however popular the member.
-    counted = read_fact(fact, warehouse).where(F.isnotnull(column)).groupBy(column).count()
-    members = warehouse.read(dimension.name).select(F.col(dimension.surrogate).alias("_member"))
-    matched = counted.join(members, F.col(column) == F.col("_member"), "left")
-    return _verdict(matched.withColumn("broken", F.isnull("_member")), fact.name, column, "foreign key")
+def _foreign_keys(fact: Fact, columns: Sequence[str]) -> dict[str, Dimension]:
+    days = [name for name in columns if name.endswith("_date_fk") or name == dimensions.DATE.surrogate]
+    return {each.surrogate: each for each in fact.dimensions} | dict.fromkeys(days, dimensions.DATE)
 
 
 def check_constraints(fact: Fact, checked: Sequence[Dimension], warehouse: Store) -> DataFrame:
-    """One row per business key of the ``checked`` dimensions and per foreign key of the fact."""
-    links = {dimension.surrogate: dimension for dimension in fact.dimensions}
-    for column in read_fact(fact, warehouse).columns:
-        if column.endswith("_date_fk") or column == dimensions.DATE.surrogate:
-            links[column] = dimensions.DATE
-    unique_keys = [_unique_key(dimension, warehouse) for dimension in checked]
-    foreign_keys = [_foreign_key(fact, column, dimension, warehouse) for column, dimension in links.items()]
-    return union_all(unique_keys + foreign_keys)
+    """One row per foreign key of the fact and per business key of the ``checked`` dimensions.
+
+    Each check compares how often a key is used with how often it is held by a member. One aggregate
+    serves them all, so the fact is scanned once and a popular key collapses before the shuffle.
+    """
+    rows = read_fact(fact, warehouse)
+    links = _foreign_keys(fact, rows.columns)
+    checks = [(fact.name, column, "foreign key") for column in links]
+    checks += [(dimension.name, dimension.key, "unique") for dimension in checked]
+
+    def keys_of(dimension: Dimension, check_no: int, key: str, is_use: bool) -> DataFrame:
+        return warehouse.read(dimension.name).selectExpr(f"{check_no} AS check_no", key, f"{is_use} AS is_use")
+
+    linked = rows.select(F.posexplode(F.array(*links)).alias("check_no", "surrogate"), F.lit(True).alias("is_use"))
+    keys = [
+        where_present(linked, "surrogate"),
+        *(keys_of(each, no, f"{each.surrogate} AS surrogate", False) for no, each in enumerate(links.values())),
+        *(keys_of(each, no, f"string({each.key}) AS key", True) for no, each in enumerate(checked, len(links))),
+    ]
+    uses = F.col("uses")
+    broken = F.when(F.col("check_no") < len(links), F.col("members") == 0).otherwise(F.isnull("key") | (uses > 1))
+    counts = (
+        union_all(keys, pad=True)
+        .groupBy("check_no", "surrogate", "key")
+        .agg(F.count_if("is_use").alias("uses"), F.count_if(~F.col("is_use")).alias("members"))
+        .groupBy("check_no")
+        .agg(F.sum(uses).alias("checked_rows"), F.sum(F.when(broken, uses)).alias("violating_rows"))
+    )
+    names = constants(
+        "check_no int, table_name string, column_name string, constraint_type string",
+        ((no, *check) for no, check in enumerate(checks)),
+    )
+    return constant_rows(warehouse.spark, names).join(counts, "check_no", "left").drop("check_no").fillna(0)
 
 
-def enforce_constraints(fact: Fact, checked: Sequence[Dimension], warehouse: Store, label: str) -> None:
-    """Check the load with this label, once, into ``REPORT_TABLE``; raise if it breaks a constraint."""
+def enforce_constraints(fact: Fact, checked: Sequence[Dimension], warehouse: Store) -> None:
+    """Check these versions of the tables, once, into ``REPORT_TABLE``; raise if they break a constraint."""
+    label = f"v{sum(warehouse.table(each.name).version() for each in (fact, *checked))}"
     report = warehouse.table(REPORT_TABLE)
     if not report.is_at(label):
-        report.replace(check_constraints(fact, checked, warehouse).repartition(1), label)
+        report.replace(check_constraints(fact, checked, warehouse), label)
     broken = report.read().where(F.col("violating_rows") > 0).collect()
     if broken:
-        raise IntegrityError("; ".join(f"{row.table_name}.{row.column_name}: {row.violating_rows} rows" for row in broken))
+        findings = (f"{row.table_name}.{row.column_name}: {row.violating_rows} rows" for row in broken)
+        raise IntegrityError("; ".join(findings))

@@ -12,7 +12,7 @@ from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import calendar_day, date_key
 from fetemart.operators.dedup import last_per_key
 from fetemart.operators.frames import computed_once
-from fetemart.operators.lookup import lookup
+from fetemart.operators.lookup import lookup, shuffled_lookup
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension
@@ -69,7 +69,8 @@ class Lookups:
         """By ``id_reservation``: its key, and whether it was booked as cancelled."""
         if self.warehouse:
             members = self.warehouse.read(dimensions.RESERVATION.name)
-            return members.select("id_reservation", "reservation_sk", entities.is_cancelled("status").alias("cancelled"))
+            cancelled = entities.is_cancelled("status").alias("cancelled")
+            return members.select("id_reservation", "reservation_sk", cancelled)
         members = entities.reservations(self.sheets).where("has_status")
         return members.select("id_reservation", F.col("id_reservation").alias("reservation_sk"), "cancelled")
 
@@ -116,13 +117,14 @@ class Lookups:
 
     def attach(self, rows: DataFrame, **tables: DataFrame) -> DataFrame:
         """Look reservation rows up in tables given by the name of their key."""
-        for key, table in tables.items():
-            rows = lookup(rows, table, key, keyed_like=self.sheets.typed(RESERVATION))
-        return rows
+        return entities.follow_links(rows, self.sheets, RESERVATION, **tables)
 
-    def with_reservation(self, rows: DataFrame) -> DataFrame:
+    def with_reservation(self, rows: DataFrame, rated: bool = True) -> DataFrame:
         """Add the keys and measures that hang on ``id_reservation``; null where a lookup fails."""
-        return self.attach(rows, id_reservation=self.reservations().join(self.evaluations(), "id_reservation", "left"))
+        table = self.reservations()
+        if rated:
+            table = table.join(self.evaluations().hint("merge"), "id_reservation", "left")
+        return shuffled_lookup(rows, table, "id_reservation", keyed_like=self.sheets.typed(RESERVATION))
 
     def with_context(
         self, rows: DataFrame, services: DataFrame | None = None, events: DataFrame | None = None

@@ -78,7 +78,9 @@ SELECT event_sk, id_event, held.title, held.event_date, held.type, change FROM m
 """
 
 _MEASURES = "final_price, price, budget, marketing_spend, rating, visitors, reservations, new_beneficiaries"
-_STAR_KEYS = "reservation_sk, service_sk, event_sk, provider_sk, category_sk, evaluation_sk, beneficiary_sk, complaint_sk"
+_STAR_KEYS = (
+    "reservation_sk, service_sk, event_sk, provider_sk, category_sk, evaluation_sk, beneficiary_sk, complaint_sk"
+)
 _FACT_COLUMNS = f"id_reservation, {_STAR_KEYS}, reservation_date_fk, event_date_fk, {_MEASURES}"
 _FIRST_ROWS = "reservation_sk IS NOT NULL AND row_no IN (SELECT row_no FROM reservation)"
 _SEASON_OF_EVENT = "(SELECT max(season_sk) FROM season WHERE season.event_date = resolved.event_date::DATE)"
@@ -122,7 +124,8 @@ _EARLY_SHEETS = ", ".join(
     f"{sheet.name} AS (FROM {sheet.name} WHERE drop_date < DATE '2025-01-01')" for sheet in EXPORTED_SHEETS
 )
 _FACT_VALUES = f"""{STAR}
-SELECT id_reservation, id_service, id_event, reservation_date_fk, struct_pack(event_date_fk, {_MEASURES}) AS held FROM fact
+SELECT id_reservation, id_service, id_event, reservation_date_fk, struct_pack(event_date_fk, {_MEASURES}) AS held
+FROM fact
 """
 
 FACT_INCREMENTAL_MERGE_SQL = f"""

@@ -34,11 +34,16 @@ class Table:
         self.spark = spark
         self.path = path
         self._schemas: dict[str, StructType] = {}
+        self._finished: set[_Write] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_writes())
 
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return max((write.number for write in self._live_writes()), default=0)
+
     def write_count(self) -> int:
         """How many writes make up the current contents."""
         return len(self._live_writes())
@@ -81,7 +86,8 @@ class Table:
     def _live_writes(self) -> list[_Write]:
         live = []
         for write in reversed(self._all_writes()):
-            if files.exists(self.spark, f"{write.folder}/{_MARKER}"):
+            if write in self._finished or files.exists(self.spark, f"{write.folder}/{_MARKER}"):
+                self._finished.add(write)
                 live.insert(0, write)
                 if write.mode == "replace":
                     break

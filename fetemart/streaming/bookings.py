@@ -117,7 +117,9 @@ def keep_reservations_rated(landing: Landing, store: Store) -> DataStreamWriter:
     rated = (
         parse_sheet(landing.stream(EVALUATION), EVALUATION)
         .where(F.isnotnull("id_evaluation"))
-        .select("id_reservation", F.col("row_no").alias("rating_no"), "id_evaluation", or_zero("rating").alias("rating"))
+        .select(
+            "id_reservation", F.col("row_no").alias("rating_no"), "id_evaluation", or_zero("rating").alias("rating")
+        )
     )
     paired = (
         booked.unionByName(rated, allowMissingColumns=True)

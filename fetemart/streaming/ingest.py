@@ -89,7 +89,8 @@ def keep_beneficiaries_current(landing: Landing, store: Store) -> DataStreamWrit
 def stream_beneficiary_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream new and corrected beneficiaries into their dimension."""
     store = backfill(Sheets.exported(spark, source_dir), [BENEFICIARY], keep_beneficiaries_current)
-    return live_beneficiaries(store).current().select("beneficiary_sk", "id_beneficiary", "last_row_no", *PERSONAL_FIELDS)
+    members = live_beneficiaries(store).current()
+    return members.select("beneficiary_sk", "id_beneficiary", "last_row_no", *PERSONAL_FIELDS)
 
 
 def delivery_scores(store: Store) -> Ledger:

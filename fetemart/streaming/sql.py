@@ -15,7 +15,9 @@ GROUP BY drop_date
 """
 
 # Without the surrogate keys, whose order depends on the batches.
-CURRENT_BENEFICIARIES_SQL = f"{ENTITIES} SELECT id_beneficiary, row_no AS last_row_no, {PERSONAL_DETAILS} FROM beneficiary"
+CURRENT_BENEFICIARIES_SQL = f"""{ENTITIES}
+SELECT id_beneficiary, row_no AS last_row_no, {PERSONAL_DETAILS} FROM beneficiary
+"""
 
 STREAM_QUALITY_MONITOR_SQL = f"""
 SELECT drop_date, count(*) AS total_rows, {completeness(EVENT)} AS completeness, {validity(EVENT)} AS validity,

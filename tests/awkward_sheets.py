@@ -10,7 +10,21 @@ from datetime import date, timedelta
 from fetemart.sources.schemas import EXPORTED_SHEETS
 from tests.support import stamp
 
-ODD_TEXTS = [None, "", " ", "\t", "\xa0", 'a|b,"c"', '""', "back\\", "two\r\nlines\n", " pad ", "Élan 🎉", "\uffff", "ALL"]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "\t",
+    "\xa0",
+    'a|b,"c"',
+    '""',
+    "back\\",
+    "two\r\nlines\n",
+    " pad ",
+    "Élan 🎉",
+    "\uffff",
+    "ALL",
+]
 ODD_IDS = [None, "", "#REF!", "+1", "-1", "1.0", "1\x7f", "٣", " 2\x00", "003", "9" * 18, "0" * 18 + "1"]
 ODD_NUMBERS = [None, " ", "12x", "1,250.00", "1e2", ".5", "5.", "1.005", "-3", "0", " 4\n", "12345678901"]
 ODD_STAMPS = [
@@ -75,22 +89,45 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
 
     statuses = ("confirmed", "confirmed", "confirmed", "pending", "cancelled", "CANCELLED", " cancelled")
     makers = {
-        "stg_reservation": (4000, lambda: [link(3000), link(40), link(300), moment(), text(*statuses), number(9, 999, 2)]),
-        "stg_event": (700, lambda: [own_id(300), text("Gala"), moment(), number(9, 5000), text("Ball", "BALL", "nan"), link(50)]),
+        "stg_reservation": (
+            4000,
+            lambda: [link(3000), link(40), link(300), moment(), text(*statuses), number(9, 999, 2)],
+        ),
+        "stg_event": (
+            700,
+            lambda: [own_id(300), text("Gala"), moment(), number(9, 5000), text("Ball", "BALL", "nan"), link(50)],
+        ),
         "stg_service": (150, service),
-        "stg_provider": (40, lambda: [own_id(8), text("Firm"), text("Music"), email(), text("555"), text("Aby", "Bex")]),
+        "stg_provider": (
+            40,
+            lambda: [own_id(8), text("Firm"), text("Music"), email(), text("555"), text("Aby", "Bex")],
+        ),
         "stg_beneficiary": (200, lambda: [own_id(50), text("Ann"), text("Lee"), email(), text("555")]),
         "stg_evaluation": (5000, lambda: [link(4000), link(3000), number(0, 6), text("Fine")]),
-        "stg_complaint": (200, lambda: [own_id(150), text("Late"), text("open"), link(50), link(8), text("x" * 101, "Bill")]),
+        "stg_complaint": (
+            200,
+            lambda: [own_id(150), text("Late"), text("open"), link(50), link(8), text("x" * 101, "Bill")],
+        ),
         "stg_review": (
             200,
-            lambda: [text("ann"), text('"Good"', "Good", "Poor app"), number(1, 5), text("Short", "Long " * 9, ""), own_id(150)],
+            lambda: [
+                text("ann"),
+                text('"Good"', "Good", "Poor app"),
+                number(1, 5),
+                text("Short", "Long " * 9, ""),
+                own_id(150),
+            ],
         ),
         "stg_competitor": (300, competitor),
         "stg_visitors": (1500, lambda: [own_id(999), moment(), number(100, 900), number(0, 40)]),
         "stg_marketing_spend": (
             50,
-            lambda: [own_id(99), mostly(f"{day():%Y-%m}", ["2022-13", " 2022-02 ", "2022-3"]), number(1, 9999, 2), number(0, 99)],
+            lambda: [
+                own_id(99),
+                mostly(f"{day():%Y-%m}", ["2022-13", " 2022-02 ", "2022-3"]),
+                number(1, 9999, 2),
+                number(0, 99),
+            ],
         ),
     }
 
@@ -107,12 +144,31 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         tables[sheet.name] = rows + chance.choices(rows, k=count // 5) if sheet.appended else rows
 
     workbook = {
-        "category": [["C1", "Food"], ["c1", "FOOD"], ["C2", "Food"], ["C3"], [None, "Other"], [], None, ["C4", " ", "x"]],
+        "category": [
+            ["C1", "Food"],
+            ["c1", "FOOD"],
+            ["C2", "Food"],
+            ["C3"],
+            [None, "Other"],
+            [],
+            None,
+            ["C4", " ", "x"],
+        ],
         "subcategory": [["S1", "Cakes", "C1"], ["s1", "cakes"], ["S2"], ["S3", "Tents", "C9"]],
-        "category_service": [["C1", "S1"], ["c1", "S1"], ["C2", "S2"], ["C3", "S3"], ["C4", "s3"], [None, "S4"], ["C2"]],
+        "category_service": [
+            ["C1", "S1"],
+            ["c1", "S1"],
+            ["C2", "S2"],
+            ["C3", "S3"],
+            ["C4", "s3"],
+            [None, "S4"],
+            ["C2"],
+        ],
         "location": [[text("01", "1", "02"), "Hall", text("Aby", " bex")] for _ in range(12)],
         "season_2022": [[own_id(900), mostly(day(), ["2022-02-30", "2021-12-31"]), "Winter"] for _ in range(900)],
         "seasons": [["ignored"]],
     }
-    tables["stg_workbook"] = delivered([{"sheet": tab, "cells": cells} for tab, rows in workbook.items() for cells in rows])
+    tables["stg_workbook"] = delivered(
+        [{"sheet": tab, "cells": cells} for tab, rows in workbook.items() for cells in rows]
+    )
     return tables

@@ -46,6 +46,7 @@ def exports(tmp_path_factory) -> dict[str, str]:
     shared = os.environ["TEST_DATA_DIR"]
     return {
         "sample": f"{shared}/sf0.01",
+        "large": f"{shared}/sf0.1",
         "awkward": write_exports(tmp_path_factory.mktemp("awkward"), **awkward_rows()),
         "empty": write_exports(tmp_path_factory.mktemp("empty")),
     }

@@ -17,7 +17,10 @@ EARLY = date(2024, 6, 1)
 
 _LOAD_FIELDS = [("row_no", pa.int64()), ("drop_date", pa.date32())]
 SCHEMAS = {
-    **{sheet.name: pa.schema(_LOAD_FIELDS + [(name, pa.string()) for name in sheet.columns]) for sheet in EXPORTED_SHEETS},
+    **{
+        sheet.name: pa.schema(_LOAD_FIELDS + [(name, pa.string()) for name in sheet.columns])
+        for sheet in EXPORTED_SHEETS
+    },
     WORKBOOK_NAME: pa.schema(_LOAD_FIELDS + [("sheet", pa.string()), ("cells", pa.list_(pa.string()))]),
 }
 
@@ -58,7 +61,10 @@ def matched_bookings(days: int) -> dict[str, list[dict]]:
         "stg_complaint": [{"id_complaint": "1", "id_beneficiary": "1"}],
         "stg_visitors": [{"date": held, "reservations": "5"}],
         "stg_marketing_spend": [{"month": f"2024-{month:02d}"} for month in range(1, 13)],
-        "stg_workbook": [{"sheet": "category", "cells": ["C1", "Food"]}, {"sheet": "category_service", "cells": ["C1", "S1"]}],
+        "stg_workbook": [
+            {"sheet": "category", "cells": ["C1", "Food"]},
+            {"sheet": "category_service", "cells": ["C1", "S1"]},
+        ],
     }
 
 

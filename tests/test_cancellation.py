@@ -29,7 +29,8 @@ def test_boosting_learns_an_interaction():
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_models_are_compared_on_one_holdout(result, expected, folder):
     rows = result(study.cancellation_model_comparison, folder).to_pandas().sort_values("bucket")
-    features = expected(sql.CANCELLATION_BUCKET_FEATURES_SQL, folder).sort_values("bucket")[list(FEATURES)].to_numpy(float)
+    buckets = expected(sql.CANCELLATION_BUCKET_FEATURES_SQL, folder).sort_values("bucket")
+    features = buckets[list(FEATURES)].to_numpy(float)
     assert (rows.groupby("bucket").is_test.nunique() == 1).all()
     assert set(rows.model[rows.is_best]) == {rows.model[rows.r2.idxmax()]}
     assert (rows.acceptable == (rows.r2 >= 0.3)).all()
@@ -65,12 +66,15 @@ def test_dashboard_tables_come_from_one_forest(result, expected, folder):
     months = expected(sql.CANCELLATION_MONTHLY_FEATURES_SQL, folder).sort_values("month")
     rates = months.cancellation_rate
     (upcoming,) = result(dashboard.cancellation_next_month, folder).to_pylist()
-    assert [upcoming[name] for name in VOLUME_AND_PRICE] == pytest.approx(months[list(VOLUME_AND_PRICE)].mean().tolist())
+    assert [upcoming[name] for name in VOLUME_AND_PRICE] == pytest.approx(
+        months[list(VOLUME_AND_PRICE)].mean().tolist()
+    )
     assert [upcoming["cancel_rate_lag2"], upcoming["cancel_rate_lag1"]] == pytest.approx(rates[-2:].tolist())
     assert rates.min() <= upcoming["predicted_rate"] <= rates.max()
     assert upcoming["alarm"] == (upcoming["predicted_rate"] > 0.1)
 
-    rate, deviation, reliability, accuracy = result(dashboard.cancellation_dashboard_kpis, folder).to_pandas().itertuples()
+    cards = result(dashboard.cancellation_dashboard_kpis, folder).to_pandas()
+    rate, deviation, reliability, accuracy = cards.itertuples()
     assert rate.value == round(100 * upcoming["predicted_rate"], 2) == pytest.approx(deviation.value + 10)
     assert (rate.display, rate.months) == (f"{rate.value}%", len(months))
     assert 30 <= reliability.value <= 100 and 0 < accuracy.value <= 100

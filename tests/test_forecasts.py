@@ -54,13 +54,25 @@ def test_model_continues_a_known_signal(mode):
     assert np.ptp(stiff["weekly"]) < 0.01 * np.ptp(fitted["weekly"])
 
 
-@pytest.mark.parametrize("history", [[5], [0, 0], [3, 9], [4] * 90, [0] * 89 + [1e12]], ids=lambda y: f"{len(y)} to {y[-1]}")
+@pytest.mark.parametrize(
+    "history", [[5], [0, 0], [3, 9], [4] * 90, [0] * 89 + [1e12]], ids=lambda y: f"{len(y)} to {y[-1]}"
+)
 @pytest.mark.parametrize("settings", [forecasts.PUBLISHED_MODEL, dashboard.TUNED_MODEL], ids=["published", "tuned"])
 def test_model_copes_with_degenerate_histories(history, settings):
     y = np.array(history + [np.nan] * 30)
     assert_ordered_band(pd.DataFrame(fit_predict(np.arange(len(y)), y, np.ones((len(y), 2)), settings)))
 
 
+@pytest.mark.parametrize("days", [53, 60, 120, 400])
+def test_published_model_converges_on_short_histories(expected, days):
+    history = expected(f"{sql.FORECAST_FEATURES_SQL} ORDER BY ds")
+    for start in range(0, 1000, 100):
+        part = history[start : start + days]
+        regressors = part[list(forecasts.PUBLISHED_MODEL.regressors)].to_numpy(float)
+        fitted = fit_predict(part.index.to_numpy(), part.y.to_numpy(float), regressors, forecasts.PUBLISHED_MODEL)
+        assert_fits_history(part.assign(**fitted), coverage=0.85)
+
+
 def test_held_out_days_never_reach_the_fit(spark):
     def predictions(held_out_y: int):
         days = spark.range(100).select(
@@ -75,7 +87,9 @@ def test_held_out_days_never_reach_the_fit(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_published_forecast_and_its_components(result, expected, folder):
-    published, parts = (by_day(result(job, folder)) for job in (forecasts.forecast_publish, forecasts.forecast_components))
+    published, parts = (
+        by_day(result(job, folder)) for job in (forecasts.forecast_publish, forecasts.forecast_components)
+    )
     history = expected(f"{sql.FORECAST_FEATURES_SQL} ORDER BY ds", folder)
     assert published.kind.tolist() == ["fitted"] * len(history) + ["forecast"] * 30
     assert published.y.dropna().tolist() == history.y.tolist()
@@ -155,7 +169,9 @@ def test_each_busy_provider_has_its_own_model(result, expected, folder):
         GROUP BY id_provider HAVING count(*) FILTER (y > 0) >= 60 ORDER BY id_provider"""
     wanted, rows = expected(baselines, folder), by_day(result(providers.forecast_by_provider, folder))
     assert len(rows) == 30 * len(wanted)
-    pd.testing.assert_frame_equal(rows.groupby("id_provider", as_index=False).last()[wanted.columns], wanted, check_dtype=False)
+    pd.testing.assert_frame_equal(
+        rows.groupby("id_provider", as_index=False).last()[wanted.columns], wanted, check_dtype=False
+    )
     assert_ordered_band(rows)
     assert (rows.fit_rmse <= 1.05 * rows.baseline_rmse + 0.01).all()
 
@@ -163,11 +179,17 @@ def test_each_busy_provider_has_its_own_model(result, expected, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dashboard_chart_and_cards_agree(result, expected, folder):
     chart = by_day(result(dashboard.forecast_dashboard_series, folder))
-    actuals = f"""{STAR} SELECT ds, coalesce(category_name, 'Forecast/Total') AS category, sum(reservations)::DOUBLE AS actual
+    actuals = f"""{STAR}
+        SELECT ds, coalesce(category_name, 'Forecast/Total') AS category, sum(reservations)::DOUBLE AS actual
         FROM fact WHERE id_category IS NOT NULL GROUP BY ALL"""
-    assert set(chart.iloc[:, :3].dropna().itertuples(index=False)) == set(expected(actuals, folder).itertuples(index=False))
+    assert set(chart.iloc[:, :3].dropna().itertuples(index=False)) == set(
+        expected(actuals, folder).itertuples(index=False)
+    )
     days = chart.groupby("ds", as_index=False).agg(
-        y=("actual", "sum"), yhat=("prediction", "max"), yhat_lower=("lower_bound", "max"), yhat_upper=("upper_bound", "max")
+        y=("actual", "sum"),
+        yhat=("prediction", "max"),
+        yhat_lower=("lower_bound", "max"),
+        yhat_upper=("upper_bound", "max"),
     )
     assert_ordered_band(days)
     assert_fits_history(days[:-30], coverage=0.65)
@@ -201,4 +223,5 @@ def test_exports_are_written_beside_the_warehouse(spark, tmp_path):
     for name, rows in (("forecast_csv", 93), ("history_csv", 63), ("category_forecast_csv", 93)):
         assert sum(len(pd.read_csv(file)) for file in output.glob(f"{name}/*/*.csv")) == rows
     (document,) = output.glob("forecast_json/*/*.json")
-    assert json.loads(document.read_text())["metrics"] == {"mae": 0, "rmse": 0, "mape": 0, "horizon_days": 30, "train_days": 33}
+    metrics = json.loads(document.read_text())["metrics"]
+    assert metrics == {"mae": 0, "rmse": 0, "mape": 0, "horizon_days": 30, "train_days": 33}

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from fetemart.models.chained import chained_fill
-from fetemart.plans.imputation import fills, policy, sql
+from fetemart.plans.imputation import fills, methods, policy, sql
 from fetemart.plans.quality import profiles
 from fetemart.plans.sql import ENTITIES, STAR, as_number, first_per, unless_blank
 from fetemart.plans.warehouse.dimension_jobs import dim_service_load
@@ -35,7 +35,8 @@ def chained_row_by_row(values: np.ndarray) -> np.ndarray:
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_chained_reviews_equal_the_row_by_row_method(result, expected, folder):
     variables = f"length({unless_blank('title')}), {as_number('rating')}, length({unless_blank('description')})"
-    given = expected(f"{ENTITIES} SELECT bk_comment, {variables} FROM review", folder).set_index("bk_comment").astype(float)
+    reviews = expected(f"{ENTITIES} SELECT bk_comment, {variables} FROM review", folder)
+    given = reviews.set_index("bk_comment").astype(float)
     filled = result(fills.impute_review_chained, folder).to_pandas().set_index("bk_comment").loc[given.index]
     np.testing.assert_allclose(filled.iloc[:, :3], chained_row_by_row(given.to_numpy()), rtol=1e-9)
     assert (filled.missing_values == given.isna().sum(axis=1)).all()
@@ -79,7 +80,9 @@ def test_neighbours_equal_brute_force_and_only_the_price_is_filled(spark, tmp_pa
     filled = fills.impute_competitor_price_knn(spark, source, f"{tmp_path}/out")
     assert_same_rows(filled, query_duckdb(duckdb_over(source), sql.IMPUTE_COMPETITOR_PRICE_KNN_SQL))
 
-    exported = sorted(BAR_DELIMITED.read(spark, f"{tmp_path}/out/competitor_completed/000001", COMPETITOR.schema).collect())
+    exported = sorted(
+        BAR_DELIMITED.read(spark, f"{tmp_path}/out/competitor_completed/000001", COMPETITOR.schema).collect()
+    )
     for given, row in zip(listings, exported, strict=True):
         assert all((row[name] == cell) != (cell == "ask") for name, cell in given.items())
 
@@ -104,7 +107,12 @@ def test_approximate_donors_are_within_the_slack(result, expected, folder):
 @pytest.mark.parametrize(
     ("job", "target", "features", "tolerance"),
     [
-        (fills.impute_event_budget_forest, "budget", "id_event, type AS main, month(event_date) AS other FROM event", 1.02),
+        (
+            fills.impute_event_budget_forest,
+            "budget",
+            "id_event, type AS main, month(event_date) AS other FROM event",
+            1.02,
+        ),
         (
             fills.impute_service_price_forest,
             "price",
@@ -114,7 +122,9 @@ def test_approximate_donors_are_within_the_slack(result, expected, folder):
     ],
     ids=["budget", "price"],
 )
-def test_forest_is_as_good_as_group_means_and_keeps_given_values(result, expected, folder, job, target, features, tolerance):
+def test_forest_is_as_good_as_group_means_and_keeps_given_values(
+    result, expected, folder, job, target, features, tolerance
+):
     rows = result(job, folder).to_pandas().merge(expected(f"{ENTITIES} SELECT {features}", folder), how="outer")
     rows["given"] = rows[f"given_{target}"].astype(float)
     group_means = rows.groupby("main", dropna=False).given.transform("mean")
@@ -124,12 +134,13 @@ def test_forest_is_as_good_as_group_means_and_keeps_given_values(result, expecte
     assert (rows[target] == rows.given.fillna(rows.estimate)).all() and (rows.imputed == rows.given.isna()).all()
 
 
-def test_title_model_is_accurate_on_held_out_services(result):
-    rows = result(fills.impute_service_title).to_pandas()
+@pytest.mark.parametrize(("folder", "accuracy"), [("sample", 0.5), ("large", 0.75)])
+def test_title_model_is_accurate_on_held_out_services(result, folder, accuracy):
+    rows = result(fills.impute_service_title, folder).to_pandas()
     titled = rows[rows.given_title.notna()]
     training, test = titled[~titled.is_test], rows[rows.is_test]
     assert 0.15 <= len(test) / len(titled) <= 0.25
-    assert (test.predicted_title == test.given_title).mean() >= (0.75 if len(training) >= 5000 else 0.5)
+    assert (test.predicted_title == test.given_title).mean() >= accuracy
     assert rows.predicted_title.isin(training.given_title).all()
     assert rows.confidence.between(0, 1, inclusive="right").all()
 
@@ -138,8 +149,11 @@ def test_title_model_is_accurate_on_held_out_services(result):
 def test_service_dimension_keeps_given_titles_and_fills_the_rest(result, exports, folder):
     members = result(dim_service_load, folder)
     given = f"""{STAR} SELECT service_sk, id_service, service.description, {unless_blank("first.title")} AS given_title
-        FROM service JOIN service_key USING (id_service) JOIN (FROM service_rows {first_per("id_service")}) first USING (id_service)"""
-    assert_same_rows(members.drop_columns(["title", "title_predicted"]), query_duckdb(duckdb_over(exports[folder]), given))
+        FROM service JOIN service_key USING (id_service)
+        JOIN (FROM service_rows {first_per("id_service")}) first USING (id_service)"""
+    assert_same_rows(
+        members.drop_columns(["title", "title_predicted"]), query_duckdb(duckdb_over(exports[folder]), given)
+    )
     rows = members.to_pandas()
     assert ((rows.title == rows.given_title) != rows.title_predicted).all()
     assert rows.title.isin(rows.given_title.dropna()).all()
@@ -162,7 +176,8 @@ def test_own_policy_and_methods_with_nothing_to_learn_from(spark, tmp_path):
     )
     rules = [
         policy.Rule(PROVIDER, "city", policy.constant("Nowhere")),
-        *(rule for rule in policy.DEFAULT_POLICY if (rule.sheet, rule.column) in ((EVENT, "budget"), (REVIEW, "title"))),
+        policy.Rule(EVENT, "budget", policy.forest(methods.estimate_budgets)),
+        policy.Rule(REVIEW, "title", policy.MODE),
     ]
     audit = policy.imputation_policy_run(spark, source, f"{tmp_path}/out", rules)
     assert {row.column_name: row.missing_after for row in audit.collect()} == {"city": 0, "budget": 1, "title": 1}
@@ -187,7 +202,8 @@ def test_approximate_quartiles_hold_their_rank(result, expected, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approximate_reach_is_close_to_exact_counts(result, expected, folder):
     counts = f"""{ENTITIES} SELECT coalesce(m, 'ALL') AS month, count(*) AS reservations,
-        count(DISTINCT id_service) AS services, count(DISTINCT id_event) AS events, count(DISTINCT id_beneficiary) AS beneficiaries
+        count(DISTINCT id_service) AS services, count(DISTINCT id_event) AS events,
+        count(DISTINCT id_beneficiary) AS beneficiaries
         FROM (SELECT *, strftime(ds, '%Y-%m') AS m FROM reservation WHERE ds IS NOT NULL)
         LEFT JOIN event USING (id_event) GROUP BY ROLLUP (m)"""
     exact = expected(counts, folder).set_index("month").sort_index()

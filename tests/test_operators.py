@@ -67,7 +67,9 @@ def test_summary_is_exact_also_far_from_zero(spark):
     by_group = {row.g: row for row in summary}
     for name, cents in groups.items():
         row = by_group[name]
-        assert [row[q] for q in QUARTILES] == pytest.approx(np.quantile(cents, list(QUARTILES.values())) / 100, abs=1e-5)
+        assert [row[q] for q in QUARTILES] == pytest.approx(
+            np.quantile(cents, list(QUARTILES.values())) / 100, abs=1e-5
+        )
         assert row.std == pytest.approx(np.std(np.array(cents) - cents[0], ddof=1) / 100, rel=1e-12)
         assert row.distinct_values == len(set(cents))
     assert (by_group["none"].missing_count, by_group["none"].distinct_values, by_group["none"].p50) == (1, 0, None)

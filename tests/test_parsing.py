@@ -72,5 +72,7 @@ def test_stamps_and_date_keys_round_trip(spark):
 def test_percentages_round_half_up_and_bins_take_their_lower_edge(spark):
     shares = [percentage(F.lit(part), F.lit(whole)) for part, whole in ((1, 800), (10**17, 3 * 10**17), (0, 0))]
     assert tuple(spark.range(1).select(shares).first()) == (Decimal("0.13"), Decimal("33.33"), None)
-    bins = [equal_width_bin(F.lit(value), F.lit(0.0), F.lit(top), 10) for value, top in ((0, 5), (1, 5), (5, 5), (0, 0))]
+    bins = [
+        equal_width_bin(F.lit(value), F.lit(0.0), F.lit(top), 10) for value, top in ((0, 5), (1, 5), (5, 5), (0, 0))
+    ]
     assert tuple(spark.range(1).select(bins).first()) == (0, 2, 9, 5)

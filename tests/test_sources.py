@@ -27,7 +27,11 @@ def test_delimited_files_carry_any_text(spark, tmp_path, dialect):
 
 
 def test_csv_export_with_ragged_lines_is_read_as_text(spark, tmp_path):
-    lines = ["row_no,drop_date,id,date,visitors,reservations", "1,2024-01-01, 7 ,,12x", '2,2024-01-02,8,"a,b",1,2,surplus']
+    lines = [
+        "row_no,drop_date,id,date,visitors,reservations",
+        "1,2024-01-01, 7 ,,12x",
+        '2,2024-01-02,8,"a,b",1,2,surplus',
+    ]
     (tmp_path / "stg_visitors.csv").write_text("\r\n".join(lines))
     rows = Sheets.exported(spark, str(tmp_path)).raw(VISITORS).drop("drop_date").collect()
     assert rows == [(1, " 7 ", None, "12x", None), (2, "8", "a,b", "1", "2")]
@@ -38,7 +42,9 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table.replace(spark.range(9))
     table.replace(spark.range(2), "first")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop"))), "second")
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop"))), "second"
+        )
 
     reopened = Store(spark, str(tmp_path)).table("numbers")
     assert reopened.is_at("first") and not reopened.is_at("second")

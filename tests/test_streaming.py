@@ -101,7 +101,9 @@ def test_streamed_beneficiaries_are_numbered_without_gaps(result, exports, folde
 
 
 def test_a_correction_withdraws_an_alert_and_a_stale_row_does_not_revive_it(spark, tmp_path):
-    catalogue = Sheets.exported(spark, write_exports(tmp_path / "in", stg_service=[{"id_service": "1", "id_provider": "2"}]))
+    catalogue = Sheets.exported(
+        spark, write_exports(tmp_path / "in", stg_service=[{"id_service": "1", "id_provider": "2"}])
+    )
     landing, store = Landing(spark, f"{tmp_path}/landing"), Store(spark, f"{tmp_path}/store")
     booking = {"id_reservation": "1", "id_service": "1", "reservation_date": stamp(EARLY)}
     for row_no, status, alerts in ((5, "cancelled", 1), (9, "confirmed", 0), (7, "cancelled", 0)):

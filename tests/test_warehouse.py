@@ -31,7 +31,9 @@ def test_service_titles_are_predicted_on_insert_and_never_updated(spark, tmp_pat
     def services(*rows):
         return [dict(zip(("id_service", "description", "title"), row)) for row in rows]
 
-    known = services(("1", "sweet cake", "Pastry"), ("2", "loud band", "Music"), ("3", "LOUD", " "), ("3", "cake", "Pastry"))
+    known = services(
+        ("1", "sweet cake", "Pastry"), ("2", "loud band", "Music"), ("3", "LOUD", " "), ("3", "cake", "Pastry")
+    )
     later = services(("3", "a tent", "Tents"), ("4", "tent", None))
     for name, rows in (("a", known), ("b", later)):
         source = write_exports(tmp_path / name, stg_service=rows)
@@ -58,7 +60,8 @@ def test_load_resumes_without_redoing_anything_and_enforces_constraints(spark, e
 
     warehouse_load(spark, source, str(tmp_path))
     finished = stored_files(tmp_path)
-    assert {path.relative_to(tmp_path).parts[0] for path, _ in finished.items() ^ at_stop.items()} == {"fact", "constraint_report"}
+    touched = {path.relative_to(tmp_path).parts[0] for path, _ in finished.items() ^ at_stop.items()}
+    assert touched == {"fact", "constraint_report"}
     warehouse_load(spark, source, str(tmp_path))
     assert stored_files(tmp_path) == finished
 
@@ -69,7 +72,7 @@ def test_load_resumes_without_redoing_anything_and_enforces_constraints(spark, e
     one_provider = warehouse.read("dim_provider").where(F.col("provider_sk") == 1)
     warehouse.table("dim_provider").replace(one_provider.union(one_provider))
     with pytest.raises(IntegrityError) as broken:
-        enforce_constraints(facts.STRICT, [dimensions.PROVIDER], warehouse, "damaged")
+        enforce_constraints(facts.STRICT, [dimensions.PROVIDER], warehouse)
     assert "dim_provider.id_provider: 2 rows" in str(broken.value) and "fact.provider_sk" in str(broken.value)
 
 
