@@ -198,13 +198,12 @@ def neighbour_estimates(rows: DataFrame, target: str, features: Sequence[str], s
     met_before = scouted.select(*space.point, F.inline("donors")).drop("nearness")
     found = space.nearest(space.meet(space.within(scouted, radius), filed).unionByName(met_before))
 
-    point_key = F.concat_ws(",", *(F.col(name).cast("string") for name in space.point)).alias("_point")
     estimate = F.coalesce(
         _weighted_mean(F.col("donors"), lambda donor: (donor["distance"] == 0).cast("double")),
         _weighted_mean(F.col("donors"), lambda donor: F.try_divide(F.lit(1.0), donor["distance"])),
     )
-    estimates = found.select(point_key, "donors", estimate.alias("estimate"))
-    return lookup(wanted.select("row_no", point_key), estimates, "_point").select(
+    estimates = found.withColumn("estimate", estimate)
+    return lookup(wanted, estimates, space.point).select(
         "row_no",
         F.coalesce("donors.row_no", F.array().cast("array<bigint>")).alias("donors"),
         F.coalesce("estimate", F.lit(overview.fallback)).alias("estimate"),

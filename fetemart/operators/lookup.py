@@ -2,9 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# One column or several.
+Key = str | list[str]
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_SALTED_KEYS = 256
@@ -19,7 +22,7 @@ _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "row_no", keyed_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of ``table``, which has each key once, to ``rows``; null where there is no match.
 
@@ -36,7 +39,7 @@ def lookup(
 
 
 def shuffled_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "row_no", keyed_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: DataFrame | None = None
 ) -> DataFrame:
     """``lookup`` for a table about as large as the rows, which is never worth broadcasting."""
     if _is_small(table) and _is_small(rows):
@@ -60,31 +63,30 @@ def _is_small(frame: DataFrame) -> bool:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= threshold
 
 
-def _salts_per_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys, null included, that would fill a good part of a partition, with salts to match."""
-    is_total = (F.grouping(key) == 1).alias("is_total")
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup(key).agg(is_total, F.count("*").alias("sampled"))
-    frequent = counts.where(F.col("sampled") >= MIN_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("sampled"))
+def _salts_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of the keys, null included, that would fill a good part of a partition, with salts to match."""
+    sample = rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("key").agg(F.count("*").alias("sampled"))
+    frequent = counts.where(F.col("sampled") >= MIN_SAMPLED_ROWS).orderBy(F.desc("sampled"), F.asc_nulls_first("key"))
     total, *keys = frequent.take(MAX_SALTED_KEYS + 1) or [None]
     partitions = shuffle_partitions(rows)
-    filled = {row[key]: row.sampled / total.sampled * partitions for row in keys}
-    return {value: math.ceil(share * SALTS_PER_PARTITION) for value, share in filled.items() if share > HOT_SHARE}
+    filled = {row.key: row.sampled / total.sampled * partitions for row in keys}
+    return {key: math.ceil(share * SALTS_PER_PARTITION) for key, share in filled.items() if share > HOT_SHARE}
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, keyed_like: DataFrame | None
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: str, keyed_like: DataFrame | None
 ) -> DataFrame:
-    salts = _salts_per_hot_key(rows if keyed_like is None else keyed_like, key)
+    columns = [key] if isinstance(key, str) else key
+    # Equal keys must hash alike on both sides, also if one side holds them in a narrower type.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in columns))
+    salts = _salts_per_hot_key(rows if keyed_like is None else keyed_like, key_hash)
     if not salts:
-        return rows.join(table, key, "left")
+        return rows.join(table, columns, "left")
 
-    ways = F.when(F.isnull(key), salts.pop(None, 1))
-    if salts:
-        by_key = F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))
-        ways = ways.when(F.col(key).isin(*salts), by_key[F.col(key)])
-    ways = ways.otherwise(1)
+    salts_by_hash = F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))
+    ways = F.when(key_hash.isin(*salts), salts_by_hash[key_hash]).otherwise(1)
     # The partition id also spreads identical copies. Unlike a random salt, it is the same on a retry.
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways).cast("int"))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copies, [key, _SALT], "left").drop(_SALT)
+    return dealt.join(copies, [*columns, _SALT], "left").drop(_SALT)

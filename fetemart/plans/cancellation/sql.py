@@ -15,6 +15,11 @@ booking AS (
     FROM fact JOIN reservation USING (id_reservation) WHERE id_category IS NOT NULL)
 """
 
+CATEGORY_RATES_SQL = f"""{CATEGORISED_BOOKINGS}
+SELECT month, category_name AS category, avg(cancelled::INT) AS actual_rate
+FROM booking WHERE category_name IS NOT NULL GROUP BY ALL
+"""
+
 CANCELLATION_MONTHLY_FEATURES_SQL = f"""{CATEGORISED_BOOKINGS},
 months AS (
     SELECT month, count(price) AS total_reservations, count(*) FILTER (cancelled) AS cancelled_count,

@@ -159,3 +159,16 @@ SELECT id_service, min(month) AS first_month, count(*)::INT AS months,
        if(months > 1, greatest(0, intercept + slope * months), NULL) AS next_month
 FROM dense GROUP BY id_service
 """
+
+# The parts of the forecasts that no model decides.
+CATEGORY_ACTUALS_SQL = f"""{STAR}
+SELECT ds, coalesce(category_name, 'Forecast/Total') AS category, sum(reservations)::BIGINT AS actual
+FROM fact WHERE id_category IS NOT NULL GROUP BY ALL
+"""
+
+PROVIDER_HISTORIES_SQL = f"""{PROVIDER_DAYS}
+SELECT id_provider, max(ds) + 30 AS ds, count(*) AS history_days, sum(y)::BIGINT AS history_total,
+       sqrt(avg((y - usual) ** 2)) AS baseline_rmse
+FROM (SELECT *, avg(y) OVER (PARTITION BY id_provider, isodow(ds)) AS usual FROM provider_days)
+GROUP BY id_provider HAVING count(*) FILTER (y > 0) >= 60 ORDER BY id_provider
+"""

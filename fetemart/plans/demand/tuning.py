@@ -12,8 +12,9 @@ from fetemart.plans.demand import series
 from fetemart.plans.demand.dashboard import TUNED_MODEL, dashboard_days
 from fetemart.plans.demand.forecasts import PUBLISHED_MODEL
 from fetemart.plans.demand.series import TOTAL
-from fetemart.plans.warehouse.bookings import derived_bookings
+from fetemart.plans.warehouse.bookings import stored_bookings
 from fetemart.sources.sheets import Sheets
+from fetemart.sources.store import Store
 
 # The settings that the search combines.
 GRID = {
@@ -41,7 +42,7 @@ def forecast_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame
     return with_group_scores(tested, ["horizon"], scores)
 
 
-def forecast_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_grid_search(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score 32 settings of the dashboard model at every rolling origin, and mark the best.
 
     The score is the mean relative error, or the root mean squared error if a tested day is 0. A
@@ -51,7 +52,8 @@ def forecast_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
         "config_no int, changepoint_prior_scale double, seasonality_prior_scale double, seasonality_mode string",
         ((number, *values) for number, values in enumerate(product(*GRID.values()), 1)),
     )
-    days = dashboard_days(derived_bookings(Sheets.exported(spark, source_dir))).where(~F.col("is_future"))
+    bookings = stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))
+    days = dashboard_days(bookings).where(~F.col("is_future"))
     fits = TOTAL.folds(days.select("ds", "y", *TUNED_MODEL.regressors)).select("*", settings)
     tested = forecast(fits, ["cutoff", *GRID], TUNED_MODEL, learn_from=_is_training_day()).where(~_is_training_day())
 

@@ -1,9 +1,10 @@
 """The results of the deterministic imputation jobs in DuckDB SQL."""
 
+from fetemart.plans.imputation.policy import DEFAULT_POLICY
 from fetemart.plans.sql import ENTITIES, as_number, pearson, union_all, unless_blank
 
 # Every listing without a price against every donor.
-DONOR_DISTANCES = f"""
+_DONOR_DISTANCES = f"""
 WITH listing AS (
     SELECT DISTINCT row_no, ({as_number("starting_price")})::DOUBLE AS price, {as_number("rating_stars")} AS stars,
            {as_number("value_money")} AS worth, {as_number("functionality")} AS functionality
@@ -20,7 +21,7 @@ ranked AS (
     SELECT *, row_number() OVER (PARTITION BY row_no ORDER BY round(distance, 9), donor_row_no) AS place FROM pair)
 """
 
-IMPUTE_COMPETITOR_PRICE_KNN_SQL = f"""{DONOR_DISTANCES},
+IMPUTE_COMPETITOR_PRICE_KNN_SQL = f"""{_DONOR_DISTANCES},
 estimated AS (
     SELECT row_no, coalesce(avg(price) FILTER (distance = 0), sum(price / distance) / sum(1 / distance)) AS estimate
     FROM ranked WHERE place <= 5 GROUP BY row_no)
@@ -64,3 +65,28 @@ SELECT id_event, type_code,
        (budget - avg(budget) OVER ()) / coalesce(nullif(stddev_pop(budget) OVER (), 0), 1) AS budget_z
 FROM coded
 """
+
+# What the estimating jobs start from.
+RANKED_DONORS_SQL = f"{_DONOR_DISTANCES} FROM ranked"
+
+REVIEW_VARIABLES_SQL = f"""{ENTITIES}
+SELECT bk_comment, length({unless_blank("title")}) AS title_length, {as_number("rating")} AS rating,
+       {_DESCRIPTION_LENGTH} AS description_length
+FROM review
+"""
+
+BUDGET_FEATURES_SQL = f"{ENTITIES} SELECT id_event, type AS main, month(event_date) AS other FROM event"
+
+LIST_PRICE_FEATURES_SQL = f"""{ENTITIES}
+SELECT id_service, {unless_blank("id_subcategory")} AS main, {unless_blank("title")} AS other FROM service
+"""
+
+_NUMBER_COLUMNS = ("price", "budget", "starting_price")
+
+POLICY_GAPS_SQL = union_all(
+    f"""SELECT '{rule.sheet.name}' AS table_name, '{rule.column}' AS column_name, count(*) AS total_rows,
+               count(*) - count({(as_number if rule.column in _NUMBER_COLUMNS else unless_blank)(rule.column)})
+                   AS missing_before
+        FROM {rule.sheet.name}"""
+    for rule in DEFAULT_POLICY
+)

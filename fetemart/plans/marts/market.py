@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import mean, money_total, or_zero, ratio
 from fetemart.functions.dates import CALENDAR_END, CALENDAR_START, month_start, month_text
-from fetemart.functions.text import as_label, blank_to_null, default_if_null
+from fetemart.functions.text import UNKNOWN, as_label, blank_to_null, default_if_null
 from fetemart.operators.frames import constant_rows, records, union_all
 from fetemart.operators.numbering import rank_rows
 from fetemart.operators.series import MONTHLY, Series
@@ -93,11 +93,11 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         id_subcategory=entities.category_by_subcategory(sheets),
         id_provider=sheets.last(PROVIDER).select("id_provider", "city"),
     ).select("id_service", blank_to_null("category_name").alias("category"), blank_to_null("city").alias("city"))
-    labels = ("category", "city", "month")
+    labels = {"category": F.col("category"), "city": F.col("city"), "month": month_text("month")}
     totals = (
         entities.reservations_with(sheets, id_service=services)
-        .withColumn("month", month_text("ds"))
-        .withColumns({label: default_if_null(label) for label in labels})
+        .fillna(UNKNOWN, ["category", "city"])
+        .withColumn("month", month_start("ds"))
         .rollup(*labels)
         .agg(
             (len(labels) - F.bit_count(F.grouping_id())).alias("level"),
@@ -107,7 +107,11 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
             money_total("revenue").alias("revenue"),
         )
     )
-    return totals.fillna("ALL", list(labels)).select("level", *totals.drop("level").columns)
+    shown = (
+        F.when(F.col("level") > depth, default_if_null(label)).otherwise("ALL").alias(name)
+        for depth, (name, label) in enumerate(labels.items())
+    )
+    return totals.select("level", *shown, "reservations", "cancelled", "events", "revenue")
 
 
 def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:

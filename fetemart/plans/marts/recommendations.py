@@ -57,10 +57,6 @@ def _rankings(sheets: Sheets, experiences: DataFrame) -> DataFrame:
     return rank_rows(offered, [F.desc("score"), "id_service"], "place", by=["peer_group"])
 
 
-def _in_group(column: str) -> Column:
-    return F.concat_ws(":", F.col(column).cast("string"), "peer_group").alias("_key")
-
-
 def _people(sheets: Sheets, events: DataFrame, experiences: DataFrame) -> DataFrame:
     """Each beneficiary with the peer group of their latest event and their number of ``bookings``."""
     plans = last_per_key(events, "id_beneficiary").select("id_beneficiary", "peer_group")
@@ -77,10 +73,7 @@ def _best_free_places(people: DataFrame, experiences: DataFrame, rankings: DataF
     """
     history = where_present(lookup(experiences.drop("peer_group"), people, "id_beneficiary"), "bookings")
     booked = lookup(
-        _also_for_everyone(history).select("*", _in_group("id_service")),
-        rankings.select(_in_group("id_service"), "place"),
-        "_key",
-        keyed_like=_also_for_everyone(experiences).select(_in_group("id_service")),
+        _also_for_everyone(history), rankings, ["peer_group", "id_service"], keyed_like=_also_for_everyone(experiences)
     )
     seat = ["id_beneficiary", "peer_group"]
     in_the_way = booked.where(F.col("place") <= F.col("bookings") + count).select(*seat, "place")
@@ -102,10 +95,10 @@ def recommend_services(sheets: Sheets, count: int = RECOMMENDATIONS) -> DataFram
     experiences = materialize(_experiences(sheets, events))
     rankings = materialize(_rankings(sheets, experiences))
     people = materialize(_people(sheets, events, experiences))
-    places = materialize(_best_free_places(people, experiences, rankings, count)).select("*", _in_group("place"))
+    places = materialize(_best_free_places(people, experiences, rankings, count))
 
-    services = rankings.select(_in_group("place"), "id_service", "price", "score")
-    candidates = where_present(lookup(places, services, "_key", spread_by="id_beneficiary"), "id_service")
+    ranked = lookup(places, rankings, ["peer_group", "place"], spread_by="id_beneficiary")
+    candidates = where_present(ranked, "id_service")
     preference = [F.col("peer_group") == EVERYONE, "place"]
     # A beneficiary has at most 2 * count candidates, so one partitioning serves both steps.
     distinct = top_per_group(candidates.repartition("id_beneficiary"), ["id_beneficiary", "id_service"], preference, 1)

@@ -138,3 +138,8 @@ SELECT id_beneficiary,
        id_service, price, peer_group, score
 FROM candidate QUALIFY rank <= 5
 """
+
+BOOKED_SERVICES_SQL = f"""{ENTITIES}
+SELECT id_beneficiary, id_service, max(reservation.drop_date) AS last_delivered
+FROM reservation JOIN event USING (id_event) WHERE id_beneficiary IS NOT NULL AND id_service IS NOT NULL GROUP BY ALL
+"""

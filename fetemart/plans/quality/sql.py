@@ -125,3 +125,16 @@ MEASURE_SUMMARY_SQL = ENTITIES + union_all(
         ("rating", "evaluation"),
     )
 )
+
+# The exact figures behind the two approximate jobs.
+PROVIDER_PRICES_SQL = f"""{ENTITIES}
+SELECT id_provider, list(final_price ORDER BY final_price) AS prices FROM reservation JOIN service USING (id_service)
+WHERE id_provider IS NOT NULL AND final_price IS NOT NULL GROUP BY id_provider
+"""
+
+MONTHLY_REACH_SQL = f"""{ENTITIES}
+SELECT coalesce(m, 'ALL') AS month, count(*) AS reservations, count(DISTINCT id_service) AS services,
+       count(DISTINCT id_event) AS events, count(DISTINCT id_beneficiary) AS beneficiaries
+FROM (SELECT *, strftime(ds, '%Y-%m') AS m FROM reservation WHERE ds IS NOT NULL)
+LEFT JOIN event USING (id_event) GROUP BY ROLLUP (m)
+"""

@@ -1,6 +1,6 @@
 """The results of the warehouse jobs in DuckDB SQL."""
 
-from fetemart.plans.sql import STAR, as_number, date_key, label, last_per, union_all, unless_blank
+from fetemart.plans.sql import STAR, as_number, date_key, first_per, label, last_per, union_all, unless_blank
 from fetemart.sources.schemas import EXPORTED_SHEETS
 
 DIM_DATE_LOAD_SQL = f"""{STAR}
@@ -24,6 +24,13 @@ SELECT provider_sk, id_provider, name, service_type, coalesce(email, 'unknown')
 FROM provider JOIN provider_key USING (id_provider)
 """
 
+# The service dimension without its predicted titles.
+GIVEN_SERVICES_SQL = f"""{STAR}
+SELECT service_sk, id_service, service.description, {unless_blank("earliest.title")} AS given_title
+FROM service JOIN service_key USING (id_service)
+JOIN (FROM service_rows {first_per("id_service")}) earliest USING (id_service)
+"""
+
 DIM_CATEGORY_LOAD_SQL = f"""{STAR}
 SELECT category_sk, id_category, category_name, subcategory_name
 FROM category JOIN category_key USING (id_category)

@@ -34,10 +34,15 @@ class Sheet:
     columns: Mapping[str, Parser]
     appended: bool = False
 
+    @property
+    def cell_schema(self) -> str:
+        """The schema of the cells alone."""
+        return ", ".join(f"`{column}` string" for column in self.columns)
+
     @property
     def schema(self) -> str:
         """The schema of the raw export."""
-        return ", ".join([_LOAD_SCHEMA, *(f"`{column}` string" for column in self.columns)])
+        return f"{_LOAD_SCHEMA}, {self.cell_schema}"
 
     def parsed_key(self) -> Column:
         """The business key of a raw row; null if it is unreadable."""

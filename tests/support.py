@@ -7,12 +7,15 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fetemart.sources.schemas import EXPORTED_SHEETS, WORKBOOK_NAME
 
+Rows = DataFrame | pd.DataFrame | pa.Table
+
 EARLY = date(2024, 6, 1)
 
 _LOAD_FIELDS = [("row_no", pa.int64()), ("drop_date", pa.date32())]
@@ -92,9 +95,15 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def _as_table(rows: Rows) -> pa.Table:
+    if isinstance(rows, pd.DataFrame):
+        return pa.Table.from_pandas(rows, preserve_index=False)
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same columns and, in any order, the same rows. Only floating-point cells may differ, by rounding."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _as_table(actual), _as_table(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     order = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))

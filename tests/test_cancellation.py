@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 
 from fetemart.models.period_regressors import gradient_boosting
-from fetemart.plans.cancellation import dashboard, sql, study
+from fetemart.plans.cancellation import dashboard, histogram, sql, study
 from fetemart.plans.cancellation.features import FEATURES, VOLUME_AND_PRICE
-from tests.support import matched_bookings, write_exports
+from tests.support import assert_same_rows, matched_bookings, write_exports
 
 FOLDERS = ["sample", "awkward"]
 
@@ -79,10 +79,9 @@ def test_dashboard_tables_come_from_one_forest(result, expected, folder):
     assert (rate.display, rate.months) == (f"{rate.value}%", len(months))
     assert 30 <= reliability.value <= 100 and 0 < accuracy.value <= 100
 
-    chart = result(dashboard.cancellation_dashboard_series, folder).to_pandas().sort_values(["month", "category"])
-    shares = f"""{sql.CATEGORISED_BOOKINGS} SELECT avg(cancelled::INT) AS rate FROM booking
-        WHERE category_name IS NOT NULL GROUP BY month, category_name ORDER BY month, category_name"""
-    np.testing.assert_allclose(chart.actual_rate, expected(shares, folder).rate)
+    table = result(dashboard.cancellation_dashboard_series, folder)
+    assert_same_rows(table.drop_columns("predicted_rate"), expected(sql.CATEGORY_RATES_SQL, folder))
+    chart = table.to_pandas()
     assert (chart.groupby("month").predicted_rate.nunique() == 1).all()
     assert chart.predicted_rate.between(rates.min(), rates.max()).all()
 
@@ -104,5 +103,5 @@ def test_a_single_month_gives_no_splits_and_too_few_reservations_no_buckets(spar
     ranked = sorted(dashboard.cancellation_feature_importance(spark, source).collect())
     assert ranked == [(name, 0, True, position) for position, name in enumerate(sorted(FEATURES), 1)]
     assert study.cancellation_bucket_features(spark, source).isEmpty()
-    (filled,) = study.cancellation_rate_histogram(spark, source).where("services > 0").collect()
+    (filled,) = histogram.cancellation_rate_histogram(spark, source).where("services > 0").collect()
     assert (filled.bin, filled.reservations) == (7, 95)

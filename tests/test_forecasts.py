@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fetemart.models.forecasting import forecast
 from fetemart.models.trend_season import Settings, fit_predict
 from fetemart.plans.demand import dashboard, forecasts, providers, sql, tuning
-from fetemart.plans.sql import STAR
 from fetemart.sources.store import Store
 from tests.support import assert_same_rows, matched_bookings, write_exports
 
@@ -162,12 +161,7 @@ def test_each_busy_category_has_its_own_model(result, expected, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_each_busy_provider_has_its_own_model(result, expected, folder):
-    baselines = f"""{sql.PROVIDER_DAYS}
-        SELECT id_provider, max(ds) + 30 AS ds, count(*) AS history_days, sum(y)::BIGINT AS history_total,
-               sqrt(avg((y - usual) ** 2)) AS baseline_rmse
-        FROM (SELECT *, avg(y) OVER (PARTITION BY id_provider, isodow(ds)) AS usual FROM provider_days)
-        GROUP BY id_provider HAVING count(*) FILTER (y > 0) >= 60 ORDER BY id_provider"""
-    wanted, rows = expected(baselines, folder), by_day(result(providers.forecast_by_provider, folder))
+    wanted, rows = expected(sql.PROVIDER_HISTORIES_SQL, folder), by_day(result(providers.forecast_by_provider, folder))
     assert len(rows) == 30 * len(wanted)
     pd.testing.assert_frame_equal(
         rows.groupby("id_provider", as_index=False).last()[wanted.columns], wanted, check_dtype=False
@@ -179,12 +173,7 @@ def test_each_busy_provider_has_its_own_model(result, expected, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dashboard_chart_and_cards_agree(result, expected, folder):
     chart = by_day(result(dashboard.forecast_dashboard_series, folder))
-    actuals = f"""{STAR}
-        SELECT ds, coalesce(category_name, 'Forecast/Total') AS category, sum(reservations)::DOUBLE AS actual
-        FROM fact WHERE id_category IS NOT NULL GROUP BY ALL"""
-    assert set(chart.iloc[:, :3].dropna().itertuples(index=False)) == set(
-        expected(actuals, folder).itertuples(index=False)
-    )
+    assert_same_rows(chart[["ds", "category", "actual"]].dropna(), expected(sql.CATEGORY_ACTUALS_SQL, folder))
     days = chart.groupby("ds", as_index=False).agg(
         y=("actual", "sum"),
         yhat=("prediction", "max"),

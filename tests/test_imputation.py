@@ -3,14 +3,12 @@
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from fetemart.models.chained import chained_fill
 from fetemart.plans.imputation import fills, methods, policy, sql
-from fetemart.plans.quality import profiles
-from fetemart.plans.sql import ENTITIES, STAR, as_number, first_per, unless_blank
 from fetemart.plans.warehouse.dimension_jobs import dim_service_load
+from fetemart.plans.warehouse.sql import GIVEN_SERVICES_SQL
 from fetemart.sources.delimited import BAR_DELIMITED
 from fetemart.sources.schemas import COMPETITOR, EVENT, PROVIDER, REVIEW
 from fetemart.sources.store import Store
@@ -34,9 +32,7 @@ def chained_row_by_row(values: np.ndarray) -> np.ndarray:
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_chained_reviews_equal_the_row_by_row_method(result, expected, folder):
-    variables = f"length({unless_blank('title')}), {as_number('rating')}, length({unless_blank('description')})"
-    reviews = expected(f"{ENTITIES} SELECT bk_comment, {variables} FROM review", folder)
-    given = reviews.set_index("bk_comment").astype(float)
+    given = expected(sql.REVIEW_VARIABLES_SQL, folder).set_index("bk_comment").astype(float)
     filled = result(fills.impute_review_chained, folder).to_pandas().set_index("bk_comment").loc[given.index]
     np.testing.assert_allclose(filled.iloc[:, :3], chained_row_by_row(given.to_numpy()), rtol=1e-9)
     assert (filled.missing_values == given.isna().sum(axis=1)).all()
@@ -89,7 +85,7 @@ def test_neighbours_equal_brute_force_and_only_the_price_is_filled(spark, tmp_pa
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approximate_donors_are_within_the_slack(result, expected, folder):
-    pairs = dict(list(expected(f"{sql.DONOR_DISTANCES} FROM ranked", folder).groupby("row_no")))
+    pairs = dict(list(expected(sql.RANKED_DONORS_SQL, folder).groupby("row_no")))
     for row in result(fills.impute_competitor_price_approx, folder).to_pylist():
         if row["row_no"] not in pairs:
             assert row["donor_row_nos"] == []
@@ -107,25 +103,15 @@ def test_approximate_donors_are_within_the_slack(result, expected, folder):
 @pytest.mark.parametrize(
     ("job", "target", "features", "tolerance"),
     [
-        (
-            fills.impute_event_budget_forest,
-            "budget",
-            "id_event, type AS main, month(event_date) AS other FROM event",
-            1.02,
-        ),
-        (
-            fills.impute_service_price_forest,
-            "price",
-            f"id_service, {unless_blank('id_subcategory')} AS main, {unless_blank('title')} AS other FROM service",
-            1.05,
-        ),
+        (fills.impute_event_budget_forest, "budget", sql.BUDGET_FEATURES_SQL, 1.02),
+        (fills.impute_service_price_forest, "price", sql.LIST_PRICE_FEATURES_SQL, 1.05),
     ],
     ids=["budget", "price"],
 )
 def test_forest_is_as_good_as_group_means_and_keeps_given_values(
     result, expected, folder, job, target, features, tolerance
 ):
-    rows = result(job, folder).to_pandas().merge(expected(f"{ENTITIES} SELECT {features}", folder), how="outer")
+    rows = result(job, folder).to_pandas().merge(expected(features, folder), how="outer")
     rows["given"] = rows[f"given_{target}"].astype(float)
     group_means = rows.groupby("main", dropna=False).given.transform("mean")
     assert ((rows.given - rows.estimate) ** 2).sum() <= tolerance * ((rows.given - group_means) ** 2).sum()
@@ -146,14 +132,9 @@ def test_title_model_is_accurate_on_held_out_services(result, folder, accuracy):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_service_dimension_keeps_given_titles_and_fills_the_rest(result, exports, folder):
+def test_service_dimension_keeps_given_titles_and_fills_the_rest(result, expected, folder):
     members = result(dim_service_load, folder)
-    given = f"""{STAR} SELECT service_sk, id_service, service.description, {unless_blank("first.title")} AS given_title
-        FROM service JOIN service_key USING (id_service)
-        JOIN (FROM service_rows {first_per("id_service")}) first USING (id_service)"""
-    assert_same_rows(
-        members.drop_columns(["title", "title_predicted"]), query_duckdb(duckdb_over(exports[folder]), given)
-    )
+    assert_same_rows(members.drop_columns(["title", "title_predicted"]), expected(GIVEN_SERVICES_SQL, folder))
     rows = members.to_pandas()
     assert ((rows.title == rows.given_title) != rows.title_predicted).all()
     assert rows.title.isin(rows.given_title.dropna()).all()
@@ -164,10 +145,8 @@ def test_policy_fills_every_gap_and_alters_nothing(result, expected, folder):
     audit = result(policy.imputation_policy_run, folder).to_pandas()
     assert len(audit) == 12 and not audit.altered_cells.any()
     assert (audit.missing_after == audit.missing_before.where(audit.method == "none", 0)).all()
-    for row in audit.itertuples():
-        value = (as_number if row.method in ("forest", "neighbours") else unless_blank)(row.column_name)
-        counts = expected(f"SELECT count(*), count(*) - count({value}) FROM {row.table_name}", folder)
-        assert [row.total_rows, row.missing_before] == counts.iloc[0].tolist()
+    gaps = expected(sql.POLICY_GAPS_SQL, folder)
+    assert_same_rows(audit[gaps.columns], gaps)
 
 
 def test_own_policy_and_methods_with_nothing_to_learn_from(spark, tmp_path):
@@ -183,30 +162,3 @@ def test_own_policy_and_methods_with_nothing_to_learn_from(spark, tmp_path):
     assert {row.column_name: row.missing_after for row in audit.collect()} == {"city": 0, "budget": 1, "title": 1}
     completed = Store(spark, f"{tmp_path}/out").read("stg_provider_completed")
     assert [row.city for row in sorted(completed.collect())] == ["Nowhere", "Aby "]
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_approximate_quartiles_hold_their_rank(result, expected, folder):
-    priced = f"{ENTITIES} SELECT id_provider::TEXT AS id, final_price FROM reservation JOIN service USING (id_service)"
-    prices = dict(list(expected(priced, folder).dropna().groupby("id").final_price))
-    rows = result(profiles.provider_price_quartiles_approx, folder).to_pylist()
-    assert len(rows) == len(prices)
-    for row in rows:
-        own = prices[str(row["id_provider"])]
-        assert (row["priced"], row["min_price"], row["max_price"]) == (len(own), own.min(), own.max())
-        for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            places = np.flatnonzero(own.sort_values() == row[name]) + 1
-            assert np.abs(places - share * len(own)).min() <= 0.01 * len(own) + 1
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_approximate_reach_is_close_to_exact_counts(result, expected, folder):
-    counts = f"""{ENTITIES} SELECT coalesce(m, 'ALL') AS month, count(*) AS reservations,
-        count(DISTINCT id_service) AS services, count(DISTINCT id_event) AS events,
-        count(DISTINCT id_beneficiary) AS beneficiaries
-        FROM (SELECT *, strftime(ds, '%Y-%m') AS m FROM reservation WHERE ds IS NOT NULL)
-        LEFT JOIN event USING (id_event) GROUP BY ROLLUP (m)"""
-    exact = expected(counts, folder).set_index("month").sort_index()
-    estimated = result(profiles.monthly_reach_approx, folder).to_pandas().set_index("month").sort_index()
-    pd.testing.assert_series_equal(estimated.reservations, exact.reservations)
-    assert ((estimated - exact).abs() <= np.maximum(0.05 * exact, 2)).all(axis=None)

@@ -2,11 +2,13 @@ from datetime import date
 
 from fetemart.plans.marts.market_demand import STAGING_TABLE, market_demand_report
 from fetemart.plans.marts.recommendations import recommend_services
-from fetemart.plans.sql import ENTITIES
+from fetemart.plans.marts.sql import BOOKED_SERVICES_SQL
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 from tests.support import stamp, write_exports
 
+TODAY = date(2025, 1, 1)
+
 
 def test_market_index_is_set_against_own_events(spark, tmp_path):
     held = [date(2024, 1, 5), date(2024, 1, 6), date(2024, 1, 7), date(2024, 2, 1)]
@@ -33,12 +35,8 @@ def test_market_index_is_set_against_own_events(spark, tmp_path):
 
 
 def test_recommendations_foresee_later_bookings_far_better_than_chance(spark, exports, expected):
-    known = Sheets.exported(spark, exports["sample"]).delivered_before(date(2025, 1, 1))
-    recommended = recommend_services(known).toPandas()
-    later = expected(
-        f"""{ENTITIES} SELECT DISTINCT id_beneficiary, id_service FROM reservation JOIN event USING (id_event)
-        WHERE reservation.drop_date >= DATE '2025-01-01'"""
-    ).dropna()
-    later = later[later.id_beneficiary.isin(recommended.id_beneficiary)]
+    recommended = recommend_services(Sheets.exported(spark, exports["sample"]).delivered_before(TODAY)).toPandas()
+    booked = expected(BOOKED_SERVICES_SQL)
+    later = booked[(booked.last_delivered >= TODAY) & booked.id_beneficiary.isin(recommended.id_beneficiary)]
     by_chance = len(later) * 5 / later.id_service.nunique()
     assert len(later.merge(recommended)) > 5 * by_chance

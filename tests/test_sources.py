@@ -1,5 +1,6 @@
 import random
 import uuid
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fetemart.sources.database import Database
 from fetemart.sources.delimited import BAR_DELIMITED, HEADERLESS
+from fetemart.sources.intake import add_delivery
 from fetemart.sources.schemas import VISITORS
 from fetemart.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from fetemart.sources.sheets import Sheets
@@ -37,6 +39,15 @@ def test_csv_export_with_ragged_lines_is_read_as_text(spark, tmp_path):
     assert rows == [(1, " 7 ", None, "12x", None), (2, "8", "a,b", "1", "2")]
 
 
+def test_plain_files_become_deliveries_in_order(spark, tmp_path):
+    for name, ids in (("b.csv", [3, 4]), ("a.csv", [9, 1]), ("later.csv", [2])):
+        (tmp_path / name).write_text("id,date,visitors,reservations\n" + "".join(f"{id},,,\n" for id in ids))
+    for names, day in ((["b.csv", "a.csv"], 1), (["later.csv"], 2)):
+        add_delivery(spark, f"{tmp_path}/out", VISITORS, [f"{tmp_path}/{name}" for name in names], date(2024, 1, day))
+    rows = Sheets.exported(spark, f"{tmp_path}/out").raw(VISITORS).select("row_no", F.day("drop_date"), "id")
+    assert sorted(rows.collect()) == [(1, 1, "9"), (2, 1, "1"), (3, 1, "3"), (4, 1, "4"), (5, 2, "2")]
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Store(spark, str(tmp_path)).table("numbers")
     table.replace(spark.range(9))
