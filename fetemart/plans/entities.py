@@ -21,7 +21,7 @@ CANCELLATION_TARGET_PERCENT = 10
 
 def is_cancelled(status: Column | str) -> Column:
     """Whether a status is 'cancelled' in any case. Null, padding and other spellings are not."""
-    return F.lower(status).eqNullSafe("cancelled")
+    return F.rlike(status, F.lit(r"(?i)\Acancelled\z")).eqNullSafe(True)
 
 
 def booking_fields(typed_reservations: DataFrame) -> DataFrame:
