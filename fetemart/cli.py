@@ -34,8 +34,7 @@ def main(arguments: Sequence[str]) -> None:
     """Run the job that the arguments name, or list all jobs if they name none."""
     jobs = all_jobs()
     if not arguments:
-        for name, job in jobs.items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     parser = argparse.ArgumentParser(prog="fetemart", description="Run one job. Without arguments, list them all.")
@@ -43,9 +42,11 @@ def main(arguments: Sequence[str]) -> None:
     parser.add_argument("source_dir", help="the folder of sheet exports")
     parser.add_argument("--output-dir", help="where the job keeps its tables; its result goes to results/<job>")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     chosen = parser.parse_args(arguments)
 
-    spark, job = start_session(), jobs[chosen.job]
+    spark = start_session(settings=dict(setting.split("=", 1) for setting in chosen.conf))
+    job = jobs[chosen.job]
     options = {"output_dir": chosen.output_dir} if "output_dir" in _parameters(job) else {}
     result = job(spark, chosen.source_dir, **options)
     if chosen.output_dir:

@@ -79,7 +79,7 @@ class Forest:
         return predicted.select(*rows.columns, clamp(F.col("prediction"), self.lowest, self.highest).alias(name))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that the splits remove; all 0 without splits."""
+        """Each feature's share of the squared error that a tree's splits remove, on average; 0 without splits."""
         shares = self.model.featureImportances.toArray().tolist() if self.model else [0.0] * len(self.features)
         return dict(zip(self.features, shares))
 

@@ -68,7 +68,8 @@ def summarize(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     pivot = wide(whole_quotient(total, wide(count)))
     remainder = (total - pivot * count).cast("double")
     squares = F.sum(wide(hundredths) * hundredths * frequency) - pivot * (2 * total - pivot * count)
-    present = _distribution(frequencies, by).groupBy(*by).agg(
+    groups = _distribution(frequencies, by).groupBy(*by)
+    present = groups.agg(
         F.count("*").alias("distinct_values"),
         (ratio(total, count) / 100).alias("mean"),
         (F.sqrt(ratio(squares.cast("double") - remainder**2 / count, count - 1)) / 100).alias("std"),

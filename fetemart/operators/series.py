@@ -24,12 +24,13 @@ HORIZON_DAYS = 30
 class Grain:
     """How to count the periods between two dates, and how to step ahead by some."""
 
+    name: str
     between: Callable[[Column, Column], Column]
     ahead: Callable[[Column, Column], Column]
 
 
-DAILY = Grain(F.datediff, F.date_add)
-MONTHLY = Grain(lambda end, start: F.months_between(end, start).cast("int"), F.add_months)
+DAILY = Grain("days", F.datediff, F.date_add)
+MONTHLY = Grain("months", lambda end, start: F.months_between(end, start).cast("int"), F.add_months)
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,17 @@ class Series:
             )
         )
 
+    def gaps(self, rows: DataFrame) -> DataFrame:
+        """Each stretch of missing periods within a series: its first, its last and their number."""
+        period, following = F.col(self.period), F.lead(self.period).over(self.in_order)
+        stretches = rows.select(
+            *self.by,
+            self.grain.ahead(period, F.lit(1)).alias("gap_start"),
+            self.grain.ahead(following, F.lit(-1)).alias("gap_end"),
+            (self.grain.between(following, period) - 1).alias(f"missing_{self.grain.name}"),
+        )
+        return stretches.where(F.col("gap_start") <= F.col("gap_end"))
+
     def position(self) -> Column:
         """The row's place in its series, from 1."""
         return F.row_number().over(self.in_order)

@@ -32,14 +32,7 @@ def _provider_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def provider_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the stretches of days without a reservation inside each provider's series."""
-    next_day = F.lead("ds").over(PER_PROVIDER.in_order)
-    gaps = provider_counts(Sheets.exported(spark, source_dir)).select(
-        "id_provider",
-        F.date_add("ds", 1).alias("gap_start"),
-        F.date_sub(next_day, 1).alias("gap_end"),
-        (F.datediff(next_day, "ds") - 1).alias("missing_days"),
-    )
-    return gaps.where(F.col("missing_days") > 0)
+    return PER_PROVIDER.gaps(provider_counts(Sheets.exported(spark, source_dir)))
 
 
 def provider_seasonal_profile(spark: SparkSession, source_dir: str) -> DataFrame:

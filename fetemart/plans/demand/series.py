@@ -134,6 +134,11 @@ def daily_series_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def daily_series_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the stretches of days on which the fact has no rows, which the forecasts take as zero demand."""
+    return TOTAL.gaps(daily_sums(_bookings(spark, source_dir)))
+
+
 def forecast_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the forecast's feature table: lags, rolling means, calendar fields and scaled regressors."""
     return total_features(_bookings(spark, source_dir)).drop("new_beneficiaries", "avg_rating", "avg_price")

@@ -82,6 +82,13 @@ SELECT measure, count(*) AS days_with_data, avg(x) AS mean, stddev_samp(x) AS st
 FROM (UNPIVOT sums ON y, marketing_spend, visitors INTO NAME measure VALUE x) GROUP BY measure
 """
 
+DAILY_SERIES_GAPS_SQL = f"""{STAR}
+SELECT min(ds) AS gap_start, max(ds) AS gap_end, count(*)::INT AS missing_days
+FROM (SELECT ds, ds - row_number() OVER (ORDER BY ds)::INT AS stretch
+      FROM (SELECT {_ALL_DAYS} FROM fact EXCEPT SELECT ds FROM fact))
+GROUP BY stretch
+"""
+
 DAILY_SERIES_PER_DAY_SQL = f"""{ENTITIES}
 SELECT ds, (SELECT count(*) FROM reservation WHERE reservation.ds = days.ds) AS bookings,
        coalesce(visitors, 0) AS visitors, coalesce(reservations, 0) AS site_reservations,

@@ -1,19 +1,22 @@
-"""Reports on categories, marketing and competitors."""
+"""Reports on categories, seasons, marketing and competitors."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import mean, money_total, or_zero, ratio
 from fetemart.functions.dates import CALENDAR_END, CALENDAR_START, month_start, month_text
-from fetemart.functions.text import UNKNOWN, as_label, blank_to_null, default_if_null
+from fetemart.functions.text import UNKNOWN, as_label, blank_to_null, default_if_blank, default_if_null
+from fetemart.operators.dedup import first_per_key
 from fetemart.operators.frames import constant_rows, records, union_all
+from fetemart.operators.lookup import lookup
 from fetemart.operators.numbering import rank_rows
 from fetemart.operators.series import MONTHLY, Series
 from fetemart.plans import entities
-from fetemart.plans.warehouse.dimensions import category_links
+from fetemart.plans.warehouse import dimensions, facts
 from fetemart.sources.schemas import COMPETITOR, PROVIDER, SERVICE
 from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import Sheets
+from fetemart.sources.store import Store
 
 # The competitor sheet's feature columns, each with the column that rates it.
 FEATURE_RATINGS = {
@@ -114,6 +117,26 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.select("level", *shown, "reservations", "cancelled", "events", "revenue")
 
 
+def season_weather_revenue(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Total reservations, cancellations and revenue by the season and weather of the event day.
+
+    It reads the stored season fact. A reservation counts once, by its first row there.
+    """
+    warehouse = Store(spark, output_dir)
+    fact = facts.load_fact(facts.SEASON, Sheets.exported(spark, source_dir), warehouse)
+    booked = first_per_key(fact, "reservation_sk").join(warehouse.read(dimensions.RESERVATION.name), "reservation_sk")
+    cancelled = entities.is_cancelled("status")
+    return (
+        lookup(booked, warehouse.read(dimensions.SEASON.name), "season_sk", keyed_like=fact)
+        .groupBy(*(default_if_blank(name).alias(name) for name in ("season", "weather_description")))
+        .agg(
+            F.count("*").alias("reservations"),
+            (F.count_if(cancelled) / F.count("*")).alias("cancellation_rate"),
+            money_total(F.when(~cancelled, F.col("final_price"))).alias("revenue"),
+        )
+    )
+
+
 def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every subcategory linked to each category, with the services offered in it.
 
@@ -124,7 +147,7 @@ def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     offers = services.groupBy("id_subcategory").agg(F.count("*").alias("services"), mean("price").alias("avg_price"))
     return (
         entities.categories(sheets)
-        .join(category_links(sheets).join(offers, "id_subcategory", "left"), "id_category", "left")
+        .join(dimensions.category_links(sheets).join(offers, "id_subcategory", "left"), "id_category", "left")
         .select("id_category", "category_name", "id_subcategory", "subcategory_name", "services", "avg_price")
         .fillna(0, ["services"])
     )

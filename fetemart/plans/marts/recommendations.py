@@ -26,13 +26,15 @@ NEUTRAL_RATING = 3
 
 
 def _peer_group() -> Column:
-    band = F.pow(2, F.floor(F.log2(F.when(F.col("budget") >= 1, F.col("budget") + 1e-3)))).cast("bigint")
+    binary_digits = F.length(F.bin(F.floor(F.when(F.col("budget") >= 1, F.col("budget")))))
+    band = F.pow(2, binary_digits - 1).cast("bigint")
     budget = F.concat(F.lit("budget from "), band.cast("string"))
     return F.concat_ws(", ", default_if_null(as_label("type"), "any type"), default_if_null(budget, "any budget"))
 
 
 def _also_for_everyone(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("peer_group", F.explode(F.array_compact(F.array("peer_group", F.lit(EVERYONE)))))
+    both = rows.withColumn("peer_group", F.explode(F.array("peer_group", F.lit(EVERYONE))))
+    return where_present(both, "peer_group")
 
 
 def _experiences(sheets: Sheets, events: DataFrame) -> DataFrame:

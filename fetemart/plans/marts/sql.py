@@ -1,7 +1,8 @@
 """The results of the business reports in DuckDB SQL."""
 
 from fetemart.plans.marts.market import FEATURE_RATINGS
-from fetemart.plans.sql import ENTITIES, as_number, label, last_per, union_all, unless_blank
+from fetemart.plans.sql import ENTITIES, STAR, as_number, first_per, label, last_per, union_all, unless_blank
+from fetemart.plans.warehouse.sql import FACT_SEASON_LOAD_SQL
 
 PROVIDER_SCORECARD_SQL = f"""{ENTITIES},
 booked AS (FROM reservation JOIN service USING (id_service)),
@@ -89,6 +90,15 @@ SELECT (3 - grouping(a) - grouping(b) - grouping(c))::INT AS level, coalesce(a,
 FROM labelled GROUP BY ROLLUP (a, b, c) HAVING count(*) > 0
 """
 
+SEASON_WEATHER_REVENUE_SQL = f"""{STAR}
+SELECT {unless_blank("s.season", "'Unknown'")} AS season,
+       {unless_blank("s.weather_description", "'Unknown'")} AS weather_description, count(*) AS reservations,
+       avg(cancelled::INT) AS cancellation_rate, sum(if(cancelled, 0, f.final_price))::DECIMAL(22,2) AS revenue
+FROM (FROM ({FACT_SEASON_LOAD_SQL}) {first_per("reservation_sk")}) f
+JOIN season s USING (season_sk) JOIN reservation_key USING (reservation_sk) JOIN reservation USING (id_reservation)
+GROUP BY 1, 2
+"""
+
 CATEGORY_HIERARCHY_SQL = f"""{ENTITIES}
 SELECT id_category, category_name, id_subcategory, subcategory_name, count(id_service) AS services,
        avg(price) AS avg_price

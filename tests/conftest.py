@@ -14,6 +14,9 @@ from fetemart.session import start_session
 from tests.awkward_sheets import awkward_rows
 from tests.support import duckdb_over, query_duckdb, write_exports
 
+# On sheets this small, the JVM's optimising compiler costs more than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={log} -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={log} {QUICK_COMPILER}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -56,7 +59,7 @@ def exports(tmp_path_factory) -> dict[str, str]:
 def start_job(spark, large_table_spark, exports) -> Iterator[Callable[[Job, str], Future]]:
     """Start a job on a named folder of exports. Small jobs mostly wait for planning, so several run at once."""
     started = {}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
 
     def start(job: Job, folder: str) -> Future:
         session = large_table_spark if folder == "awkward" else spark

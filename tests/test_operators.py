@@ -56,6 +56,14 @@ def test_rows_are_ranked_within_groups_by_code_point(spark):
     assert sorted(ranked) == [(group, word, rank) for group in "xy" for rank, word in enumerate(words, 1)]
 
 
+def test_ranks_continue_across_the_partitions_of_the_sort(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(5000).select((F.col("id") * 37 % 5000).alias("score"))
+    ranked = rank_rows(rows, [F.desc("score")], "rank").collect()
+    assert sorted(ranked) == [(score, 5000 - score) for score in range(5000)]
+
+
 def test_summary_is_exact_also_far_from_zero(spark):
     chance = random.Random(1)
     groups = {
