@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetemart.functions.text import blank_to_null, is_blank
 from fetemart.operators.lookup import shuffle_partitions
 from fetemart.sources.scratch import cached
 
@@ -77,3 +78,10 @@ class TextClassifier:
             F.lit(list(self.label_shares))[F.col("prediction").cast("int")].alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
+
+    def fill_gaps(self, rows: DataFrame, text: str, label: str, name: str) -> DataFrame:
+        """Add the label where it is given and the prediction where it is blank."""
+        # Labelled rows go through the model without their text, which costs next to nothing.
+        asked = rows.withColumn("_asked", F.when(is_blank(label), F.col(text)))
+        filled = F.coalesce(blank_to_null(label), "predicted")
+        return self.predict(asked, "_asked").select(*rows.columns, filled.alias(name))

@@ -48,10 +48,11 @@ def provider_daily_features(spark: SparkSession, source_dir: str) -> DataFrame:
             "y_lag14": PER_PROVIDER.lag("y", 14),
             "y_roll7": PER_PROVIDER.rolling_mean("y", 7),
             "y_roll14": PER_PROVIDER.rolling_mean("y", 14),
-            "y_prior7": PER_PROVIDER.rolling_mean("y", 7, skip=1),
         }
     )
-    return features.withColumn("y_roll7_norm", PER_PROVIDER.min_max_scaled("y_roll7"))
+    return features.withColumns(
+        {"y_prior7": PER_PROVIDER.lag("y_roll7", 1), "y_roll7_norm": PER_PROVIDER.min_max_scaled("y_roll7")}
+    )
 
 
 def _repeat_last_week(counts: DataFrame, cutoffs: Column) -> DataFrame:

@@ -62,7 +62,7 @@ def text_model(source: str) -> Method:
 
     def estimate(rows: DataFrame, column: str) -> DataFrame:
         classifier = TextClassifier.fit(rows.where(~is_blank(column) & ~is_blank(source)), source, column)
-        return classifier.predict(rows, source).withColumnRenamed("predicted", "estimate").drop("confidence")
+        return classifier.fill_gaps(rows, source, column, "estimate")
 
     return Method("text_model", estimate)
 

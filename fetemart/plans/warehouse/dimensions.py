@@ -68,15 +68,8 @@ def _with_titles(members: DataFrame) -> DataFrame:
     untitled = F.isnull("given_title")
     examples = services.where(~untitled & ~is_blank("first_description"))
     classifier = TextClassifier.fit(examples, text="first_description", label="given_title")
-    # Titled services go through the model with no text, which costs next to nothing.
-    asked = services.withColumn("first_description", F.when(untitled, F.col("first_description")))
-    return classifier.predict(asked, "first_description").select(
-        "id_service",
-        "description",
-        "given_title",
-        F.coalesce("given_title", "predicted").alias("title"),
-        untitled.alias("title_predicted"),
-        FIRST_ROW_NO,
+    return classifier.fill_gaps(services, "first_description", "given_title", "title").select(
+        "id_service", "description", "given_title", "title", untitled.alias("title_predicted"), FIRST_ROW_NO
     )
 
 
