@@ -26,7 +26,8 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which has each key once, to ``rows``; null where there is no match.
 
-    Filter on an added column to keep only the matches; Catalyst then plans an inner join.
+    Filter on an added column to keep only the matches; Catalyst then plans an inner join. Filter
+    ``rows`` beforehand, since no condition is pushed below a salt.
 
     A table within Spark's broadcast threshold is broadcast. Beyond it the rows of hot keys are
     salted by ``spread_by``, with a copy of their table row for each salt. Hot keys are found in a

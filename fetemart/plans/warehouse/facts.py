@@ -12,7 +12,7 @@ from fetemart.operators.frames import where_present
 from fetemart.operators.merge import apply_changes, change_set
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension, refresh_dimensions
-from fetemart.plans.warehouse.lookups import MANDATORY_LOOKUPS, Lookups, fact_input
+from fetemart.plans.warehouse.lookups import Lookups, fact_input, passing_so_far
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 
@@ -65,10 +65,10 @@ def matched_reservations(lookups: Lookups) -> DataFrame:
     Versions merge, each measure taking its maximum, right after the lookups by reservation. They
     are partitioned by reservation then, so the merge needs no shuffle of its own.
     """
-    rated = where_present(lookups.with_reservation(fact_input(lookups.sheets)), "reservation_sk", "evaluation_sk")
+    rated = passing_so_far(lookups.with_reservation(fact_input(lookups.sheets)))
     grain = ["id_reservation", "id_service", "id_event", "ds"]
     merged = rated.groupBy(*grain).agg(*(F.max(name).alias(name) for name in rated.columns if name not in grain))
-    return where_present(lookups.with_context(merged), *MANDATORY_LOOKUPS.values())
+    return lookups.with_context(merged, strict=True)
 
 
 def first_bookings(lookups: Lookups) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import calendar_day, date_key
 from fetemart.operators.dedup import last_per_key
-from fetemart.operators.frames import computed_once
+from fetemart.operators.frames import computed_once, where_present
 from fetemart.operators.lookup import lookup, shuffled_lookup
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
@@ -41,6 +41,11 @@ def first_failed_lookup() -> Column:
     return F.coalesce(*(F.when(F.isnull(column), name) for name, column in MANDATORY_LOOKUPS.items()))
 
 
+def passing_so_far(rows: DataFrame) -> DataFrame:
+    """The rows that have passed those mandatory lookups that they have been through."""
+    return where_present(rows, *(column for column in MANDATORY_LOOKUPS.values() if column in rows.columns))
+
+
 def fact_input(sheets: Sheets) -> DataFrame:
     """All reservation rows, with the columns that the facts use."""
     price = or_zero("final_price").alias("final_price")
@@ -127,19 +132,19 @@ class Lookups:
         return shuffled_lookup(rows, table, "id_reservation", keyed_like=self.sheets.typed(RESERVATION))
 
     def with_context(
-        self, rows: DataFrame, services: DataFrame | None = None, events: DataFrame | None = None
+        self, rows: DataFrame, services: DataFrame | None = None, events: DataFrame | None = None, strict: bool = False
     ) -> DataFrame:
         """Add those that hang on the event, the service and the day; null where a lookup fails.
 
+        With ``strict``, a row that fails a mandatory lookup is dropped before the next shuffle.
         ``services`` and ``events`` stand in for the usual lookup tables if a fact needs more columns.
         """
-        linked = self.attach(
-            rows,
-            id_event=entities.with_traffic(events or self.events(), self.sheets, "event_day"),
-            id_service=services or self.services(),
-        )
-        date_keys = {"reservation_date_fk": date_key("ds"), "event_date_fk": date_key("event_day")}
-        return entities.with_marketing(linked, self.sheets).withColumns(date_keys)
+        kept = passing_so_far if strict else lambda resolved: resolved
+        events = entities.with_traffic(self.events() if events is None else events, self.sheets, "event_day")
+        rows = kept(self.attach(rows, id_event=events))
+        rows = kept(self.attach(rows, id_service=self.services() if services is None else services))
+        rows = kept(entities.with_marketing(rows, self.sheets))
+        return rows.withColumns({"reservation_date_fk": date_key("ds"), "event_date_fk": date_key("event_day")})
 
     def _last_about(self, sheet: Sheet, subject: str, dimension: Dimension) -> DataFrame:
         """The last row with an id of its own that names each subject, with that id's surrogate key."""
