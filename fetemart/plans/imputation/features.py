@@ -13,12 +13,14 @@ from fetemart.sources.sheets import Sheets
 
 def review_variables(sheets: Sheets) -> DataFrame:
     """Each review's rating and the lengths of its texts; null where blank."""
-    return sheets.first(REVIEW).select(
+    measured = sheets.typed(REVIEW).select(
+        "row_no",
         "bk_comment",
         F.length(blank_to_null("title")).alias("title_length"),
         "rating",
         F.length(blank_to_null("description")).alias("description_length"),
     )
+    return first_per_key(measured, "bk_comment").drop("row_no")
 
 
 def imputation_correlations(spark: SparkSession, source_dir: str) -> DataFrame:

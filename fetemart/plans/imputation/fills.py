@@ -48,8 +48,8 @@ def impute_competitor_price_approx(spark: SparkSession, source_dir: str, slack:
 
     No donor is more than ``slack`` times as far away as the true fifth nearest.
     """
-    estimates = methods.estimate_starting_prices(Sheets.exported(spark, source_dir).typed(COMPETITOR), slack)
-    return estimates.select(
+    listings = methods.distinct_listings(Sheets.exported(spark, source_dir).typed(COMPETITOR))
+    return methods.estimate_starting_prices(listings, slack).select(
         "row_no",
         F.size("donors").alias("donor_count"),
         F.col("donors").alias("donor_row_nos"),

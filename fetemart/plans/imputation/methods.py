@@ -10,6 +10,7 @@ from fetemart.models.forests import forest_estimates
 from fetemart.models.neighbours import neighbour_estimates
 from fetemart.operators.dedup import without_copies
 from fetemart.sources.schemas import LOAD_COLUMNS, Sheet
+from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import parse_sheet
 
 COMPETITOR_SCORES = ("rating_stars", "value_money", "functionality")
@@ -45,10 +46,14 @@ def estimate_list_prices(services: DataFrame) -> DataFrame:
     return forest_estimates(services.withColumns(features), "price", categories=list(features)).drop(*features)
 
 
+def distinct_listings(listings: DataFrame) -> DataFrame:
+    """The price and scores of each competitor listing, once."""
+    return materialize(without_copies(listings.select("row_no", "starting_price", *COMPETITOR_SCORES)))
+
+
 def estimate_starting_prices(listings: DataFrame, slack: float = 1.0) -> DataFrame:
-    """The ``row_no``, ``donors`` and ``estimate`` of each competitor listing without a price."""
-    scored = without_copies(listings.select("row_no", "starting_price", *COMPETITOR_SCORES))
-    return neighbour_estimates(scored, "starting_price", COMPETITOR_SCORES, slack)
+    """The ``row_no``, ``donors`` and ``estimate`` of each of these distinct listings that has no price."""
+    return neighbour_estimates(listings, "starting_price", COMPETITOR_SCORES, slack)
 
 
 def commonest_text(rows: DataFrame, column: str) -> str | None:

@@ -72,7 +72,8 @@ def _most_frequent(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _similar_listings(rows: DataFrame, column: str) -> DataFrame:
-    return lookup(rows, methods.estimate_starting_prices(rows).select("row_no", "estimate"), "row_no")
+    estimates = methods.estimate_starting_prices(methods.distinct_listings(rows))
+    return lookup(rows, estimates.select("row_no", "estimate"), "row_no")
 
 
 MODE = Method("mode", _most_frequent)

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -16,13 +19,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fetemart-"))
+    context = spark.sparkContext
+    with _choosing_folder:
+        if not context.getCheckpointDir():
+            if not is_local(spark):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="fetemart-"))
     return context.getCheckpointDir()
 
 
