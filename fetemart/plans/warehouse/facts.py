@@ -45,9 +45,6 @@ GRAIN = ("id_reservation", "id_service", "id_event", "reservation_date_fk")
 CHANGES_TABLE = "fact_changes"
 _YEAR = "reservation_year"
 
-# The dimensions whose attributes are read together with the facts.
-_DESCRIBED = (dimensions.RESERVATION, dimensions.CATEGORY, dimensions.SEASON, dimensions.PROVIDER, dimensions.LOCATION)
-
 
 @dataclass(frozen=True)
 class Fact:
@@ -128,12 +125,8 @@ SEASON = Fact(
 
 def _prepare_load(fact: Fact, sheets: Sheets, warehouse: Store, keep_keys: bool = False) -> str:
     """Make the fact's dimensions current, and return a label for these sheets and dimension versions."""
-    needed = fact.dimensions
-    if warehouse.is_scratch:
-        # Nobody else can find a scratch warehouse, so text that no fact reads is not worth storing.
-        needed = [each if each in _DESCRIBED else each.keys_only() for each in needed]
-    refresh_dimensions(needed, sheets, warehouse, keep_keys)
-    return f"{sheets.fingerprint()}-v{sum(warehouse.table(each.name).version() for each in needed)}"
+    refresh_dimensions(fact.dimensions, sheets, warehouse, keep_keys)
+    return f"{sheets.fingerprint()}-v{sum(warehouse.table(each.name).version() for each in fact.dimensions)}"
 
 
 def _store(fact: Fact, rows: DataFrame, warehouse: Store, label: str) -> None:

@@ -99,7 +99,6 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.is_scratch = root is None
         self.root = scratch_folder(spark) if root is None else root.rstrip("/")
         self._tables: dict[str, Table] = {}
 
