@@ -78,9 +78,8 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
 
 def _ranked_by_length(pieces: DataFrame, groups: int) -> DataFrame:
     """Each piece as the struct ``row``, with its ``length`` and its ``rank`` from 0 among pieces of that length."""
-    salted = pieces.select(
-        F.struct("*").alias("row"), "length", F.pmod(F.xxhash64("doc_id", "piece"), groups).alias("salt")
-    )
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), groups)
+    salted = pieces.select(F.struct("*"), F.zeroifnull("length"), salt).toDF("row", "length", "salt")
     through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     starts = salted.groupBy("length", "salt").count().select("length", "salt", (through - F.col("count")).alias("rank"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")) - 1
