@@ -40,10 +40,10 @@ BASE_RULES = (
 
 # Credentials with a published format.
 FORMAT_RULES = (
-    Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
-    Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("github", r"(?<!\w)(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
+    Rule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
+    Rule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1),
     Rule("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 1, 32),
