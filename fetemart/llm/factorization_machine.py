@@ -79,4 +79,5 @@ def fit_machine(
         factors.step(present.T @ (errors * together) - by_feature * factors.values)
         weights.step(by_feature)
         bias.step(errors.sum(keepdims=True))
-    return FactorizationMachine(bias.values.item(), weights.values[:, 0].astype(float), factors.values.astype(float))
+    shown = np.float64(1 - DROPOUT)
+    return FactorizationMachine(bias.values.item(), shown * weights.values[:, 0], shown * factors.values)
