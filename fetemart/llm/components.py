@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return current.withColumnRenamed("parent", "component")
 
 
-def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component_id``, the smallest node that the links lead to from the column ``node``, itself included."""
-    components = connected_components(links).toDF(node, "component_id")
-    return rows.join(components, node, "left").withColumn("component_id", F.coalesce("component_id", node))
+def with_components(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the ``component_id`` of the column ``node``, which is the node itself where none is listed."""
+    listed = rows.join(components.toDF(node, "component_id"), node, "left")
+    return listed.withColumn("component_id", F.coalesce("component_id", node))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import run_starts
-from fetemart.llm.components import smallest_reachable, with_components
+from fetemart.llm.components import connected_components, smallest_reachable, with_components
 from fetemart.llm.tables import stored
 
 # The dimensions that order the vectors and bound their blocks, and those of a tile's first step.
@@ -184,7 +184,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, block
     found = stored(tiles.mapInArrow(partial(_compare_tiles, threshold), "first_id long, root long, links long"))
 
     digest = F.array(F.xxhash64("kind", "vector"), F.xxhash64("vector", "kind")).alias("digest")
-    classes = with_components(distinct.select(digest, "first_id", "copies"), "first_id", found.drop("links"))
+    components = connected_components(found.select("first_id", "root"))
+    classes = with_components(distinct.select(digest, "first_id", "copies"), "first_id", components)
     classes = classes.join(found.groupBy("first_id").agg(F.sum("links").alias("links")), "first_id", "left")
     members = rows.select("vec_id", F.when(F.col("kind").isNotNull(), digest).alias("digest"))
     return members.join(classes, "digest", "left").selectExpr(

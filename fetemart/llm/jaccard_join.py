@@ -5,8 +5,9 @@
    greatest distance to a partner. By the pigeonhole principle, linked sets offer a common segment.
 3. All who offer a segment join the circle of its pivot, the most typical set that has it. Circles
    are lists of sets: no pairs are ever written.
-4. Circles are cut into blocks, and each block is linked up together with the pivot. Only sets that
-   fail to reach the pivot there have to meet the other blocks.
+4. Circles are cut into blocks, and each block is linked up together with the pivot. That connects
+   a crowd of near copies in linear time. Only strays, the sets that are then still outside their
+   circle's largest component, have to meet its other blocks.
 """
 
 from collections.abc import Iterator
@@ -15,11 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import from_cells, row_sets, sliced, to_cells
-from fetemart.llm.components import with_components
+from fetemart.llm.components import connected_components, with_components
 from fetemart.llm.parity_sketch import Threshold, link_sets, segment_signatures
 from fetemart.llm.shingle_census import shingle_census
 from fetemart.llm.tables import id_and_text, join_narrow, join_totals, per_text, stored
@@ -29,7 +30,6 @@ from fetemart.llm.words import split_words
 BLOCK_SHINGLES = 2_000_000
 
 _SEGMENTS = "set_id long, size long, shared long, band long, offers long, signature long"
-_LINKED = "pivot long, block long, blocks long, set_id long, size long, doc_id long, root long, settled boolean"
 
 
 def shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,9 +50,9 @@ def _distinct_sets(rows: DataFrame, copies: DataFrame, width: int, threshold: Th
     size, shared = F.col("size"), F.col("shared")
     linkable = (shared > 0) & threshold.reached(shared, size, shared) & F.col("doc_id").isNotNull()
     # The smallest set id makes the pivot, so its top bits favour texts with few shingles of their own and many copies.
-    oddness = F.expr("least(128 * (size - shared) DIV (size + 1), 31) * 8 + 7 - least(floor(log2(copies)), 7)")
-    counted = join_narrow(texts, distinct.join(census, "set_id"), key).withColumn("text", F.when(linkable, F.col("text")))
-    sets = counted.select(
+    oddness = F.expr("least(ceil(128 * (size - shared) / (size + 1)), 31) * 8 + 7 - least(floor(log2(copies)), 7)")
+    counted = join_narrow(texts, distinct.join(census, "set_id"), key)
+    sets = counted.withColumn("text", F.when(linkable, F.col("text"))).select(
         (F.shiftleft(oddness, 55) + F.col("set_id")).alias("set_id"),
         *("digest", "doc_id", "size", "shared"),
         linkable.alias("linkable"),
@@ -92,49 +92,46 @@ def _circles(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _link_tiles(seats: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Link up the sets seated at each tile: ``root`` is the smallest id reached, ``settled`` says if the pivot is."""
+    """Link up the sets seated at each tile: each ``node`` with the smallest one that it reaches there."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("probing", "descending"), ("set_id", "ascending")])
-        settled, doc_ids = tile["settled"].to_numpy(), tile["doc_id"].to_numpy()
-        known = np.where(settled, settled.argmax(), np.arange(len(tile)))
-        probing = pc.sum(tile["probing"]).as_py()
-        classes = link_sets(*from_cells(tile["shingles"], np.uint64), known, probing, threshold)
-        roots = np.full(len(tile), doc_ids.max())
-        np.minimum.at(roots, classes, doc_ids)
-        linked = tile.select(["pivot", "block", "blocks", "set_id", "size", "doc_id"])
-        linked = linked.append_column("root", [roots[classes]])
-        return linked.append_column("settled", [np.isin(classes, classes[settled])])
+        nodes, known = np.unique(tile["node"].to_numpy(), return_inverse=True)
+        classes = link_sets(*from_cells(tile["shingles"], np.uint64), known, pc.sum(tile["probing"]).as_py(), threshold)
+        return pa.table({"node": nodes[known], "root": nodes[classes]}).filter(classes != known)
 
-    tiles = seats.join(sets.select("set_id", "size", "doc_id", "shingles"), "set_id").groupBy("pivot", "block", "party")
-    return tiles.applyInArrow(link, _LINKED)
+    tiles = seats.join(sets.select("set_id", "node", "shingles"), "set_id").groupBy("pivot", "block", "party")
+    return tiles.applyInArrow(link, "node long, root long")
 
 
-def _seats(rows: DataFrame, block: str, party: str, probing: bool, settled: str, set_id: str = "set_id") -> DataFrame:
-    """Where sets sit, in SQL: a tile is one block of a circle, visited by one party of its unsettled sets."""
-    named = {"set_id": set_id, "block": block, "party": party, "probing": probing, "settled": settled}
-    return rows.selectExpr("pivot", "blocks", *(f"{value} AS {name}" for name, value in named.items()))
+def _seats(rows: DataFrame, block: str, party: str = "0", probing: bool = True, set_id: str = "set_id") -> DataFrame:
+    """Where sets sit, in SQL. A tile is one block of a circle, alone or visited by one party of its strays."""
+    named = {"set_id": set_id, "block": block, "party": party, "probing": probing}
+    return rows.selectExpr("pivot", *(f"{value} AS {name}" for name, value in named.items()))
 
 
-def _parts_needed(block_sets: int) -> Column:
-    return F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES))
-
-
-def _links(sets: DataFrame, threshold: Threshold, block_sets: int) -> DataFrame:
-    """Pairs of ids that connect exactly what all links together do."""
+def _components(sets: DataFrame, known_links: DataFrame, threshold: Threshold, block_sets: int) -> DataFrame:
+    """The ``connected_components`` of the ids, along the known links and all those between the sets."""
     one_of, all_of = "pmod(xxhash64(set_id), {})".format, "explode(sequence(0, {} - 1))".format
+    parts_needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES))
     circles = _circles(sets, threshold)
-    blocks = circles.groupBy("pivot").agg(_parts_needed(block_sets).alias("blocks"))
-    members = _seats(join_totals(circles, blocks, "pivot"), one_of("blocks"), "0", probing=True, settled="false")
-    pivots = _seats(blocks, all_of("blocks"), "0", probing=True, settled="true", set_id="pivot")
-    within = stored(_link_tiles(members.union(pivots), sets, threshold))
-
-    divided = within.where("blocks > 1 AND set_id != pivot")
-    unsettled = divided.where("NOT settled")
-    parties = unsettled.groupBy("pivot").agg(_parts_needed(block_sets).alias("parties"))
-    guests = _seats(join_totals(unsettled, parties, "pivot"), all_of("blocks"), one_of("parties"), True, "false")
-    hosts = _seats(join_totals(divided, parties, "pivot"), "block", all_of("parties"), False, "settled")
-    return within.union(_link_tiles(guests.union(hosts), sets, threshold)).select("doc_id", "root")
+    blocks = circles.groupBy("pivot").agg(parts_needed.alias("blocks"))
+    members = join_totals(circles, blocks, "pivot")
+    seats = _seats(members, one_of("blocks")).union(_seats(blocks, all_of("blocks"), set_id="pivot"))
+    within_blocks = _link_tiles(seats, sets.withColumnRenamed("doc_id", "node"), threshold)
+    components = connected_components(within_blocks.union(known_links))
+
+    sets = with_components(sets, "doc_id", components).withColumnRenamed("component_id", "node")
+    divided = stored(members.where("blocks > 1").join(sets.select("set_id", "node"), "set_id"))
+    sizes = divided.groupBy("pivot", "node").count()
+    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "node"))["node"].alias("largest"))
+    strays = stored(join_totals(divided, largest, "pivot").where("node != largest"))
+    if strays.isEmpty():
+        return components
+    parties = strays.groupBy("pivot").agg(parts_needed.alias("parties"))
+    guests = _seats(join_totals(strays, parties, "pivot"), all_of("blocks"), one_of("parties"))
+    hosts = _seats(join_totals(divided, parties, "pivot"), one_of("blocks"), all_of("parties"), probing=False)
+    return connected_components(components.union(_link_tiles(guests.union(hosts), sets, threshold)))
 
 
 def near_duplicate_groups(
@@ -156,7 +153,7 @@ def near_duplicate_groups(
     sets = _distinct_sets(rows, copies, width, threshold)
     described = copies.join(sets.select("digest", F.col("doc_id").alias("root"), "size"), "digest")
     equal = described.where("size > 0").select("doc_id", "root")
-    grouped = with_components(described, "doc_id", _links(sets.where("linkable"), threshold, block_sets).union(equal))
+    grouped = with_components(described, "doc_id", _components(sets.where("linkable"), equal, threshold, block_sets))
     return grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 

@@ -78,7 +78,7 @@ def folded_sketches(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def link_sets(
     members: np.ndarray, bounds: np.ndarray, classes: np.ndarray, probing: int, threshold: Threshold
 ) -> np.ndarray:
-    """The classes after merging them along every link that one of the first ``probing`` sets has.
+    """The classes after merging, into the smaller, any two that a link of one of the first ``probing`` sets joins.
 
     Sets of one class are never compared, so a crowd of near copies costs about one verification for
     each of its sets. Other pairs are verified only if their sketches are close enough.
@@ -93,5 +93,6 @@ def link_sets(
             if classes[other] != classes[probe]:
                 common = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
                 if threshold.reached(common, sizes[probe], sizes[other]):
-                    classes[classes == classes[other]] = classes[probe]
+                    smaller, larger = sorted(classes[[probe, other]])
+                    classes[classes == larger] = smaller
     return classes
