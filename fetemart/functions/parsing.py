@@ -24,6 +24,7 @@ _NUMBER = r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?"
 _YEAR = r"(?!0000)[0-9]{4}"
 _MONTH = _YEAR + r"-[0-9]{2}"
 _ISO_DATE = _MONTH + r"-[0-9]{2}"
+_ISO_TIME = _ISO_DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _STAMP = r"[A-Za-z]{3} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+ " + _YEAR
 
 
@@ -86,6 +87,12 @@ def parse_iso_date(cell: str) -> str:
     return _cast_if_fits(cell, _ISO_DATE, "date")
 
 
+@Parser
+def parse_iso_time(cell: str) -> str:
+    """A real date and time written ``yyyy-MM-dd HH:mm:ss``."""
+    return _cast_if_fits(cell, _ISO_TIME, "timestamp_ntz")
+
+
 @Parser
 def parse_month(cell: str) -> str:
     """A month written ``yyyy-MM``, as its first day."""

@@ -1,6 +1,9 @@
 """Joining rows to a table with one row per key, however unevenly the rows spread over the keys."""
 
+import json
 import math
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,6 @@ Key = str | list[str]
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-MAX_SALTED_KEYS = 256
 
 # A key is hot if its rows would fill more than this share of an average partition.
 HOT_SHARE = 0.25
@@ -21,8 +23,38 @@ SALTS_PER_PARTITION = 256
 _SALT = "_salt"
 
 
+class HotKeys:
+    """The hot values of several keys of some rows. One pass over a sample finds them all, when first needed."""
+
+    def __init__(self, rows: DataFrame, key_hashes: Mapping[str, Column]):
+        self._rows = rows
+        self._key_hashes = key_hashes
+
+    @cached_property
+    def salts(self) -> dict[str, dict[int, int]]:
+        """By key, the hashes of the values, null included, that would fill a good part of a partition, and their salts.
+
+        A key cannot have more such values than the number of partitions divided by ``HOT_SHARE``.
+        """
+        salts = {name: {} for name in self._key_hashes}
+        hashes = F.posexplode(F.array(*self._key_hashes.values())).alias("key", "hash")
+        sample = self._rows.sample(SAMPLE_FRACTION, seed=0).select(hashes)
+        counts = sample.groupingSets([["key", "hash"], []], "key", "hash").agg(F.count("*").alias("sampled"))
+        frequent = counts.where(F.col("sampled") >= MIN_SAMPLED_ROWS).orderBy(F.desc("sampled"), "key")
+        partitions = shuffle_partitions(self._rows)
+        total, *values = frequent.take(math.ceil(len(salts) * partitions / HOT_SHARE) + 1) or [None]
+        for value in values:
+            filled = value.sampled * len(salts) / total.sampled * partitions
+            if filled > HOT_SHARE:
+                salts[list(salts)[value.key]][value.hash] = math.ceil(filled * SALTS_PER_PARTITION)
+        return salts
+
+
+KeyedLike = DataFrame | HotKeys | None
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: KeyedLike = None
 ) -> DataFrame:
     """Add the columns of ``table``, which has each key once, to ``rows``; null where there is no match.
 
@@ -31,19 +63,19 @@ def lookup(
 
     A table within Spark's broadcast threshold is broadcast. Beyond it the rows of hot keys are
     salted by ``spread_by``, with a copy of their table row for each salt. Hot keys are found in a
-    sample of ``keyed_like``, a frame that is cheaper than ``rows`` and has about the same keys. The
-    sample steers only where rows are joined, never the result.
+    sample of ``keyed_like``, a frame that is cheaper than ``rows`` and has about the same keys, or the
+    ``HotKeys`` that several lookups share. The sample steers only where rows are joined, never the result.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     return _salted_join(rows, table, key, spread_by, keyed_like)
 
 
 def shuffled_lookup(
-    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: KeyedLike = None
 ) -> DataFrame:
     """``lookup`` for a table about as large as the rows, which is never worth broadcasting."""
-    if _is_small(table) and _is_small(rows):
+    if is_small(table) and is_small(rows):
         return rows.join(table.hint("shuffle_hash"), key, "left")
     return _salted_join(rows, table.hint("merge"), key, spread_by, keyed_like)
 
@@ -53,7 +85,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
     """Whether all inputs of the frame together are within the broadcast threshold.
 
     Spark's own estimate multiplies the sizes of joined inputs, which is far too cautious for
@@ -64,28 +96,19 @@ def _is_small(frame: DataFrame) -> bool:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= threshold
 
 
-def _salts_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The hashes of the keys, null included, that would fill a good part of a partition, with salts to match."""
-    sample = rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").agg(F.count("*").alias("sampled"))
-    frequent = counts.where(F.col("sampled") >= MIN_SAMPLED_ROWS).orderBy(F.desc("sampled"), F.asc_nulls_first("key"))
-    total, *keys = frequent.take(MAX_SALTED_KEYS + 1) or [None]
-    partitions = shuffle_partitions(rows)
-    filled = {row.key: row.sampled / total.sampled * partitions for row in keys}
-    return {key: math.ceil(share * SALTS_PER_PARTITION) for key, share in filled.items() if share > HOT_SHARE}
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: Key, spread_by: str, keyed_like: DataFrame | None
-) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: Key, spread_by: str, keyed_like: KeyedLike) -> DataFrame:
     columns = [key] if isinstance(key, str) else key
     # Equal keys must hash alike on both sides, also if one side holds them in a narrower type.
     key_hash = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in columns))
-    salts = _salts_per_hot_key(rows if keyed_like is None else keyed_like, key_hash)
+    key_name = ", ".join(columns)
+    if not isinstance(keyed_like, HotKeys):
+        keyed_like = HotKeys((rows if keyed_like is None else keyed_like).select(*columns), {key_name: key_hash})
+    salts = keyed_like.salts[key_name]
     if not salts:
         return rows.join(table, columns, "left")
 
-    salts_by_hash = F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))
+    listed = (F.from_json(F.lit(json.dumps(list(each))), "array<bigint>") for each in (salts, salts.values()))
+    salts_by_hash = F.map_from_arrays(*listed).cast("map<bigint, int>")
     ways = F.when(key_hash.isin(*salts), salts_by_hash[key_hash]).otherwise(1)
     # The partition id also spreads identical copies. Unlike a random salt, it is the same on a retry.
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways).cast("int"))

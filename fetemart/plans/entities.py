@@ -50,7 +50,7 @@ def reservations(sheets: Sheets) -> DataFrame:
 def follow_links(rows: DataFrame, sheets: Sheets, sheet: Sheet, **tables: DataFrame) -> DataFrame:
     """Look rows that stem from a sheet up in tables, each given by the name of its key."""
     for key, table in tables.items():
-        rows = lookup(rows, table, key, keyed_like=sheets.typed(sheet))
+        rows = lookup(rows, table, key, keyed_like=sheets.hot_keys(sheet))
     return rows
 
 

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers lack. They work on any Hadoop URI."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +33,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
-    """File count, total size and modification time of a file or folder; empty if it is absent."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return ()
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return content.getFileCount(), content.getLength(), modified
+    file_system.mkdirs(location)
+
+
+def signature(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A hash of the path, size and modification time of every data file at or below these paths.
+
+    Spark lists the files, in parallel if there are many, and opens none of them.
+    """
+    if not paths:
+        return 0
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

@@ -11,6 +11,7 @@ from fetemart.functions.parsing import (
     parse_count,
     parse_id,
     parse_iso_date,
+    parse_iso_time,
     parse_month,
     parse_number,
     parse_stamp,
@@ -185,6 +186,28 @@ EXPORTED_SHEETS = (
     MARKETING_SPEND,
 )
 
+# The exported sheets that the main fact is made from.
+FACT_SHEETS = (RESERVATION, SERVICE, EVENT, PROVIDER, BENEFICIARY, EVALUATION, COMPLAINT, VISITORS, MARKETING_SPEND)
+
+EVENT_VENUE = Sheet("stg_event_venue", key="id_event", columns={"id_event": parse_id, "postal_code": keep_text})
+MARKET_DEMAND = Sheet(
+    "stg_market_demand",
+    key="source",
+    appended=True,
+    columns={
+        "event_type": keep_text,
+        "country": keep_text,
+        "trend_date": parse_iso_date,
+        "demand_index": parse_number,
+        "source": keep_text,
+        "scraped_at": parse_iso_time,
+        "season": keep_text,
+    },
+)
+
+# These come from other systems, and only the jobs that use them need them.
+SUPPLEMENTARY_SHEETS = (EVENT_VENUE, MARKET_DEMAND)
+
 # The small sheets share one export, with each row's cells in an array.
 WORKBOOK_NAME = "stg_workbook"
 WORKBOOK_SCHEMA = f"{_LOAD_SCHEMA}, sheet string, cells array<string>"

@@ -1,33 +1,32 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="fetemart-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    context = spark.sparkContext
-    with _choosing_folder:
-        if not context.getCheckpointDir():
-            if not is_local(spark):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="fetemart-"))
-    return context.getCheckpointDir()
+    if not is_local(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    return _own_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:

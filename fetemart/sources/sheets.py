@@ -1,20 +1,22 @@
 """The sheets as DataFrames: raw, typed, or reduced to one row per business key."""
 
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fetemart.functions.parsing import parse_id
 from fetemart.operators.dedup import first_per_key, last_per_key
+from fetemart.operators.lookup import HotKeys
 from fetemart.sources import files
 from fetemart.sources.delimited import SPREADSHEET_CSV
 from fetemart.sources.schemas import (
     EXPORTED_SHEETS,
     LOAD_COLUMNS,
     SEASON,
+    SUPPLEMENTARY_SHEETS,
     WORKBOOK_NAME,
     WORKBOOK_SCHEMA,
     WORKBOOK_SHEETS,
@@ -36,6 +38,11 @@ def parse_sheet(raw: DataFrame, sheet: Sheet, keep_raw: str | None = None) -> Da
     return raw.selectExpr(*LOAD_COLUMNS, *parsed, *([f"struct({cells}) AS `{keep_raw}`"] if keep_raw else []))
 
 
+def _profile_links(raw: DataFrame, sheet: Sheet) -> HotKeys:
+    links = {name: parse for name, parse in sheet.columns.items() if parse is parse_id or name.startswith("id_")}
+    return HotKeys(raw.select(*links), {name: F.xxhash64(parse(name)) for name, parse in links.items()})
+
+
 def _read_export(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
     if sheet in WORKBOOK_SHEETS:
         workbook = spark.read.schema(WORKBOOK_SCHEMA).parquet(f"{folder}/{WORKBOOK_NAME}.parquet")
@@ -49,10 +56,9 @@ def _read_export(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
 
 
 def _export_fingerprint(spark: SparkSession, folder: str) -> str:
-    known = {WORKBOOK_NAME, *(sheet.name for sheet in EXPORTED_SHEETS)}
-    exports = [name for name in files.child_names(spark, folder) if name.partition(".")[0] in known]
-    state = [(name, files.signature(spark, f"{folder}/{name}")) for name in exports]
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+    known = {WORKBOOK_NAME, *(sheet.name for sheet in EXPORTED_SHEETS + SUPPLEMENTARY_SHEETS)}
+    exports = [f"{folder}/{name}" for name in files.child_names(spark, folder) if name.partition(".")[0] in known]
+    return f"{files.signature(spark, exports) % 2**64:016x}"
 
 
 class Sheets:
@@ -63,6 +69,7 @@ class Sheets:
         self.fingerprint = cache(fingerprint)
         self._read = cache(read)
         self._parse = cache(lambda sheet: parse_sheet(self._read(sheet), sheet))
+        self._profile = cache(lambda sheet: _profile_links(self._read(sheet), sheet))
 
     @classmethod
     def exported(cls, spark: SparkSession, folder: str) -> "Sheets":
@@ -75,6 +82,14 @@ class Sheets:
             self.spark, lambda sheet: store.read(sheet.name).select(*LOAD_COLUMNS, *sheet.columns), self.fingerprint
         )
 
+    def replacing(self, rows: Mapping[Sheet, DataFrame], description: str) -> "Sheets":
+        """These sheets, some of them with other raw rows. The description goes into the fingerprint."""
+        return Sheets(
+            self.spark,
+            lambda sheet: rows[sheet] if sheet in rows else self.raw(sheet),
+            lambda: f"{self.fingerprint()}-{description}",
+        )
+
     def delivered_before(self, day: date) -> "Sheets":
         """Only the deliveries before a day. The workbook counts whole."""
         return self._deliveries(F.col("drop_date") < day, f"before-{day}")
@@ -97,6 +112,10 @@ class Sheets:
         """All rows, with their cells parsed. Unreadable cells are null."""
         return self._parse(sheet)
 
+    def hot_keys(self, sheet: Sheet) -> HotKeys:
+        """The hot values of all the sheet's ids and codes, for every lookup of its rows to share."""
+        return self._profile(sheet)
+
     def first(self, sheet: Sheet) -> DataFrame:
         """The typed row that arrived first for each business key."""
         return first_per_key(self.typed(sheet), sheet.key)

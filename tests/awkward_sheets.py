@@ -7,7 +7,7 @@ of each link, and appended sheets repeat rows.
 import random
 from datetime import date, timedelta
 
-from fetemart.sources.schemas import EXPORTED_SHEETS
+from fetemart.sources.schemas import EXPORTED_SHEETS, MARKET_DEMAND
 from tests.support import stamp
 
 ODD_TEXTS = [
@@ -171,4 +171,16 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     tables["stg_workbook"] = delivered(
         [{"sheet": tab, "cells": cells} for tab, rows in workbook.items() for cells in rows]
     )
+
+    def reading() -> dict:
+        scraped = mostly(f"2023-01-0{chance.randint(1, 3)} 06:30:15", ["2023-01-09", " 2023-01-04 01:00:00", None])
+        measured = mostly(FIRST_DAY + timedelta(20 * chance.randrange(12)), ["2022-02-30", "2021-12-31"])
+        cells = [text("Ball", " ball", "Fair"), text("Aland", "ALAND", "Bray"), measured, number(0, 100)]
+        return dict(zip(MARKET_DEMAND.columns, [*cells, text("a", "b"), scraped]))
+
+    readings = delivered([reading() for _ in range(400)])
+    tables[MARKET_DEMAND.name] = readings + readings[:80]
+    tables["stg_event_venue"] = delivered(
+        [{"id_event": link(300), "postal_code": text("01", "2", " 02", "77")} for _ in range(500)]
+    )
     return tables

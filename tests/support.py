@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from fetemart.sources.schemas import EXPORTED_SHEETS, WORKBOOK_NAME
+from fetemart.sources.schemas import EXPORTED_SHEETS, SUPPLEMENTARY_SHEETS, WORKBOOK_NAME
 
 Rows = DataFrame | pd.DataFrame | pa.Table
 
@@ -22,7 +22,7 @@ _LOAD_FIELDS = [("row_no", pa.int64()), ("drop_date", pa.date32())]
 SCHEMAS = {
     **{
         sheet.name: pa.schema(_LOAD_FIELDS + [(name, pa.string()) for name in sheet.columns])
-        for sheet in EXPORTED_SHEETS
+        for sheet in EXPORTED_SHEETS + SUPPLEMENTARY_SHEETS
     },
     WORKBOOK_NAME: pa.schema(_LOAD_FIELDS + [("sheet", pa.string()), ("cells", pa.list_(pa.string()))]),
 }
@@ -39,14 +39,19 @@ def sheet_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(numbered, SCHEMAS[name])
 
 
-def write_exports(folder: Path, **rows: Sequence[Mapping]) -> str:
-    """Write a folder of all exports, empty but for the given ones."""
+def write_exports(folder: Path, skip: Sequence[str] = (), **rows: Sequence[Mapping]) -> str:
+    """Write a folder of all exports except those to skip, empty but for the given ones."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - skip:
         pq.write_table(sheet_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def stored_files(folder: Path) -> dict[Path, int]:
+    """When each file below the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def matched_bookings(days: int) -> dict[str, list[dict]]:
     """Exports in which one reservation a day, from January 2024, passes every lookup with a demand of 5."""
     held = stamp(date(2024, 12, 24))

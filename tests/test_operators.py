@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fetemart.operators.lookup import lookup
+from fetemart.operators.lookup import HotKeys, lookup
 from fetemart.operators.merge import apply_changes, change_set
 from fetemart.operators.numbering import number_rows, rank_rows
 from fetemart.operators.quantiles import QUARTILES, median, summarize
@@ -34,6 +34,15 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(large_table_spark, hot_key):
     assert per_task.max() < 1.1 * 90_000 / 8
 
 
+def test_one_sample_finds_all_hot_values_of_several_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    rows = session.range(3_000_000).selectExpr("id % 500 AS many", "IF(id % 3 = 0, 0, id) AS one", "id AS none")
+    salts = HotKeys(rows, {name: F.col(name) for name in rows.columns}).salts
+    assert {name: set(values) for name, values in salts.items()} == {"many": set(range(500)), "one": {0}, "none": set()}
+    assert salts["one"][0] == pytest.approx(1000 * 256 / 3, rel=0.05)
+
+
 def test_lookup_broadcasts_only_a_table_within_the_threshold(spark):
     rows = spark.range(10).withColumn("row_no", F.col("id"))
     small, large = (spark.range(size).withColumn("value", F.col("id")) for size in (10, 10**9))
