@@ -5,62 +5,74 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexerModel
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.functions.text import blank_to_null, is_blank
-from fetemart.operators.lookup import shuffle_partitions
-from fetemart.sources.scratch import cached
+from fetemart.operators.lookup import lookup, shuffle_partitions
+from fetemart.operators.numbering import rank_rows
+from fetemart.sources.scratch import cached, materialize
 
-# The model has one weight per label and frequent word, and at most this many whatever the data.
-MAX_WEIGHTS = 1 << 21
-ITERATIONS = 12
+# Every word counts, in the one of so many features that its hash names. Only features in use get weights.
+HASH_WIDTH = 1 << 20
+
+# The fit ends when the loss has stopped falling by this share, however many iterations that takes.
+TOLERANCE = 1e-3
 MIN_ROWS_PER_TASK = 4000
 
 # The variance of the weights' prior. Words are not standardised, which would favour the rare ones.
 PRIOR_VARIANCE = 3.0
 
 _WORD = r"[\p{L}\p{N}]+"
+_NO_LIMIT = 2**31 - 1
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+def _hashed_words(text: str) -> Column:
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return F.transform(words, lambda word: F.pmod(F.hash(word), HASH_WIDTH).cast("string"))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A fitted classifier. ``label_shares`` lists the training labels, the most frequent first."""
+    """A fitted classifier. ``classes`` numbers the training labels from 0, the most frequent first."""
 
-    label_shares: dict[str, float]
+    classes: DataFrame
     model: PipelineModel | None = None
+    top_share: float | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame, text: str, label: str) -> "TextClassifier":
         """Train on rows that all have a label."""
+        examples = examples.select(F.col(label).alias("predicted"), text)
         has_words = F.max(F.col(text).rlike(_WORD)).alias("has_words")
-        tally = examples.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n"), has_words)
-        labels = sorted(tally.collect(), key=lambda row: (-row.n, row.label))
-        total = sum(row.n for row in labels)
-        shares = {row.label: row.n / total for row in labels}
-        if len(labels) < 2 or not any(row.has_words for row in labels):
-            return cls(shares)
+        tally = examples.groupBy("predicted").agg(F.count("*").alias("n"), has_words)
+        ranked = materialize(rank_rows(tally, [F.desc("n"), "predicted"], "_class", start=0))
+        count, total, most, any_words = ranked.agg(F.count("*"), F.sum("n"), F.max("n"), F.max("has_words")).first()
+        classes = ranked.select("_class", "predicted")
+        if count < 2 or not any_words:
+            return cls(classes, top_share=most / total if count else None)
 
         # Training costs far more per byte than a scan, so the input's own partitions are too coarse.
         tasks = min(math.ceil(total / MIN_ROWS_PER_TASK), shuffle_partitions(examples))
-        indexer = StringIndexerModel.from_labels(list(shares), inputCol=label, outputCol="label")
-        spread = indexer.transform(examples.select(label, text).repartition(tasks))
+        spread = lookup(examples, classes, "predicted", spread_by=text).repartition(tasks)
+        regression = LogisticRegression(
+            labelCol="_class",
+            family="multinomial",
+            regParam=1 / (PRIOR_VARIANCE * total),
+            standardization=False,
+            tol=TOLERANCE,
+            maxIter=_NO_LIMIT,
+        )
         stages = [
-            CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=math.ceil(MAX_WEIGHTS / len(labels))),
+            CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=HASH_WIDTH),
             IDF(inputCol="_counts", outputCol="_weights"),
             Normalizer(inputCol="_weights", outputCol="features"),
-            LogisticRegression(
-                family="multinomial", maxIter=ITERATIONS, regParam=1 / (PRIOR_VARIANCE * total), standardization=False
-            ),
+            regression,
         ]
-        with cached(spread.select("label", _words(text).alias("_words"))) as training:
-            return cls(shares, Pipeline(stages=stages).fit(training))
+        with cached(spread.select("_class", _hashed_words(text).alias("_words"))) as training:
+            return cls(classes, Pipeline(stages=stages).fit(training))
 
     def predict(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``predicted``, a training label, and its probability ``confidence``.
@@ -69,15 +81,14 @@ class TextClassifier:
         Without training rows both are null.
         """
         if self.model is None:
-            label, share = next(iter(self.label_shares.items()), (None, None))
-            return rows.withColumns(
-                {"predicted": F.lit(label).cast("string"), "confidence": F.lit(share).cast("double")}
-            )
-        return self.model.transform(rows.withColumn("_words", _words(text))).select(
-            *rows.columns,
-            F.lit(list(self.label_shares))[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            scored, likeliest, confidence = rows, F.lit(0), F.lit(self.top_share)
+        else:
+            scored = self.model.transform(rows.withColumn("_words", _hashed_words(text)))
+            likeliest, confidence = F.col("prediction"), F.array_max(vector_to_array(F.col("probability")))
+        classified = scored.select(
+            *rows.columns, likeliest.cast("bigint").alias("_class"), confidence.cast("double").alias("confidence")
         )
+        return lookup(classified, self.classes, "_class", text).select(*rows.columns, "predicted", "confidence")
 
     def fill_gaps(self, rows: DataFrame, text: str, label: str, name: str) -> DataFrame:
         """Add the label where it is given and the prediction where it is blank."""

@@ -63,12 +63,15 @@ def _services(sheets: Sheets) -> DataFrame:
     return services.select("id_service", "description", "given_title", "first_description", FIRST_ROW_NO)
 
 
-def _with_titles(members: DataFrame) -> DataFrame:
-    services = materialize(members)
-    untitled = F.isnull("given_title")
-    examples = services.where(~untitled & ~is_blank("first_description"))
-    classifier = TextClassifier.fit(examples, text="first_description", label="given_title")
-    return classifier.fill_gaps(services, "first_description", "given_title", "title").select(
+def _with_titles(new: DataFrame, members: DataFrame) -> DataFrame:
+    new, untitled = materialize(new), F.isnull("given_title")
+    if new.where(untitled).isEmpty():
+        titled = new.withColumn("title", F.col("given_title"))
+    else:
+        examples = members.where(~untitled & ~is_blank("first_description"))
+        classifier = TextClassifier.fit(examples, text="first_description", label="given_title")
+        titled = classifier.fill_gaps(new, "first_description", "given_title", "title")
+    return titled.select(
         "id_service", "description", "given_title", "title", untitled.alias("title_predicted"), FIRST_ROW_NO
     )
 

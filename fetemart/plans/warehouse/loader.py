@@ -20,29 +20,32 @@ class Dimension:
 
     ``members`` gives one row per business key, with its attributes and ``FIRST_ROW_NO``, the order
     in which new members get their keys; or with the surrogate key itself, if that is computed.
-    ``complete`` may then fill gaps with a model. A ``rebuilt`` dimension is replaced in full, any
-    other is upserted, in which its ``frozen`` attributes keep the value they were inserted with.
+    ``complete`` takes the members to insert and all members, and may fill the former's gaps with a
+    model. A ``rebuilt`` dimension is replaced in full, any other is upserted, in which its ``frozen``
+    attributes keep the value they were inserted with.
     """
 
     name: str
     key: str
     surrogate: str
     members: Callable[[Sheets], DataFrame]
-    complete: Callable[[DataFrame], DataFrame] | None = None
+    complete: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     rebuilt: bool = False
     frozen: Sequence[str] = ()
 
 
-def _with_keys(dimension: Dimension, members: DataFrame, start: int) -> DataFrame:
-    if dimension.surrogate in members.columns:
-        return members
-    attributes = [name for name in members.columns if name != FIRST_ROW_NO]
-    return number_rows(members, FIRST_ROW_NO, dimension.surrogate, start).select(dimension.surrogate, *attributes)
+def _as_inserted(dimension: Dimension, new: DataFrame, members: DataFrame, start: int) -> DataFrame:
+    if dimension.complete:
+        new = dimension.complete(new, members)
+    if dimension.surrogate in new.columns:
+        return new
+    attributes = [name for name in new.columns if name != FIRST_ROW_NO]
+    return number_rows(new, FIRST_ROW_NO, dimension.surrogate, start).select(dimension.surrogate, *attributes)
 
 
 def _upserted(dimension: Dimension, stored: DataFrame, members: DataFrame) -> DataFrame:
     highest_key = stored.agg(F.max(dimension.surrogate)).first()[0] or 0
-    inserted = _with_keys(dimension, members.join(stored, dimension.key, "left_anti"), highest_key + 1)
+    inserted = _as_inserted(dimension, members.join(stored, dimension.key, "left_anti"), members, highest_key + 1)
     if dimension.rebuilt:
         stored = stored.join(members, dimension.key, "left_semi").select(*stored.columns)
     return update_matching(stored, members, dimension.key, dimension.frozen).unionByName(inserted)
@@ -57,11 +60,9 @@ def load_dimension(dimension: Dimension, sheets: Sheets, warehouse: Store, keep_
     """
     table = warehouse.table(dimension.name)
     members = dimension.members(sheets)
-    if dimension.complete:
-        members = dimension.complete(members)
     if table.exists() and (keep_keys or not dimension.rebuilt):
         return table.replace(_upserted(dimension, table.read(), members), sheets.fingerprint())
-    return table.replace(_with_keys(dimension, members, start=1), sheets.fingerprint())
+    return table.replace(_as_inserted(dimension, members, members, start=1), sheets.fingerprint())
 
 
 def refresh_dimensions(
