@@ -1,14 +1,13 @@
 """Nearest-neighbour estimates of a missing value, exact, without comparing all pairs.
 
 The distance of two rows uses the standardised features that both have, scaled up for those they
-lack. The search works on distinct points, on a stack of ever coarser grids:
+lack. The search works on distinct points. Donors are sorted along a Z-order curve and packed into
+trees, one for each pattern of features that a point has and that it shares with them. A node knows
+the bounding box of its donors and one of them, its delegate; a leaf is a donor.
 
-1. Each point meets a few donors of its own cell on every grid. The fifth nearest of those bounds
-   how far away its true neighbours can be.
-2. On the grid whose cells are about that large, the point meets every donor of the cells within
-   the bound, so none of its neighbours can be missed.
-
-A missing coordinate is a cell of its own, ``_ABSENT``, that every point also visits on each axis.
+All points descend together, a level at a time. The fifth nearest delegate bounds how far a point's
+neighbours can be, and a node whose box lies beyond that is dropped. The bound tightens on the way
+down, so a point far from all donors still looks only at the side of them that faces it.
 """
 
 import math
@@ -20,11 +19,15 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import mean
 from fetemart.operators.dedup import top_per_group
-from fetemart.operators.lookup import lookup, shuffle_partitions
+from fetemart.operators.lookup import is_small, lookup, shuffle_partitions
+from fetemart.operators.numbering import rank_rows
 from fetemart.sources.scratch import materialize
 
 NEIGHBOURS = 5
 
+# A node has 2 to the power of this many children.
+BRANCHING_BITS = 3
+
 _ABSENT = -1
 
 # Distances that agree to nine decimals are tied, and the lower row_no wins.
@@ -50,8 +53,8 @@ class _Axis:
         return f"_donor_{self.index}"
 
     @property
-    def cell(self) -> str:
-        return f"_cell_{self.index}"
+    def box(self) -> tuple[str, str]:
+        return f"_low_{self.index}", f"_high_{self.index}"
 
     def coordinate(self) -> Column:
         hundredths = F.rint(F.col(self.feature).cast("double") * 100 - self.lowest)
@@ -59,18 +62,15 @@ class _Axis:
 
 
 class _Space:
-    """The grids. Cells of level 0 are ``unit`` deviations wide; at ``top_level`` one cell holds all."""
+    """The axes, and the trees of donors in them."""
 
     def __init__(self, axes: Sequence[_Axis]):
         self.axes = axes
-        self.unit = 1 / max(axis.deviation for axis in axes)
-        self.top_level = math.ceil(math.log2(max(axis.extent / axis.deviation for axis in axes) / self.unit + 2))
-        self.point = ["_pattern", *(axis.own for axis in axes)]
-        self.cell = ["_pattern", "_level", *(axis.cell for axis in axes)]
+        self.point = [axis.own for axis in axes]
 
-    def pattern(self) -> Column:
-        """Which features a point has, one bit per axis."""
-        return sum(F.when(F.col(axis.own) != _ABSENT, 1 << axis.index).otherwise(0) for axis in self.axes)
+    def pattern(self, coordinates: Sequence[str]) -> Column:
+        """Which of these coordinates a row has, one bit per axis."""
+        return F.expr(" + ".join(f"IF({name} = {_ABSENT}, 0, {1 << bit})" for bit, name in enumerate(coordinates)))
 
     def seen_from(self, donors: DataFrame, patterns: Sequence[int]) -> DataFrame:
         """For each pattern of features, the donors that can be among a point's nearest.
@@ -89,62 +89,67 @@ class _Space:
             .withColumns(masked)
             .where(F.array_max(F.array(*place)) != _ABSENT)
         )
-        return _first_few(views, ["_pattern", *place])
-
-    def on_all_levels(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(self.top_level))))
+        tree = F.shiftleft("_pattern", len(self.axes)) + self.pattern(place)
+        return _first_few(views, ["_pattern", *place]).withColumn("_tree", tree)
+
+    def branches(self, donors: DataFrame, height: int) -> DataFrame:
+        """By ``_tree``, ``_level`` and ``_node``: the ``_children`` of each node. Those at level 0 are leaves."""
+        finest = max(axis.deviation for axis in self.axes)
+        cells = [f"CAST({axis.donor} * {finest / axis.deviation}D AS bigint)" for axis in self.axes]
+        top_bit = min(62, int(max(axis.extent * finest / axis.deviation for axis in self.axes)).bit_length())
+        digit = " + ".join(f"getbit({cell}, bit) * {1 << index}" for index, cell in enumerate(cells))
+        z_order = F.expr(f"transform(sequence({top_bit}, 0), bit -> {digit})")
+        placed = rank_rows(donors, [z_order, "row_no"], "_leaf", start=0, by=["_tree"])
+
+        delegate = [F.min_by(name, "_leaf").alias(name) for name in ("row_no", "value", *(a.donor for a in self.axes))]
+        box = [bound(axis.donor).alias(name) for axis in self.axes for bound, name in zip((F.min, F.max), axis.box)]
+        nodes = (
+            placed.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(height - 1))))
+            .groupBy("_tree", "_level", F.expr(f"shiftright(_leaf, {BRANCHING_BITS} * _level) AS _node"))
+            .agg(*delegate, *box)
+        )
+        children = F.collect_list(F.struct(*nodes.drop("_tree", "_level").columns)).alias("_children")
+        return nodes.groupBy("_tree", "_level", F.shiftright("_node", BRANCHING_BITS).alias("_node")).agg(children)
+
+    def at_roots(self, points: DataFrame) -> DataFrame:
+        """Each point at the root of every tree whose donors share some of its features."""
+        width = len(self.axes)
+        shared = f"filter(sequence(1, {2**width - 1}), part -> part & _pattern = part)"
+        trees = f"explode(transform({shared}, part -> shiftleft(_pattern, {width}) + part)) AS _tree"
+        return points.withColumn("_pattern", self.pattern(self.point)).selectExpr(*self.point, trees, "0L AS _node")
+
+    def meet(self, visits: DataFrame, branches: DataFrame) -> DataFrame:
+        """The children of the visited nodes, with the ``distance`` to their delegate and the ``_gap`` to their box."""
+
+        def distance(difference: Callable[[_Axis], str]) -> str:
+            shared = [f"CAST({axis.donor} != {_ABSENT} AS int)" for axis in self.axes]
+            steps = (f"({difference(axis)}) / {axis.deviation}D" for axis in self.axes)
+            squares = (f"{has} * pow({step}, 2)" for has, step in zip(shared, steps))
+            # The value being estimated counts as one more feature that the two rows do not share.
+            return f"sqrt({len(self.axes) + 1} / ({' + '.join(shared)}) * ({' + '.join(squares)}))"
+
+        spread = visits.select(*self.point, "_tree", "_node", F.hash(*self.point).alias("_spread"))
+        if not is_small(branches):
+            # Near the roots every node is hot. Salting samples the visits, which should not redo the descent.
+            spread = materialize(spread)
+        children = lookup(spread, branches, ["_tree", "_node"], "_spread")
+        return children.select(*self.point, "_tree", F.inline("_children")).selectExpr(
+            *(*self.point, "_tree", "_node", "row_no", "value"),
+            distance(lambda axis: f"{axis.own} - {axis.donor}") + " AS distance",
+            distance(lambda axis: f"greatest({axis.box[0]} - {axis.own}, {axis.own} - {axis.box[1]}, 0)") + " AS _gap",
+        )
 
-    def filed(self, donors: DataFrame) -> DataFrame:
-        """Each donor under its cell on every level."""
-        cells = {
-            axis.cell: F.when(F.col(axis.donor) == _ABSENT, _ABSENT).otherwise(self._cell_at(axis, axis.donor))
-            for axis in self.axes
-        }
-        return self.on_all_levels(donors).withColumns(cells)
-
-    def visiting(self, points: DataFrame, reach: Column) -> DataFrame:
-        """Each point under every cell of its level that lies within ``reach`` deviations on each axis."""
-        for axis in self.axes:
-            absent = F.array(F.lit(_ABSENT).cast("bigint"))
-            near = F.sequence(self._cell_at(axis, axis.own, -reach), self._cell_at(axis, axis.own, reach))
-            cells = F.when(F.col(axis.own) == _ABSENT, absent).otherwise(F.concat(absent, near))
-            points = points.withColumn(axis.cell, F.explode(cells))
-        return points
-
-    def within(self, points: DataFrame, radius: Column) -> DataFrame:
-        """Each point under all cells that can hold a donor within its radius; at most three per axis."""
-        reach = (radius + 2 * _TIE_RESOLUTION) * F.sqrt(F.bit_count("_pattern") / (len(self.axes) + 1))
-        level = F.least(F.ceil(F.log2(F.greatest(F.col("_reach") / self.unit, F.lit(1.0)))), F.lit(self.top_level))
-        placed = points.withColumn("_reach", reach).withColumn("_level", level.cast("int"))
-        return self.visiting(placed, F.col("_reach"))
-
-    def meet(self, visits: DataFrame, filed: DataFrame) -> DataFrame:
-        """The donors in the visited cells, with their distance from the visitor."""
-        shared = [(F.col(axis.own) != _ABSENT) & (F.col(axis.donor) != _ABSENT) for axis in self.axes]
-        gaps = [(F.col(axis.own) - F.col(axis.donor)) / axis.deviation for axis in self.axes]
-        squares = sum(F.when(both, gap * gap).otherwise(0.0) for both, gap in zip(shared, gaps))
-        # The value being estimated counts as one more feature that the two rows do not share.
-        distance = F.sqrt((len(self.axes) + 1) / sum(both.cast("int") for both in shared) * squares)
-        return visits.join(filed, self.cell).select(*self.point, distance.alias("distance"), "row_no", "value")
-
-    def nearest(self, meetings: DataFrame) -> DataFrame:
-        """Each point with ``donors``, the nearest that it has met, nearest first."""
-        nearness = F.floor(F.col("distance") / _TIE_RESOLUTION + 0.5).alias("nearness")
-        rank = F.dense_rank().over(Window.partitionBy(*self.point).orderBy("nearness", "row_no"))
-        donor = F.struct("nearness", "row_no", "distance", "value")
+    def promising(self, meetings: DataFrame, slack: float) -> DataFrame:
+        """The nodes of each point's nearest delegates, by ``_rank``, and those that may hold a nearer donor."""
+        nearness = F.floor(F.col("distance") / _TIE_RESOLUTION + 0.5)
+        order = Window.partitionBy(*self.point).orderBy("_nearness", "row_no")
+        last = F.nth_value("distance", NEIGHBOURS).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return (
-            meetings.select("*", nearness)
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") <= NEIGHBOURS)
-            .groupBy(*self.point)
-            .agg(F.sort_array(F.collect_set(donor)).alias("donors"))
+            meetings.withColumn("_nearness", nearness)
+            .withColumns({"_rank": F.row_number().over(order), "_radius": last + 2 * _TIE_RESOLUTION})
+            .where((F.col("_rank") <= NEIGHBOURS) | (F.col("_gap") * slack <= F.col("_radius")))
         )
 
-    def _cell_at(self, axis: _Axis, coordinate: str, shift: Column | float = 0.0) -> Column:
-        finest = F.floor((F.col(coordinate) / axis.deviation + shift) / self.unit)
-        last = math.floor(axis.extent / axis.deviation / self.unit) + 1
-        return F.call_function("shiftright", F.least(F.greatest(finest, F.lit(0)), F.lit(last)), F.col("_level"))
-
 
 def _first_few(donors: DataFrame, by: Sequence[str]) -> DataFrame:
     return top_per_group(donors, by, ["row_no"], NEIGHBOURS).drop("rank")
@@ -162,13 +167,14 @@ def neighbour_estimates(rows: DataFrame, target: str, features: Sequence[str], s
 
     ``row_no`` is unique and features have at most two decimals. The estimate is the mean of the
     donors weighted by inverse distance; of those at distance 0, if any; or of all donors if the row
-    shares no feature with any. A ``slack`` above 1 searches a smaller radius: every listed donor is
-    then at most that many times as far away as the true last neighbour.
+    shares no feature with any. A ``slack`` above 1 also drops the nodes that are small against
+    their distance: every listed donor is then at most that many times as far as the true last one.
     """
     needy = F.isnull(target)
     hundredths = [F.rint(F.col(name).cast("double") * 100) for name in features]
     overview = rows.agg(
         mean(target).alias("fallback"),
+        F.count(target).alias("donors"),
         F.collect_set(F.when(needy, F.array(*map(F.isnotnull, features)))).alias("patterns"),
         F.array(*(F.array(F.min(value), F.max(value), F.stddev_pop(value)) for value in hundredths)).alias("ranges"),
     ).first()
@@ -185,18 +191,15 @@ def neighbour_estimates(rows: DataFrame, target: str, features: Sequence[str], s
         F.col(target).cast("double").alias("value"),
         *(axis.coordinate().alias(axis.donor) for axis in space.axes),
     )
-    filed = space.filed(materialize(space.seen_from(donors, patterns)))
+    height = max(1, math.ceil(overview.donors.bit_length() / BRANCHING_BITS))
+    branches = materialize(space.branches(space.seen_from(donors, patterns), height))
     wanted = rows.where(needy).select("row_no", *(axis.coordinate().alias(axis.own) for axis in space.axes))
-    wanted = wanted.withColumn("_pattern", space.pattern())
-    # Each point meets hundreds of donors, so its few bytes must not decide how many tasks there are.
-    points = wanted.select(*space.point).distinct()
-    points = points.repartition(shuffle_partitions(rows), *(axis.own for axis in space.axes))
-
-    own_cells = space.visiting(space.on_all_levels(points), reach=F.lit(0.0))
-    scouted = materialize(space.nearest(space.meet(own_cells, _first_few(filed, space.cell))))
-    radius = F.element_at("donors", -1)["distance"] / slack
-    met_before = scouted.select(*space.point, F.inline("donors")).drop("nearness")
-    found = space.nearest(space.meet(space.within(scouted, radius), filed).unionByName(met_before))
+    # Each point meets hundreds of nodes, so its few bytes must not decide how many tasks there are.
+    visits = space.at_roots(wanted.select(*space.point).distinct().repartition(shuffle_partitions(rows), *space.point))
+    for level in reversed(range(height)):
+        visits = space.promising(space.meet(visits, branches.where(F.col("_level") == level)), slack)
+    nearest = F.sort_array(F.collect_list(F.struct("_rank", "row_no", "distance", "value"))).alias("donors")
+    found = materialize(visits.where(F.col("_rank") <= NEIGHBOURS).groupBy(*space.point).agg(nearest))
 
     estimate = F.coalesce(
         _weighted_mean(F.col("donors"), lambda donor: (donor["distance"] == 0).cast("double")),
