@@ -41,16 +41,17 @@ def unseen_rows(offered: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def compare(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """One row per key of either side: the columns of ``after``, null if deleted, and ``change``.
+    """One row per key of either side: the columns of ``after``, null if deleted, ``change`` and ``before``.
 
     Keys are unique and not null. A row is updated if a ``compared`` column differs; null equals null.
+    ``before`` is a struct of the old values of those columns.
     """
     old, new = F.col("_old"), F.col("_new")
     both = before.select(*keys, F.struct(*compared).alias("_old")).join(
         after.withColumn("_new", F.struct(*compared)), list(keys), "full"
     )
     change = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(old != new, UPDATED).otherwise(KEPT)
-    return both.select(*after.columns, change.alias("change"))
+    return both.select(*after.columns, change.alias("change"), old.alias("before"))
 
 
 def change_set(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,5 +62,5 @@ def change_set(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows after a change set. Applying it again changes nothing."""
-    written = changes.where(F.col("change") != DELETED).drop("change")
+    written = changes.where(F.col("change") != DELETED).select(*stored.columns)
     return stored.join(changes, list(keys), "left_anti").unionByName(written).select(*stored.columns)

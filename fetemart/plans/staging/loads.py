@@ -29,7 +29,8 @@ def stage_sheet(sheets: Sheets, sheet: Sheet, store: Store) -> DataFrame:
         return table.replace(sheets.raw(sheet), sheets.fingerprint())
     earlier_loads = table.write_count()
     new_rows = unseen_rows(sheets.raw(sheet), table.read() if earlier_loads else None)
-    return table.append(new_rows.withColumn("load_run", F.lit(earlier_loads + 1)), sheets.fingerprint())
+    table.append(new_rows.withColumn("load_run", F.lit(earlier_loads + 1)), sheets.fingerprint())
+    return table.read()
 
 
 def stage_sheets(sheets: Sheets, chosen: Sequence[Sheet], store: Store) -> dict[Sheet, DataFrame]:

@@ -110,4 +110,5 @@ def dim_event_incremental_upsert(
         load_dimension(dimensions.EVENT, sheets.delivered_before(split_day), warehouse)
     before = warehouse.read(dimensions.EVENT.name)
     after = load_dimension(dimensions.EVENT, sheets.delivered_since(split_day), warehouse)
-    return compare(before, after, ["id_event"], ["title", "event_date", "type"]).replace(KEPT, "unchanged", "change")
+    compared = compare(before, after, ["id_event"], ["title", "event_date", "type"]).drop("before")
+    return compared.replace(KEPT, "unchanged", "change")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import money_total
-from fetemart.operators.merge import compare
 from fetemart.plans.warehouse import facts
+from fetemart.plans.warehouse.fact_merge import merge_and_report, merge_fact
 from fetemart.plans.warehouse.lookups import Lookups, fact_input, first_failed_lookup
 from fetemart.plans.warehouse.revenues import REVENUES
 from fetemart.sources.scratch import materialize
@@ -56,9 +56,8 @@ def fact_incremental_merge(
     """
     sheets, warehouse = Sheets.exported(spark, source_dir), Store(spark, output_dir)
     if not warehouse.table(facts.STRICT.name).exists():
-        facts.load_fact(facts.STRICT, sheets.delivered_before(split_day), warehouse)
-    before = facts.read_fact(facts.STRICT, warehouse)
-    report = compare(before, facts.merge_fact(sheets, warehouse), facts.GRAIN, ["event_date_fk", *facts.MEASURES])
+        merge_fact(sheets.delivered_before(split_day), warehouse)
+    report = merge_and_report(sheets, warehouse)
     return report.select(*facts.GRAIN, "change", "event_date_fk", "final_price", "price", "budget", "rating")
 
 

@@ -1,15 +1,14 @@
-"""The reservation facts: their rows, and how they are stored and merged."""
+"""The reservation facts: their rows, and how they are stored."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.functions.dates import date_key, day_of_key
 from fetemart.operators.dedup import first_per_key
 from fetemart.operators.frames import where_present
-from fetemart.operators.merge import apply_changes, change_set
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension, refresh_dimensions
 from fetemart.plans.warehouse.lookups import Lookups, fact_input, passing_so_far
@@ -42,8 +41,7 @@ COLUMNS = ("id_reservation", *(dimension.surrogate for dimension in STAR), *DATE
 # These determine all other keys of the strict fact, and mean the same in every load.
 GRAIN = ("id_reservation", "id_service", "id_event", "reservation_date_fk")
 
-CHANGES_TABLE = "fact_changes"
-_YEAR = "reservation_year"
+YEAR = "reservation_year"
 
 
 @dataclass(frozen=True)
@@ -123,42 +121,36 @@ SEASON = Fact(
 )
 
 
-def _prepare_load(fact: Fact, sheets: Sheets, warehouse: Store, keep_keys: bool = False) -> str:
+def dimensions_label(fact: Fact, warehouse: Store) -> str:
+    """The end of a fact's label, which changes with every write to one of its dimensions."""
+    return f"-v{sum(warehouse.table(each.name).version() for each in fact.dimensions)}"
+
+
+def prepare_load(fact: Fact, sheets: Sheets, warehouse: Store, keep_keys: bool = False) -> str:
     """Make the fact's dimensions current, and return a label for these sheets and dimension versions."""
     refresh_dimensions(fact.dimensions, sheets, warehouse, keep_keys)
-    return f"{sheets.fingerprint()}-v{sum(warehouse.table(each.name).version() for each in fact.dimensions)}"
+    return sheets.fingerprint() + dimensions_label(fact, warehouse)
+
+
+def year_of(fact: Fact) -> Column:
+    """The partition of a fact's row."""
+    return F.year(day_of_key(fact.day_key))
 
 
-def _store(fact: Fact, rows: DataFrame, warehouse: Store, label: str) -> None:
-    partition_by = [_YEAR] if fact.day_key else []
-    if fact.day_key:
-        rows = rows.withColumn(_YEAR, F.year(day_of_key(fact.day_key))).sortWithinPartitions(_YEAR, fact.day_key)
-    warehouse.table(fact.name).replace(rows, label, partition_by)
+def in_stored_order(fact: Fact, rows: DataFrame) -> DataFrame:
+    """The rows with their ``YEAR``, sorted for the writer."""
+    return rows.withColumn(YEAR, year_of(fact)).sortWithinPartitions(YEAR, fact.day_key) if fact.day_key else rows
 
 
 def read_fact(fact: Fact, warehouse: Store) -> DataFrame:
     """A fact as stored."""
-    return warehouse.read(fact.name).drop(_YEAR)
+    return warehouse.read(fact.name).drop(YEAR)
 
 
 def load_fact(fact: Fact, sheets: Sheets, warehouse: Store) -> DataFrame:
     """Load a fact after its dimensions, skipping what is current already, and return it as stored."""
-    label = _prepare_load(fact, sheets, warehouse)
+    label = prepare_load(fact, sheets, warehouse)
     if not warehouse.table(fact.name).is_at(label):
-        _store(fact, fact.rows(Lookups(sheets, warehouse)), warehouse, label)
+        rows = in_stored_order(fact, fact.rows(Lookups(sheets, warehouse)))
+        warehouse.table(fact.name).replace(rows, label, [YEAR] if fact.day_key else [])
     return read_fact(fact, warehouse)
-
-
-def merge_fact(sheets: Sheets, warehouse: Store) -> DataFrame:
-    """Bring the stored strict fact up to date with the sheets, and return it as stored.
-
-    A late evaluation or a corrected event can reach any old reservation, so the wanted rows are
-    derived in full. Their difference from the stored rows is kept in ``CHANGES_TABLE``, for
-    consumers that follow changes, and then applied. Members keep their surrogate keys.
-    """
-    label = _prepare_load(STRICT, sheets, warehouse, keep_keys=True)
-    if not warehouse.table(STRICT.name).is_at(label):
-        stored, wanted = read_fact(STRICT, warehouse), STRICT.rows(Lookups(sheets, warehouse))
-        changes = warehouse.table(CHANGES_TABLE).replace(change_set(stored, wanted, GRAIN), label)
-        _store(STRICT, apply_changes(stored, changes, GRAIN), warehouse, label)
-    return read_fact(STRICT, warehouse)

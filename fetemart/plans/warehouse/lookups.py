@@ -5,6 +5,8 @@ complaints and traffic onto events. The reservations, by far the most rows, then
 keys: their own id, their service and their event. No lookup multiplies rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import calendar_day, date_key
 from fetemart.operators.dedup import last_per_key
 from fetemart.operators.frames import computed_once, where_present
-from fetemart.operators.lookup import lookup, shuffled_lookup
+from fetemart.operators.lookup import KeyedLike, lookup, shuffled_lookup
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension
@@ -58,22 +60,24 @@ class Lookups:
 
     Surrogate keys come from the dimensions stored in ``warehouse``. Without one, each ``*_sk`` is
     the business key itself, which identifies the same members and spares an analysis the loads.
+    ``only`` holds frames of one business key each: the members that are worth reading at all.
     """
 
-    def __init__(self, sheets: Sheets, warehouse: Store | None = None):
+    def __init__(self, sheets: Sheets, warehouse: Store | None = None, only: Sequence[DataFrame] = ()):
         self.sheets = sheets
         self.warehouse = warehouse
+        self._only = {keys.columns[0]: keys for keys in only}
 
     def keys(self, dimension: Dimension) -> DataFrame:
         """The business and surrogate key of each member."""
         if self.warehouse:
-            return self.warehouse.read(dimension.name).select(dimension.key, dimension.surrogate)
+            return self._stored(dimension).select(dimension.key, dimension.surrogate)
         return dimension.members(self.sheets).select(dimension.key, F.col(dimension.key).alias(dimension.surrogate))
 
     def reservations(self) -> DataFrame:
         """By ``id_reservation``: its key, and whether it was booked as cancelled."""
         if self.warehouse:
-            members = self.warehouse.read(dimensions.RESERVATION.name)
+            members = self._stored(dimensions.RESERVATION)
             cancelled = entities.is_cancelled("status").alias("cancelled")
             return members.select("id_reservation", "reservation_sk", cancelled)
         members = entities.reservations(self.sheets).where("has_status")
@@ -101,9 +105,8 @@ class Lookups:
         if with_complaint:
             complaints = self._last_about(COMPLAINT, "id_beneficiary", dimensions.COMPLAINT)
             hosts = hosts.join(complaints.select("id_beneficiary", "complaint_sk"), "id_beneficiary", "left")
-        rows = self.sheets.typed(EVENT)
         events = self._with_key(self.sheets.last(EVENT), dimensions.EVENT)
-        return lookup(events, hosts, "id_beneficiary", keyed_like=rows).select(
+        return lookup(events, hosts, "id_beneficiary", keyed_like=self.sheets.hot_keys(EVENT)).select(
             "id_event",
             "event_sk",
             "event_date",
@@ -129,29 +132,33 @@ class Lookups:
         table = self.reservations()
         if rated:
             table = table.join(self.evaluations().hint("merge"), "id_reservation", "left")
-        return shuffled_lookup(rows, table, "id_reservation", keyed_like=self.sheets.typed(RESERVATION))
+        return shuffled_lookup(rows, table, "id_reservation", keyed_like=self.sheets.hot_keys(RESERVATION))
 
-    def with_context(
-        self, rows: DataFrame, services: DataFrame | None = None, events: DataFrame | None = None, strict: bool = False
-    ) -> DataFrame:
+    def with_context(self, rows: DataFrame, events: DataFrame | None = None, strict: bool = False) -> DataFrame:
         """Add those that hang on the event, the service and the day; null where a lookup fails.
 
         With ``strict``, a row that fails a mandatory lookup is dropped before the next shuffle.
-        ``services`` and ``events`` stand in for the usual lookup tables if a fact needs more columns.
+        ``events`` stands in for the usual lookup table if a fact needs more columns.
         """
         kept = passing_so_far if strict else lambda resolved: resolved
         events = entities.with_traffic(self.events() if events is None else events, self.sheets, "event_day")
         rows = kept(self.attach(rows, id_event=events))
-        rows = kept(self.attach(rows, id_service=self.services() if services is None else services))
+        rows = kept(self.attach(rows, id_service=self.services()))
         rows = kept(entities.with_marketing(rows, self.sheets))
         return rows.withColumns({"reservation_date_fk": date_key("ds"), "event_date_fk": date_key("event_day")})
 
+    def _stored(self, dimension: Dimension) -> DataFrame:
+        members = self.warehouse.read(dimension.name)
+        if dimension.key in self._only:
+            return members.join(self._only[dimension.key], dimension.key, "left_semi")
+        return members
+
     def _last_about(self, sheet: Sheet, subject: str, dimension: Dimension) -> DataFrame:
         """The last row with an id of its own that names each subject, with that id's surrogate key."""
-        rows = self.sheets.typed(sheet)
-        return self._with_key(last_per_key(rows.where(F.isnotnull(sheet.key)), subject), dimension, keyed_like=rows)
+        latest = last_per_key(self.sheets.typed(sheet).where(F.isnotnull(sheet.key)), subject)
+        return self._with_key(latest, dimension, keyed_like=self.sheets.hot_keys(sheet))
 
-    def _with_key(self, members: DataFrame, dimension: Dimension, keyed_like: DataFrame | None = None) -> DataFrame:
+    def _with_key(self, members: DataFrame, dimension: Dimension, keyed_like: KeyedLike = None) -> DataFrame:
         """Add the surrogate key to rows that are known to name members.
 
         Pass ``keyed_like``, as for ``lookup``, unless each member is named by only a few rows.

@@ -10,30 +10,28 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.dates import date_key
 from fetemart.functions.parsing import NUMBER_TYPE
-from fetemart.functions.text import as_label
+from fetemart.functions.text import blank_to_null, trimmed
 from fetemart.operators.frames import union_all
 from fetemart.operators.lookup import lookup
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.facts import STAR, Fact, first_bookings
 from fetemart.plans.warehouse.lookups import Lookups
-from fetemart.sources.schemas import COMPETITOR, REVIEW
+from fetemart.sources.schemas import COMPETITOR, EVENT_VENUE, REVIEW
 
 _RESERVATION_DIMENSIONS = (*STAR, dimensions.LOCATION, dimensions.SEASON)
 
 
-def _located_services(lookups: Lookups) -> DataFrame:
-    """Services with the first listed location in their provider's city, the only link to a place."""
-    city = as_label("city").alias("city")
-    locations = lookups.warehouse.read(dimensions.LOCATION.name)
-    cities = locations.groupBy(city).agg(F.min("location_sk").alias("location_sk"))
-    providers = lookups.warehouse.read(dimensions.PROVIDER.name).select("provider_sk", city)
-    located = lookup(providers, cities, "city", spread_by="provider_sk").drop("city")
-    return lookup(lookups.services(), located, "provider_sk", spread_by="id_service")
+def _located_events(lookups: Lookups) -> DataFrame:
+    """Events with the location of their last venue. A postal code may be padded or lack its leading zeros."""
+    code = F.ltrim(trimmed(blank_to_null("postal_code")), F.lit("0")).alias("code")
+    locations = lookups.keys(dimensions.LOCATION).groupBy(code).agg(F.min("location_sk").alias("location_sk"))
+    venues = lookup(lookups.sheets.last(EVENT_VENUE).select("row_no", "id_event", code), locations, "code")
+    return lookups.events().join(venues.select("id_event", "location_sk"), "id_event", "left")
 
 
 def _reservation_rows(lookups: Lookups) -> DataFrame:
-    services, events = _located_services(lookups), lookups.with_season(lookups.events())
-    return lookups.with_context(first_bookings(lookups), services, events).select(
+    events = lookups.with_season(_located_events(lookups))
+    return lookups.with_context(first_bookings(lookups), events=events).select(
         F.lit("reservation").alias("grain"),
         *(dimension.surrogate for dimension in _RESERVATION_DIMENSIONS),
         "event_date_fk",

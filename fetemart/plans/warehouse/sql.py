@@ -1,6 +1,6 @@
 """The results of the warehouse jobs in DuckDB SQL."""
 
-from fetemart.plans.sql import STAR, as_number, date_key, first_per, label, last_per, union_all, unless_blank
+from fetemart.plans.sql import STAR, as_id, as_number, date_key, first_per, last_per, trimmed, union_all, unless_blank
 from fetemart.sources.schemas import EXPORTED_SHEETS
 
 DIM_DATE_LOAD_SQL = f"""{STAR}
@@ -107,10 +107,15 @@ FROM (SELECT row_no, reservation_sk, service_sk, event_sk, provider_sk, benefici
 WHERE COLUMNS(*) IS NOT NULL
 """
 
-FACT_REVENUES_LOAD_SQL = f"""{STAR}
+_POSTAL_CODE = f"ltrim(nullif({trimmed('postal_code')}, ''), '0')"
+
+FACT_REVENUES_LOAD_SQL = f"""{STAR},
+venue AS (
+    FROM (SELECT row_no, {as_id("id_event")} AS id_event, {_POSTAL_CODE} AS code FROM stg_event_venue)
+    {last_per("id_event")})
 SELECT 'reservation' AS grain, {_STAR_KEYS},
-       (SELECT min(location_sk) FROM provider JOIN location ON {label("provider.city")} = {label("location.city")}
-        WHERE provider.id_provider = resolved.id_provider) AS location_sk,
+       (SELECT min(location_sk) FROM venue JOIN location ON code = {_POSTAL_CODE}
+        WHERE venue.id_event = resolved.id_event) AS location_sk,
        {_SEASON_OF_EVENT} AS season_sk, event_date_fk, reservation_date_fk,
        if(visitors IS NULL, NULL, event_date_fk) AS visitor_date_fk,
        if(marketing_spend IS NULL, NULL, reservation_date_fk // 100 * 100 + 1) AS marketing_spend_date_fk,

@@ -7,7 +7,8 @@ here: folders before a table's last ``replace`` are left to the storage's retent
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from fetemart.sources import files
 from fetemart.sources.scratch import scratch_folder
 
 _MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d+)-(replace|append)-?(.*)")
+_FOLDER_NAME = re.compile(r"(\d+)-(replace|append|patch)-?(.*)")
 
 
 class _Write(NamedTuple):
@@ -38,60 +39,87 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_writes())
+        return self.version() > 0
 
     def version(self) -> int:
         """A number that grows with every finished write; 0 before the first."""
-        return max((write.number for write in self._live_writes()), default=0)
+        return next((write.number for write in self._live_writes()), 0)
 
     def write_count(self) -> int:
         """How many writes make up the current contents."""
-        return len(self._live_writes())
+        return len(list(self._live_writes()))
+
+    def label(self) -> str | None:
+        """The label of the last finished write."""
+        return next((write.label for write in self._live_writes()), None)
 
     def is_at(self, label: str) -> bool:
         """Whether the last finished write carries this label."""
-        return any(write.label == label for write in self._live_writes()[-1:])
+        return self.label() == label
 
     def read(self) -> DataFrame:
         """The contents as of now. Later writes do not change the returned frame."""
-        folders = [write.folder for write in self._live_writes()]
-        if not folders:
+        writes = list(self._live_writes())
+        if not writes:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}.")
-        schema = self._schemas.get(folders[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+        schema = self._schemas.get(writes[0].folder)
+
+        def scan(paths: Iterable[str], **options: str) -> DataFrame:
+            return (self.spark.read.schema(schema) if schema else self.spark.read).options(**options).parquet(*paths)
+
+        if writes[0].mode != "patch":
+            return scan(write.folder for write in writes)
+        scans, superseded = [], set()
+        for write in writes:
+            held = set(self._partitions(write.folder)) - superseded
+            superseded |= held
+            paths = [f"{write.folder}/{name}" for name in sorted(held)]
+            if filled := [path for path in paths if files.child_names(self.spark, path)]:
+                scans.append(scan(filled, basePath=write.folder))
+        return reduce(DataFrame.unionByName, scans) if scans else scan([writes[-1].folder]).limit(0)
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return it as stored."""
-        return self._write(rows, "replace", label, partition_by)
+        self._write(rows, "replace", label, partition_by)
+        return self.read()
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add these rows to an unpartitioned table, without opening any earlier write."""
+        self._write(rows, "append", label, ())
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add these rows to an unpartitioned table, and return it as stored."""
-        return self._write(rows, "append", label, ())
+    def patch(self, rows: DataFrame, label: str, column: str, values: Iterable[int]) -> None:
+        """Make these rows the partitions with these ``values``, in a table partitioned by ``column`` alone."""
+        self._write(rows, "patch", label, [column], [f"{column}={value}" for value in values])
 
-    def _write(self, rows: DataFrame, mode: str, label: str, partition_by: Sequence[str]) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, mode: str, label: str, partition_by: Sequence[str], claimed: Sequence[str] = ()
+    ) -> None:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        if partition_by and not any("=" in name for name in files.child_names(self.spark, folder)):
+        if partition_by and not self._partitions(folder):
             # An empty partitioned write leaves no file to hold the schema.
             rows.limit(0).write.parquet(folder, mode="append")
+        for partition in claimed:
+            files.make_folder(self.spark, f"{folder}/{partition}")
         files.touch(self.spark, f"{folder}/{_MARKER}")
         self._schemas = {folder: rows.schema}
-        return self.read()
+
+    def _partitions(self, folder: str) -> list[str]:
+        return [name for name in files.child_names(self.spark, folder) if "=" in name]
 
     def _all_writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
         return sorted(_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m)
 
-    def _live_writes(self) -> list[_Write]:
-        live = []
+    def _live_writes(self) -> Iterator[_Write]:
+        """The finished writes since the last replace, the newest first."""
         for write in reversed(self._all_writes()):
             if write in self._finished or files.exists(self.spark, f"{write.folder}/{_MARKER}"):
                 self._finished.add(write)
-                live.insert(0, write)
+                yield write
                 if write.mode == "replace":
-                    break
-        return live
+                    return
 
 
 class Store:
