@@ -6,27 +6,25 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import clamp, ratio
 from fetemart.operators.lookup import lookup
-from fetemart.sources.scratch import cached, materialize
+from fetemart.sources.scratch import cached, materialize, scratch_folder
 
 SEED = 42
-DEEPEST_TREE = 30
 SPLIT_CANDIDATES = 128
 ROWS_PER_TASK = 100_000
 
-# Spark draws bootstrap weights per row, so with fewer rows than this some trees would get none.
-MIN_BOOTSTRAP_ROWS = 12
+# Spark's own limit, which stands for no limit here.
+DEEPEST_TREE = 30
 
 # Splits that gain less than this would only follow rounding noise in a constant target.
 _MIN_GAIN = 1e-15
 
 # Rows with equal features are pooled into this many random shards, which the trees resample.
 SHARDS = 16
-IMPUTATION_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +60,6 @@ class Forest:
             maxDepth=max_depth or DEEPEST_TREE,
             maxBins=SPLIT_CANDIDATES,
             featureSubsetStrategy="all",
-            bootstrap=count >= MIN_BOOTSTRAP_ROWS,
             minInfoGain=_MIN_GAIN,
             weightCol="_weight",
             seed=SEED,
@@ -75,13 +72,23 @@ class Forest:
         """Add the forest's value; null if it had nothing to learn from."""
         if self.model is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        predicted = self.model.transform(_assemble(rows, self.features))
-        return predicted.select(*rows.columns, clamp(F.col("prediction"), self.lowest, self.highest).alias(name))
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that a tree's splits remove, on average; 0 without splits."""
-        shares = self.model.featureImportances.toArray().tolist() if self.model else [0.0] * len(self.features)
-        return dict(zip(self.features, shares))
+        # With few rows a tree may draw none. Spark lets it predict 0, which must not pull the mean down.
+        grown = sum(tree._java_obj.rootNode().impurityStats().rawCount() > 0 for tree in self.model.trees)
+        value = clamp(F.col("prediction") * (self.model.getNumTrees / max(grown, 1)), self.lowest, self.highest)
+        return self.model.transform(_assemble(rows, self.features)).select(*rows.columns, value.alias(name))
+
+    def importances(self, spark: SparkSession) -> dict[str, float]:
+        """Each feature's share of the squared error that the splits of all trees remove; 0 without splits."""
+        removed = {}
+        if self.model:
+            # A saved model is the one public view of its nodes. The first impurity statistic is a node's weight.
+            folder = scratch_folder(spark)
+            self.model.save(folder)
+            splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+            gains = splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * F.col("impurityStats")[0]))
+            removed = dict(gains.collect())
+        total = sum(removed.values()) or 1.0
+        return {name: removed.get(index, 0.0) / total for index, name in enumerate(self.features)}
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -113,6 +120,6 @@ def forest_estimates(rows: DataFrame, target: str, categories: Sequence[str], nu
     features = [*(f"{code}_mean" for code in codes), *plain]
     pools = materialize(pools.withColumn("_mean", ratio("_sum", "_rows")))
 
-    forest = Forest.fit(pools.where(F.col("_rows") > 0), "_mean", features, max_depth=IMPUTATION_DEPTH, weight="_rows")
+    forest = Forest.fit(pools.where(F.col("_rows") > 0), "_mean", features, weight="_rows")
     estimates = forest.predict(pools.dropDuplicates(["_combination"]), "estimate").select("_combination", "estimate")
     return lookup(coded, materialize(estimates), "_combination").select(*rows.columns, "estimate")

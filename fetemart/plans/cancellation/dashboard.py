@@ -12,7 +12,7 @@ from fetemart.operators.frames import summary_rows
 from fetemart.operators.series import MONTHLY, Series
 from fetemart.plans.cancellation.features import FEATURES, VOLUME_AND_PRICE, period_statistics, rate_lags
 from fetemart.plans.entities import CANCELLATION_TARGET_PERCENT
-from fetemart.plans.warehouse.bookings import derived_bookings, stored_bookings
+from fetemart.plans.warehouse.bookings import bookings_of, stored_bookings
 from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
@@ -47,34 +47,36 @@ def _fit(months: DataFrame) -> Forest:
     return Forest.fit(months, "cancellation_rate", FEATURES, TREES, DEPTH)
 
 
-def cancellation_monthly_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def cancellation_monthly_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the monthly cancellation rates with their price statistics, calendar fields and lags."""
-    return monthly_features(derived_bookings(Sheets.exported(spark, source_dir)))
+    return monthly_features(bookings_of(spark, source_dir, output_dir))
 
 
-def cancellation_next_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def cancellation_next_month(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict next month's cancellation rate, and raise the alarm if it exceeds the 10% target."""
-    months = materialize(cancellation_monthly_features(spark, source_dir))
+    months = materialize(cancellation_monthly_features(spark, source_dir, output_dir))
     predicted = _fit(months).predict(next_month_features(months), "predicted_rate")
     return predicted.withColumn("alarm", F.col("predicted_rate") > CANCELLATION_TARGET_PERCENT / 100)
 
 
-def cancellation_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+def cancellation_feature_importance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the features of the monthly cancellation rate by their weight in the forest."""
-    months = materialize(cancellation_monthly_features(spark, source_dir))
-    weights = [(name, share, ~varies(name)) for name, share in _fit(months).importances().items()]
+    months = materialize(cancellation_monthly_features(spark, source_dir, output_dir))
+    weights = [(name, share, ~varies(name)) for name, share in _fit(months).importances(spark).items()]
     features = summary_rows(months, ("feature", "importance", "is_constant"), weights)
     return features.withColumn("position", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
 
 
-def cancellation_time_split(spark: SparkSession, source_dir: str) -> DataFrame:
+def cancellation_time_split(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the monthly forest on the last fifth of the months, unseen, beside its in-sample scores.
 
-    The dashboard's reliability card is in-sample and so optimistic; this shows by how much.
+    The dashboard's reliability card is in-sample and so optimistic; this shows by how much. A month
+    without reservations has no rate, so it is neither learned from nor scored.
     """
     is_late = MONTHS.rows_after() < F.floor(MONTHS.length() / 5)
     sample = F.when(is_late, "holdout").otherwise("training")
-    months = materialize(cancellation_monthly_features(spark, source_dir).withColumn("sample", sample))
+    booked = cancellation_monthly_features(spark, source_dir, output_dir).where(F.col("total_reservations") > 0)
+    months = materialize(booked.withColumn("sample", sample))
     actual, predicted = F.col("cancellation_rate"), F.col("predicted_rate")
     return (
         _fit(months.where(F.col("sample") == "training"))
@@ -93,7 +95,11 @@ def cancellation_time_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cancellation_dashboard_series(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the chart table: actual monthly rates by category beside the modelled overall rate."""
-    bookings = stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))
+    return chart_table(stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir)))
+
+
+def chart_table(bookings: DataFrame) -> DataFrame:
+    """The dashboard's chart, from the bookings that have a category."""
     months = materialize(monthly_features(bookings))
     modelled = _fit(months).predict(months, "predicted_rate").select("month", "predicted_rate")
     return (
@@ -107,7 +113,11 @@ def cancellation_dashboard_series(spark: SparkSession, source_dir: str, output_d
 
 def cancellation_dashboard_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the four cards: predicted rate, deviation from the target, model reliability and accuracy."""
-    bookings = stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))
+    return card_table(stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir)))
+
+
+def card_table(bookings: DataFrame) -> DataFrame:
+    """The dashboard's cards, from the bookings that have a category."""
     months = materialize(monthly_features(bookings))
     all_months = months.unionByName(next_month_features(months), allowMissingColumns=True)
     actual, predicted = F.col("cancellation_rate"), F.col("predicted_rate")

@@ -13,7 +13,7 @@ from fetemart.operators.series import HORIZON_DAYS
 from fetemart.plans.demand import series
 from fetemart.plans.demand.forecasts import MIN_TRAINING_DAYS
 from fetemart.plans.demand.series import TOTAL
-from fetemart.plans.warehouse.bookings import derived_bookings, stored_bookings
+from fetemart.plans.warehouse.bookings import bookings_of, stored_bookings
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 
@@ -45,7 +45,7 @@ def _categorised(bookings: DataFrame) -> DataFrame:
 
 
 def _stored(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
-    return _categorised(stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir)))
+    return stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))
 
 
 def _forecast_and_backtest(bookings: DataFrame, model: Settings) -> DataFrame:
@@ -58,6 +58,7 @@ def _forecast_and_backtest(bookings: DataFrame, model: Settings) -> DataFrame:
     held_out = is_backtest & (days_back < HORIZON_DAYS)
     runs = (
         dashboard_days(bookings)
+        .where(F.col("history_days") >= MIN_TRAINING_DAYS)
         .withColumn("days_back", TOTAL.rows_after() - HORIZON_DAYS)
         .withColumn("is_backtest", F.explode(F.lit([False, True])))
         .where(~is_backtest | (~F.col("is_future") & (F.col("history_days") > 2 * HORIZON_DAYS)))
@@ -72,7 +73,12 @@ def _forecast_and_backtest(bookings: DataFrame, model: Settings) -> DataFrame:
 
 def forecast_dashboard_series(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the chart table: daily actuals by category beside the fit and 30-day forecast of their total."""
-    bookings = _stored(spark, source_dir, output_dir)
+    return chart_table(_stored(spark, source_dir, output_dir))
+
+
+def chart_table(bookings: DataFrame) -> DataFrame:
+    """The dashboard's chart, from the bookings that have a category."""
+    bookings = _categorised(bookings)
     days = dashboard_days(bookings).where(F.col("history_days") >= MIN_TRAINING_DAYS)
     labelled = bookings.withColumn("category", default_if_null("category_name", TOTAL_LABEL))
     actuals = series.daily_sums(labelled, "category").select("ds", "category", F.col("y").alias("actual"))
@@ -92,6 +98,11 @@ def forecast_dashboard_series(spark: SparkSession, source_dir: str, output_dir:
 
 def forecast_dashboard_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the four cards: forecast volume, trend against last month, backtested accuracy and risk."""
+    return card_table(_stored(spark, source_dir, output_dir))
+
+
+def card_table(bookings: DataFrame) -> DataFrame:
+    """The dashboard's cards, from the bookings that have a category; none for under two days."""
     last_month, tested = mean("last_month"), F.sum("tested").cast("double")
     trend = F.round(100 * or_zero(ratio(F.avg("ahead") - last_month, last_month)), 2)
     risk = F.round(errors.volume_risk(F.col("tested"), F.col("predicted")), 2)
@@ -101,11 +112,11 @@ def forecast_dashboard_kpis(spark: SparkSession, source_dir: str, output_dir: st
         ("MAPE (Risk Margin)", "Indicator", risk, tested, "Confidence Margin"),
         ("Model Accuracy (Tuned)", "Indicator", F.round(100 - risk, 2), tested, "Optimized Model"),
     ]
-    runs = _forecast_and_backtest(_stored(spark, source_dir, output_dir), TUNED_MODEL)
+    runs = _forecast_and_backtest(_categorised(bookings), TUNED_MODEL)
     return summary_rows(runs, ("name", "visual_type", "value", "basis", "status"), cards)
 
 
-def forecast_daily_accuracy_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_daily_accuracy_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give three cards for the untuned multiplicative model, whose backtest is scored day by day."""
     tested, predicted = F.col("tested"), F.col("predicted")
     total = F.round(F.sum("ahead"))
@@ -116,5 +127,5 @@ def forecast_daily_accuracy_kpis(spark: SparkSession, source_dir: str) -> DataFr
         ("Model Accuracy", accuracy, percent_text(accuracy), "Confidence"),
         ("MAPE Risk", risk, percent_text(risk), "Error Margin"),
     ]
-    runs = _forecast_and_backtest(_categorised(derived_bookings(Sheets.exported(spark, source_dir))), UNTUNED_MODEL)
+    runs = _forecast_and_backtest(_categorised(bookings_of(spark, source_dir, output_dir)), UNTUNED_MODEL)
     return summary_rows(runs, ("name", "value", "display", "status"), cards)

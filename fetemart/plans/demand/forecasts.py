@@ -10,7 +10,7 @@ from fetemart.operators.frames import union_all, with_group_scores
 from fetemart.operators.series import HORIZON_DAYS
 from fetemart.plans.demand import series
 from fetemart.plans.demand.series import PER_CATEGORY, TOTAL
-from fetemart.plans.warehouse.bookings import derived_bookings, stored_bookings
+from fetemart.plans.warehouse.bookings import bookings_of, stored_bookings
 from fetemart.session import concurrently
 from fetemart.sources.delimited import COMMA_SEPARATED
 from fetemart.sources.scratch import materialize
@@ -63,37 +63,47 @@ def _holdout_scores() -> dict[str, Column]:
     return {"mae": errors.mae(y, yhat), "rmse": errors.rmse(y, yhat), "mape": 100 * errors.smoothed_mape(y, yhat)}
 
 
-def _history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return series.total_features(derived_bookings(Sheets.exported(spark, source_dir)))
+def holdout_table(history: DataFrame) -> DataFrame:
+    """The last 30 days as predicted without them, each with the errors of all."""
+    return with_group_scores(predict_last_days(history), [], _holdout_scores())
 
 
-def forecast_components(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_table(history: DataFrame) -> DataFrame:
+    """The fitted and the forecast days as they are published."""
+    return fit_total(history).select(
+        "ds",
+        F.when(F.col("is_future"), "forecast").otherwise("fitted").alias("kind"),
+        "y",
+        *(F.round(name, 2).alias(name) for name in (*BAND, "trend")),
+    )
+
+
+def _history(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
+    return series.total_features(bookings_of(spark, source_dir, output_dir))
+
+
+def forecast_components(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the forecast into its trend and the relative weekly, yearly and regressor effects."""
-    return fit_total(_history(spark, source_dir)).select("ds", "y", "trend", "weekly", "yearly", "regressors", "yhat")
+    fitted = fit_total(_history(spark, source_dir, output_dir))
+    return fitted.select("ds", "y", "trend", "weekly", "yearly", "regressors", "yhat")
 
 
-def forecast_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_holdout(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test the model on the last 30 days, which its fit never sees, and report its errors."""
-    return with_group_scores(predict_last_days(_history(spark, source_dir)), [], _holdout_scores())
+    return holdout_table(_history(spark, source_dir, output_dir))
 
 
 def forecast_publish(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast total demand 30 days ahead from the stored fact, and publish forecast, history and metrics."""
     warehouse = Store(spark, output_dir)
     history = materialize(series.total_features(stored_bookings(Sheets.exported(spark, source_dir), warehouse)))
-    table = fit_total(history).select(
-        "ds",
-        F.when(F.col("is_future"), "forecast").otherwise("fitted").alias("kind"),
-        "y",
-        *(F.round(name, 2).alias(name) for name in (*BAND, "trend")),
-    )
     metrics = predict_last_days(history).agg(
         *(F.round(score, 2).alias(name) for name, score in _holdout_scores().items()),
         F.lit(HORIZON_DAYS).alias("horizon_days"),
         F.current_timestamp().alias("last_update"),
     )
     past = history.select("ds", "y", "marketing_spend", "visitors", "is_weekend")
-    tables = {"forecast": table, "forecast_metrics": metrics}
+    tables = {"forecast": forecast_table(history), "forecast_metrics": metrics}
     published, _ = concurrently(spark, lambda name: warehouse.table(name).replace(tables[name]), tables)
     COMMA_SEPARATED.write(published, warehouse.export_folder("forecast_csv"))
     COMMA_SEPARATED.write(past, warehouse.export_folder("history_csv"))
@@ -129,7 +139,8 @@ def forecast_json_export(spark: SparkSession, source_dir: str, output_dir: str |
     Returns the days of each section as read back from the document.
     """
     folder = Store(spark, output_dir).export_folder("forecast_json")
-    _document(materialize(_history(spark, source_dir))).write.json(folder, encoding="UTF-8", ignoreNullFields=False)
+    history = materialize(_history(spark, source_dir, output_dir))
+    _document(history).write.json(folder, encoding="UTF-8", ignoreNullFields=False)
     return (
         spark.read.json(folder, DOCUMENT_SCHEMA)
         .unpivot([], list(_SECTIONS), "section", "days")
@@ -139,12 +150,10 @@ def forecast_json_export(spark: SparkSession, source_dir: str, output_dir: str |
     )
 
 
-def forecast_by_category(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit one model per category with at least 60 booked days, and publish forecasts and recent errors."""
-    warehouse = Store(spark, output_dir)
-    bookings = series.with_demand(stored_bookings(Sheets.exported(spark, source_dir), warehouse))
+def category_forecasts(bookings: DataFrame) -> DataFrame:
+    """The fit and forecast of each category with at least 60 booked days, with its recent errors."""
     days = (
-        series.daily_sums(bookings.where(F.isnotnull("id_category")), "id_category")
+        series.daily_sums(series.with_demand(bookings).where(F.isnotnull("id_category")), "id_category")
         .withColumn("_days", PER_CATEGORY.length())
         .where(F.col("_days") >= MIN_CATEGORY_ROWS)
     )
@@ -156,7 +165,14 @@ def forecast_by_category(spark: SparkSession, source_dir: str, output_dir: str |
         PER_CATEGORY.by,
         {"mae": errors.mae(recent_y, yhat), "mape": 100 * errors.mape(recent_y, yhat)},
     )
-    stored = warehouse.table("category_forecast").replace(scored.drop("recent_y"))
+    return scored.drop("recent_y")
+
+
+def forecast_by_category(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit one model per category with at least 60 booked days, and publish forecasts and recent errors."""
+    warehouse = Store(spark, output_dir)
+    bookings = stored_bookings(Sheets.exported(spark, source_dir), warehouse)
+    stored = warehouse.table("category_forecast").replace(category_forecasts(bookings))
     metrics = stored.select("id_category", "mae", "mape").distinct().withColumn("last_update", F.current_timestamp())
     warehouse.table("category_forecast_metrics").replace(metrics)
     COMMA_SEPARATED.write(stored, warehouse.export_folder("category_forecast_csv"))

@@ -10,7 +10,7 @@ from fetemart.operators.frames import records
 from fetemart.operators.quantiles import QUARTILES
 from fetemart.operators.series import Series
 from fetemart.plans import entities
-from fetemart.plans.warehouse.bookings import derived_bookings
+from fetemart.plans.warehouse.bookings import bookings_of
 from fetemart.sources.sheets import Sheets
 
 TOTAL = Series()
@@ -80,18 +80,24 @@ def seasonal_profile(days: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def _bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return derived_bookings(Sheets.exported(spark, source_dir))
+def category_series(bookings: DataFrame) -> DataFrame:
+    """The daily sums of the bookings with demand, by category."""
+    return daily_sums(with_demand(bookings), "id_category")
 
 
-def daily_category_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_table(history: DataFrame) -> DataFrame:
+    """The columns of ``total_features`` that are published."""
+    return history.drop("new_beneficiaries", "avg_rating", "avg_price")
+
+
+def daily_category_series(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum the fact per reservation day and category. Days without bookings are absent."""
-    return daily_sums(with_demand(_bookings(spark, source_dir)), "id_category")
+    return category_series(bookings_of(spark, source_dir, output_dir))
 
 
-def daily_series_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_series_dense(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse the category series into one gap-free series. Its means weigh all categories alike."""
-    days = daily_category_series(spark, source_dir).groupBy("ds")
+    days = daily_category_series(spark, source_dir, output_dir).groupBy("ds")
     sums = (F.sum(name).alias(name) for name in ("y", *_SUMMED))
     dense = TOTAL.fill_gaps(days.agg(*sums, *(F.avg(name).alias(name) for name in ("avg_rating", "avg_price"))))
     return dense.withColumn("marketing_spend", F.col("marketing_spend").cast(MONEY_TOTAL_TYPE))
@@ -110,14 +116,19 @@ def daily_series_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def daily_series_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_series_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the fact's daily sums before forecasting: statistics, zero days and missing days."""
+    return series_audit(bookings_of(spark, source_dir, output_dir))
+
+
+def series_audit(bookings: DataFrame) -> DataFrame:
+    """The statistics of the daily sums of demand, spend and traffic."""
     measures = records(
         {"measure": name, "value": F.col(name).cast("double")} for name in ("y", "marketing_spend", "visitors")
     )
     days_in_range = (F.datediff(F.max("ds"), F.min("ds")) + 1).cast("bigint")
     return (
-        daily_sums(_bookings(spark, source_dir))
+        daily_sums(bookings)
         .select("ds", measures)
         .groupBy("measure")
         .agg(
@@ -134,29 +145,30 @@ def daily_series_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def daily_series_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_series_gaps(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the stretches of days on which the fact has no rows, which the forecasts take as zero demand."""
-    return TOTAL.gaps(daily_sums(_bookings(spark, source_dir)))
+    return TOTAL.gaps(daily_sums(bookings_of(spark, source_dir, output_dir)))
 
 
-def forecast_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the forecast's feature table: lags, rolling means, calendar fields and scaled regressors."""
-    return total_features(_bookings(spark, source_dir)).drop("new_beneficiaries", "avg_rating", "avg_price")
+    return feature_table(total_features(bookings_of(spark, source_dir, output_dir)))
 
 
-def forecast_future_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_future_frame(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extend the regressors 30 days beyond the history, at their means of its last 30 days."""
-    frame = with_future(forecast_features(spark, source_dir), TOTAL)
+    frame = with_future(forecast_features(spark, source_dir, output_dir), TOTAL)
     return frame.select("ds", "is_future", *SCALED_REGRESSORS, "is_weekend")
 
 
-def demand_driver_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+def demand_driver_correlations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correlate daily demand with marketing, traffic, weekends and sign-ups."""
     features = ("marketing_lag7", "marketing_roll14", "visitors_roll7", "is_weekend", "new_beneficiaries")
-    correlations = correlate(total_features(_bookings(spark, source_dir)), [("y", name) for name in features])
+    history = total_features(bookings_of(spark, source_dir, output_dir))
+    correlations = correlate(history, [("y", name) for name in features])
     return correlations.select(F.col("second").alias("feature"), F.col("pairs").alias("days"), "correlation")
 
 
-def demand_seasonal_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def demand_seasonal_profile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the marketplace's mean daily demand by weekday and by month of the year."""
-    return seasonal_profile(forecast_features(spark, source_dir), TOTAL)
+    return seasonal_profile(forecast_features(spark, source_dir, output_dir), TOTAL)

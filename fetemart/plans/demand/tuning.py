@@ -29,9 +29,9 @@ def _is_training_day() -> Column:
     return F.col("ds") <= F.col("cutoff")
 
 
-def forecast_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_cross_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the published model at every rolling origin, and report its error by days ahead."""
-    history = series.forecast_features(spark, source_dir).select("ds", "y", *PUBLISHED_MODEL.regressors)
+    history = series.forecast_features(spark, source_dir, output_dir).select("ds", "y", *PUBLISHED_MODEL.regressors)
     tested = (
         forecast(TOTAL.folds(history), ["cutoff"], PUBLISHED_MODEL, learn_from=_is_training_day())
         .where(~_is_training_day())

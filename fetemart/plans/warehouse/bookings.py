@@ -4,11 +4,12 @@ A booking is a row of the strict fact with its day ``ds``, its ``event_day``, it
 name, whether its reservation is ``cancelled``, and the eight measures.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetemart.functions.dates import day_of_key
 from fetemart.operators.lookup import lookup
+from fetemart.plans.entities import is_cancelled
 from fetemart.plans.warehouse import dimensions, facts
 from fetemart.plans.warehouse.lookups import Lookups
 from fetemart.sources.sheets import Sheets
@@ -17,16 +18,26 @@ from fetemart.sources.store import Store
 COLUMNS = ("ds", "event_day", "id_category", "category_name", "cancelled", *facts.MEASURES)
 
 
-def derived_bookings(sheets: Sheets) -> DataFrame:
-    """The bookings straight from the sheets, with nothing stored on the way."""
+def bookings_of(spark: SparkSession, exports_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The bookings from the warehouse if there is one. Otherwise the same rows, derived from the sheets."""
+    sheets = Sheets.exported(spark, exports_dir)
+    if warehouse_dir:
+        return stored_bookings(sheets, Store(spark, warehouse_dir))
     return facts.matched_reservations(Lookups(sheets)).select(*COLUMNS)
 
 
 def stored_bookings(sheets: Sheets, warehouse: Store) -> DataFrame:
     """The bookings from the stored fact and dimensions, which are loaded first unless they are current."""
-    fact = facts.load_fact(facts.STRICT, sheets, warehouse).withColumn("_row", F.hash(*facts.GRAIN))
+    facts.load_fact(facts.STRICT, sheets, warehouse)
+    return read_bookings(warehouse)
+
+
+def read_bookings(warehouse: Store) -> DataFrame:
+    """The bookings from the fact and dimensions as they are stored. No sheet is needed."""
+    fact = facts.read_fact(facts.STRICT, warehouse).withColumn("_row", F.hash(*facts.GRAIN))
     categories = warehouse.read(dimensions.CATEGORY.name).select("category_sk", "id_category", "category_name")
-    statuses = Lookups(sheets, warehouse).reservations().select("reservation_sk", "cancelled")
+    cancelled = is_cancelled("status").alias("cancelled")
+    statuses = warehouse.read(dimensions.RESERVATION.name).select("reservation_sk", cancelled)
     described = fact
     for key, table in (("category_sk", categories), ("reservation_sk", statuses)):
         # Knowing the key to be unique, Catalyst drops the join if none of its columns is used.

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fetemart.models.forests import Forest
 from fetemart.models.period_regressors import gradient_boosting
 from fetemart.plans.cancellation import dashboard, histogram, sql, study
 from fetemart.plans.cancellation.features import FEATURES, VOLUME_AND_PRICE
@@ -92,8 +93,17 @@ def test_importances_are_ranked_shares(result):
     assert rows.importance.is_monotonic_decreasing
 
 
-def test_time_split_holds_out_the_last_fifth(result):
+def test_importances_are_shares_of_the_whole_forest(spark):
+    # One outlier, which only ``spike`` tells apart, holds nearly all the error, but a third of the trees never draw it.
+    rows = spark.range(40).selectExpr("id % 2 AS parity", "INT(id = 0) AS spike", "id % 2 + 1000 * INT(id = 0) AS y")
+    forest = Forest.fit(rows, "y", ["parity", "spike"])
+    assert forest.importances(spark)["spike"] > 0.999 > 0.8 > forest.model.featureImportances[1]
+
+
+def test_time_split_holds_out_the_last_fifth_of_the_months_with_reservations(result):
+    months = result(dashboard.cancellation_monthly_features).to_pandas()
     holdout, training = result(dashboard.cancellation_time_split).to_pandas().sort_values("sample").itertuples()
+    assert holdout.months + training.months == (months.total_reservations > 0).sum() < len(months)
     assert holdout.months == (holdout.months + training.months) // 5
     assert holdout.first_month > training.first_month and holdout.r2 < training.r2
 

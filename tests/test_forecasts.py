@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fetemart.models.forecasting import forecast
 from fetemart.models.trend_season import Settings, fit_predict
 from fetemart.plans.demand import dashboard, forecasts, providers, sql, tuning
+from fetemart.plans.warehouse.bookings import bookings_of
 from fetemart.sources.store import Store
 from tests.support import assert_same_rows, matched_bookings, write_exports
 
@@ -119,6 +120,8 @@ def test_cross_validation_beats_each_training_mean(result, expected):
     assert rows.groupby("cutoff").horizon.agg(list).to_dict() == dict.fromkeys(cutoffs, list(range(1, 31)))
     misses = (rows.y - rows.yhat).abs()
     np.testing.assert_allclose(rows.horizon_mae, misses.groupby(rows.horizon).transform("mean"))
+    relative = (misses / rows.y).where(rows.y > 0)
+    np.testing.assert_allclose(rows.horizon_mape, relative.groupby(rows.horizon).transform("mean"))
     means = rows.cutoff.map({cutoff: history.y[history.ds <= cutoff].mean() for cutoff in cutoffs})
     assert misses.mean() <= 1.1 * (rows.y - means).abs().mean()
 
@@ -134,6 +137,35 @@ def test_grid_search_scores_every_setting(result):
     assert (unscored.score == tuning.FAILED_SCORE).all() and unscored.config_no[unscored.is_best].tolist() == [1]
 
 
+def test_grid_score_equals_the_error_of_refits_at_each_origin(spark, exports, result):
+    days = dashboard.dashboard_days(bookings_of(spark, exports["sample"], None)).where("NOT is_future").toPandas()
+    cutoffs = [days.ds.max() - timedelta(back) for back in range(30, len(days) - 365, 90)]
+    best = result(tuning.forecast_grid_search).to_pandas().query("is_best").iloc[0]
+    model = replace(dashboard.TUNED_MODEL, **{name: best[name] for name in tuning.GRID})
+
+    def refit(cutoff):
+        seen = spark.createDataFrame(days[days.ds <= cutoff + timedelta(30)])
+        return forecast(seen, [], model, learn_from=seen.ds <= cutoff).toPandas().sort_values("ds")[-30:]
+
+    tested = pd.concat(map(refit, cutoffs))
+    misses, has_zero_day = tested.y - tested.yhat, (tested.y == 0).any()
+    assert (best.folds, best.metric) == (len(cutoffs), "rmse" if has_zero_day else "mape")
+    score = np.sqrt((misses**2).mean()) if has_zero_day else (misses / tested.y).abs().mean()
+    assert best.score == pytest.approx(score)
+
+
+def test_a_setting_whose_fit_fails_loses_the_grid_search(spark, tmp_path, monkeypatch):
+    def failing_for_the_first_setting(rows, *arguments, **options):
+        return rows.withColumn("yhat", F.when(F.col("config_no") > 1, F.col("y") * (1 + F.col("config_no") / 100)))
+
+    monkeypatch.setattr(tuning, "forecast", failing_for_the_first_setting)
+    rows = matched_bookings(days=400)
+    rows["stg_marketing_spend"] += [{"month": "2025-01"}, {"month": "2025-02"}]
+    grid = tuning.forecast_grid_search(spark, write_exports(tmp_path, **rows)).orderBy("config_no")
+    first, second = grid.select("folds", "metric", "score", "is_best").take(2)
+    assert first == (1, "mape", tuning.FAILED_SCORE, False) and second == (1, "mape", pytest.approx(0.02), True)
+
+
 def test_json_document_holds_history_forecast_and_test(result):
     sections = dict(list(result(forecasts.forecast_json_export).to_pandas().sort_values("position").groupby("section")))
     published = by_day(result(forecasts.forecast_publish))
@@ -201,6 +233,10 @@ def test_short_history_has_cards_but_no_backtest(spark, tmp_path):
     assert [(card.value, card.basis) for card in cards] == [(150, None), (0, 5), (100, None), (0, None)]
 
 
+def test_a_single_day_gives_no_cards(spark, tmp_path):
+    assert dashboard.forecast_dashboard_kpis(spark, write_exports(tmp_path, **matched_bookings(days=1))).isEmpty()
+
+
 def test_exports_are_written_beside_the_warehouse(spark, tmp_path):
     source, output = write_exports(tmp_path / "in", **matched_bookings(days=70)), tmp_path / "out"
     for job in (forecasts.forecast_publish, forecasts.forecast_by_category, forecasts.forecast_json_export):

@@ -4,8 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fetemart.models import neighbours
 from fetemart.models.chained import chained_fill
+from fetemart.models.forests import Forest
+from fetemart.models.text_classifier import TextClassifier
 from fetemart.plans.imputation import fills, methods, policy, sql
 from fetemart.plans.warehouse.dimension_jobs import dim_service_load
 from fetemart.plans.warehouse.sql import GIVEN_SERVICES_SQL
@@ -162,3 +166,40 @@ def test_own_policy_and_methods_with_nothing_to_learn_from(spark, tmp_path):
     assert {row.column_name: row.missing_after for row in audit.collect()} == {"city": 0, "budget": 1, "title": 1}
     completed = Store(spark, f"{tmp_path}/out").read("stg_provider_completed")
     assert [row.city for row in sorted(completed.collect())] == ["Nowhere", "Aby "]
+
+
+def test_neighbour_search_between_separate_clusters_grows_far_slower_than_all_pairs(spark, monkeypatch):
+    meet, meetings = neighbours._Space.meet, []
+
+    def counting(*arguments):
+        met = meet(*arguments)
+        meetings[-1] += met.count()
+        return met
+
+    monkeypatch.setattr(neighbours._Space, "meet", counting)
+    for each_side, slack in ((2000, 1), (4000, 1), (4000, fills.NEIGHBOUR_SLACK)):
+        scores = (f"1 + 2.5 * (id % 2) + pmod(xxhash64(id, '{name}'), 151) / 100 AS {name}" for name in "abc")
+        listings = spark.range(2 * each_side).selectExpr("id AS row_no", "IF(id % 2 = 1, id, NULL) AS price", *scores)
+        meetings.append(0)
+        neighbours.neighbour_estimates(listings, "price", list("abc"), slack)
+    smaller, larger, approximate = meetings
+    assert larger < 3 * smaller and larger < 4000**2 / 8 and approximate < larger
+
+
+def test_a_word_seen_once_decides_among_many_titles(spark):
+    common = F.expr("array_join(transform(sequence(1, 30), n -> 'w' || pmod(xxhash64(id, n), 3000)), ' ')")
+    text = F.concat_ws(" ", common, F.format_string("rare%d", "id"))
+    examples = spark.range(600).select(text.alias("text"), F.format_string("title %d", "id").alias("title"))
+    asked = spark.createDataFrame([(f"RARE{number}",) for number in range(600)], "text string")
+    predicted = TextClassifier.fit(examples, "text", "title").predict(asked, "text").collect()
+    # Among 3,600 words, about two of the rare ones can be expected to share their hash with another.
+    assert sum(row.predicted != row.text.replace("RARE", "title ") for row in predicted) <= 4
+
+
+@pytest.mark.parametrize("count", [2, 8])
+def test_a_forest_on_few_rows_has_different_trees_and_ignores_the_empty_ones(spark, count):
+    rows = spark.range(count).selectExpr("id AS x", "1000 + id AS y")
+    forest = Forest.fit(rows, "y", ["x"])
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.model.trees}) > count
+    predicted = [row.estimate for row in sorted(forest.predict(rows, "estimate").collect())]
+    assert 1000 < predicted[0] < predicted[-1] < 1000 + count - 1 and predicted == sorted(predicted)
