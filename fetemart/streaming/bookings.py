@@ -21,13 +21,17 @@ from fetemart.sources.sheets import Sheets, parse_sheet
 from fetemart.sources.store import Store
 from fetemart.streaming.landing import Landing, backfill, each_batch
 from fetemart.streaming.ledger import Ledger, RunningTotals
+from fetemart.streaming.takeovers import takeovers
 
 DAILY_DEMAND = "daily_demand"
 ALERTS = "cancellation_alerts"
 
 
-def _booking_rows(batch: DataFrame) -> DataFrame:
-    return entities.booking_fields(parse_sheet(batch, RESERVATION))
+def _booked_services(landing: Landing, services: DataFrame) -> DataFrame:
+    """The stream of reservation rows with their service's columns. What has landed so far shows the hot services."""
+    rows = entities.booking_fields(parse_sheet(landing.stream(RESERVATION), RESERVATION))
+    landed = parse_sheet(landing.landed(RESERVATION), RESERVATION)
+    return lookup(rows, materialize(services), "id_service", keyed_like=landed)
 
 
 def keep_daily_demand(landing: Landing, store: Store, catalogue: Sheets) -> DataStreamWriter:
@@ -36,26 +40,15 @@ def keep_daily_demand(landing: Landing, store: Store, catalogue: Sheets) -> Data
     ``catalogue`` gives the services and categories, as of the start of the stream.
     """
     services = entities.services_with(catalogue, id_subcategory=entities.category_by_subcategory(catalogue))
-    categories = materialize(services.select("id_service", "id_category"))
+    rows = _booked_services(landing, services.select("id_service", "id_category")).select(
+        *("id_reservation", "row_no", "ds"),
+        default_if_null("id_category").alias("id_category"),
+        or_zero("final_price").alias("booked_value"),
+    )
     demand = RunningTotals(
-        Ledger(store.table("first_bookings"), "id_reservation"),
-        store.table(DAILY_DEMAND),
-        groups=("ds", "id_category"),
-        counter="reservations",
-        measures={"booked_value": MONEY_TOTAL_TYPE},
-        latest_wins=False,
+        store.table(DAILY_DEMAND), ("ds", "id_category"), "reservations", {"booked_value": MONEY_TOTAL_TYPE}
     )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = _booking_rows(batch)
-        fields = {"id_category": default_if_null("id_category"), "booked_value": or_zero("final_price")}
-
-        def describe(first_rows: DataFrame) -> DataFrame:
-            return lookup(first_rows, categories, "id_service", keyed_like=rows).withColumns(fields)
-
-        demand.apply(rows, batch_id, describe)
-
-    return each_batch(landing.stream(RESERVATION), store, DAILY_DEMAND, update)
+    return each_batch(takeovers(rows, "id_reservation", latest_wins=False), store, DAILY_DEMAND, demand.apply)
 
 
 def stream_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,29 +62,20 @@ def keep_cancellation_alerts(landing: Landing, store: Store, catalogue: Sheets)
 
     ``catalogue`` gives the services, as of the start of the stream.
     """
-    providers = materialize(catalogue.last(SERVICE).select("id_service", "id_provider"))
+    rows = _booked_services(landing, catalogue.last(SERVICE).select("id_service", "id_provider")).select(
+        "id_reservation", "row_no", "id_provider", month_start("ds").alias("month"), F.col("cancelled").cast("int")
+    )
     months = RunningTotals(
-        Ledger(store.table("current_bookings"), "id_reservation"),
-        store.table("provider_months"),
-        groups=("id_provider", "month"),
-        counter="reservations",
-        measures={"cancelled": "bigint"},
-        latest_wins=True,
+        store.table("provider_months"), ("id_provider", "month"), "reservations", {"cancelled": "bigint"}
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(changes: DataFrame, batch_id: int) -> None:
         cancelled, reservations = F.col("cancelled"), F.col("reservations")
-        rows = _booking_rows(batch)
-        fields = {"month": month_start("ds"), "cancelled": cancelled.cast("int")}
-
-        def describe(last_rows: DataFrame) -> DataFrame:
-            return lookup(last_rows, providers, "id_service", keyed_like=rows).withColumns(fields)
-
-        months.apply(rows, batch_id, describe)
+        months.apply(changes, batch_id)
         over_target = months.totals.read().where(100 * cancelled > entities.CANCELLATION_TARGET_PERCENT * reservations)
         store.table(ALERTS).replace(over_target.withColumn("cancellation_rate", cancelled / reservations))
 
-    return each_batch(landing.stream(RESERVATION), store, ALERTS, update)
+    return each_batch(takeovers(rows, "id_reservation", latest_wins=True), store, ALERTS, update)
 
 
 def stream_cancellation_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,7 +116,7 @@ def keep_reservations_rated(landing: Landing, store: Store) -> DataStreamWriter:
         )
     )
     arrived = paired.where(F.isnotnull("booking_no")).drop("booking_no")
-    return each_batch(arrived, store, "reservation_ratings", rated_reservations(store).mirror)
+    return each_batch(arrived, store, "reservation_ratings", rated_reservations(store).record)
 
 
 def stream_reservation_ratings(spark: SparkSession, source_dir: str) -> DataFrame:

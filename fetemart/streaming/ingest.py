@@ -9,37 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fetemart.functions.arithmetic import money_total
-from fetemart.operators.dedup import last_per_key
-from fetemart.operators.merge import unseen_rows
+from fetemart.operators.dedup import without_copies
 from fetemart.operators.numbering import number_rows
 from fetemart.plans.quality.scores import QUALITY_THRESHOLD, cell_counts, completeness, validity
 from fetemart.plans.staging.rejects import ACCEPTED, QUARANTINE, split_vetted, vet_reservations
 from fetemart.plans.warehouse.dimensions import PERSONAL_FIELDS, personal_details
 from fetemart.session import concurrently
 from fetemart.sources.schemas import BENEFICIARY, EVENT, RESERVATION
-from fetemart.sources.scratch import cached
 from fetemart.sources.sheets import Sheets, parse_sheet
 from fetemart.sources.store import Store
 from fetemart.streaming.landing import Landing, backfill, each_batch
-from fetemart.streaming.ledger import Ledger
+from fetemart.streaming.ledger import Ledger, RunningTotals, append_once
+from fetemart.streaming.takeovers import takeovers
 
 
 def keep_reservations_staged(landing: Landing, store: Store) -> DataStreamWriter:
     """Append each new reservation row to the typed table or to the quarantine.
 
-    Both tables take only rows that they do not hold, which covers resent rows and repeated batches.
+    The stream's state remembers each ``row_no``, so a resent row is dropped without a look at the tables.
     """
 
-    def append(output: tuple[str, DataFrame]) -> None:
-        name, rows = output
-        table = store.table(name)
-        table.append(unseen_rows(rows, table.read() if table.exists() else None))
+    def stage(vetted: DataFrame, batch_id: int) -> None:
+        outputs = split_vetted(vetted)
+        concurrently(store.spark, lambda name: append_once(store.table(name), outputs[name], batch_id), outputs)
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as vetted:
-            concurrently(store.spark, append, split_vetted(vetted).items())
-
-    return each_batch(vet_reservations(landing.stream(RESERVATION)), store, "reservation_staging", stage)
+    new_rows = without_copies(landing.stream(RESERVATION))
+    return each_batch(vet_reservations(new_rows), store, "reservation_staging", stage)
 
 
 def stream_reservation_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,30 +55,27 @@ def stream_reservation_staging(spark: SparkSession, source_dir: str) -> DataFram
 
 def live_beneficiaries(store: Store) -> Ledger:
     """The beneficiary dimension that the stream maintains."""
-    return Ledger(store.table("dim_beneficiary_live"), "id_beneficiary")
+    return Ledger(store.table("dim_beneficiary_live"), "id_beneficiary", frozen=["beneficiary_sk"])
 
 
 def keep_beneficiaries_current(landing: Landing, store: Store) -> DataStreamWriter:
     """Upsert beneficiaries. New ones get the next surrogate keys; an older row never overwrites a newer."""
     dimension = live_beneficiaries(store)
+    # Keys have no gaps, so the highest is the number of members. It is written after the batch's rows.
+    size = RunningTotals(store.table("dim_beneficiary_live_size"), (), "members", {})
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        highest_key = sum(row.members for row in size.totals.read().collect()) if size.totals.exists() else 0
+        new, corrected = (
+            changes.where(which).select("id_beneficiary", "now.*").withColumnRenamed("row_no", "last_row_no")
+            for which in ("was IS NULL", "was IS NOT NULL")
+        )
+        numbered = number_rows(new, "last_row_no", "beneficiary_sk", highest_key + 1)
+        dimension.record(numbered.unionByName(corrected, allowMissingColumns=True), batch_id)
+        size.apply(changes, batch_id)
 
-    def changes(offered: DataFrame) -> DataFrame:
-        if not dimension.table.exists():
-            return number_rows(offered, "last_row_no", "beneficiary_sk")
-        highest_key = dimension.table.read().agg(F.max("beneficiary_sk")).first()[0] or 0
-        stored = dimension.current(among=offered)
-        keys = stored.select("id_beneficiary", "beneficiary_sk", F.col("last_row_no").alias("stored_row_no"))
-        matched = offered.join(keys, "id_beneficiary", "left")
-        corrected = matched.where(F.col("last_row_no") > F.col("stored_row_no")).drop("stored_row_no")
-        new = matched.where(F.isnull("beneficiary_sk")).select(*offered.columns)
-        return corrected.unionByName(number_rows(new, "last_row_no", "beneficiary_sk", highest_key + 1))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = last_per_key(parse_sheet(batch, BENEFICIARY), "id_beneficiary")
-        offered = latest.select("id_beneficiary", F.col("row_no").alias("last_row_no"), *personal_details())
-        dimension.record(batch_id, lambda: changes(offered))
-
-    return each_batch(landing.stream(BENEFICIARY), store, "beneficiary_upsert", upsert)
+    rows = parse_sheet(landing.stream(BENEFICIARY), BENEFICIARY).select("id_beneficiary", "row_no", *personal_details())
+    return each_batch(takeovers(rows, "id_beneficiary", latest_wins=True), store, "beneficiary_upsert", upsert)
 
 
 def stream_beneficiary_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,7 +99,7 @@ def keep_deliveries_scored(landing: Landing, store: Store) -> DataStreamWriter:
         .agg(F.count("*").alias("total_rows"), completeness(), validity())
         .withColumn("alert", F.least("completeness", "validity") < QUALITY_THRESHOLD)
     )
-    return each_batch(scores, store, "quality_monitor", delivery_scores(store).mirror)
+    return each_batch(scores, store, "quality_monitor", delivery_scores(store).record)
 
 
 def stream_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,11 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fetemart.session import concurrently
 from fetemart.sources.schemas import Sheet
+from fetemart.sources.scratch import cached
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
 from fetemart.sources.store import Store
 
 BACKFILL_PERIOD_STARTS = (date(2024, 1, 1), DEFAULT_SPLIT_DAY)
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,6 +38,10 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.folder}/{sheet.name}")
 
+    def landed(self, sheet: Sheet) -> DataFrame:
+        """The sheet's raw rows that have arrived by now."""
+        return self.spark.read.schema(sheet.schema).parquet(f"{self.folder}/{sheet.name}")
+
     def deliver(self, sheet: Sheet, rows: DataFrame) -> None:
         """Add the rows as new files."""
         rows.write.parquet(f"{self.folder}/{sheet.name}", mode="append")
@@ -39,9 +51,19 @@ def each_batch(rows: DataFrame, store: Store, name: str, apply: Callable[[DataFr
     """A stream, not started yet, that hands each batch's new or changed rows to ``apply``.
 
     Progress is saved in the store. After a failure Spark repeats the unfinished batch under the
-    same number, so ``apply`` has to tolerate that.
+    same number, so ``apply`` has to tolerate that. State grows with the keys, so it is kept in
+    RocksDB, off the heap, unless the session names a provider of its own.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    for name, value in _STATE_SETTINGS.items():
+        rows.sparkSession.conf.set(name, rows.sparkSession.conf.get(name, value))
+
+    def apply_to_whole_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Spark advances the state only as its output is consumed, which a repeated batch might not do.
+            batch.count()
+            apply(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_to_whole_batch)
     return writer.option("checkpointLocation", f"{store.root}/_progress/{name}")
 
 

@@ -1,4 +1,4 @@
-"""Stored state for streams, written so that a repeated batch changes nothing."""
+"""The stored results of streams, written so that a repeated batch changes nothing."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetemart.operators.dedup import first_per_key, last_per_key
 from fetemart.operators.frames import where_present
 from fetemart.sources.store import Table
 
@@ -19,87 +18,74 @@ def batch_label(batch_id: int) -> str:
     return f"batch{batch_id}"
 
 
+def append_once(
+    table: Table, rows: DataFrame, batch_id: int, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Add a batch's rows to a table, unless that batch has added them already.
+
+    The table is rewritten, through ``compact``, only each time the number of batches has doubled. So
+    over a stream's life, a batch bears the cost of rewriting about twice its own rows.
+    """
+    label = batch_label(batch_id)
+    if table.is_at(label):
+        return
+    if table.write_count() >= max(WRITES_BEFORE_COMPACTION, table.version() / 2):
+        table.replace(compact(table.read().unionByName(rows)), label)
+    else:
+        table.append(rows, label)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A table with one current row per key, to which each batch appends only the rows it changes.
 
-    So a batch writes in proportion to its own size, not the table's. Now and then the table is
-    rewritten without the superseded rows.
+    So a batch writes in proportion to its own size, and reads nothing. At ever longer intervals the
+    table is rewritten without the superseded rows. Only a key's first row needs its ``frozen`` columns.
     """
 
     table: Table
     key: str
+    frozen: Sequence[str] = ()
 
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those of its keys."""
-        rows = self.table.read()
-        if among is not None:
-            rows = rows.join(among, self.key, "left_semi")
-        return last_per_key(rows, self.key, order=BATCH).drop(BATCH)
+    def current(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self.table.read()).drop(BATCH)
 
-    def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that the latest batch wrote."""
-        return self.table.read().where(F.col(BATCH) == batch_id).drop(BATCH)
-
-    def record(self, batch_id: int, changes: Callable[[], DataFrame]) -> None:
+    def record(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows, unless that batch has stored them already."""
-        label = batch_label(batch_id)
-        if self.table.is_at(label):
-            return
-        rows = changes().withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        if self.table.write_count() < WRITES_BEFORE_COMPACTION:
-            self.table.append(rows, label)
-        else:
-            self.table.replace(last_per_key(self.table.read().unionByName(rows), self.key, order=BATCH), label)
+        rows = changes.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        append_once(self.table, rows, batch_id, self._latest)
 
-    def mirror(self, updates: DataFrame, batch_id: int) -> None:
-        """Record the output of a streaming aggregation."""
-        if self.table.is_at(batch_label(batch_id)):
-            # Spark advances an aggregation's state only as its output is consumed.
-            updates.write.format("noop").mode("append").save()
-        else:
-            self.record(batch_id, lambda: updates)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        kept = [F.max(name).alias(name) for name in self.frozen]
+        latest = [F.max_by(name, BATCH).alias(name) for name in rows.drop(self.key, *self.frozen).columns]
+        return where_present(rows, self.key).groupBy(self.key).agg(*kept, *latest)
 
 
 @dataclass(frozen=True)
 class RunningTotals:
     """Sums by group over one row per key, where a later batch may bring a row that takes over.
 
-    The ledger holds what each key contributes. When a row takes over, by a higher ``row_no`` if
-    ``latest_wins`` and else by a lower one, the old contribution is taken out and the new one put
-    in. No watermark is involved, so no row is too late. Rows with a null group count nowhere.
-    The totals count their keys in ``counter``; ``measures`` gives the type of each sum.
+    The old row's contribution is then taken out and the new one's put in. Rows with a null group
+    count nowhere. The totals count their keys in ``counter``; ``measures`` gives the type of each sum.
     """
 
-    ledger: Ledger
     totals: Table
     groups: Sequence[str]
     counter: str
     measures: dict[str, str]
-    latest_wins: bool
-
-    def apply(self, rows: DataFrame, batch_id: int, describe: Callable[[DataFrame], DataFrame]) -> None:
-        """Take in a batch. ``describe`` adds the groups and measures to its one winning row per key."""
-        pick = last_per_key if self.latest_wins else first_per_key
-        self.ledger.record(batch_id, lambda: self._takeovers(describe(pick(rows, self.ledger.key))))
-        if not self.totals.is_at(batch_label(batch_id)):
-            self.totals.replace(self._totals_after(self.ledger.changed_by(batch_id)), batch_label(batch_id))
-
-    def _takeovers(self, winners: DataFrame) -> DataFrame:
-        key = self.ledger.key
-        offered = winners.select(key, F.struct("row_no", *self.groups, *self.measures).alias("now"))
-        if not self.ledger.table.exists():
-            return offered.withColumn("was", F.lit(None).cast(offered.schema["now"].dataType))
-        standing = self.ledger.current(among=offered).select(key, F.col("now").alias("was"))
-        now, was = F.col("now.row_no"), F.col("was.row_no")
-        return offered.join(standing, key, "left").where(was.isNull() | (now > was if self.latest_wins else now < was))
-
-    def _totals_after(self, takeovers: DataFrame) -> DataFrame:
+
+    def apply(self, takeovers: DataFrame, batch_id: int) -> None:
+        """Take in a batch of ``takeovers``, unless it has been taken in already."""
+        if self.totals.is_at(batch_label(batch_id)):
+            return
         signed = (F.col(side).withField(self.counter, F.lit(sign)) for side, sign in (("now", 1), ("was", -1)))
-        parts = where_present(takeovers.select(F.inline(F.array(*signed))), *self.groups).drop("row_no")
-        parts = parts.withColumns({name: F.col(name) * F.col(self.counter) for name in self.measures})
+        parts = where_present(takeovers.select(F.inline(F.array(*signed))), self.counter, *self.groups)
+        weighted = ((F.col(name) * F.col(self.counter)).alias(name) for name in self.measures)
+        parts = parts.select(*self.groups, self.counter, *weighted)
         if self.totals.exists():
             parts = parts.unionByName(self.totals.read())
         types = {self.counter: "bigint", **self.measures}
         sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in types.items())
-        return parts.groupBy(*self.groups).agg(*sums).where(F.col(self.counter) > 0)
+        totals = parts.groupBy(*self.groups).agg(*sums).where(F.col(self.counter) > 0)
+        self.totals.replace(totals, batch_label(batch_id))

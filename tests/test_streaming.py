@@ -111,3 +111,25 @@ def test_a_correction_withdraws_an_alert_and_a_stale_row_does_not_revive_it(spar
         landing.deliver(RESERVATION, spark.createDataFrame(rows))
         catch_up(bookings.keep_cancellation_alerts(landing, store, catalogue))
         assert store.read(bookings.ALERTS).count() == alerts
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_small_batch_reads_no_history_and_keeps_its_state_off_the_heap(
+    large_table_spark, exports, tmp_path, monkeypatch, name
+):
+    spark, (streamed, stream, _, _) = large_table_spark, STREAMS[name]
+    sheets, landing = Sheets.exported(spark, exports["sample"]), Landing(spark, f"{tmp_path}/landing")
+    for sheet in streamed:
+        landing.deliver(sheet, sheets.raw(sheet))
+    writer = stream(sheets)(landing, Store(spark, f"{tmp_path}/store"))
+    catch_up(writer)
+
+    read, opened = Table.read, set()
+    monkeypatch.setattr(Table, "read", lambda table: opened.add(table.path.rpartition("/")[2]) or read(table))
+    landing.deliver(streamed[0], sheets.raw(streamed[0]).limit(3).withColumn("row_no", F.col("row_no") + 10**15))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated <= 3 < state.numRowsTotal
+    assert state.customMetrics["rocksdbGetCount"] < 20
+    assert opened <= {bookings.DAILY_DEMAND, bookings.ALERTS, "provider_months", "dim_beneficiary_live_size"}
