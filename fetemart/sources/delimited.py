@@ -1,8 +1,10 @@
 """Delimited text files that carry any cell there and back. Only empty text returns as null."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -10,8 +12,10 @@ from pyspark.sql.types import StructType
 class Delimited:
     """A dialect of UTF-8 text files with doubled quotes, as in RFC 4180.
 
-    Cells may hold line breaks, so a file cannot be split; reading is parallel over the files.
-    With a ``line_end`` of None it is detected per file, which suits files made by other tools.
+    Cells may hold line breaks, and a file with such cells cannot be split; reading is then parallel
+    over the files, of which Spark writes many. With a ``line_end`` of None it is detected per file,
+    which suits files made by other tools. Those may be huge, so a parallel scan first checks whether
+    every line is a whole row, and if so they are split over tasks like any other file.
     """
 
     separator: str
@@ -24,7 +28,13 @@ class Delimited:
 
     def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
         """Read files or folders by position. A malformed line gives nulls and stops nothing."""
-        return spark.read.csv(path, schema, multiLine=True, mode="PERMISSIVE", **self._options())
+        multi_line = self.line_end is not None or not self._has_one_row_per_line(spark, path)
+        return spark.read.csv(path, schema, multiLine=multi_line, mode="PERMISSIVE", **self._options())
+
+    def _has_one_row_per_line(self, spark: SparkSession, path: str | list[str]) -> bool:
+        separator = re.escape(self.separator)
+        cell = f'(?:(?:"[^"]*+")++|[^"{separator}]*+)'
+        return spark.read.text(path).where(~F.col("value").rlike(rf"\A{cell}(?:{separator}{cell})*+\z")).isEmpty()
 
     def _options(self) -> dict:
         return {

@@ -1,3 +1,4 @@
+import csv
 import random
 import uuid
 from datetime import date
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fetemart.sources.database import Database
-from fetemart.sources.delimited import BAR_DELIMITED, HEADERLESS
+from fetemart.sources.delimited import BAR_DELIMITED, HEADERLESS, SPREADSHEET_CSV
 from fetemart.sources.intake import add_delivery
 from fetemart.sources.schemas import VISITORS
 from fetemart.sources.scratch import SHARED_FOLDER_SETTING, materialize
@@ -59,7 +60,8 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
     reopened = Store(spark, str(tmp_path)).table("numbers")
     assert reopened.is_at("first") and not reopened.is_at("second")
-    assert_same_rows(reopened.append(spark.range(2, 4)), spark.range(4))
+    reopened.append(spark.range(2, 4))
+    assert_same_rows(reopened.read(), spark.range(4))
 
 
 def test_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
@@ -108,3 +110,15 @@ def test_database_settings_come_from_the_environment_and_stay_out_of_logs(monkey
     database = Database.from_environment()
     assert database.properties == {"password": "not-a-real-password"}
     assert "not-a-real-password" not in repr(database)
+
+
+@pytest.mark.parametrize(("cell", "splits"), [('a,"b" c', True), ("two\nlines", False)])
+def test_a_large_spreadsheet_is_split_unless_a_cell_spans_lines(spark, tmp_path, cell, splits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    rows = [(str(number), cell if number == 1500 else "plain") for number in range(2000)]
+    with open(tmp_path / "sheet.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "text"), *rows])
+    read = SPREADSHEET_CSV.read(session, f"{tmp_path}/sheet.csv", "id string, text string")
+    assert sorted(read.collect()) == sorted(rows)
+    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == splits
