@@ -1,6 +1,6 @@
 """Completing the sheets by a policy that names a method for each column.
 
-Completed sheets keep all their rows and stay raw text, so the loads can take them for exports.
+Completed sheets keep all their rows and stay raw text, so the loads can take them in place of the exports.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -104,6 +104,24 @@ def complete_sheet(raw: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return raw
 
 
+def completed_sheets(sheets: Sheets, store: Store, policy: Sequence[Rule] = DEFAULT_POLICY, label: str = "") -> Sheets:
+    """Store each sheet that the policy names as ``<sheet>_completed``, and return the sheets with those as written.
+
+    With a ``label``, a sheet that was last written under it is not completed again.
+    """
+
+    def complete(sheet: Sheet) -> DataFrame:
+        table = store.table(f"{sheet.name}_completed")
+        if label and table.is_at(label):
+            return table.read()
+        return table.replace(complete_sheet(sheets.raw(sheet), (rule for rule in policy if rule.sheet is sheet)), label)
+
+    named = list(dict.fromkeys(rule.sheet for rule in policy))
+    written = dict(zip(named, concurrently(store.spark, complete, named)))
+    versions = sum(store.table(f"{sheet.name}_completed").version() for sheet in named)
+    return sheets.replacing(written, f"completed{versions}")
+
+
 def _ruled_cells(rows: DataFrame, rules: Mapping[int, Rule], written: bool) -> DataFrame:
     """Each cell under a rule, with a hash of its row and text as ``content``; null if it is missing."""
 
@@ -139,11 +157,11 @@ def imputation_policy_run(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, policy: Sequence[Rule] = DEFAULT_POLICY
 ) -> DataFrame:
     """Complete and store every sheet that the policy names, then audit the stored tables against the input."""
-    sheets, store = Sheets.exported(spark, source_dir), Store(spark, output_dir)
+    given = Sheets.exported(spark, source_dir)
+    completed = completed_sheets(given, Store(spark, output_dir), policy)
 
-    def complete(sheet: Sheet) -> DataFrame:
+    def cells(sheet: Sheet) -> DataFrame:
         rules = {number: rule for number, rule in enumerate(policy) if rule.sheet is sheet}
-        written = store.table(f"{sheet.name}_completed").replace(complete_sheet(sheets.raw(sheet), rules.values()))
-        return _ruled_cells(sheets.raw(sheet), rules, False).unionByName(_ruled_cells(written, rules, True))
+        return _ruled_cells(given.raw(sheet), rules, False).unionByName(_ruled_cells(completed.raw(sheet), rules, True))
 
-    return _audit(union_all(concurrently(spark, complete, dict.fromkeys(rule.sheet for rule in policy))), policy)
+    return _audit(union_all(map(cells, dict.fromkeys(rule.sheet for rule in policy))), policy)

@@ -1,21 +1,17 @@
 """Loading into a warehouse that is not empty: upserts, reruns, restarts and merges."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from fetemart.cli import main
-from fetemart.plans.warehouse import dimension_jobs, dimensions, facts, sql
+from fetemart.models.text_classifier import TextClassifier
+from fetemart.plans.warehouse import dimension_jobs, dimensions, fact_merge, facts, sql
 from fetemart.plans.warehouse.full_run import load_warehouse, star_constraint_audit, warehouse_load
+from fetemart.plans.warehouse.imputed import warehouse_imputed_load
 from fetemart.plans.warehouse.integrity import IntegrityError, enforce_constraints
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
 from fetemart.sources.store import Store
-from tests.support import assert_same_rows, duckdb_over, query_duckdb, write_exports
-
-
-def stored_files(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+from tests.support import assert_same_rows, duckdb_over, matched_bookings, query_duckdb, stored_files, write_exports
 
 
 def test_upsert_keeps_keys_and_absent_members_and_continues_the_sequence(spark, tmp_path):
@@ -92,15 +88,15 @@ def test_merge_keeps_surrogate_keys_and_survives_a_stop(spark, exports, monkeypa
     facts.load_fact(facts.STRICT, sheets.delivered_before(DEFAULT_SPLIT_DAY), warehouse)
     before = keys()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(facts, "apply_changes", stop)
-        facts.merge_fact(sheets, warehouse)
-    merged = facts.merge_fact(sheets, warehouse)
+        patched.setattr(fact_merge, "apply_changes", stop)
+        fact_merge.merge_fact(sheets, warehouse)
+    merged = fact_merge.merge_fact(sheets, warehouse)
 
     assert all(before.get(member, surrogate) == surrogate for member, surrogate in keys().items())
     values = ["id_reservation", *facts.DATE_ROLES, *facts.MEASURES]
     expected = query_duckdb(duckdb_over(exports["awkward"]), sql.FACT_LOAD_STRICT_SQL)
     assert_same_rows(merged.select(values), expected.select(values))
-    assert sorted(facts.merge_fact(sheets, warehouse).inputFiles()) == sorted(merged.inputFiles())
+    assert sorted(fact_merge.merge_fact(sheets, warehouse).inputFiles()) == sorted(merged.inputFiles())
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
@@ -116,3 +112,39 @@ def test_command_line_lists_jobs_and_stores_a_result(spark, exports, tmp_path, c
     main(["dim_location_load", exports["awkward"], "--output-dir", str(tmp_path)])
     store = Store(spark, str(tmp_path))
     assert_same_rows(store.read("results/dim_location_load"), store.read("dim_location"))
+
+
+def test_a_fact_load_stores_the_same_full_dimensions_wherever_it_runs(spark, result, exports, tmp_path):
+    for warehouse in (Store(spark), Store(spark, str(tmp_path))):
+        facts.load_fact(facts.STRICT, Sheets.exported(spark, exports["sample"]), warehouse)
+        for dimension in facts.STAR:
+            alone = result(getattr(dimension_jobs, f"{dimension.name}_load"))
+            assert_same_rows(warehouse.read(dimension.name), alone)
+
+
+def test_the_title_model_is_not_trained_unless_a_new_service_needs_it(spark, tmp_path, monkeypatch):
+    rows = [{"id_service": "1", "description": "cake", "title": "Pastry"}, {"id_service": "2", "description": "tart"}]
+    dimension_jobs.dim_service_load(spark, write_exports(tmp_path / "a", stg_service=rows), f"{tmp_path}/out")
+    monkeypatch.delattr(TextClassifier, "fit")
+    later = write_exports(tmp_path / "b", stg_service=[*rows, {"id_service": "3", "title": "Music"}])
+    loaded = dimension_jobs.dim_service_load(spark, later, f"{tmp_path}/out")
+    assert [row.title for row in sorted(loaded.collect())] == ["Pastry", "Pastry", "Music"]
+
+
+def test_estimates_reach_the_fact_and_a_rerun_writes_nothing(spark, tmp_path):
+    rows = matched_bookings(days=3)
+    rows["stg_event"].append({"id_event": "2", "budget": "800.50"})
+    rows["stg_service"].append(
+        {"id_service": "2", "id_provider": "1", "price": "0", "description": "a", "title": "Band"}
+    )
+    rows["stg_reservation"][2]["id_service"] = "2"
+    source, output = write_exports(tmp_path / "in", **rows), tmp_path / "out"
+    loaded = sorted(warehouse_imputed_load(spark, source, str(output)).collect())
+    expected = [(0, 0, 800.5, guessed, True, "Band", "Unknown") for guessed in (True, True, False)]
+    assert [row[4:] for row in loaded] == expected
+    assert {path.name for path in output.glob("dim_*")} == {dimension.name for dimension in dimensions.ALL}
+    assert len(list(output.glob("*_completed"))) == 8
+
+    written = stored_files(output)
+    assert sorted(warehouse_imputed_load(spark, source, str(output)).collect()) == loaded
+    assert stored_files(output) == written
