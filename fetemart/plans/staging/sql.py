@@ -1,8 +1,10 @@
 """The results of the staging jobs in DuckDB SQL."""
 
-from fetemart.plans.sql import ENTITIES, blank, union_all
+from fetemart.functions import parsing
+from fetemart.plans.sql import ENTITIES, as_count, as_id, as_iso_date, as_number, as_stamp, blank, trimmed, union_all
 from fetemart.plans.staging.loads import DAILY_SHEETS, REFRESHED_SHEETS
-from fetemart.sources.schemas import WORKBOOK_SHEETS
+from fetemart.plans.staging.strict import MANDATORY
+from fetemart.sources.schemas import FACT_SHEETS, WORKBOOK_SHEETS, Sheet
 
 STAGING_FULL_REFRESH_SQL = union_all(
     f"""SELECT '{sheet.name}' AS table_name, '{column}' AS column_name, count(*) AS stored_rows,
@@ -55,3 +57,33 @@ SELECT nullif(status, '') AS status, count(*) AS reservations, count(*) - count(
        count(*) - count(price) AS null_price, count(*) - count(nullif(title, '')) AS null_title
 FROM reservation r LEFT JOIN service s ON r.id_service = s.id_service GROUP BY 1
 """
+
+_READERS = {
+    parsing.parse_id: as_id,
+    parsing.parse_count: as_count,
+    parsing.parse_number: as_number,
+    parsing.parse_stamp: as_stamp,
+    parsing.parse_month: lambda cell: as_iso_date(f"{trimmed(cell)} || '-01'"),
+}
+
+
+def _strict_runs(sheet: Sheet) -> str:
+    read = {name: _READERS[parser] for name, parser in sheet.columns.items() if parser in _READERS}
+    faults = " ".join(
+        f"WHEN {reader(name)} IS NULL AND ({name in MANDATORY.get(sheet, ())} OR NOT {blank(name)}) "
+        f"THEN {{'row_no': row_no, 'name': '{name}', 'cell': {name}}}"
+        for name, reader in read.items()
+    )
+    amounts = [f"coalesce({reader(name)}, 0)" for name, reader in read.items() if reader in (as_count, as_number)]
+    return f"""
+SELECT '{sheet.name}' AS table_name, load_run, if(load_run = 1, good, offered) AS offered_rows,
+       if(load_run = 2 AND good < offered, 'stopped', 'loaded') AS outcome,
+       if(load_run = 2, fault.row_no, NULL) AS bad_row_no, if(load_run = 2, fault.name, NULL) AS bad_column,
+       if(load_run = 2, fault.cell, NULL) AS bad_value, good AS stored_rows, total::DECIMAL(22,2) AS control_total
+FROM (VALUES (1), (2)) runs(load_run), (
+    SELECT count(*) AS offered, count(*) - count(fault) AS good, min(fault) AS fault,
+           coalesce(sum({" + ".join(["0", *amounts])}) FILTER (fault IS NULL), 0) AS total
+    FROM (SELECT DISTINCT *, CASE {faults} END AS fault FROM {sheet.name}))"""
+
+
+STAGING_STRICT_LOAD_SQL = union_all(map(_strict_runs, FACT_SHEETS))
