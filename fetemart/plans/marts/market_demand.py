@@ -5,44 +5,42 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import mean, or_zero, ratio
 from fetemart.functions.dates import calendar_day, month_start
-from fetemart.functions.parsing import parse_iso_date, parse_number
-from fetemart.functions.text import as_label, default_if_blank, trimmed
+from fetemart.functions.text import as_label, default_if_null
 from fetemart.operators.dedup import last_per_key
-from fetemart.sources.delimited import SPREADSHEET_CSV
-from fetemart.sources.schemas import EVENT
-from fetemart.sources.sheets import Sheets
+from fetemart.plans.staging.loads import stage_sheet
+from fetemart.sources.schemas import EVENT, MARKET_DEMAND
+from fetemart.sources.sheets import Sheets, parse_sheet
 from fetemart.sources.store import Store
 
-STAGING_TABLE = "stg_market_demand"
-
-# The feed's columns, all text. trend_date is an ISO date and scraped_at an ISO timestamp.
-FEED_COLUMNS = ("event_type", "country", "trend_date", "demand_index", "source", "scraped_at", "season")
-
 
 def _latest_readings(staged: DataFrame) -> DataFrame:
-    """The last scraped readable index of each event type, country, calendar day and source."""
-    readings = staged.select(
+    """The last scraped readable index of each event type, country, calendar day and source.
+
+    Of two scrapes at the same time the later arrival counts, and one without a time is the oldest.
+    """
+    readings = parse_sheet(staged, MARKET_DEMAND).select(
         as_label("event_type").alias("event_type"),
-        default_if_blank(trimmed("country")).alias("country"),
-        calendar_day(parse_iso_date("trend_date")).alias("ds"),
-        default_if_blank(trimmed("source")).alias("source"),
-        parse_number("demand_index").alias("demand_index"),
-        F.col("scraped_at").try_cast("timestamp_ntz").alias("scraped_at"),
-    ).where(F.isnotnull("demand_index"))
-    ordered = readings.withColumn("recency", F.struct("scraped_at", "demand_index"))
-    return last_per_key(ordered, "event_type", "country", "ds", "source", order="recency")
+        default_if_null(as_label("country"), "unknown").alias("country"),
+        calendar_day("trend_date").alias("ds"),
+        default_if_null(as_label("source"), "unknown").alias("source"),
+        "demand_index",
+        F.struct("scraped_at", "row_no").alias("recency"),
+    )
+    readable = readings.where(F.isnotnull("demand_index"))
+    return last_per_key(readable, "event_type", "country", "ds", "source", order="recency")
 
 
-def load_market_demand(feed: DataFrame, sheets: Sheets, store: Store) -> DataFrame:
-    """Stage the feed, and compare it with the own events per event type, country and month.
+def market_demand_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the external demand index, and compare it with the own events per event type, country and month.
 
-    ``demand_index`` is the month's mean reading. ``own_index`` is the month's own events of that
-    type on the same scale: over a country's months, both have the same mean. A positive
-    ``opportunity`` marks a month that is busier for the market than for the marketplace.
+    New rows of the feed are appended to its staging table, each once. Labels are compared trimmed and
+    in lower case. ``demand_index`` is the mean of the month's latest readings. ``own_index`` is the
+    month's own events of that type on the same scale: over a country's months, both have the same
+    mean. A positive ``opportunity`` marks a month that is busier for the market than for the marketplace.
     """
-    staged = store.table(STAGING_TABLE).replace(feed.select(*(F.col(name).cast("string") for name in FEED_COLUMNS)))
+    sheets = Sheets.exported(spark, source_dir)
     market = (
-        _latest_readings(staged)
+        _latest_readings(stage_sheet(sheets, MARKET_DEMAND, Store(spark, output_dir)))
         .groupBy("event_type", "country", month_start("ds").alias("month"))
         .agg(F.count("*").alias("readings"), mean("demand_index").alias("demand_index"))
     )
@@ -60,10 +58,3 @@ def load_market_demand(feed: DataFrame, sheets: Sheets, store: Store) -> DataFra
         own_index.alias("own_index"),
         (F.col("demand_index") - own_index).alias("opportunity"),
     )
-
-
-def market_demand_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the external index in ``market_demand.csv`` beside the exports, and compare it with own events."""
-    schema = ", ".join(f"{name} string" for name in FEED_COLUMNS)
-    feed = SPREADSHEET_CSV.read(spark, f"{source_dir}/market_demand.csv", schema)
-    return load_market_demand(feed, Sheets.exported(spark, source_dir), Store(spark, output_dir))

@@ -1,20 +1,24 @@
-"""Recommending services: what satisfied the people who planned a similar event on a similar budget.
+"""Recommending services: what satisfied this beneficiary, people like them, and everyone.
 
-Events of one type whose budgets lie within the same power of two form a peer group. Services are
-ranked once per group, and each beneficiary gets the best of their latest event's group that they
-have not booked before, topped up from the overall ranking. No beneficiary is ever paired with all
-services.
+Events of one type whose budgets lie within the same power of two form a peer group. A service's score
+is its share of the beneficiary's own satisfaction, shrunk towards its share in the peer group of their
+latest event, which is in turn shrunk towards its overall share. How far to shrink is chosen by
+leave-one-out likelihood, so tastes count only as much as they foretell bookings.
+
+Outside a beneficiary's own services the best are their group's best, and outside the group's they are
+the overall best. So no beneficiary or group is ever paired with all services.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetemart.functions.arithmetic import clamp
+from fetemart.functions.arithmetic import clamp, or_zero
 from fetemart.functions.text import as_label, default_if_null
 from fetemart.operators.dedup import last_per_key, top_per_group
-from fetemart.operators.frames import where_present
+from fetemart.operators.frames import constants, where_present
 from fetemart.operators.lookup import lookup
-from fetemart.operators.numbering import rank_rows
 from fetemart.plans import entities
 from fetemart.sources.schemas import BENEFICIARY, EVALUATION, EVENT, SERVICE
 from fetemart.sources.scratch import materialize
@@ -24,6 +28,18 @@ RECOMMENDATIONS = 5
 EVERYONE = "everyone"
 NEUTRAL_RATING = 3
 
+# The weights, in satisfied bookings, that the wider circle may get against the narrower one.
+STRENGTHS = tuple(4**power for power in range(10))
+
+# The sums of satisfaction that a score is made of, and what each is taken over.
+_SUMS = {
+    "overall": ["id_service"],
+    "in_group": ["peer_group", "id_service"],
+    "group_total": ["peer_group"],
+    "own": ["id_beneficiary", "id_service"],
+    "own_total": ["id_beneficiary"],
+}
+
 
 def _peer_group() -> Column:
     binary_digits = F.length(F.bin(F.floor(F.when(F.col("budget") >= 1, F.col("budget")))))
@@ -32,82 +48,85 @@ def _peer_group() -> Column:
     return F.concat_ws(", ", default_if_null(as_label("type"), "any type"), default_if_null(budget, "any budget"))
 
 
-def _also_for_everyone(rows: DataFrame) -> DataFrame:
-    both = rows.withColumn("peer_group", F.explode(F.array("peer_group", F.lit(EVERYONE))))
-    return where_present(both, "peer_group")
-
-
-def _experiences(sheets: Sheets, events: DataFrame) -> DataFrame:
-    """Each reservation's ``satisfaction``: 0 if cancelled or rated 1, up to 1 if rated 5."""
+def _experiences(sheets: Sheets, events: DataFrame, services: DataFrame) -> DataFrame:
+    """The reservations of existing services that gave some ``satisfaction``: from 1/4 if rated 2, to 1 if rated 5."""
     rated = sheets.last(EVALUATION).where(F.isnotnull("rating"))
     ratings = last_per_key(rated, "id_reservation").select("id_reservation", "rating")
+    offered = services.select("id_service", F.lit(True).alias("offered"))
     stars = clamp(F.coalesce("rating", F.lit(NEUTRAL_RATING)), 1, 5)
-    return entities.reservations_with(sheets, id_reservation=ratings, id_event=events.drop("row_no")).select(
-        "row_no",
-        "id_beneficiary",
-        "peer_group",
-        "id_service",
-        F.when(F.col("cancelled"), 0.0).otherwise((stars - 1) / 4).alias("satisfaction"),
+    booked = entities.reservations_with(
+        sheets, id_reservation=ratings, id_event=events.drop("row_no"), id_service=offered
+    )
+    return booked.where(F.col("offered") & ~F.col("cancelled") & (stars > 1)).select(
+        "row_no", "id_beneficiary", "peer_group", "id_service", ((stars - 1) / 4).alias("satisfaction")
     )
 
 
-def _rankings(sheets: Sheets, experiences: DataFrame) -> DataFrame:
-    """The ``place`` in each peer group of every existing service that satisfied someone there."""
-    score = F.sum("satisfaction").alias("score")
-    scores = _also_for_everyone(experiences).groupBy("peer_group", "id_service").agg(score)
-    offered = scores.where(F.col("score") > 0).join(sheets.last(SERVICE).select("id_service", "price"), "id_service")
-    return rank_rows(offered, [F.desc("score"), "id_service"], "place", by=["peer_group"])
-
-
-def _people(sheets: Sheets, events: DataFrame, experiences: DataFrame) -> DataFrame:
-    """Each beneficiary with the peer group of their latest event and their number of ``bookings``."""
-    plans = last_per_key(events, "id_beneficiary").select("id_beneficiary", "peer_group")
-    bookings = experiences.groupBy("id_beneficiary").agg(F.count("*").alias("bookings"))
-    people = sheets.last(BENEFICIARY).select("id_beneficiary")
-    return people.join(plans, "id_beneficiary", "left").join(bookings, "id_beneficiary", "left").fillna(0, ["bookings"])
-
-
-def _best_free_places(people: DataFrame, experiences: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` places, in each of a beneficiary's rankings, that they have not booked.
-
-    These all lie within ``count`` steps after the top or after a booked place, and no further down
-    than ``count`` plus the beneficiary's bookings.
-    """
-    history = where_present(lookup(experiences.drop("peer_group"), people, "id_beneficiary"), "bookings")
-    booked = lookup(
-        _also_for_everyone(history), rankings, ["peer_group", "id_service"], keyed_like=_also_for_everyone(experiences)
-    )
-    seat = ["id_beneficiary", "peer_group"]
-    in_the_way = booked.where(F.col("place") <= F.col("bookings") + count).select(*seat, "place")
-    tops = _also_for_everyone(people).select(*seat, F.lit(0).alias("place"))
-    free = (
-        tops.unionByName(in_the_way.distinct())
-        .withColumn("steps", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(*seat, (F.col("place") + F.col("steps")).alias("place"))
-        .agg(F.min("steps").alias("steps"))
-        .where(F.col("steps") > 0)
-    )
-    return top_per_group(free, seat, ["place"], count).select(*seat, "place")
+class _Tastes:
+    """The sums of all experiences, and the scores that follow from them."""
+
+    def __init__(self, experiences: DataFrame):
+        self.total = experiences.agg(F.sum("satisfaction")).first()[0] or 0
+        self.sums = {
+            name: materialize(experiences.groupBy(*key).agg(F.sum("satisfaction").alias(name)))
+            for name, key in _SUMS.items()
+        }
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the sums that the rows' columns lead to, and 0 for the others."""
+        rows = rows.withColumn("_row", F.hash(*rows.columns))
+        described = rows
+        for name, key in _SUMS.items():
+            if set(key) <= set(rows.columns):
+                described = lookup(described, self.sums[name], key, spread_by="_row", keyed_like=rows)
+        return described.withColumns({name: or_zero(name) if name in described.columns else F.lit(0) for name in _SUMS})
+
+    def score(self, personal: Column | int, collective: Column | int, left_out: Column | int = 0) -> Column:
+        """The shrunk share of rows that have their sums attached, with some satisfaction taken out of all of those."""
+        overall, in_group, group_total, own, own_total = (F.greatest(F.col(it) - left_out, F.lit(0)) for it in _SUMS)
+        everyone = (overall + 1) / (self.total + 1)
+        peers = (in_group + collective * everyone) / (group_total + collective)
+        return (own + personal * peers) / (own_total + personal)
+
+    def strengths(self, experiences: DataFrame) -> tuple[int, int]:
+        """The two strengths under which each experience is best foretold by all the others."""
+        choices = constants("personal int, collective int", product(STRENGTHS, STRENGTHS))
+        tried = self.attach(experiences).select("*", choices)
+        foretold = self.score(F.col("personal"), F.col("collective"), left_out=F.col("satisfaction"))
+        fits = tried.groupBy("personal", "collective").agg(F.round(F.avg(F.log(foretold)), 6).alias("fit"))
+        best = fits.orderBy(F.desc("fit"), F.desc("personal"), F.desc("collective")).first()
+        return best[:2] if best else (1, 1)
 
 
 def recommend_services(sheets: Sheets, count: int = RECOMMENDATIONS) -> DataFrame:
-    """Each beneficiary's best ``count`` services, by ``rank``, with the peer group's ``score``."""
-    peer_group = _peer_group().alias("peer_group")
+    """Each beneficiary's best ``count`` services by ``rank``. One that they liked before may be among them."""
+    peer_group, services = _peer_group().alias("peer_group"), sheets.last(SERVICE).select("id_service", "price")
     events = materialize(sheets.last(EVENT).select("row_no", "id_event", "id_beneficiary", peer_group))
-    experiences = materialize(_experiences(sheets, events))
-    rankings = materialize(_rankings(sheets, experiences))
-    people = materialize(_people(sheets, events, experiences))
-    places = materialize(_best_free_places(people, experiences, rankings, count))
+    experiences = materialize(_experiences(sheets, events, services))
+    tastes = _Tastes(experiences)
+    score = tastes.score(*tastes.strengths(experiences))
+
+    def best(candidates: DataFrame, by: str) -> DataFrame:
+        scored = tastes.attach(materialize(candidates.distinct())).withColumn("score", score)
+        return top_per_group(scored, [by], [F.desc("score"), "id_service"], count)
 
-    ranked = lookup(places, rankings, ["peer_group", "place"], spread_by="id_beneficiary")
-    candidates = where_present(ranked, "id_service")
-    preference = [F.col("peer_group") == EVERYONE, "place"]
-    # A beneficiary has at most 2 * count candidates, so one partitioning serves both steps.
-    distinct = top_per_group(candidates.repartition("id_beneficiary"), ["id_beneficiary", "id_service"], preference, 1)
-    chosen = top_per_group(distinct, ["id_beneficiary"], preference, count)
-    return chosen.select("id_beneficiary", "rank", "id_service", "price", "peer_group", "score")
+    favourites = tastes.sums["overall"].orderBy(F.desc("overall"), "id_service").take(count)
+    overall_best = F.lit([row.id_service for row in favourites]).cast("array<bigint>")
+    everywhere = tastes.sums["group_total"].select("peer_group", F.explode(overall_best).alias("id_service"))
+    of_groups = best(everywhere.union(tastes.sums["in_group"].drop("in_group")), "peer_group")
+    group_best = of_groups.groupBy("peer_group").agg(F.collect_list("id_service").alias("best"))
+
+    plans = last_per_key(events, "id_beneficiary").select("id_beneficiary", "peer_group")
+    people = sheets.last(BENEFICIARY).select("id_beneficiary").join(plans, "id_beneficiary", "left")
+    people = materialize(people.fillna(EVERYONE))
+    suggested = lookup(people, materialize(group_best), "peer_group", spread_by="id_beneficiary")
+    suggested = suggested.select(*people.columns, F.explode(F.coalesce("best", overall_best)).alias("id_service"))
+    liked = lookup(tastes.sums["own"].drop("own"), people, "id_beneficiary", spread_by="id_service")
+    chosen = best(suggested.unionByName(where_present(liked, "peer_group")), "id_beneficiary")
+    priced = lookup(chosen, services, "id_service", spread_by="id_beneficiary", keyed_like=suggested)
+    return priced.select("id_beneficiary", "rank", "id_service", "price", "peer_group", "score")
 
 
 def service_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recommend five services to each beneficiary, from the bookings and ratings of similar events."""
+    """Recommend five services to each beneficiary, from their own bookings and ratings and those of similar events."""
     return recommend_services(Sheets.exported(spark, source_dir))

@@ -1,7 +1,19 @@
 """The results of the business reports in DuckDB SQL."""
 
 from fetemart.plans.marts.market import FEATURE_RATINGS
-from fetemart.plans.sql import ENTITIES, STAR, as_number, first_per, label, last_per, union_all, unless_blank
+from fetemart.plans.sql import (
+    ENTITIES,
+    STAR,
+    as_iso_date,
+    as_iso_time,
+    as_number,
+    calendar_day,
+    first_per,
+    label,
+    last_per,
+    union_all,
+    unless_blank,
+)
 from fetemart.plans.warehouse.sql import FACT_SEASON_LOAD_SQL
 
 PROVIDER_SCORECARD_SQL = f"""{ENTITIES},
@@ -119,7 +131,20 @@ SELECT feature, count(*) AS mentions, count(DISTINCT bk_competitor) AS competito
 FROM mention m WHERE feature IS NOT NULL GROUP BY feature
 """
 
-# Every beneficiary against every ranked service.
+_SCORE = """(coalesce(own, 0) + personal * (
+    (coalesce(in_group, 0) + collective * ((overall + 1) / (SELECT sum(satisfaction) + 1 FROM liked)))
+    / (coalesce(group_total, 0) + collective))) / (coalesce(own_total, 0) + personal)"""
+
+
+def _others(*key: str) -> str:
+    return f"if({key[0]} IS NULL, 0, sum(satisfaction) OVER (PARTITION BY {', '.join(key)}) - satisfaction)"
+
+
+def _summed(name: str, key: str) -> str:
+    return f"LEFT JOIN (SELECT {key}, sum(satisfaction) AS {name} FROM liked GROUP BY ALL) USING ({key})"
+
+
+# Every beneficiary against every service that anyone liked.
 SERVICE_RECOMMENDATIONS_SQL = f"""{ENTITIES},
 planned AS (
     SELECT row_no, id_event, id_beneficiary,
@@ -132,23 +157,51 @@ experience AS (
            if(cancelled, 0, (least(5, greatest(1, coalesce(rating, 3))) - 1) / 4) AS satisfaction
     FROM reservation LEFT JOIN planned USING (id_event)
     LEFT JOIN (FROM evaluation WHERE rating IS NOT NULL {last_per("id_reservation")}) USING (id_reservation)),
-scored AS (
-    SELECT peer_group, id_service, price, sum(satisfaction) AS score
-    FROM (SELECT unnest([peer_group, 'everyone']) AS peer_group, id_service, satisfaction FROM experience)
-    JOIN service USING (id_service) GROUP BY ALL HAVING score > 0),
+liked AS (FROM experience SEMI JOIN service USING (id_service) WHERE satisfaction > 0),
+others AS (
+    SELECT sum(satisfaction) OVER (PARTITION BY id_service) - satisfaction AS overall,
+           {_others("peer_group", "id_service")} AS in_group, {_others("peer_group")} AS group_total,
+           {_others("id_beneficiary", "id_service")} AS own, {_others("id_beneficiary")} AS own_total
+    FROM liked),
+strength AS (SELECT 1 << (2 * range) AS weight FROM range(10)),
+chosen AS (
+    SELECT personal, collective FROM others, strength a(personal), strength b(collective) GROUP BY personal, collective
+    ORDER BY round(avg(ln({_SCORE})), 6) DESC, personal DESC, collective DESC LIMIT 1),
 seated AS (
-    SELECT id_beneficiary, unnest([peer_group, 'everyone']) AS peer_group
+    SELECT id_beneficiary, coalesce(peer_group, 'everyone') AS peer_group
     FROM beneficiary LEFT JOIN (FROM planned {last_per("id_beneficiary")}) USING (id_beneficiary)),
 candidate AS (
-    FROM seated JOIN scored USING (peer_group) ANTI JOIN experience USING (id_beneficiary, id_service)
-    QUALIFY row_number() OVER (PARTITION BY id_beneficiary, id_service ORDER BY peer_group = 'everyone') = 1)
-SELECT id_beneficiary,
-       row_number() OVER (PARTITION BY id_beneficiary ORDER BY peer_group = 'everyone', score DESC, id_service)::INT
-           AS rank,
+    SELECT *, {_SCORE} AS score
+    FROM seated CROSS JOIN chosen CROSS JOIN (FROM service {_summed("overall", "id_service")} WHERE overall > 0)
+    {_summed("in_group", "peer_group, id_service")} {_summed("group_total", "peer_group")}
+    {_summed("own", "id_beneficiary, id_service")} {_summed("own_total", "id_beneficiary")})
+SELECT id_beneficiary, row_number() OVER (PARTITION BY id_beneficiary ORDER BY score DESC, id_service)::INT AS rank,
        id_service, price, peer_group, score
 FROM candidate QUALIFY rank <= 5
 """
 
+MARKET_DEMAND_LOAD_SQL = f"""{ENTITIES},
+scrape AS (
+    SELECT row_no, {label("event_type")} AS event_type, coalesce({label("country")}, 'unknown') AS country,
+           {calendar_day(as_iso_date("trend_date"))} AS ds, coalesce({label("source")}, 'unknown') AS source,
+           {as_number("demand_index")} AS reading, {as_iso_time("scraped_at")} AS scraped_at
+    FROM stg_market_demand),
+market AS (
+    SELECT event_type, country, date_trunc('month', ds)::DATE AS month, count(*) AS readings,
+           avg(reading) AS demand_index
+    FROM (FROM scrape WHERE event_type IS NOT NULL AND ds IS NOT NULL AND reading IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY event_type, country, ds, source
+                                     ORDER BY scraped_at DESC NULLS LAST, row_no DESC) = 1)
+    GROUP BY ALL),
+own AS (
+    SELECT {label("type")} AS event_type, date_trunc('month', event_day)::DATE AS month, count(*) AS events
+    FROM event GROUP BY ALL),
+compared AS (SELECT market.*, coalesce(events, 0) AS own_events FROM market LEFT JOIN own USING (event_type, month))
+SELECT *, coalesce(own_events / nullif(sum(own_events) OVER kind, 0), 0) * sum(demand_index) OVER kind AS own_index,
+       demand_index - own_index AS opportunity
+FROM compared WINDOW kind AS (PARTITION BY event_type, country)
+"""
+
 BOOKED_SERVICES_SQL = f"""{ENTITIES}
 SELECT id_beneficiary, id_service, max(reservation.drop_date) AS last_delivered
 FROM reservation JOIN event USING (id_event) WHERE id_beneficiary IS NOT NULL AND id_service IS NOT NULL GROUP BY ALL

@@ -51,6 +51,11 @@ def as_iso_date(cell: str) -> str:
     return _read(cell, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")
 
 
+def as_iso_time(cell: str) -> str:
+    """The cell read as an ISO date and time."""
+    return _read(cell, "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}", "TIMESTAMP")
+
+
 def as_stamp(cell: str) -> str:
     """The cell read as a stamp's wall clock."""
     text = trimmed(cell)

@@ -1,16 +1,21 @@
 """Every job on ordinary, awkward and empty sheets, against its SQL where it has any."""
 
 import importlib
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fetemart.cli import all_jobs
-from fetemart.plans.marts.market_demand import market_demand_report
 from fetemart.plans.warehouse.full_run import warehouse_load
 from tests.support import assert_same_rows, duckdb_over, query_duckdb
 
-# These two have their own tests: one needs an external feed, the other is part of the recovery drill.
-JOBS = {name: job for name, job in all_jobs().items() if job not in (market_demand_report, warehouse_load)}
+# The plain warehouse load is part of the recovery drill, and has its own tests.
+JOBS = {name: job for name, job in all_jobs().items() if job is not warehouse_load}
+
+SHAPES = ConfigParser()
+SHAPES.read_string(Path(__file__).with_name("result_shapes.ini").read_text())
 
 
 def expected_sql(name: str) -> str | None:
@@ -31,5 +36,10 @@ def test_result(result, exports, name, folder):
     rows = result(JOBS[name], folder)
     assert rows.schema.types == result(JOBS[name]).schema.types
     assert rows.num_rows or folder == "empty"
+    if name in SHAPES:
+        columns = [f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(rows.schema)]
+        assert columns == SHAPES[name]["columns"].replace("\n", " ").split(", ")
+        if key := SHAPES[name].get("key"):
+            assert rows.group_by(key.split(", ")).aggregate([]).num_rows == rows.num_rows
     if sql := expected_sql(name):
         assert_same_rows(rows, query_duckdb(duckdb_over(exports[folder]), sql))

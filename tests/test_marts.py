@@ -1,11 +1,13 @@
+import random
 from datetime import date
 
-from fetemart.plans.marts.market_demand import STAGING_TABLE, market_demand_report
-from fetemart.plans.marts.recommendations import recommend_services
+from fetemart.plans.marts import recommendations
+from fetemart.plans.marts.market_demand import market_demand_load
 from fetemart.plans.marts.sql import BOOKED_SERVICES_SQL
+from fetemart.sources.schemas import MARKET_DEMAND
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
-from tests.support import stamp, write_exports
+from tests.support import EARLY, duckdb_over, query_duckdb, stamp, write_exports
 
 TODAY = date(2025, 1, 1)
 
@@ -13,30 +15,63 @@ TODAY = date(2025, 1, 1)
 def test_market_index_is_set_against_own_events(spark, tmp_path):
     held = [date(2024, 1, 5), date(2024, 1, 6), date(2024, 1, 7), date(2024, 2, 1)]
     events = [{"id_event": str(number), "type": "Ball", "event_date": stamp(day)} for number, day in enumerate(held)]
-    source = write_exports(tmp_path / "in", stg_event=events)
-    # A made-up feed with a reading scraped twice and two unreadable ones.
-    (tmp_path / "in" / "market_demand.csv").write_text(
-        "event_type,country,trend_date,demand_index,source,scraped_at,season\n"
-        "ball,Aland,2024-01-01,10,search,2024-03-02 10:00:00,Winter\n"
-        " BALL,Aland,2024-01-01,99,search,2024-03-01 10:00:00,Winter\n"
-        "ball,Aland,2024-01-02,30,search,,Winter\n"
-        "ball,Aland,2024-02-01,50,search,,Winter\n"
-        "ball,Aland,2024-03-01,10,search,,Spring\n"
-        "ball,Aland,2024-02-30,70,search,,Winter\n"
-        "ball,Aland,2024-02-02,high,search,,Winter\n"
-    )
-    report = market_demand_report(spark, source, f"{tmp_path}/out").drop("event_type", "country")
+    # A made-up feed with two readings scraped twice and two unreadable ones.
+    feed = [
+        ("ball", "Aland", "2024-01-01", "10", "search", "2024-03-02 10:00:00"),
+        (" BALL", "ALAND ", "2024-01-01", "99", "Search", "2024-03-01 10:00:00"),
+        ("ball", "Aland", "2024-01-02", "31", "search"),
+        ("ball", "Aland", "2024-01-02", "30", "search"),
+        ("ball", "Aland", "2024-02-01", "50", "search"),
+        ("ball", "Aland", "2024-03-01", "10", "search"),
+        ("ball", "Aland", "2024-02-30", "70", "search"),
+        ("ball", "Aland", "2024-02-02", "high", "search"),
+    ]
+    readings = [dict(zip(MARKET_DEMAND.columns, row)) for row in feed]
+    source = write_exports(tmp_path / "in", stg_event=events, stg_market_demand=readings)
+    for _ in range(2):
+        report = market_demand_load(spark, source, f"{tmp_path}/out").drop("event_type", "country")
     assert sorted(report.collect()) == [
         (date(2024, 1, 1), 2, 20, 3, 60, -40),
         (date(2024, 2, 1), 1, 50, 1, 20, 30),
         (date(2024, 3, 1), 1, 10, 0, 0, 10),
     ]
-    assert Store(spark, f"{tmp_path}/out").read(STAGING_TABLE).count() == 7
+    assert Store(spark, f"{tmp_path}/out").read(MARKET_DEMAND.name).count() == len(feed)
+
+
+def later_bookings_foreseen(spark, monkeypatch, folder: str) -> tuple[int, int, float]:
+    """How many later bookings are among the recommendations, the overall favourites, and five random services."""
+
+    def recommended():
+        return recommendations.recommend_services(Sheets.exported(spark, folder).delivered_before(TODAY)).toPandas()
 
+    personal = recommended()
+    monkeypatch.setattr(recommendations._Tastes, "strengths", lambda *_: (10**15, 10**15))
+    booked = query_duckdb(duckdb_over(folder), BOOKED_SERVICES_SQL).to_pandas()
+    later = booked[(booked.last_delivered >= TODAY) & booked.id_beneficiary.isin(personal.id_beneficiary)]
+    return len(later.merge(personal)), len(later.merge(recommended())), len(later) * 5 / later.id_service.nunique()
 
-def test_recommendations_foresee_later_bookings_far_better_than_chance(spark, exports, expected):
-    recommended = recommend_services(Sheets.exported(spark, exports["sample"]).delivered_before(TODAY)).toPandas()
-    booked = expected(BOOKED_SERVICES_SQL)
-    later = booked[(booked.last_delivered >= TODAY) & booked.id_beneficiary.isin(recommended.id_beneficiary)]
-    by_chance = len(later) * 5 / later.id_service.nunique()
-    assert len(later.merge(recommended)) > 5 * by_chance
+
+def test_recommendations_foresee_later_bookings_no_worse_than_popularity(spark, exports, monkeypatch):
+    personal, popular, by_chance = later_bookings_foreseen(spark, monkeypatch, exports["sample"])
+    # The sample's bookings show no personal or peer tastes, so the most that can be asked is to lose nothing.
+    assert personal >= popular > 5 * by_chance
+
+
+def test_recommendations_follow_tastes_where_there_are_any(spark, tmp_path, monkeypatch):
+    # Made-up people who book among the four services of their type of event, and one favourite of their own.
+    chance, people = random.Random(0), [str(number) for number in range(200)]
+    bookings = [
+        {"id_event": person, "id_service": str(service), "drop_date": day}
+        for number, person in enumerate(people)
+        for day in (EARLY, EARLY, TODAY)
+        for service in (4 * (number % 10) + chance.randrange(4), 100 + number)
+    ]
+    folder = write_exports(
+        tmp_path,
+        stg_beneficiary=[{"id_beneficiary": person} for person in people],
+        stg_event=[{"id_event": person, "id_beneficiary": person, "type": person[-1]} for person in people],
+        stg_service=[{"id_service": str(number)} for number in range(300)],
+        stg_reservation=[{"id_reservation": str(number), **row} for number, row in enumerate(bookings)],
+    )
+    personal, popular, _ = later_bookings_foreseen(spark, monkeypatch, folder)
+    assert personal == 400 and popular < 50
