@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOXIC_FROM = 0.3
 SHARDS = 40
+ROW_OVERHEAD_BYTES = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
@@ -88,9 +89,12 @@ def quality_likeness(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Cut the documents into 40 shards of equally many rows, clustered by language, source and length."""
-    size = (F.zeroifnull(F.octet_length("text")).cast("long") + 16).alias("size")
-    documents = read_table(spark, corpus_dir, "documents")
+    """Cut the documents into 40 shards of equally many rows, clustered by language, source and length.
+
+    A size and a checksum stand for each text. A null text has no bytes.
+    """
+    size = (F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("size")
+    documents = read_table(spark, corpus_dir, "documents").fillna({"text": ""})
     described = stored(documents.select("doc_id", size, F.crc32("text").alias("text_crc32"), *SHARD_DIMENSIONS))
     return hilbert_shards(described, SHARD_DIMENSIONS, SHARDS, ties=("text_crc32", "doc_id")).selectExpr(
         *("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"),
