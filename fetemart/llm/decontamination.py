@@ -91,7 +91,8 @@ class ItemIndex:
         signatures = np.stack([np.minimum.reduceat(short * each, self._bounds[:-1]) for each in self._multipliers])
         sizes = 2 ** np.ceil(np.log2(np.diff(self._bounds))).astype(int)
         self._partitions = [
-            _Partition.of(size, np.flatnonzero(sizes == size), signatures[:, sizes == size]) for size in np.unique(sizes)
+            _Partition.of(size, np.flatnonzero(sizes == size), signatures[:, sizes == size])
+            for size in np.unique(sizes)
         ]
 
     def _hits(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:

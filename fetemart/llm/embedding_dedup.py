@@ -93,6 +93,8 @@ def _cut_blocks(axes: np.ndarray, block_rows: int, batches: Iterator[pa.RecordBa
 
 @dataclass(frozen=True)
 class _Block:
+    """Distinct vectors of one kind, that is of one label and length, as given and as rotated unit vectors."""
+
     ids: np.ndarray
     copies: np.ndarray
     exact: np.ndarray
@@ -100,8 +102,8 @@ class _Block:
 
     @classmethod
     def of(cls, cells: pa.StructScalar) -> "_Block":
-        types = (np.int64, np.int64, np.float64, np.float32)
-        ids, copies, exact, rotated = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(cells.values(), types))
+        buffers = (cell.as_buffer() for cell in cells.values())
+        ids, copies, exact, rotated = map(np.frombuffer, buffers, (np.int64, np.int64, np.float64, np.float32))
         return cls(ids, copies, exact.reshape(len(ids), -1), rotated.reshape(len(ids), -1))
 
 
@@ -125,19 +127,23 @@ def hopeful_rows(left: np.ndarray, right: np.ndarray, least: float, same: bool)
     return rows, columns
 
 
-def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(one: _Block, other: _Block, same: bool, threshold: float) -> pa.RecordBatch:
     """For each linked vector of a tile, the rows it links with there and the smallest id it reaches there."""
+    rows, columns = hopeful_rows(one.rotated, other.rotated, threshold - MARGIN, same)
+    left, right = one.exact[rows], other.exact[columns]
+    cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    linked = (cosines >= threshold) & (rows[:, None] < columns if same else True)
+    ids, nodes = np.unique(np.append(one.ids[rows], other.ids[columns]), return_inverse=True)
+    starts, ends = np.nonzero(linked)
+    roots = smallest_reachable(len(ids), nodes[starts], nodes[len(rows) + ends])
+    counts = np.append(linked @ other.copies[columns], one.copies[rows] @ linked)
+    return pa.record_batch({"first_id": ids[nodes], "root": ids[roots[nodes]], "links": counts}).filter(counts > 0)
+
+
+def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for one, other, same in zip(map(_Block.of, batch["one"]), map(_Block.of, batch["other"]), batch["same"].tolist()):
-            rows, columns = hopeful_rows(one.rotated, other.rotated, threshold - MARGIN, same)
-            left, right = one.exact[rows], other.exact[columns]
-            cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-            linked = (cosines >= threshold) & (rows[:, None] < columns if same else True)
-            ids, nodes = np.unique(np.append(one.ids[rows], other.ids[columns]), return_inverse=True)
-            starts, ends = np.nonzero(linked)
-            roots = smallest_reachable(len(ids), nodes[starts], nodes[len(rows) + ends])
-            counts = np.append(linked @ other.copies[columns], one.copies[rows] @ linked)
-            yield pa.record_batch({"first_id": ids[nodes], "root": ids[roots[nodes]], "links": counts}).filter(counts > 0)
+        for one, other, same in zip(*batch.columns):
+            yield _compare(_Block.of(one), _Block.of(other), same.as_py(), threshold)
 
 
 def _tiles(blocks: DataFrame, reach: float) -> DataFrame:
@@ -170,7 +176,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, block
     more copy, and different vectors under one id pool their links. Other columns are ignored, and
     no rows give no rows.
     """
-    rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "label", "CAST(embedding AS array<double>) AS vector")
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "CAST(embedding AS array<double>) AS vector")
     kind = F.expr(f"IF(vec_id IS NOT NULL AND {_FINITE}, concat(size(vector), ':', CAST(label AS string)), NULL)")
     rows = rows.select("vec_id", kind.alias("kind"), "vector")
     copies = rows.dropna(subset="kind").groupBy("kind", "vector")

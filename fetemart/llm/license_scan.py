@@ -5,7 +5,7 @@ few, so they become constants of the plan, and the corpus is scored without a jo
 """
 
 import json
-import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -77,14 +77,14 @@ class LicenseModel:
 
 def _probabilities(rows: DataFrame, temperature: Column | float, unknown_shift: Column | float) -> DataFrame:
     """Add the calibrated ``odds`` of each class, and their ``total``."""
-    shifted = F.transform("logits", lambda logit, at: F.exp(logit / temperature + (at == 0).cast("int") * unknown_shift))
-    return rows.withColumn("odds", shifted).withColumn("total", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
+    odds = F.transform("logits", lambda logit, at: F.exp(logit / temperature + (at == 0).cast("int") * unknown_shift))
+    return rows.withColumn("odds", odds).withColumn("total", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
 
 
 def _variants(spark: SparkSession, wordings: Sequence[tuple[str, str]], classes: Sequence[str]) -> DataFrame:
     """Labelled copies of the wordings as they occur in the wild: after a copyright line, or with words missing."""
-    sizes = {name: sum(family == name for family, _ in wordings) for name in classes}
-    rows = [(classes.index(name), text, max(8, math.ceil(VARIANTS_PER_FAMILY / sizes[name]))) for name, text in wordings]
+    sizes = Counter(family for family, _ in wordings)
+    rows = [(classes.index(name), text, max(8, VARIANTS_PER_FAMILY // sizes[name])) for name, text in wordings]
     copies = constant_rows(spark, constants("label int, text string, copies int", rows)).selectExpr(
         "label", "text", "explode(transform(sequence(1, copies), copy -> xxhash64(text, copy))) AS draw"
     )
@@ -126,6 +126,7 @@ def train_license_model(documents: DataFrame, max_paragraphs: int = 2000, penalt
     paired = listed.select("family", F.array_distinct(_pairs(F.col("words")))).collect()
     template_pairs = {name: [pairs for family, pairs in paired if family == name] for name in classes[1:]}
 
+    # The empty texts stand for the many paragraphs that have no licence word at all.
     others = [(UNKNOWN, text) for text in (*notices(OTHER_NAMES), *OTHER_PASSAGES, *[""] * 25)]
     terms = F.concat("words", _pairs(F.col("words")))
     variants = _variants(spark, wordings + others, classes)
@@ -153,7 +154,7 @@ def license_paragraphs(documents: DataFrame, model: LicenseModel, least_resembla
     """
     worded = _paragraphs(documents).withColumn("words", _words("text"))
     scored = _probabilities(model.with_logits(worded), model.temperature, model.unknown_shift)
-    likeliest = ("CAST(array_position(odds, array_max(odds)) AS int) - 1 AS label", "array_max(odds) / total AS probability")
+    likeliest = ("int(array_position(odds, array_max(odds))) - 1 AS label", "array_max(odds) / total AS probability")
     named = computed_once(scored.selectExpr("doc_id", "paragraph", "text", *likeliest)).where("label > 0")
     family = F.get(_literal(model.classes, "array<string>"), "label")
     paired = named.withColumn("words", _words("text")).withColumn("pairs", _pairs(F.col("words")))
@@ -177,10 +178,10 @@ def document_licenses(documents: DataFrame, model: LicenseModel, least_resemblan
     everything = found.unionByName(documents.select("doc_id"), allowMissingColumns=True)
     gathered = everything.groupBy("doc_id").agg(F.sort_array(F.collect_set("notice")).alias("notices"))
     confirmed = F.filter("notices", lambda each: each["confirmed"])
-    likeliest = F.array_max(F.transform(confirmed, lambda each: F.struct(each["probability"], each["family"].alias("it"))))
+    by_probability = F.transform(confirmed, lambda each: F.struct(each["probability"], each["family"].alias("family")))
     return gathered.select(
         "doc_id",
-        F.coalesce(likeliest["it"], F.lit(UNKNOWN)).alias("license"),
+        F.coalesce(F.array_max(by_probability)["family"], F.lit(UNKNOWN)).alias("license"),
         F.sort_array(F.array_distinct(confirmed["family"])).alias("families"),
         "notices",
     )

@@ -24,6 +24,8 @@ BUCKET_TOKENS = 1_000_000
 LEAST_BUCKETS = 256
 
 _SHARDS = "documents array<struct<doc_id: long, target: boolean, tokens: long>>, words array<long>, codes binary"
+_REQUESTS = "shard long, bucket long, grams binary, counts binary"
+_ANSWERS = "shard long, bucket long, counts binary"
 _SCORES = "doc_id long, tokens long, target_entropy double, background_entropy double, score double"
 
 
@@ -157,10 +159,10 @@ def cross_entropy_difference(
     encoded = rows.mapInArrow(partial(_encode, shard_bytes), _SHARDS)
     shards = stored(encoded.withColumn("shard", F.monotonically_increasing_id()))
 
-    sizes = shards.select(F.inline("documents")).selectExpr("sum(IF(target, tokens, 0))", "sum(tokens)").fillna(0).first()
-    models = _Models(order, smoothing, shards.select(F.explode("words")).distinct().count(), *sizes)
+    sizes = shards.select(F.inline("documents")).selectExpr("sum(IF(target, tokens, 0))", "sum(tokens)").fillna(0)
+    models = _Models(order, smoothing, shards.select(F.explode("words")).distinct().count(), *sizes.first())
     buckets = max(LEAST_BUCKETS, models.all_tokens // BUCKET_TOKENS)
-    requests = shards.mapInArrow(partial(_count, order, buckets), "shard long, bucket long, grams binary, counts binary")
-    answers = requests.groupBy("bucket").applyInArrow(_add_up, "shard long, bucket long, counts binary")
+    requests = shards.mapInArrow(partial(_count, order, buckets), _REQUESTS)
+    answers = requests.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
     met = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
     return met.applyInArrow(lambda row, totals: models.score(row, totals), _SCORES)

@@ -69,7 +69,9 @@ def _spans(rule: Rule, number: int, matches: Column) -> Column:
     gaps = F.slice(F.split("text", rule.pattern), 1, count)
     ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), count)
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group) if rule.group else matches
-    spans = F.zip_with(ends, secrets, lambda end, it: F.struct(end - F.length(it), F.lit(number), end, F.lit(rule.kind)))
+    spans = F.zip_with(
+        ends, secrets, lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind))
+    )
     long_enough = F.filter(spans.cast(_SPANS), lambda span: span["end"] - span["start"] >= rule.least_length)
     return F.when(count > 0, long_enough).otherwise(F.array())
 
