@@ -59,6 +59,6 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     """Join rows, among which an integer key may be hot, to an aggregate by that key.
 
     Adaptive execution splits a hot partition over many tasks only if both sides come straight from a
-    shuffle. Recomputing the key keeps Spark from reusing the aggregate's partitioning instead.
+    shuffle. Shifting the key by nothing keeps Spark from reusing the aggregate's partitioning instead.
     """
-    return rows.join(totals.withColumn(key, F.col(key) + 0), key, how)
+    return rows.join(totals.withColumn(key, F.shiftleft(key, 0)), key, how)
