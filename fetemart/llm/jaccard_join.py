@@ -23,7 +23,7 @@ from fetemart.llm.arrays import from_cells, row_sets, sliced, to_cells
 from fetemart.llm.components import connected_components, with_components
 from fetemart.llm.parity_sketch import Threshold, link_sets, segment_signatures
 from fetemart.llm.shingle_census import shingle_census
-from fetemart.llm.tables import id_and_text, join_narrow, join_totals, per_text, stored
+from fetemart.llm.tables import id_and_text, join_narrow, join_totals, map_batches, per_text, stored
 from fetemart.llm.words import split_words
 
 # A block holds about this many shingles at most, however few sets that is.
@@ -76,7 +76,8 @@ def _segments(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _circles(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """``pivot``, ``set_id`` and ``size``, such that any two linked sets are in one circle, perhaps as its pivot."""
-    sketched = sets.select("set_id", "size", "shared", "shingles").mapInArrow(partial(_segments, threshold), _SEGMENTS)
+    sets = sets.select("set_id", "size", "shared", "shingles")
+    sketched = map_batches(sets, partial(_segments, threshold), _SEGMENTS)
     holders = sketched.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("size").alias("smallest"), F.min("set_id").alias("pivot")
     )

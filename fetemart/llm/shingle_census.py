@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import from_cells, group_order, row_of, row_sums, run_starts, sliced, to_cells
+from fetemart.llm.tables import map_batches
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -69,6 +70,7 @@ def shingle_census(texts: DataFrame, shingler: Shingler, text_bytes: int) -> Dat
         for batch in sliced(batches, "text"):
             yield from _report(batch["set_id"].to_numpy(), *shingler(batch["text"]), buckets).to_batches()
 
-    tallies = texts.select("set_id", "text").mapInArrow(report, _REPORT).groupBy("bucket").applyInArrow(_tally, _TALLY)
+    reports = map_batches(texts.select("set_id", "text"), report, _REPORT)
+    tallies = reports.groupBy("bucket").applyInArrow(_tally, _TALLY)
     size = F.max("size")
     return tallies.groupBy("set_id").agg(size.alias("size"), F.least(F.sum("shared"), size).alias("shared"))

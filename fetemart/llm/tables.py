@@ -1,6 +1,6 @@
 """Text columns, intermediate tables, and the two kinds of join that corpus jobs need."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from fetemart.llm.arrays import text_slices
 from fetemart.sources.scratch import scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+Batches = Iterator[pa.RecordBatch]
+
+_WHILE_STORING = {
+    # Nothing will be recomputed from the shuffles before a stored table, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is copied several times outside the heap, and tasks work on less than this anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 # Some intermediate rows hold megabytes. Small row groups, measured after every row, bound readers and writers.
 _PARQUET_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -25,28 +32,44 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep it from the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, with a worker that shrinks again when its task is done."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A function of many texts, with one result for each, applied to ``text`` in slices of bounded size."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)(valid_text())
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the cluster's shared folder, and continue from the written files.
-
-    Nothing will be recomputed from the shuffles that led there, so Spark is told to release them at
-    once instead of at some later garbage collection.
-    """
+    """Compute the rows once, into the cluster's shared folder, and continue from the written files."""
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    folder, before = scratch_folder(spark), {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            spark.conf.set(name, value)
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,8 +2,9 @@
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fetemart.llm.arrays import bounds_of, from_cells, ranges, row_of, sliced, take_rows, to_cells
-from fetemart.llm.tables import id_and_text
+from fetemart.llm.tables import id_and_text, map_batches
 
 TOKEN = np.dtype("<u4")
 
 # A task forgets the words it has tokenized once there are more than this.
 REMEMBERED_WORDS = 1_000_000
 
+# The tokenizer's answer takes about a kilobyte even for one word, so it is asked for few at a time.
+TEXTS_PER_CALL = 512
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -75,9 +79,12 @@ class Encoder:
         return ids, ends[np.searchsorted(word_bounds, text_bounds)]
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False), add_special_tokens=False)
-        ids = [each.ids for each in encoded]
-        return np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of([len(each) for each in ids])
+        ids, ends = array("I"), [0]
+        for some in batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        return np.array(ids, TOKEN), np.array(ends)
 
     def _forget(self) -> None:
         self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, TOKEN), bounds_of([])
@@ -130,4 +137,4 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
                 }
             )
 
-    return id_and_text(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(id_and_text(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
