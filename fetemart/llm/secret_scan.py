@@ -4,8 +4,10 @@ Each rule is tried only on the documents that a trigram index names as its candi
 pattern demands no trigram is tried on all of them.
 """
 
-from collections.abc import Sequence
+from codecs import BOM_UTF32_BE
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +54,13 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def _running_sums(values: Column, count: Column) -> Column:
-    """The running sums of an array of ``count`` values, by doubling, because appending to an array copies it."""
+def _running(combine: Callable[[Column, Column], Column], values: Column, count: Column) -> Column:
+    """Running sums or maxima of ``count`` non-negative values. It doubles, because appending to an array copies it."""
     return F.aggregate(
         F.sequence(F.lit(0), F.log2(count).cast("int")),
         values,
-        lambda sums, power: F.transform(
-            sums, lambda value, at: value + F.coalesce(F.get(sums, at - F.pow(2, power).cast("int")), F.lit(0))
+        lambda so_far, power: F.transform(
+            so_far, lambda value, at: combine(value, F.zeroifnull(F.get(so_far, at - F.pow(2, power).cast("int"))))
         ),
     )
 
@@ -67,7 +69,7 @@ def _spans(rule: Rule, number: int, matches: Column) -> Column:
     """The spans of a rule, given its matches. Where one ends follows from their lengths and those of the gaps."""
     count = F.size(matches)
     gaps = F.slice(F.split("text", rule.pattern), 1, count)
-    ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), count)
+    ends = _running(add, F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), count)
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group) if rule.group else matches
     spans = F.zip_with(
         ends, secrets, lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind))
@@ -112,15 +114,22 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, postings:
 
 
 def _redacted(text: Column, secrets: Column, mask: str) -> Column:
-    """The text with one mask for each stretch that the secrets cover."""
+    """The text with one mask for each stretch that the secrets cover, in time linear in its length."""
 
-    def skip(done: Column, span: Column) -> Column:
-        clear = F.concat(F.substring(text, done["upto"] + 1, span["start"] - done["upto"]), F.lit(mask))
-        kept = F.when(span["start"] < done["upto"], done["kept"]).otherwise(F.concat(done["kept"], clear))
-        return F.struct(kept.alias("kept"), F.greatest(done["upto"], span["end"]).alias("upto"))
+    def rebuilt(utf32: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(utf32, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
-    nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("upto"))
-    return F.aggregate(secrets, nothing, skip, lambda done: F.concat(done["kept"], F.substr(text, done["upto"] + 1)))
+        def up_to(span: Column, at: Column) -> Column:
+            return F.when(span["start"] >= covered[at], F.concat(between(covered[at], span["start"]), F.lit(mask)))
+
+        rest = between(F.element_at(covered, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(secrets, up_to), ""), rest)
+
+    # In UTF-32 a piece is cut out without counting what precedes it, and a lambda's arguments are computed only once.
+    covered = F.array_prepend(_running(F.greatest, secrets["end"], F.size(secrets)), 0)
+    return F.zip_with(F.array(F.encode(text, "UTF-32")), F.array(covered), rebuilt)[0]
 
 
 def redact_secrets(

@@ -112,7 +112,7 @@ def test_redaction_masks_overlapping_spans_once_and_touches_nothing_else(spark):
     texts = {
         f'🎉 token = "zz{"a" * 20}zz" and {"1" * 16}': '🎉 token = "[SECRET]" and [SECRET]',
         "AKIA" + "1" * 16 + "abcdef é": "[SECRET] é",
-        ("f" * 16 + " é ") * 3000: "[SECRET] é " * 3000,
+        ("f" * 16 + "\ufeffé ") * 100_000: "[SECRET]\ufeffé " * 100_000,
         **{text: text for text in ODD_TEXTS},
     }
     given = documents(spark, enumerate(texts))
