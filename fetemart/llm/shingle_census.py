@@ -50,6 +50,15 @@ def _report(set_ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, bucke
     return pa.concat_tables(parts, promote_options="default")
 
 
+def _reports(texts: DataFrame, shingler: Shingler, buckets: int) -> DataFrame:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            yield from _report(batch["set_id"].to_numpy(), *shingler(batch["text"]), buckets).to_batches()
+
+    # Buckets may read different attempts of a task whose executor was lost. Those must have formed the same batches.
+    return map_batches(texts.select("set_id", "text").sortWithinPartitions("set_id"), report, _REPORT)
+
+
 def _tally(reports: pa.Table) -> pa.Table:
     owners = from_cells(reports["owners"], np.int64)[0]
     repeated = _repeats(from_cells(reports["keys"], np.uint32)[0])[0]
@@ -64,13 +73,7 @@ def shingle_census(texts: DataFrame, shingler: Shingler, text_bytes: int) -> Dat
     Within a bucket shingles are told apart by 32 bits, so ``shared`` can be slightly too high. It is
     never too low. ``text_bytes``, the size of all texts, only decides the number of buckets.
     """
-    buckets = max(LEAST_BUCKETS, text_bytes // BUCKET_BYTES)
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            yield from _report(batch["set_id"].to_numpy(), *shingler(batch["text"]), buckets).to_batches()
-
-    reports = map_batches(texts.select("set_id", "text"), report, _REPORT)
+    reports = _reports(texts, shingler, max(LEAST_BUCKETS, text_bytes // BUCKET_BYTES))
     tallies = reports.groupBy("bucket").applyInArrow(_tally, _TALLY)
     size = F.max("size")
     return tallies.groupBy("set_id").agg(size.alias("size"), F.least(F.sum("shared"), size).alias("shared"))

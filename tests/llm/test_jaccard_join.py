@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fetemart.llm import jaccard_join
+from fetemart.llm import jaccard_join, shingle_census
 from fetemart.llm.arrays import bounds_of, scramble
 from fetemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from fetemart.llm.jobs import read_table, text_near_duplicates
@@ -91,6 +92,18 @@ def test_a_crowd_of_near_copies_costs_work_in_proportion_to_its_size(spark, monk
     assert 0 < seated[2000] < 5 * seated[500]
 
 
+def test_a_repeated_census_task_reports_the_same_in_whatever_order_its_rows_arrive(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    texts = list(enumerate(text for _, text in tangled_corpus(seed=0)[:100]))
+
+    def reports(rows):
+        arrived = session.createDataFrame(rows, "set_id long, text string").coalesce(1)
+        return shingle_census._reports(arrived, partial(jaccard_join.shingle_sets, 5), buckets=4).collect()
+
+    assert reports(texts) == reports(random.Random(0).sample(texts, len(texts)))
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A B"), (4, None), (5, None), (None, "a b"), (6, "z"), (6, "y"), (6, "y")]
     given = documents(spark, rows)
