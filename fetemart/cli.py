@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -30,16 +30,16 @@ def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
 
 
-def main(arguments: Sequence[str]) -> None:
+def main(arguments: Sequence[str], jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, or list all jobs if they name none."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     if not arguments:
         print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     parser = argparse.ArgumentParser(prog="fetemart", description="Run one job. Without arguments, list them all.")
     parser.add_argument("job", choices=jobs, metavar="job")
-    parser.add_argument("source_dir", help="the folder of sheet exports")
+    parser.add_argument("source_dir", help="the folder of input tables")
     parser.add_argument("--output-dir", help="where the job keeps its tables; its result goes to results/<job>")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
