@@ -118,3 +118,17 @@ def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+JOBS = (
+    embedding_near_duplicates,
+    sequence_packing,
+    document_languages,
+    text_near_duplicates,
+    document_toxicity,
+    license_report,
+    benchmark_leaks,
+    quality_likeness,
+    document_shards,
+    secret_report,
+)
