@@ -1,11 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the folder of corpus tables.
+
+All stages but the last return the columns they were given, extra ones included. A null or empty text
+is nobody's copy and holds no leak or secret, so unless the labels call such texts toxic it is packed,
+as its end token alone. Of rows that repeat an id one stays, rows without an id are never taken for
+copies, and an empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fetemart.cli import main
 from fetemart.llm.decontamination import Benchmark
 from fetemart.llm.jaccard_join import drop_near_duplicates
 from fetemart.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, TOXIC_FROM, read_table
@@ -58,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(["pipeline", *sys.argv[1:]], {"pipeline": run})
