@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fetemart.functions.arithmetic import varies
 from fetemart.llm.arrays import from_cells, row_sets, sliced, to_cells
 from fetemart.llm.components import connected_components, with_components
 from fetemart.llm.parity_sketch import Threshold, link_sets, segment_signatures
@@ -152,9 +153,13 @@ def near_duplicate_groups(
     rows = id_and_text(documents).withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     copies = stored(rows.select("doc_id", "digest", F.zeroifnull(F.octet_length("text")).alias("bytes")))
     sets = _distinct_sets(rows, copies, width, threshold)
-    described = copies.join(sets.select("digest", F.col("doc_id").alias("root"), "size"), "digest")
-    equal = described.where("size > 0").select("doc_id", "root")
-    grouped = with_components(described, "doc_id", _components(sets.where("linkable"), equal, threshold, block_sets))
+    roots = sets.select("digest", F.col("doc_id").alias("root"), "size")
+    # Copies stay out of the graph and follow their root. Only an id with several texts has to tie those together.
+    several = copies.groupBy("doc_id").agg(varies(F.xxhash64("digest")).alias("several")).where("several")
+    ties = join_totals(copies, several, "doc_id").join(roots, "digest").where("size > 0").select("doc_id", "root")
+    components = _components(sets.where("linkable"), ties, threshold, block_sets)
+    node = F.expr("IF(size > 0 AND doc_id IS NOT NULL, root, doc_id)")
+    grouped = with_components(copies.join(roots, "digest").withColumn("node", node), "node", components)
     return grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
