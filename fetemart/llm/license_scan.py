@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetemart.llm.license_templates import OTHER_NAMES, OTHER_PASSAGES, notices, templates
-from fetemart.llm.tables import stored
+from fetemart.llm.tables import drawn, stored
 from fetemart.operators.frames import computed_once, constant_rows, constants
 
 UNKNOWN = "unknown"
@@ -96,8 +96,9 @@ def _variants(spark: SparkSession, wordings: Sequence[tuple[str, str]], classes:
 
 def _ordinary_paragraphs(documents: DataFrame, most: int, template_pairs: list[list[str]]) -> DataFrame:
     """Paragraphs of the corpus, drawn by hash, that are nothing like any template."""
-    drawn = _paragraphs(documents).select(F.xxhash64("doc_id", "paragraph", "text").alias("draw"), "text")
-    worded = stored(drawn.orderBy("draw").limit(most)).select("draw", _words("text").alias("words"))
+    paragraphs = _paragraphs(documents).select(F.xxhash64("doc_id", "paragraph", "text").alias("draw"), "text")
+    chosen = drawn(paragraphs, ["draw"], most, documents.count())
+    worded = stored(chosen).select("draw", _words("text").alias("words"))
     known = _literal(sorted({pair for pairs in template_pairs for pair in pairs}), "array<string>")
     paired = computed_once(worded.withColumn("pairs", F.array_intersect(_pairs(F.col("words")), known)))
     alike = _resemblance(F.col("pairs"), _literal(template_pairs, "array<array<string>>"))
@@ -150,7 +151,8 @@ def license_paragraphs(documents: DataFrame, model: LicenseModel, least_resembla
 
     Returns ``doc_id``, ``paragraph`` (from 0), its ``text``, ``family``, ``probability``, ``resemblance``
     (the largest share that it has of the word pairs of one of the family's templates) and whether that
-    is enough to be ``confirmed``. A tie goes to the unknown class, then to the family listed first.
+    is enough to be ``confirmed``. A paragraph has one family; a tie goes to the unknown class, then to
+    the family listed first.
     """
     worded = _paragraphs(documents).withColumn("words", _words("text"))
     scored = _probabilities(model.with_logits(worded), model.temperature, model.unknown_shift)

@@ -73,6 +73,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def drawn(rows: DataFrame, by: Sequence[str], most: int, at_least: int) -> DataFrame:
+    """The ``most`` rows with the lowest hashes of some columns, out of ``at_least`` so many.
+
+    Hashes too high to have a chance go first. Otherwise every task would send that many rows to one place.
+    """
+    lot = F.pmod(F.xxhash64(*by), 2**53) / 2**53
+    return rows.where(lot * at_least < 2 * most + 50).orderBy(lot, *by).limit(most)
+
+
 def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that carry texts to rows that carry a few numbers. The texts stream past and are never sorted."""
     return wide.join(narrow.hint("shuffle_hash"), on, how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import bounds_of, from_cells, row_sets, row_sums, scramble, sorted_rows, to_cells
 from fetemart.llm.factorization_machine import FactorizationMachine, fit_machine
-from fetemart.llm.tables import id_and_text, per_text, stored
+from fetemart.llm.tables import drawn, id_and_text, per_text, stored
 from fetemart.llm.words import hash_strings, plain_words
 
 # The beginnings of a word are terms too, so that its inflections and compounds share evidence.
@@ -101,9 +101,9 @@ def train_toxicity_model(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     labelled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = id_and_text(documents)
-    present = labelled.join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    one_each = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    present = stored(labelled.join(texts.select("doc_id").distinct(), "doc_id"))
+    chosen = drawn(present, ["doc_id"], max_examples, present.count())
+    one_each = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     examples = stored(one_each.select("text", "toxic").distinct())
 
     vocabulary = _telling_terms(examples, max_terms)

@@ -2,13 +2,14 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import squeeze, text_slices, unsqueeze
 from fetemart.llm.components import connected_components, smallest_reachable
-from fetemart.llm.tables import join_totals, stored
+from fetemart.llm.tables import drawn, join_totals, stored
 from fetemart.llm.words import split_words
 from tests.llm.support import components, physical_plan
 
@@ -56,6 +57,12 @@ def test_a_hot_key_is_split_when_it_meets_its_totals(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("count", [3, 100_000])
+def test_the_rows_with_the_lowest_hashes_are_drawn(spark, count):
+    rows = spark.range(count)
+    assert drawn(rows, ["id"], 40, count).collect() == rows.orderBy(F.pmod(F.xxhash64("id"), 2**53)).take(40)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
