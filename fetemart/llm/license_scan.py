@@ -138,7 +138,7 @@ def train_license_model(documents: DataFrame, max_paragraphs: int = 2000, penalt
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     learner = LogisticRegression(family="multinomial", regParam=penalty, elasticNetParam=0.5, standardization=False)
-    fitted = learner.setTol(1e-4).fit(vectorizer.transform(examples.where(~held_out)))
+    fitted = learner.setTol(1e-4).setMaxIter(2**31 - 1).fit(vectorizer.transform(examples.where(~held_out)))
     by_term = zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist())
     # A constant map is searched from its start, and short terms are the common ones.
     weights = {term: row for term, row in sorted(by_term, key=lambda each: len(each[0])) if any(row)}
