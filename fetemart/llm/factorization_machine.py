@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fetemart.llm.arrays import row_of, row_sums, take_rows
+from fetemart.llm.arrays import bounds_of, row_of, row_sums, take_rows
 
 BATCH_ROWS = 512
 LEARNING_RATE = 0.5
@@ -15,8 +15,8 @@ INITIAL_SPREAD = 0.05
 DROPOUT = 0.25
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
 
 
 @dataclass(frozen=True)
@@ -29,25 +29,30 @@ class FactorizationMachine:
 
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of a ragged array of distinct feature numbers."""
+        return self.evaluate(features, bounds)[0]
+
+    def evaluate(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability, and the sum of its factors."""
         # The sum over all pairs is half of the squared sum, less each feature's product with itself.
-        alone = self.weights - 0.5 * np.square(self.factors).sum(axis=1)
-        together = row_sums(self.factors[features], bounds)
-        return _sigmoid(self.bias + row_sums(alone[features], bounds) + 0.5 * np.square(together).sum(axis=1))
+        alone = self.weights - 0.5 * _squared_lengths(self.factors)
+        together = row_sums(self.factors.take(features, axis=0), bounds)
+        logits = self.bias + row_sums(alone[features], bounds) + 0.5 * _squared_lengths(together)
+        return 0.5 + 0.5 * np.tanh(0.5 * logits), together
 
 
 class _ShrinkingAdagrad:
     """Adagrad with one step size per row, and a group lasso that sets rows of little use to zero."""
 
     def __init__(self, values: np.ndarray, rate: float, penalty: float):
-        self.values = values.astype(np.float32)
-        self._squares = np.full((len(values), 1), 1e-4, np.float32)
+        self.values = values
+        self._squares = np.full((len(values), 1), 1e-4)
         self._rate, self._penalty = rate, penalty
 
     def step(self, gradient: np.ndarray) -> None:
-        self._squares += np.square(gradient).sum(axis=1, keepdims=True)
+        self._squares += _squared_lengths(gradient)[:, None]
         size = self._rate / np.sqrt(self._squares)
         self.values -= size * gradient
-        norms = np.linalg.norm(self.values, axis=1, keepdims=True)
+        norms = np.sqrt(_squared_lengths(self.values))[:, None]
         self.values *= np.maximum(1 - size * self._penalty / np.maximum(norms, 1e-12), 0)
 
 
@@ -66,18 +71,20 @@ def fit_machine(
     weights = _ShrinkingAdagrad(np.zeros((width, 1)), LEARNING_RATE, penalty / len(labels))
     start = random.normal(0, INITIAL_SPREAD, (width, rank))
     factors = _ShrinkingAdagrad(start, FACTOR_LEARNING_RATE, penalty / len(labels))
+
+    def machine(scale: float) -> FactorizationMachine:
+        return FactorizationMachine(bias.values.item(), scale * weights.values[:, 0], scale * factors.values)
+
     for _ in range(steps):
         rows = random.choice(len(labels), min(BATCH_ROWS, len(labels)), replace=False)
         chosen, chosen_bounds = take_rows(features, bounds, rows)
-        present = np.zeros((len(rows), width), np.float32)
-        present[row_of(chosen_bounds), chosen] = random.random(len(chosen)) >= DROPOUT
-        together = present @ factors.values
-        alone = weights.values - 0.5 * np.square(factors.values).sum(axis=1, keepdims=True)
-        logits = bias.values + present @ alone + 0.5 * np.square(together).sum(axis=1, keepdims=True)
-        errors = (_sigmoid(logits) - labels[rows, None].astype(np.float32)) / len(rows)
-        by_feature = present.T @ errors
-        factors.step(present.T @ (errors * together) - by_feature * factors.values)
-        weights.step(by_feature)
-        bias.step(errors.sum(keepdims=True))
-    shown = np.float64(1 - DROPOUT)
-    return FactorizationMachine(bias.values.item(), shown * weights.values[:, 0], shown * factors.values)
+        shown = random.random(len(chosen)) >= DROPOUT
+        chosen, chosen_bounds = chosen[shown], bounds_of(row_sums(shown, chosen_bounds))
+        predicted, together = machine(scale=1).evaluate(chosen, chosen_bounds)
+        errors = (predicted - labels[rows]) / len(rows)
+        owners = row_of(chosen_bounds)
+        sums = np.column_stack([np.bincount(chosen, each[owners], width) for each in (errors, *errors * together.T)])
+        factors.step(sums[:, 1:] - sums[:, :1] * factors.values)
+        weights.step(sums[:, :1])
+        bias.step(np.full((1, 1), errors.sum()))
+    return machine(scale=1 - DROPOUT)

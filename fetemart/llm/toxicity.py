@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetemart.llm.arrays import bounds_of, from_cells, row_sets, row_sums, scramble, sorted_rows, to_cells
+from fetemart.llm.arrays import bounds_of, from_cells, row_sets, row_sums, sorted_rows, to_cells
 from fetemart.llm.factorization_machine import FactorizationMachine, fit_machine
 from fetemart.llm.tables import drawn, id_and_text, per_text, stored
 from fetemart.llm.words import hash_strings, plain_words
@@ -21,6 +21,9 @@ from fetemart.llm.words import hash_strings, plain_words
 # The beginnings of a word are terms too, so that its inflections and compounds share evidence.
 STEM_LENGTHS = (3, 5, 7)
 
+# Every term is hashed to so many bits, which bounds the model whatever the vocabulary.
+HASH_BITS = 24
+
 # The likelihood-ratio statistic of a term that goes with the label at the 1% level.
 SIGNIFICANT = 6.63
 
@@ -34,8 +37,10 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stems = pc.utf8_slice_codeunits(spellings, 0, length).dictionary_encode()
         by_word.append((hash_strings(stems.dictionary) + np.uint64(length))[stems.indices.to_numpy()])
     bounds = words.bounds * len(by_word)
-    terms, first = sorted_rows(np.stack(by_word, axis=1).take(words.codes, axis=0).ravel(), bounds)
-    return row_sets(np.where(first, terms, scramble(terms)).view(np.int64), bounds)
+    # The lowest bit tells a repeat from a first use.
+    hashes = (np.stack(by_word, axis=1) << 1).astype(np.int32) & (2**HASH_BITS - 1)
+    terms, first = sorted_rows(hashes.take(words.codes, axis=0).ravel(), bounds)
+    return row_sets(terms + ~first, bounds)
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
@@ -69,31 +74,29 @@ def _log_likelihood(toxic: Column, rows: Column) -> Column:
     return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0.0) for part in (toxic, rows - toxic))
 
 
-def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The terms that go most clearly with either label."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """All terms that go significantly with either label."""
     all_rows, all_toxic = map(F.lit, examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first())
-    terms = examples.select("toxic", F.explode_outer(per_text(_term_lists, "array<long>")).alias("term"))
+    terms = examples.select("toxic", F.explode_outer(per_text(_term_lists, "array<int>")).alias("term"))
     rows, toxic = F.count("*"), F.sum("toxic")
     apart = _log_likelihood(toxic, rows) + _log_likelihood(all_toxic - toxic, all_rows - rows)
     tested = terms.dropna().groupBy("term").agg((2 * (apart - _log_likelihood(all_toxic, all_rows))).alias("ratio"))
-    best = tested.where(F.col("ratio") >= SIGNIFICANT).orderBy(F.desc("ratio"), "term").limit(most)
-    return np.array([row.term for row in best.collect()], np.int64)
+    return np.sort(tested.where(F.col("ratio") >= SIGNIFICANT).toArrow()["term"].to_numpy())
 
 
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 4096,
     rank: int = 8,
     steps: int = 1000,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Fit the model to the documents for which ``labels`` (``doc_id``, ``toxic``) says 0 or 1.
 
-    It learns from at most ``max_examples`` documents, drawn by a hash of the id, and has parameters
-    for their ``max_terms`` most telling terms, with ``rank`` factors each. The two bounds also bound
-    what the application holds while it fits. The result does not depend on the partitioning.
+    It learns from at most ``max_examples`` documents, drawn by a hash of the id, in ``steps``
+    gradient steps. Every term that goes with a label among them gets a weight and ``rank`` factors;
+    those of all others are zero. The result does not depend on the partitioning.
 
     Null ids and other labels are ignored, and a document labelled both ways is toxic. Equal texts
     count once, and of several texts under one id the smallest counts. Without examples all scores are 0.
@@ -106,7 +109,7 @@ def train_toxicity_model(
     one_each = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     examples = stored(one_each.select("text", "toxic").distinct())
 
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = _telling_terms(examples)
     encoded = examples.select(per_text(partial(_feature_cells, vocabulary), "binary").alias("features"), "toxic")
     table = encoded.toArrow().sort_by([("features", "ascending"), ("toxic", "ascending")])
     features, bounds = from_cells(table["features"], np.int32)
