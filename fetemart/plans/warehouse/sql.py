@@ -115,7 +115,7 @@ venue AS (
     {last_per("id_event")})
 SELECT 'reservation' AS grain, {_STAR_KEYS},
        (SELECT min(location_sk) FROM venue JOIN location ON code = {_POSTAL_CODE}
-        WHERE venue.id_event = resolved.id_event) AS location_sk,
+        WHERE venue.id_event = resolved.id_event AND event_sk IS NOT NULL) AS location_sk,
        {_SEASON_OF_EVENT} AS season_sk, event_date_fk, reservation_date_fk,
        if(visitors IS NULL, NULL, event_date_fk) AS visitor_date_fk,
        if(marketing_spend IS NULL, NULL, reservation_date_fk // 100 * 100 + 1) AS marketing_spend_date_fk,

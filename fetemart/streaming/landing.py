@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fetemart.session import concurrently
 from fetemart.sources.schemas import Sheet
-from fetemart.sources.scratch import cached
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
 from fetemart.sources.store import Store
 
@@ -54,16 +53,9 @@ def each_batch(rows: DataFrame, store: Store, name: str, apply: Callable[[DataFr
     same number, so ``apply`` has to tolerate that. State grows with the keys, so it is kept in
     RocksDB, off the heap, unless the session names a provider of its own.
     """
-    for name, value in _STATE_SETTINGS.items():
-        rows.sparkSession.conf.set(name, rows.sparkSession.conf.get(name, value))
-
-    def apply_to_whole_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Spark advances the state only as its output is consumed, which a repeated batch might not do.
-            batch.count()
-            apply(batch, batch_id)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_to_whole_batch)
+    for setting, value in _STATE_SETTINGS.items():
+        rows.sparkSession.conf.set(setting, rows.sparkSession.conf.get(setting, value))
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", f"{store.root}/_progress/{name}")
 
 

@@ -18,6 +18,13 @@ def batch_label(batch_id: int) -> str:
     return f"batch{batch_id}"
 
 
+def _is_repeat(table: Table, rows: DataFrame, batch_id: int) -> bool:
+    """Whether the batch has written here before. Its rows are then read anyway, as only that advances the state."""
+    if repeated := table.is_at(batch_label(batch_id)):
+        rows.write.format("noop").mode("append").save()
+    return repeated
+
+
 def append_once(
     table: Table, rows: DataFrame, batch_id: int, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> None:
@@ -27,7 +34,7 @@ def append_once(
     over a stream's life, a batch bears the cost of rewriting about twice its own rows.
     """
     label = batch_label(batch_id)
-    if table.is_at(label):
+    if _is_repeat(table, rows, batch_id):
         return
     if table.write_count() >= max(WRITES_BEFORE_COMPACTION, table.version() / 2):
         table.replace(compact(table.read().unionByName(rows)), label)
@@ -77,7 +84,7 @@ class RunningTotals:
 
     def apply(self, takeovers: DataFrame, batch_id: int) -> None:
         """Take in a batch of ``takeovers``, unless it has been taken in already."""
-        if self.totals.is_at(batch_label(batch_id)):
+        if _is_repeat(self.totals, takeovers, batch_id):
             return
         signed = (F.col(side).withField(self.counter, F.lit(sign)) for side, sign in (("now", 1), ("was", -1)))
         parts = where_present(takeovers.select(F.inline(F.array(*signed))), self.counter, *self.groups)

@@ -37,7 +37,8 @@ def test_result(result, exports, name, folder):
     assert rows.schema.types == result(JOBS[name]).schema.types
     assert rows.num_rows or folder == "empty"
     if name in SHAPES:
-        columns = [f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(rows.schema)]
+        fields = from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
+        columns = [f"{field.name} {field.dataType.simpleString()}" for field in fields]
         assert columns == SHAPES[name]["columns"].replace("\n", " ").split(", ")
         if key := SHAPES[name].get("key"):
             assert rows.group_by(key.split(", ")).aggregate([]).num_rows == rows.num_rows

@@ -126,10 +126,19 @@ def test_a_small_batch_reads_no_history_and_keeps_its_state_off_the_heap(
 
     read, opened = Table.read, set()
     monkeypatch.setattr(Table, "read", lambda table: opened.add(table.path.rpartition("/")[2]) or read(table))
-    landing.deliver(streamed[0], sheets.raw(streamed[0]).limit(3).withColumn("row_no", F.col("row_no") + 10**15))
+    landing.deliver(streamed[-1], sheets.raw(streamed[-1]).limit(3).withColumn("row_no", F.col("row_no") + 10**15))
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     (state,) = query.recentProgress[0].stateOperators
     assert state.numRowsUpdated <= 3 < state.numRowsTotal
     assert state.customMetrics["rocksdbGetCount"] < 20
     assert opened <= {bookings.DAILY_DEMAND, bookings.ALERTS, "provider_months", "dim_beneficiary_live_size"}
+
+
+def test_two_streams_share_a_store(spark, exports, tmp_path):
+    sheets, landing = Sheets.exported(spark, exports["awkward"]), Landing(spark, f"{tmp_path}/landing")
+    store = Store(spark, f"{tmp_path}/store")
+    for (sheet,), stream, stored, expected in (STREAMS["quality"], STREAMS["staging"]):
+        landing.deliver(sheet, sheets.raw(sheet))
+        catch_up(stream(sheets)(landing, store))
+        assert_same_rows(stored(store), query_duckdb(duckdb_over(exports["awkward"]), expected))
