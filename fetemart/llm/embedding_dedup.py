@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import run_starts
 from fetemart.llm.components import connected_components, smallest_reachable, with_components
-from fetemart.llm.tables import stored
+from fetemart.llm.tables import map_batches, stored
 
 # The dimensions that order the vectors and bound their blocks, and those of a tile's first step.
 BOX_DIMENSIONS = 8
@@ -59,7 +59,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
-    parts = vectors.select("vector").where(F.size("vector") == width).mapInArrow(moments, "cell long, part double")
+    parts = map_batches(vectors.select("vector").where(F.size("vector") == width), moments, "cell long, part double")
     cells, totals = parts.groupBy("cell").sum("part").toArrow().columns
     sums = np.zeros((width + 1, width + 1))
     sums.flat[cells.to_numpy()] = totals.to_numpy()
@@ -185,9 +185,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, block
     axes, reach = principal_axes(distinct), math.sqrt(2 - 2 * (threshold - MARGIN))
     cell = F.arrow_udf(lambda vectors: _grid_cells(axes, reach, vectors), "long")("vector")
     ordered = distinct.withColumn("cell", cell).orderBy("kind", "cell", "first_id")
-    blocks = ordered.mapInArrow(partial(_cut_blocks, axes, block_rows), _BLOCKS)
+    blocks = map_batches(ordered, partial(_cut_blocks, axes, block_rows), _BLOCKS)
     tiles = _tiles(stored(blocks.withColumn("block", F.monotonically_increasing_id())), reach)
-    found = stored(tiles.mapInArrow(partial(_compare_tiles, threshold), "first_id long, root long, links long"))
+    found = stored(map_batches(tiles, partial(_compare_tiles, threshold), "first_id long, root long, links long"))
 
     digest = F.array(F.xxhash64("kind", "vector"), F.xxhash64("vector", "kind")).alias("digest")
     components = connected_components(found.select("first_id", "root"))

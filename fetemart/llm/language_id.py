@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import bounds_of, extend_hash, from_cells, row_of, row_sums, scramble, sliced
-from fetemart.llm.tables import join_totals, per_text, stored, valid_text
+from fetemart.llm.tables import join_totals, map_batches, per_text, stored, valid_text
 from fetemart.llm.words import LETTERS, plain_words
 
 UNDETERMINED = "und"
@@ -110,7 +110,7 @@ def train_language_filters(
     and no filter takes more than ``1 / least_rate`` entries. Each has ``2 ** slot_bits`` bits.
     """
     labelled = examples.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna(subset="lang")
-    counted = labelled.mapInArrow(_count_ngrams, "gram long, uses long, lang string")
+    counted = map_batches(labelled, _count_ngrams, "gram long, uses long, lang string")
     counts = stored(counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
     keyed = counts.withColumn("lang_key", F.xxhash64("lang"))
     totals = keyed.groupBy("lang_key").agg(F.sum("uses").alias("total"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.llm.arrays import bounds_of, extend_hash, row_of, row_sums, run_starts, sliced, squeeze, unsqueeze
-from fetemart.llm.tables import stored, valid_text
+from fetemart.llm.tables import map_batches, stored, valid_text
 from fetemart.llm.words import hash_strings, words_and_marks
 
 # A bucket owns the n-grams of about this many tokens, and there are at least so many buckets.
@@ -156,13 +156,13 @@ def cross_entropy_difference(
     """
     target = F.coalesce(in_target, F.lit(False)).alias("target")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), target, valid_text().alias("text"))
-    encoded = rows.mapInArrow(partial(_encode, shard_bytes), _SHARDS)
+    encoded = map_batches(rows, partial(_encode, shard_bytes), _SHARDS)
     shards = stored(encoded.withColumn("shard", F.monotonically_increasing_id()))
 
     sizes = shards.select(F.inline("documents")).selectExpr("sum(IF(target, tokens, 0))", "sum(tokens)").fillna(0)
     models = _Models(order, smoothing, shards.select(F.explode("words")).distinct().count(), *sizes.first())
     buckets = max(LEAST_BUCKETS, models.all_tokens // BUCKET_TOKENS)
-    requests = shards.mapInArrow(partial(_count, order, buckets), _REQUESTS)
+    requests = map_batches(shards, partial(_count, order, buckets), _REQUESTS)
     answers = requests.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
     met = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
     return met.applyInArrow(lambda row, totals: models.score(row, totals), _SCORES)
