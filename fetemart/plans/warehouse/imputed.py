@@ -16,7 +16,8 @@ def warehouse_imputed_load(spark: SparkSession, source_dir: str, output_dir: str
     """Complete the sheets by the imputation policy, then load all dimensions and the main fact from them.
 
     Returns the stored fact's prices and budgets, whether each is an estimate, and the service's title
-    and provider's email as stored. A rerun on the same exports writes nothing.
+    and provider's email as stored. A rerun on the same exports writes nothing. Analyse this warehouse
+    with ``refresh_analytics``: a job that is given the exports too would reload it without the estimates.
     """
     given, warehouse = Sheets.exported(spark, source_dir), Store(spark, output_dir)
     completed = completed_sheets(given, warehouse, label=given.fingerprint())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fetemart.cli import main
 from fetemart.models.text_classifier import TextClassifier
-from fetemart.plans.warehouse import dimension_jobs, dimensions, fact_merge, facts, sql
+from fetemart.plans.warehouse import dimension_jobs, dimensions, fact_jobs, fact_merge, facts, sql
 from fetemart.plans.warehouse.full_run import load_warehouse, star_constraint_audit, warehouse_load
 from fetemart.plans.warehouse.imputed import warehouse_imputed_load
 from fetemart.plans.warehouse.integrity import IntegrityError, enforce_constraints
@@ -148,3 +148,14 @@ def test_estimates_reach_the_fact_and_a_rerun_writes_nothing(spark, tmp_path):
     written = stored_files(output)
     assert sorted(warehouse_imputed_load(spark, source, str(output)).collect()) == loaded
     assert stored_files(output) == written
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
+def test_imputation_changes_nothing_in_the_fact_but_its_gaps(result, folder):
+    plain = result(fact_jobs.fact_incremental_merge, folder).to_pandas().query("change != 'deleted'")
+    rows = result(warehouse_imputed_load, folder).to_pandas().merge(plain, "outer", facts.GRAIN, suffixes=("", "_was"))
+    assert (rows.final_price == rows.final_price_was).all()
+    for measure in ("price", "budget"):
+        was, imputed = rows[f"{measure}_was"], rows[f"{measure}_imputed"]
+        assert imputed.any() and (was[imputed] == 0).all()
+        assert ((rows[measure] != was) == imputed).all()
