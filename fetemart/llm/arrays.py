@@ -129,7 +129,11 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> list[slice]:
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into ``text_slices`` of one column."""
+    """The rows in order, regrouped into ``text_slices`` of one column, however large or small the batches are."""
+    pending = []
     for batch in batches:
-        for rows in text_slices(batch[column], most_bytes):
-            yield batch[rows]
+        joined = pa.concat_batches([*pending, batch]) if pending else batch
+        pending = [joined[rows] for rows in text_slices(joined[column], most_bytes)]
+        while len(pending) > 1:
+            yield pending.pop(0)
+    yield from pending

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import varies
-from fetemart.llm.arrays import from_cells, row_sets, sliced, to_cells
+from fetemart.llm.arrays import SLICE_BYTES, from_cells, row_sets, sliced, to_cells
 from fetemart.llm.components import connected_components, with_components
 from fetemart.llm.parity_sketch import Threshold, link_sets, segment_signatures
 from fetemart.llm.shingle_census import shingle_census
@@ -63,7 +63,7 @@ def _distinct_sets(rows: DataFrame, copies: DataFrame, width: int, threshold: Th
 
 
 def _segments(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "shingles"):
+    for batch in sliced(batches, "shingles", SLICE_BYTES // 8):
         shingles, bounds = from_cells(batch["shingles"], np.uint64)
         sketches, signatures = [], []
         for row, members in zip(batch.drop_columns("shingles").to_pylist(), np.split(shingles, bounds[1:-1])):

@@ -3,20 +3,16 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetemart.llm.arrays import text_slices
+from fetemart.llm.arrays import SLICE_BYTES, text_slices
 from fetemart.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_WHILE_STORING = {
-    # Nothing will be recomputed from the shuffles before a stored table, so their files can go at once.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch on its way to Python is copied several times outside the heap, and tasks work on less than this anyway.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
-}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Some intermediate rows hold megabytes. Small row groups, measured after every row, bound readers and writers.
 _PARQUET_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -38,11 +34,21 @@ def _release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 2 MB at a time. A batch has several copies off the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow``, with a worker that shrinks again when its task is done."""
+    """``mapInArrow``, with small batches and a worker that shrinks again."""
+    _use_small_batches(rows.sparkSession)
 
     def apply(batches: Batches) -> Batches:
-        yield from function(batches)
+        for result in function(batches):
+            yield result
+            if result.nbytes > SLICE_BYTES / 4:
+                _release_memory()
         _release_memory()
 
     return rows.mapInArrow(apply, schema)
@@ -50,6 +56,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A function of many texts, with one result for each, applied to ``text`` in slices of bounded size."""
+    _use_small_batches(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         results = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
@@ -60,16 +67,18 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the cluster's shared folder, and continue from the written files."""
+    """Compute the rows once, into the cluster's shared folder, and continue from the written files.
+
+    Nothing will be recomputed from the shuffles that led there, so Spark is told to release their
+    files at once instead of at some later garbage collection.
+    """
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark), {name: spark.conf.get(name) for name in _WHILE_STORING}
+    folder, before = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        for name, value in _WHILE_STORING.items():
-            spark.conf.set(name, value)
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

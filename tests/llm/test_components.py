@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fetemart.llm.arrays import squeeze, text_slices, unsqueeze
+from fetemart.llm.arrays import sliced, squeeze, text_slices, unsqueeze
 from fetemart.llm.components import connected_components, smallest_reachable
-from fetemart.llm.tables import drawn, join_totals, stored
+from fetemart.llm.tables import drawn, join_totals, map_batches, stored
 from fetemart.llm.words import split_words
 from tests.llm.support import components, physical_plan
 
@@ -46,6 +46,15 @@ def test_words_of_any_slices_are_those_of_the_texts(texts):
     assert found == [(text or "").encode().split() for text in texts]
 
 
+@given(st.lists(st.none() | st.text("ab")), st.integers(1, 9))
+@settings(database=None, deadline=None)
+def test_slices_hold_all_rows_in_order_whatever_the_batches(texts, batch_rows):
+    batches = pa.table({"text": pa.array(texts, pa.string())}).to_batches(batch_rows)
+    slices = [batch["text"].to_pylist() for batch in sliced(batches, "text", most_bytes=10)]
+    assert [text for rows in slices for text in rows] == texts
+    assert all(rows and sum(len(text or "") for text in rows[:-1]) < 10 for rows in slices)
+
+
 def test_a_hot_key_is_split_when_it_meets_its_totals(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -63,11 +72,11 @@ def test_the_rows_with_the_lowest_hashes_are_drawn(spark, count):
     assert drawn(rows, ["id"], 40, count).collect() == rows.orderBy(F.pmod(F.xxhash64("id"), 2**53)).take(40)
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
+def test_intermediate_tables_go_to_the_shared_folder_and_leave_own_settings_alone(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "77m")
-    files = stored(session.range(5)).inputFiles()
+    files = stored(map_batches(session.range(5), iter, "id long")).inputFiles()
     assert files and all(str(tmp_path) in name for name in files)
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "77m"
