@@ -49,7 +49,8 @@ def _tokenizes_word_by_word(settings: dict) -> bool:
     """Whether no token of this tokenizer can reach across ``_word_bounds``."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
-        splitter.get("type") == "ByteLevel"
+        settings["model"].get("type", "BPE") == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
@@ -65,6 +66,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
+        if word_by_word:
+            # The model's own cache would never be hit, and it outlives the model in a reused worker.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

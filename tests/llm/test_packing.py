@@ -65,6 +65,7 @@ def test_forgetting_words_changes_no_id(tokenizer, encoder, monkeypatch):
 
 def test_other_tokenizers_get_whole_texts(spark):
     path, rows = tokenizer_file("word_bpe_49k.json"), [(1, "Two  Words,\nor three."), (2, None)]
+    assert tokens._tokenizes_word_by_word(json.loads(Path(tokenizer_file(TOKENIZER)).read_text()))
     assert not tokens._tokenizes_word_by_word(json.loads(Path(path).read_text()))
     pieces = token_pieces(documents(spark, rows), path, capacity=4, end_id=0)
     assert sorted(pieces.collect()) == list(expected_pieces(Tokenizer.from_file(path), rows, 4))
