@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetemart.llm.tables import stored
+from fetemart.operators.frames import computed_once
 
 # An increasing id has the partition number above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
@@ -73,7 +74,8 @@ def with_hilbert_index(rows: DataFrame, coordinates: Sequence[Column], bits: int
     if not 0 < len(coordinates) * bits <= 63:
         raise ValueError("The curve needs at least one dimension, and at most 63 bits in all.")
     axes = [f"x{number}" for number in range(len(coordinates))]
-    points = rows.select(F.struct("*"), *(each.cast("long") for each in coordinates)).toDF("row", *axes)
+    # Catalyst would copy constant coordinates through all the steps, tripling the expression at each.
+    points = computed_once(rows.select(F.struct("*"), *(each.cast("long") for each in coordinates)).toDF("row", *axes))
 
     def step(points: DataFrame, changes: dict[str, str]) -> DataFrame:
         return points.selectExpr("row", *(f"{changes.get(axis, axis)} AS {axis}" for axis in axes))
