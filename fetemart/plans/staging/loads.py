@@ -24,12 +24,12 @@ def stage_sheet(sheets: Sheets, sheet: Sheet, store: Store) -> DataFrame:
     A sheet that is exported whole replaces its table. An appended sheet adds the rows that are not
     stored yet, with the number of the load in ``load_run``.
     """
-    table = store.table(sheet.name)
+    table, label = store.table(sheet.name), sheets.fingerprint([sheet])
     if not sheet.appended:
-        return table.replace(sheets.raw(sheet), sheets.fingerprint())
+        return table.replace(sheets.raw(sheet), label)
     earlier_loads = table.write_count()
     new_rows = unseen_rows(sheets.raw(sheet), table.read() if earlier_loads else None)
-    table.append(new_rows.withColumn("load_run", F.lit(earlier_loads + 1)), sheets.fingerprint())
+    table.append(new_rows.withColumn("load_run", F.lit(earlier_loads + 1)), label)
     return table.read()
 
 

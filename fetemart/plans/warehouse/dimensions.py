@@ -128,26 +128,39 @@ def _locations(sheets: Sheets) -> DataFrame:
     return _as_last_corrected(sheets, schemas.LOCATION, "venue", "city", "address", "country")
 
 
-DATE = Dimension("dim_date", "date_id", "date_id", _days)
-BENEFICIARY = Dimension("dim_beneficiary", "id_beneficiary", "beneficiary_sk", _beneficiaries, rebuilt=True)
-PROVIDER = Dimension("dim_provider", "id_provider", "provider_sk", _providers)
+DATE = Dimension("dim_date", "date_id", "date_id", _days, sources=())
+BENEFICIARY = Dimension(
+    "dim_beneficiary", "id_beneficiary", "beneficiary_sk", _beneficiaries, (schemas.BENEFICIARY,), rebuilt=True
+)
+PROVIDER = Dimension("dim_provider", "id_provider", "provider_sk", _providers, (schemas.PROVIDER,))
 SERVICE = Dimension(
     "dim_service",
     "id_service",
     "service_sk",
     _services,
+    (schemas.SERVICE,),
     complete=_with_titles,
     frozen=("given_title", "title", "title_predicted"),
 )
-CATEGORY = Dimension("dim_category", "id_category", "category_sk", _categories)
-EVENT = Dimension("dim_event", "id_event", "event_sk", _events)
-RESERVATION = Dimension("dim_reservation", "id_reservation", "reservation_sk", _reservations, rebuilt=True)
-EVALUATION = Dimension("dim_evaluation", "id_evaluation", "evaluation_sk", _evaluations, rebuilt=True)
-COMPLAINT = Dimension("dim_complaint", "id_complaint", "complaint_sk", _complaints)
-COMPETITOR = Dimension("dim_competitor", "bk_competitor", "competitor_sk", _competitors)
-REVIEW = Dimension("dim_review", "bk_comment", "review_sk", _reviews)
-SEASON = Dimension("dim_season", "id_season", "season_sk", _seasons)
-LOCATION = Dimension("dim_location", "postal_code", "location_sk", _locations)
+CATEGORY = Dimension(
+    "dim_category",
+    "id_category",
+    "category_sk",
+    _categories,
+    (schemas.CATEGORY, schemas.CATEGORY_BRIDGE, schemas.SUBCATEGORY),
+)
+EVENT = Dimension("dim_event", "id_event", "event_sk", _events, (schemas.EVENT,))
+RESERVATION = Dimension(
+    "dim_reservation", "id_reservation", "reservation_sk", _reservations, (schemas.RESERVATION,), rebuilt=True
+)
+EVALUATION = Dimension(
+    "dim_evaluation", "id_evaluation", "evaluation_sk", _evaluations, (schemas.EVALUATION,), rebuilt=True
+)
+COMPLAINT = Dimension("dim_complaint", "id_complaint", "complaint_sk", _complaints, (schemas.COMPLAINT,))
+COMPETITOR = Dimension("dim_competitor", "bk_competitor", "competitor_sk", _competitors, (schemas.COMPETITOR,))
+REVIEW = Dimension("dim_review", "bk_comment", "review_sk", _reviews, (schemas.REVIEW,))
+SEASON = Dimension("dim_season", "id_season", "season_sk", _seasons, (schemas.SEASON,))
+LOCATION = Dimension("dim_location", "postal_code", "location_sk", _locations, (schemas.LOCATION,))
 
 # The slowest loads come first, so that the quick ones run beside them.
 ALL = (

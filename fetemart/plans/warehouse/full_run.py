@@ -22,10 +22,11 @@ def load_warehouse(
     """Take the exports through staging, dimensions and fact, then enforce the constraints.
 
     Every table remembers which exports it was loaded from. So a restart goes on where the last run
-    stopped, and a rerun on the same exports writes nothing.
+    stopped, a rerun on the same exports writes nothing, and a changed export reloads only the tables
+    that derive from it.
     """
-    label = exports.fingerprint()
-    stale = [sheet for sheet in EXPORTED_SHEETS + WORKBOOK_SHEETS if not warehouse.table(sheet.name).is_at(label)]
+    labels = {sheet: exports.fingerprint([sheet]) for sheet in EXPORTED_SHEETS + WORKBOOK_SHEETS}
+    stale = [sheet for sheet, label in labels.items() if not warehouse.table(sheet.name).is_at(label)]
     stage_sheets(exports, stale, warehouse)
     if stop_after == "staging":
         return

@@ -10,6 +10,7 @@ from fetemart.operators.dedup import FIRST_ROW_NO
 from fetemart.operators.merge import update_matching
 from fetemart.operators.numbering import number_rows
 from fetemart.session import concurrently
+from fetemart.sources.schemas import Sheet
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
 
@@ -20,6 +21,7 @@ class Dimension:
 
     ``members`` gives one row per business key, with its attributes and ``FIRST_ROW_NO``, the order
     in which new members get their keys; or with the surrogate key itself, if that is computed.
+    It reads only the ``sources``, so a change to any other sheet leaves the dimension current.
     ``complete`` takes the members to insert and all members, and may fill the former's gaps with a
     model. A ``rebuilt`` dimension is replaced in full, any other is upserted, in which its ``frozen``
     attributes keep the value they were inserted with.
@@ -29,6 +31,7 @@ class Dimension:
     key: str
     surrogate: str
     members: Callable[[Sheets], DataFrame]
+    sources: Sequence[Sheet]
     complete: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     rebuilt: bool = False
     frozen: Sequence[str] = ()
@@ -58,16 +61,16 @@ def load_dimension(dimension: Dimension, sheets: Sheets, warehouse: Store, keep_
     dimension is numbered afresh instead, unless ``keep_keys`` is set because a stored fact is going
     to be merged rather than reloaded.
     """
-    table = warehouse.table(dimension.name)
+    table, label = warehouse.table(dimension.name), sheets.fingerprint(dimension.sources)
     members = dimension.members(sheets)
     if table.exists() and (keep_keys or not dimension.rebuilt):
-        return table.replace(_upserted(dimension, table.read(), members), sheets.fingerprint())
-    return table.replace(_as_inserted(dimension, members, members, start=1), sheets.fingerprint())
+        return table.replace(_upserted(dimension, table.read(), members), label)
+    return table.replace(_as_inserted(dimension, members, members, start=1), label)
 
 
 def refresh_dimensions(
     dimensions: Sequence[Dimension], sheets: Sheets, warehouse: Store, keep_keys: bool = False
 ) -> None:
-    """Load, side by side, the dimensions whose last load was not from these very sheets."""
-    stale = [each for each in dimensions if not warehouse.table(each.name).is_at(sheets.fingerprint())]
+    """Load, side by side, the dimensions whose source sheets have changed since their last load."""
+    stale = [each for each in dimensions if not warehouse.table(each.name).is_at(sheets.fingerprint(each.sources))]
     concurrently(warehouse.spark, lambda each: load_dimension(each, sheets, warehouse, keep_keys), stale)

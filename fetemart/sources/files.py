@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from fetemart.operators.frames import union_all
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -39,12 +42,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def signature(spark: SparkSession, paths: Sequence[str]) -> int:
-    """A hash of the path, size and modification time of every data file at or below these paths.
+def signatures(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """For each path with data files at or below it, a hash of their paths, sizes and modification times.
 
     Spark lists the files, in parallel if there are many, and opens none of them.
     """
     if not paths:
-        return 0
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+        return {}
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = union_all(
+        reader.load(path).selectExpr(f"{place} AS place", "xxhash64(path, length, modificationTime) AS hash")
+        for place, path in enumerate(paths)
+    )
+    return {paths[place]: combined for place, combined in listing.groupBy("place").agg(F.bit_xor("hash")).collect()}

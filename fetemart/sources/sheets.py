@@ -1,8 +1,10 @@
 """The sheets as DataFrames: raw, typed, or reduced to one row per business key."""
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from fetemart.sources.store import Store
 # Where jobs that load in two steps divide the deliveries unless told otherwise.
 DEFAULT_SPLIT_DAY = date(2025, 1, 1)
 
+_ALL_SHEETS = EXPORTED_SHEETS + SUPPLEMENTARY_SHEETS + WORKBOOK_SHEETS
+
 
 def parse_sheet(raw: DataFrame, sheet: Sheet, keep_raw: str | None = None) -> DataFrame:
     """Read every cell in its format, keeping the raw cells in a struct named ``keep_raw`` if given.
@@ -55,18 +59,24 @@ def _read_export(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
     return spark.read.schema(sheet.schema).parquet(parquet)
 
 
-def _export_fingerprint(spark: SparkSession, folder: str) -> str:
+def _export_signatures(spark: SparkSession, folder: str) -> Counter[str]:
+    """By the name of each export, a number that changes with any of its files."""
     known = {WORKBOOK_NAME, *(sheet.name for sheet in EXPORTED_SHEETS + SUPPLEMENTARY_SHEETS)}
-    exports = [f"{folder}/{name}" for name in files.child_names(spark, folder) if name.partition(".")[0] in known]
-    return f"{files.signature(spark, exports) % 2**64:016x}"
+    exports = {f"{folder}/{name}": name.partition(".")[0] for name in files.child_names(spark, folder)}
+    by_name = Counter()
+    for path, signature in files.signatures(spark, [path for path, name in exports.items() if name in known]).items():
+        by_name[exports[path]] += signature
+    return by_name
 
 
 class Sheets:
-    """One consistent set of sheets. ``fingerprint()`` changes whenever their contents do."""
+    """One consistent set of sheets."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[Sheet], DataFrame], fingerprint: Callable[[], str]):
+    def __init__(
+        self, spark: SparkSession, read: Callable[[Sheet], DataFrame], fingerprint: Callable[[Sequence[Sheet]], str]
+    ):
         self.spark = spark
-        self.fingerprint = cache(fingerprint)
+        self._fingerprint = fingerprint
         self._read = cache(read)
         self._parse = cache(lambda sheet: parse_sheet(self._read(sheet), sheet))
         self._profile = cache(lambda sheet: _profile_links(self._read(sheet), sheet))
@@ -74,7 +84,18 @@ class Sheets:
     @classmethod
     def exported(cls, spark: SparkSession, folder: str) -> "Sheets":
         """The exports in a folder: ``<sheet>.parquet`` or ``<sheet>.csv``, each a file or a folder."""
-        return cls(spark, lambda sheet: _read_export(spark, folder, sheet), lambda: _export_fingerprint(spark, folder))
+        signatures, listing = cache(lambda: _export_signatures(spark, folder)), Lock()
+
+        def fingerprint(chosen: Sequence[Sheet]) -> str:
+            exports = {WORKBOOK_NAME if sheet in WORKBOOK_SHEETS else sheet.name for sheet in chosen}
+            with listing:
+                return f"{sum(signatures()[name] for name in exports) % 2**64:016x}"
+
+        return cls(spark, lambda sheet: _read_export(spark, folder, sheet), fingerprint)
+
+    def fingerprint(self, chosen: Sequence[Sheet] = _ALL_SHEETS) -> str:
+        """A label that changes whenever the contents of one of the chosen sheets do."""
+        return self._fingerprint(chosen)
 
     def as_staged_in(self, store: Store) -> "Sheets":
         """The staging tables that these sheets were loaded into."""
@@ -83,11 +104,14 @@ class Sheets:
         )
 
     def replacing(self, rows: Mapping[Sheet, DataFrame], description: str) -> "Sheets":
-        """These sheets, some of them with other raw rows. The description goes into the fingerprint."""
+        """These sheets, some of them with other raw rows.
+
+        Those may derive from any sheet, so every fingerprint covers all sheets, and the description.
+        """
         return Sheets(
             self.spark,
             lambda sheet: rows[sheet] if sheet in rows else self.raw(sheet),
-            lambda: f"{self.fingerprint()}-{description}",
+            lambda _: f"{self.fingerprint()}-{description}",
         )
 
     def delivered_before(self, day: date) -> "Sheets":
@@ -102,7 +126,7 @@ class Sheets:
         def read(sheet: Sheet) -> DataFrame:
             return self.raw(sheet) if sheet in WORKBOOK_SHEETS else self.raw(sheet).where(wanted)
 
-        return Sheets(self.spark, read, lambda: f"{self.fingerprint()}-{description}")
+        return Sheets(self.spark, read, lambda chosen: f"{self.fingerprint(chosen)}-{description}")
 
     def raw(self, sheet: Sheet) -> DataFrame:
         """All rows, with their cells as text."""

@@ -1,5 +1,6 @@
 """Loading into a warehouse that is not empty: upserts, reruns, restarts and merges."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,15 @@ from fetemart.plans.warehouse.imputed import warehouse_imputed_load
 from fetemart.plans.warehouse.integrity import IntegrityError, enforce_constraints
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
 from fetemart.sources.store import Store
-from tests.support import assert_same_rows, duckdb_over, matched_bookings, query_duckdb, stored_files, write_exports
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    matched_bookings,
+    query_duckdb,
+    sheet_table,
+    stored_files,
+    write_exports,
+)
 
 
 def test_upsert_keeps_keys_and_absent_members_and_continues_the_sequence(spark, tmp_path):
@@ -72,6 +81,34 @@ def test_load_resumes_without_redoing_anything_and_enforces_constraints(spark, e
     assert "dim_provider.id_provider: 2 rows" in str(broken.value) and "fact.provider_sk" in str(broken.value)
 
 
+@pytest.mark.parametrize("dimension", dimensions.ALL, ids=lambda dimension: dimension.name)
+def test_a_dimension_reads_just_its_declared_sources(spark, exports, dimension):
+    given, opened = Sheets.exported(spark, exports["empty"]), set()
+    dimension.members(Sheets(spark, lambda sheet: opened.add(sheet) or given.raw(sheet), given.fingerprint))
+    assert opened == set(dimension.sources)
+
+
+@pytest.mark.parametrize(
+    ("load", "own_tables"),
+    [
+        (load_warehouse, {"stg_evaluation", "constraint_report"}),
+        (fact_merge.merge_fact, {fact_merge.CHANGES_TABLE, fact_merge.RECEIPT_TABLE}),
+    ],
+)
+def test_one_changed_sheet_rewrites_only_the_tables_that_derive_from_it(spark, tmp_path, load, own_tables):
+    rows, output = matched_bookings(days=2), tmp_path / "out"
+    source = write_exports(tmp_path / "in", **rows)
+    load(Sheets.exported(spark, source), Store(spark, str(output)))
+    before = stored_files(output)
+
+    evaluations = [*rows["stg_evaluation"], {"id_evaluation": "9", "id_reservation": "1", "rating": "4"}]
+    pq.write_table(sheet_table("stg_evaluation", evaluations), f"{source}/stg_evaluation.parquet")
+    load(Sheets.exported(spark, source), Store(spark, str(output)))
+    touched = {path.relative_to(output).parts[0] for path, _ in stored_files(output).items() ^ before.items()}
+    assert touched == {"dim_evaluation", "fact", *own_tables}
+    assert dict(Store(spark, str(output)).read("fact").select("id_reservation", "rating").collect()) == {0: 0, 1: 4}
+
+
 def test_merge_keeps_surrogate_keys_and_survives_a_stop(spark, exports, monkeypatch):
     sheets, warehouse = Sheets.exported(spark, exports["awkward"]), Store(spark)
 
