@@ -21,7 +21,7 @@ from fetemart.sources.sheets import Sheets, parse_sheet
 from fetemart.sources.store import Store
 from fetemart.streaming.landing import Landing, backfill, each_batch
 from fetemart.streaming.ledger import Ledger, RunningTotals
-from fetemart.streaming.takeovers import takeovers
+from fetemart.streaming.takeovers import takeovers, totals_of_latest
 
 DAILY_DEMAND = "daily_demand"
 ALERTS = "cancellation_alerts"
@@ -57,36 +57,36 @@ def stream_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill(sheets, [RESERVATION], partial(keep_daily_demand, catalogue=sheets)).read(DAILY_DEMAND)
 
 
+def cancellation_alerts(store: Store) -> Ledger:
+    """The alert table that the stream maintains: the provider months over the cancellation target."""
+    over_target = f"100 * cancelled > {entities.CANCELLATION_TARGET_PERCENT} * reservations"
+    return Ledger(store.table(ALERTS), ["id_provider", "month"], listed_if=over_target)
+
+
 def keep_cancellation_alerts(landing: Landing, store: Store, catalogue: Sheets) -> DataStreamWriter:
-    """Maintain ``ALERTS``: the provider months over the cancellation target, by each reservation's latest row.
+    """Raise and withdraw ``cancellation_alerts`` by each reservation's latest row.
 
     ``catalogue`` gives the services, as of the start of the stream.
     """
+    alerts = cancellation_alerts(store)
     rows = _booked_services(landing, catalogue.last(SERVICE).select("id_service", "id_provider")).select(
         "id_reservation", "row_no", "id_provider", month_start("ds").alias("month"), F.col("cancelled").cast("int")
     )
-    months = RunningTotals(
-        store.table("provider_months"), ("id_provider", "month"), "reservations", {"cancelled": "bigint"}
-    )
-
-    def update(changes: DataFrame, batch_id: int) -> None:
-        cancelled, reservations = F.col("cancelled"), F.col("reservations")
-        months.apply(changes, batch_id)
-        over_target = months.totals.read().where(100 * cancelled > entities.CANCELLATION_TARGET_PERCENT * reservations)
-        store.table(ALERTS).replace(over_target.withColumn("cancellation_rate", cancelled / reservations))
-
-    return each_batch(takeovers(rows, "id_reservation", latest_wins=True), store, ALERTS, update)
+    months = totals_of_latest(rows, "id_reservation", alerts.key, "reservations", ["cancelled"])
+    rated = months.withColumn("cancellation_rate", F.try_divide("cancelled", "reservations"))
+    return each_batch(rated, store, ALERTS, alerts.record)
 
 
 def stream_cancellation_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the reservations into a live list of provider months over the 10% cancellation target."""
     sheets = Sheets.exported(spark, source_dir)
-    return backfill(sheets, [RESERVATION], partial(keep_cancellation_alerts, catalogue=sheets)).read(ALERTS)
+    store = backfill(sheets, [RESERVATION], partial(keep_cancellation_alerts, catalogue=sheets))
+    return cancellation_alerts(store).current()
 
 
 def rated_reservations(store: Store) -> Ledger:
     """The rating fact that the stream maintains."""
-    return Ledger(store.table("reservation_ratings"), "id_reservation")
+    return Ledger(store.table("reservation_ratings"), ["id_reservation"])
 
 
 def keep_reservations_rated(landing: Landing, store: Store) -> DataStreamWriter:

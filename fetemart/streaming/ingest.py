@@ -57,7 +57,7 @@ def stream_reservation_staging(spark: SparkSession, source_dir: str) -> DataFram
 
 def live_beneficiaries(store: Store) -> Ledger:
     """The beneficiary dimension that the stream maintains."""
-    return Ledger(store.table("dim_beneficiary_live"), "id_beneficiary", frozen=["beneficiary_sk"])
+    return Ledger(store.table("dim_beneficiary_live"), ["id_beneficiary"], frozen=["beneficiary_sk"])
 
 
 def keep_beneficiaries_current(landing: Landing, store: Store) -> DataStreamWriter:
@@ -90,7 +90,7 @@ def stream_beneficiary_upsert(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_scores(store: Store) -> Ledger:
     """The quality scores that the stream maintains."""
-    return Ledger(store.table("event_delivery_scores"), "drop_date")
+    return Ledger(store.table("event_delivery_scores"), ["drop_date"])
 
 
 def keep_deliveries_scored(landing: Landing, store: Store) -> DataStreamWriter:

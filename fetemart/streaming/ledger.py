@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fetemart.operators.frames import where_present
 from fetemart.sources.store import Table
+from fetemart.streaming.takeovers import contributions
 
 BATCH = "batch_id"
 WRITES_BEFORE_COMPACTION = 32
@@ -48,11 +49,13 @@ class Ledger:
 
     So a batch writes in proportion to its own size, and reads nothing. At ever longer intervals the
     table is rewritten without the superseded rows. Only a key's first row needs its ``frozen`` columns.
+    A row that fails the SQL condition ``listed_if`` withdraws its key.
     """
 
     table: Table
-    key: str
+    key: Sequence[str]
     frozen: Sequence[str] = ()
+    listed_if: str = "true"
 
     def current(self) -> DataFrame:
         """The current rows."""
@@ -65,8 +68,8 @@ class Ledger:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         kept = [F.max(name).alias(name) for name in self.frozen]
-        latest = [F.max_by(name, BATCH).alias(name) for name in rows.drop(self.key, *self.frozen).columns]
-        return where_present(rows, self.key).groupBy(self.key).agg(*kept, *latest)
+        latest = [F.max_by(name, BATCH).alias(name) for name in rows.drop(*self.key, *self.frozen).columns]
+        return where_present(rows, *self.key).groupBy(*self.key).agg(*kept, *latest).where(self.listed_if)
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,7 @@ class RunningTotals:
 
     The old row's contribution is then taken out and the new one's put in. Rows with a null group
     count nowhere. The totals count their keys in ``counter``; ``measures`` gives the type of each sum.
+    Every batch rewrites the table, so this is for groups whose number does not grow with the rows.
     """
 
     totals: Table
@@ -86,10 +90,7 @@ class RunningTotals:
         """Take in a batch of ``takeovers``, unless it has been taken in already."""
         if _is_repeat(self.totals, takeovers, batch_id):
             return
-        signed = (F.col(side).withField(self.counter, F.lit(sign)) for side, sign in (("now", 1), ("was", -1)))
-        parts = where_present(takeovers.select(F.inline(F.array(*signed))), self.counter, *self.groups)
-        weighted = ((F.col(name) * F.col(self.counter)).alias(name) for name in self.measures)
-        parts = parts.select(*self.groups, self.counter, *weighted)
+        parts = contributions(takeovers, self.groups, self.counter, self.measures)
         if self.totals.exists():
             parts = parts.unionByName(self.totals.read())
         types = {self.counter: "bigint", **self.measures}

@@ -1,19 +1,23 @@
 """Which row of a stream stands for each key, with the state for that in Spark's state store."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fetemart.operators.frames import where_present
+
 # Keys that differ only in so many low bits share one entry of state, and one call into Python.
 BLOCK_BITS = 8
 
 _STATE = "keys array<bigint>, row_nos array<bigint>, contents array<string>"
 
+_CHAINED_STATE_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+
 
-def takeovers(rows: DataFrame, key: str, latest_wins: bool) -> DataFrame:
+def takeovers(rows: DataFrame, key: str, latest_wins: bool, output_mode: str = "update") -> DataFrame:
     """For each integer key whose row changes in a batch: the key, the row ``now``, and the one that it ``was``.
 
     A row takes over by a higher ``row_no`` if ``latest_wins``, else by a lower one, however late it
@@ -46,5 +50,28 @@ def takeovers(rows: DataFrame, key: str, latest_wins: bool) -> DataFrame:
     )
     blocks = packed.mapInPandas(winners, packed.schema).groupBy("block")
     result = f"{key} bigint, now string, was string"
-    changed = blocks.applyInPandasWithState(settle, result, _STATE, "update", GroupStateTimeout.NoTimeout)
+    changed = blocks.applyInPandasWithState(settle, result, _STATE, output_mode, GroupStateTimeout.NoTimeout)
     return changed.select(key, *(F.from_json(side, fields).alias(side) for side in ("now", "was")))
+
+
+def contributions(changes: DataFrame, groups: Sequence[str], counter: str, measures: Iterable[str]) -> DataFrame:
+    """What ``takeovers`` add to sums by group: each new row once, and the row that it displaces minus once.
+
+    ``counter`` names that 1 or -1. Rows with a null group count nowhere.
+    """
+    signed = (F.col(side).withField(counter, F.lit(sign)) for side, sign in (("now", 1), ("was", -1)))
+    parts = where_present(changes.select(F.inline(F.array(*signed))), counter, *groups)
+    return parts.select(*groups, counter, *((F.col(name) * F.col(counter)).alias(name) for name in measures))
+
+
+def totals_of_latest(
+    rows: DataFrame, key: str, groups: Sequence[str], counter: str, measures: Sequence[str]
+) -> DataFrame:
+    """A stream of the groups whose totals over each key's latest row change. An emptied group has totals of 0.
+
+    The totals are in the state store too, so a batch touches only its own groups, however many there are.
+    """
+    # Spark is wary of two stateful steps because a watermark could drop rows between them. There is none here.
+    rows.sparkSession.conf.set(_CHAINED_STATE_CHECK, rows.sparkSession.conf.get(_CHAINED_STATE_CHECK, "false"))
+    parts = contributions(takeovers(rows, key, latest_wins=True, output_mode="append"), groups, counter, measures)
+    return parts.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in (counter, *measures)))

@@ -52,7 +52,7 @@ STREAMS = {
     "alerts": (
         [RESERVATION],
         lambda sheets: partial(bookings.keep_cancellation_alerts, catalogue=sheets),
-        lambda store: store.read(bookings.ALERTS),
+        lambda store: bookings.cancellation_alerts(store).current(),
         sql.STREAM_CANCELLATION_ALERTS_SQL,
     ),
 }
@@ -110,7 +110,19 @@ def test_a_correction_withdraws_an_alert_and_a_stale_row_does_not_revive_it(spar
         rows = sheet_table(RESERVATION.name, [{"row_no": row_no, "status": status, **booking}])
         landing.deliver(RESERVATION, spark.createDataFrame(rows))
         catch_up(bookings.keep_cancellation_alerts(landing, store, catalogue))
-        assert store.read(bookings.ALERTS).count() == alerts
+        assert bookings.cancellation_alerts(store).current().count() == alerts
+
+
+def test_a_reservation_moved_to_another_provider_takes_its_alert_along(spark, tmp_path):
+    services = [{"id_service": number, "id_provider": number} for number in "12"]
+    catalogue = Sheets.exported(spark, write_exports(tmp_path / "in", stg_service=services))
+    landing, store = Landing(spark, f"{tmp_path}/landing"), Store(spark, f"{tmp_path}/store")
+    booking = {"id_reservation": "1", "status": "cancelled", "reservation_date": stamp(EARLY)}
+    for provider in (1, 2):
+        rows = sheet_table(RESERVATION.name, [{"row_no": provider, "id_service": str(provider), **booking}])
+        landing.deliver(RESERVATION, spark.createDataFrame(rows))
+        catch_up(bookings.keep_cancellation_alerts(landing, store, catalogue))
+        assert bookings.cancellation_alerts(store).current().collect() == [(provider, EARLY, 1, 1, 1.0)]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -129,10 +141,12 @@ def test_a_small_batch_reads_no_history_and_keeps_its_state_off_the_heap(
     landing.deliver(streamed[-1], sheets.raw(streamed[-1]).limit(3).withColumn("row_no", F.col("row_no") + 10**15))
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    (state,) = query.recentProgress[0].stateOperators
+    *totals, state = query.recentProgress[0].stateOperators
     assert state.numRowsUpdated <= 3 < state.numRowsTotal
     assert state.customMetrics["rocksdbGetCount"] < 20
-    assert opened <= {bookings.DAILY_DEMAND, bookings.ALERTS, "provider_months", "dim_beneficiary_live_size"}
+    # A row that takes over may leave one group and join another.
+    assert all(each.numRowsUpdated <= 6 < each.numRowsTotal for each in totals)
+    assert opened <= {bookings.DAILY_DEMAND, "dim_beneficiary_live_size"}
 
 
 def test_two_streams_share_a_store(spark, exports, tmp_path):
