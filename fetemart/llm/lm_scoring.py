@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetemart.llm.arrays import bounds_of, extend_hash, row_of, row_sums, run_starts, sliced, squeeze, unsqueeze
+from fetemart.llm.arrays import bounds_of, extend_hash, row_of, row_sums, sliced, squeeze, unsqueeze
+from fetemart.llm.ngram_totals import REQUESTS, Route, answer, totals_from
 from fetemart.llm.tables import map_batches, stored, valid_text
 from fetemart.llm.words import hash_strings, words_and_marks
 
@@ -24,8 +25,6 @@ BUCKET_TOKENS = 1_000_000
 LEAST_BUCKETS = 256
 
 _SHARDS = "documents array<struct<doc_id: long, target: boolean, tokens: long>>, words array<long>, codes binary"
-_REQUESTS = "shard long, bucket long, grams binary, counts binary"
-_ANSWERS = "shard long, bucket long, counts binary"
 _SCORES = "doc_id long, tokens long, target_entropy double, background_entropy double, score double"
 
 
@@ -66,39 +65,13 @@ class _Shard:
         return counts[pairs]
 
 
-def _count(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each shard and bucket, the n-grams, and their counts in the target followed by those in all."""
+def _count(order: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's requests, with the counts of its n-grams in the target and in all documents."""
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
         shard = _Shard(row, order)
         of_target = shard.places[:, np.repeat(shard.in_target, shard.lengths)]
         counts = np.stack([np.bincount(each.ravel(), minlength=len(shard.grams)) for each in (of_target, shard.places)])
-        owners = ((shard.grams >> 32) * buckets >> 32).view(np.int64)
-        starts = np.flatnonzero(run_starts(owners))
-        yield pa.record_batch(
-            {
-                "shard": pa.repeat(row["shard"][0], len(starts)),
-                "bucket": owners[starts],
-                "grams": [squeeze(part) for part in np.split(shard.grams, starts[1:])],
-                "counts": _squeeze_counts(counts, starts),
-            }
-        )
-
-
-def _squeeze_counts(counts: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    return [squeeze(part.ravel()) for part in np.split(counts, starts[1:], axis=1)]
-
-
-def _unsqueeze_counts(cells: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([unsqueeze(cell).reshape(2, -1) for cell in cells.to_pylist()], axis=1).view(np.int64)
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer each shard with the totals of the n-grams it sent."""
-    grams = [unsqueeze(cell) for cell in requests["grams"].to_pylist()]
-    places = np.unique(np.concatenate(grams), return_inverse=True)[1]
-    totals = np.stack([np.bincount(places, each)[places] for each in _unsqueeze_counts(requests["counts"])])
-    starts = bounds_of([len(each) for each in grams])[:-1]
-    return requests.select(["shard", "bucket"]).append_column("counts", [_squeeze_counts(totals, starts)])
+        yield route.requests(row["shard"][0].as_py(), shard.grams, counts)
 
 
 @dataclass(frozen=True)
@@ -113,7 +86,7 @@ class _Models:
 
     def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(row, self.order)
-        target_totals, all_totals = _unsqueeze_counts(answers.sort_by("bucket")["counts"])
+        target_totals, all_totals = totals_from(answers)
         own = [shard.own_counts(places) for places in shard.places]
         target_size = self.target_tokens - shard.lengths * shard.in_target
         matching = np.repeat(target_size / np.maximum(self.all_tokens - shard.lengths, 1), shard.lengths)
@@ -137,7 +110,12 @@ class _Models:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, in_target: Column, order: int = 2, smoothing: float = 1000.0, shard_bytes: int = 6 << 20
+    documents: DataFrame,
+    in_target: Column,
+    order: int = 2,
+    smoothing: float = 1000.0,
+    shard_bytes: int = 6 << 20,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Score every document by how much more it is like those ``in_target`` than like the whole corpus.
 
@@ -150,6 +128,8 @@ def cross_entropy_difference(
     order. The background's counts are scaled to the size of the target. A document is left out of
     both models while it is scored, so belonging to the target is no advantage.
 
+    ``shard_bytes`` and ``fan_out``, the most requests that one shard makes, shape the work but no score.
+
     A null or empty text is just its end. A null ``in_target`` is false. Repeated rows and rows with a
     null id count and come back like any other, and equal texts on the same side score alike. If no
     document or every document is in the target, all scores are 0. No rows give no rows.
@@ -161,8 +141,7 @@ def cross_entropy_difference(
 
     sizes = shards.select(F.inline("documents")).selectExpr("sum(IF(target, tokens, 0))", "sum(tokens)").fillna(0)
     models = _Models(order, smoothing, shards.select(F.explode("words")).distinct().count(), *sizes.first())
-    buckets = max(LEAST_BUCKETS, models.all_tokens // BUCKET_TOKENS)
-    requests = map_batches(shards, partial(_count, order, buckets), _REQUESTS)
-    answers = requests.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
-    met = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
+    route = Route.to(max(LEAST_BUCKETS, models.all_tokens // BUCKET_TOKENS), fan_out)
+    answers = answer(map_batches(shards, partial(_count, order, route), REQUESTS), route)
+    met = shards.groupBy("shard").cogroup(answers.groupBy("sender"))
     return met.applyInArrow(lambda row, totals: models.score(row, totals), _SCORES)

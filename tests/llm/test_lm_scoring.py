@@ -41,14 +41,16 @@ def brute_force(rows, in_target, order, smoothing):
         yield rows[place][0], len(document), near, far, near - far
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 6 << 20), (2, 300), (3, 1000)])
-def test_scores_equal_models_counted_without_the_document(large_table_spark, order, shard_bytes):
+@pytest.mark.parametrize(
+    ("order", "shard_bytes", "fan_out"), [(1, 6 << 20, 8192), (2, 300, 8192), (3, 1000, 8192), (2, 300, 16)]
+)
+def test_scores_equal_models_counted_without_the_document(large_table_spark, order, shard_bytes, fan_out):
     chance = random.Random(order)
     words = ["the", "The", "cat", "sat", "é", "mat.", "###", "9"]
     texts = [" ".join(chance.choices(words, [3, 1, 2, 2, 1, 1, number % 3, 1], k=number)) for number in range(40)]
     rows = [*enumerate(texts), (7, texts[7]), (None, "the cat"), (42, None), (43, " \n"), (45, "sat the 🎉 " * 1500)]
     given = documents(large_table_spark, rows)
-    found = cross_entropy_difference(given, F.col("doc_id") % 3 == 0, order, 5, shard_bytes).collect()
+    found = cross_entropy_difference(given, F.col("doc_id") % 3 == 0, order, 5, shard_bytes, fan_out).collect()
     expected = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0, order, 5)
     found, expected = (np.array(sorted(each, key=lambda row: str(row[0])), float) for each in (found, expected))
     np.testing.assert_allclose(found, expected, atol=1e-9)
