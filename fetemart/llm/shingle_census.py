@@ -20,6 +20,9 @@ Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 BUCKET_BYTES = 8 << 20
 LEAST_BUCKETS = 256
 
+# A bucket takes in this many bytes of shingles at a time.
+TALLY_BYTES = 2 << 20
+
 _TALLY = "set_id long, size long, shared long"
 _REPORT = f"bucket long, {_TALLY}, keys binary, owners binary"
 
@@ -38,12 +41,18 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, ordered[first & again]
 
 
+def _each_once(
+    keys: np.ndarray, owners: np.ndarray, repeated: np.ndarray, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their owners, given the keys' ``_repeats``."""
+    return np.append(keys[~repeated], common), np.append(owners[~repeated], np.full(len(common), _SEVERAL))
+
+
 def _report(set_ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, buckets: int) -> pa.Table:
     """What a batch can tell by itself, and for each bucket its distinct shingles, a common one only once."""
     repeated, common = _repeats(shingles)
     tallies = {"set_id": set_ids, "size": np.diff(bounds), "shared": row_sums(repeated, bounds)}
-    keys = np.append(shingles[~repeated], common)
-    owners = np.append(set_ids[row_of(bounds)[~repeated]], np.full(len(common), _SEVERAL))
+    keys, owners = _each_once(shingles, set_ids[row_of(bounds)], repeated, common)
     order, used, cuts = group_order((keys >> 32) % buckets)
     blocks = {"keys": to_cells(keys.astype(np.uint32)[order], cuts), "owners": to_cells(owners[order], cuts)}
     parts = [pa.table({"bucket": set_ids % buckets, **tallies}), pa.table({"bucket": used, **blocks})]
@@ -59,12 +68,17 @@ def _reports(texts: DataFrame, shingler: Shingler, buckets: int) -> DataFrame:
     return map_batches(texts.select("set_id", "text").sortWithinPartitions("set_id"), report, _REPORT)
 
 
-def _tally(reports: pa.Table) -> pa.Table:
-    owners = from_cells(reports["owners"], np.int64)[0]
-    repeated = _repeats(from_cells(reports["keys"], np.uint32)[0])[0]
-    set_ids, shared = np.unique(owners[repeated & (owners != _SEVERAL)], return_counts=True)
-    found = pa.table({"set_id": set_ids, "size": np.zeros_like(shared), "shared": shared})
-    return pa.concat_tables([found, reports.select(found.column_names).drop_null()])
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read a bucket in slices, keeping only its distinct shingles. A very common one comes from every batch."""
+    keys, owners = np.empty(0, np.uint32), np.empty(0, np.int64)
+    for reports in sliced(batches, "keys", TALLY_BYTES):
+        keys = np.append(keys, from_cells(reports["keys"], np.uint32)[0])
+        owners = np.append(owners, from_cells(reports["owners"], np.int64)[0])
+        repeated, common = _repeats(keys)
+        set_ids, shared = np.unique(owners[repeated & (owners != _SEVERAL)], return_counts=True)
+        found = pa.record_batch({"set_id": set_ids, "size": np.zeros_like(shared), "shared": shared})
+        yield pa.concat_batches([found, reports.select(found.column_names).drop_null()])
+        keys, owners = _each_once(keys, owners, repeated, common)
 
 
 def shingle_census(texts: DataFrame, shingler: Shingler, text_bytes: int) -> DataFrame:

@@ -104,6 +104,19 @@ def test_a_repeated_census_task_reports_the_same_in_whatever_order_its_rows_arri
     assert reports(texts) == reports(random.Random(0).sample(texts, len(texts)))
 
 
+def test_a_bucket_read_in_many_slices_counts_each_shared_shingle_once(monkeypatch):
+    chance = np.random.default_rng(0)
+    sets = [np.unique(np.append(7, chance.integers(0, 2000, 30))).astype(np.uint64) for _ in range(60)]
+    reports = [shingle_census._report(np.array([at]), each, bounds_of([len(each)]), 1) for at, each in enumerate(sets)]
+    monkeypatch.setattr(shingle_census, "TALLY_BYTES", 400)
+    slices, shared = list(shingle_census._tally(batch for each in reports for batch in each.to_batches())), Counter()
+    for row in (row for each in slices for row in each.to_pylist()):
+        shared[row["set_id"]] += row["shared"]
+    holders = Counter(np.concatenate(sets))
+    assert len(slices) > 10
+    assert shared == {at: sum(holders[member] > 1 for member in each) for at, each in enumerate(sets)}
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A B"), (4, None), (5, None), (None, "a b"), (6, "z"), (6, "y"), (6, "y")]
     given = documents(spark, rows)
