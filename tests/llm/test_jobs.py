@@ -1,10 +1,12 @@
-"""Every corpus job on odd and on empty tables. The corrupted text is made up for the tests."""
+"""Every corpus job on odd and on empty tables, and against its SQL. The corrupted text is made up for the tests."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fetemart.llm import jobs
-from tests.llm.support import with_clashing_columns
+from fetemart.llm import jobs, sql
+from tests.llm.support import sample_folder, with_clashing_columns
+from tests.support import assert_same_rows, query_duckdb
 
 QUESTION = b"what is the answer to this question"
 TABLES = {
@@ -44,5 +46,23 @@ def test_odd_and_empty_tables(spark, folders, job):
     assert empty.dtypes == odd.dtypes and empty.collect() == []
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (jobs.embedding_near_duplicates, sql.EMBEDDING_NEAR_DUPLICATES_SQL),
+        (jobs.text_near_duplicates, sql.TEXT_NEAR_DUPLICATES_SQL),
+        (jobs.benchmark_leaks, sql.BENCHMARK_LEAKS_SQL),
+    ],
+    ids=["embeddings", "texts", "leaks"],
+)
+def test_exact_searches_equal_their_sql(spark, job, statement):
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{sample_folder()}/{name}.parquet'")
+    expected = query_duckdb(connection, statement)
+    assert expected.num_rows
+    assert_same_rows(job(spark, sample_folder()), expected)
+
+
 def test_a_null_text_is_sharded_as_no_bytes(spark, folders):
     assert jobs.document_shards(spark, folders[True]).where("doc_id = 3").first()[:3] == (3, 16, 0)
