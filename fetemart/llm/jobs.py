@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from fetemart.llm.language_id import identify_languages, train_language_filters
 from fetemart.llm.license_scan import document_licenses, train_license_model
 from fetemart.llm.lm_scoring import cross_entropy_difference
 from fetemart.llm.packing import pack_pieces
-from fetemart.llm.secret_scan import BASE_RULES, find_secrets
+from fetemart.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from fetemart.llm.sharding import hilbert_shards
 from fetemart.llm.tables import join_narrow, stored
 from fetemart.llm.tokens import token_pieces, tokenizer_file
@@ -103,7 +105,10 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Count and list the credentials in every document, with a digest of those that the base rules find."""
+    """Count and list the credentials in every document, with a digest of those that the base rules find.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -112,7 +117,8 @@ def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, corpus_dir, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_table(spark, corpus_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

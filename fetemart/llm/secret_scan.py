@@ -25,13 +25,15 @@ class Rule:
     """A kind of secret. Of the leftmost non-overlapping matches, those with a long enough ``group`` count.
 
     The pattern is a Java regular expression that never matches the empty string. The group is the
-    secret itself and must end where the match does; use a lookahead for what has to follow.
+    secret itself and must end where the match does; use a lookahead for what has to follow. The span
+    is that of the group, or with ``whole_match`` that of the match, such as a secret with the name before it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     least_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -71,11 +73,14 @@ def _spans(rule: Rule, number: int, matches: Column) -> Column:
     gaps = F.slice(F.split("text", rule.pattern), 1, count)
     ends = _running(add, F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), count)
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group) if rule.group else matches
-    spans = F.zip_with(
-        ends, secrets, lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind))
-    )
-    long_enough = F.filter(spans.cast(_SPANS), lambda span: span["end"] - span["start"] >= rule.least_length)
-    return F.when(count > 0, long_enough).otherwise(F.array())
+    found = F.arrays_zip(matches.alias("match"), secrets.alias("secret"))
+
+    def span(end: Column, each: Column) -> Column:
+        start = end - F.length(each["match" if rule.whole_match else "secret"])
+        long_enough = F.length(each["secret"]) >= rule.least_length
+        return F.when(long_enough, F.struct(start, F.lit(number), end, F.lit(rule.kind)))
+
+    return F.when(count > 0, F.filter(F.zip_with(ends, found, span).cast(_SPANS), F.isnotnull)).otherwise(F.array())
 
 
 def _scanned(documents: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -> DataFrame:

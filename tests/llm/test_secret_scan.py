@@ -31,9 +31,9 @@ FRAGMENTS = [
 ]
 
 
-def brute_force(text, rules=RULES):
+def brute_force(text, rules=RULES, whole=()):
     spans = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind in whole else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.least_length
@@ -99,7 +99,7 @@ def test_sample_corpus_is_reported_with_counts_and_digest(spark):
     )
 
     def line(doc):
-        spans = brute_force(doc.text)
+        spans = brute_force(doc.text, whole=base)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in base)
         return doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -108,6 +108,16 @@ def test_sample_corpus_is_reported_with_counts_and_digest(spark):
     assert any(row[-1] for row in expected) and sorted(report.collect()) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_if_its_value_is_long_enough(spark, tmp_path):
+    rows = [(1, f"🎉 Token = '{'a' * 16}'"), (2, "password = " + "z" * 11)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:27,hex:11:27"
+    assert sorted(secret_report(spark, str(tmp_path)).collect()) == [
+        (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_redaction_masks_overlapping_spans_once_and_touches_nothing_else(spark):
     texts = {
         f'🎉 token = "zz{"a" * 20}zz" and {"1" * 16}': '🎉 token = "[SECRET]" and [SECRET]',
