@@ -16,6 +16,9 @@ from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import DEFAULT_SPLIT_DAY, Sheets
 from fetemart.sources.store import Store
 
+# Every running analysis holds its plans and its model in the memory of the session's process.
+ANALYSES_AT_ONCE = 2
+
 
 def _summary(name: str, stored: DataFrame) -> DataFrame:
     def first_of(*names: str) -> Column:
@@ -34,9 +37,10 @@ def _summary(name: str, stored: DataFrame) -> DataFrame:
 def refresh_analytics(spark: SparkSession, warehouse_dir: str, results_dir: str) -> DataFrame:
     """Replace the eleven result tables from the stored fact and dimensions alone.
 
+    The fact is joined to its dimensions once, for all of them.
     Returns each table's rows, first and last day, and total demand, as read back from storage.
     """
-    bookings, results = read_bookings(Store(spark, warehouse_dir)), Store(spark, results_dir)
+    bookings, results = materialize(read_bookings(Store(spark, warehouse_dir))), Store(spark, results_dir)
     history = materialize(series.total_features(bookings))
     analyses = {
         "cancellation_dashboard_kpis": (cancellations.card_table, bookings),
@@ -56,7 +60,7 @@ def refresh_analytics(spark: SparkSession, warehouse_dir: str, results_dir: str)
         analyse, rows = analyses[name]
         return _summary(name, results.table(name).replace(analyse(rows)))
 
-    return union_all(concurrently(spark, refresh, analyses))
+    return union_all(concurrently(spark, refresh, analyses, ANALYSES_AT_ONCE))
 
 
 def analytics_refresh_run(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetemart.functions.dates import day_of_key
-from fetemart.operators.lookup import lookup
+from fetemart.operators.lookup import lookup, shuffled_lookup
 from fetemart.plans.entities import is_cancelled
 from fetemart.plans.warehouse import dimensions, facts
 from fetemart.plans.warehouse.lookups import Lookups
@@ -39,8 +39,8 @@ def read_bookings(warehouse: Store) -> DataFrame:
     cancelled = is_cancelled("status").alias("cancelled")
     statuses = warehouse.read(dimensions.RESERVATION.name).select("reservation_sk", cancelled)
     described = fact
-    for key, table in (("category_sk", categories), ("reservation_sk", statuses)):
+    for join, key, table in ((lookup, "category_sk", categories), (shuffled_lookup, "reservation_sk", statuses)):
         # Knowing the key to be unique, Catalyst drops the join if none of its columns is used.
-        described = lookup(described, table.dropDuplicates([key]), key, spread_by="_row", keyed_like=fact)
+        described = join(described, table.dropDuplicates([key]), key, spread_by="_row", keyed_like=fact)
     days = {"ds": day_of_key("reservation_date_fk"), "event_day": day_of_key("event_date_fk")}
     return described.withColumns(days).select(*COLUMNS)

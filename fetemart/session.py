@@ -30,11 +30,13 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit ``action`` for all items at once, so that small jobs fill the cluster together.
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
+    """Submit ``action`` for all items, so many ``at_once``, so that small jobs fill the cluster together.
 
     Results come in the order of the items. The caller's job group and tags are inherited.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

@@ -8,9 +8,10 @@ from fetemart.plans.cancellation.dashboard import cancellation_monthly_features
 from fetemart.plans.demand.forecasts import forecast_holdout
 from fetemart.plans.demand.series import daily_category_series, forecast_features
 from fetemart.plans.marts.refresh import analytics_refresh_run, refresh_analytics
+from fetemart.plans.warehouse.bookings import read_bookings
 from fetemart.plans.warehouse.fact_jobs import fact_load_strict
 from fetemart.sources.sheets import Sheets
-from fetemart.sources.store import Store
+from fetemart.sources.store import Store, Table
 from tests.support import assert_same_rows
 
 
@@ -53,3 +54,15 @@ def test_nothing_of_the_first_refresh_survives_the_second(result):
         assert line.last_day == (None if days.empty else days.iloc[:, 0].max())
         assert pd.isna(line.total) if values.empty else line.total == values.iloc[:, 0].sum()
     assert result(analytics_refresh_run, "empty")["stored_rows"].to_pylist() == [0] * 22
+
+
+def test_the_reservation_dimension_is_never_broadcast(spark, warehouse):
+    plan = read_bookings(Store(spark, warehouse))._jdf.queryExecution().executedPlan().toString()
+    assert "Join [reservation_sk" in plan and "BroadcastHashJoin [reservation_sk" not in plan
+
+
+def test_no_analysis_of_a_refresh_joins_the_warehouse_again(spark, warehouse, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(Table, "replace", lambda _, rows: read.extend(rows.inputFiles()) or rows)
+    refresh_analytics(spark, warehouse, str(tmp_path))
+    assert read and not any(warehouse in name for name in read)
