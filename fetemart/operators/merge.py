@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.operators.dedup import without_copies
+from fetemart.sources.scratch import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -13,18 +14,23 @@ DELETED = "deleted"
 KEPT = "kept"
 
 
-def update_matching(stored: DataFrame, incoming: DataFrame, key: str, frozen: Collection[str] = ()) -> DataFrame:
-    """All stored rows, with the values of their incoming row where there is one, nulls included.
+def update_matching(
+    stored: DataFrame, incoming: DataFrame, key: str, frozen: Collection[str] = (), drop_absent: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with the values of their incoming row, nulls included, and the incoming rows that are new.
 
     Both sides have each key once. ``frozen`` columns, and those the incoming rows lack, never change.
+    A stored row without an incoming one stays as it is, unless ``drop_absent``. Both results come from
+    one join that is written down, so each side is computed and shuffled once.
     """
-    updatable = [name for name in stored.columns if name in incoming.columns and name not in (key, *frozen)]
-    if not updatable:
-        return stored
-    new = F.col("_new")
-    updated = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in updatable}
-    matched = stored.join(incoming.select(key, F.struct(*updatable).alias("_new")), key, "left")
-    return matched.withColumns(updated).select(*stored.columns)
+    sent = [name for name in incoming.columns if name != key]
+    updatable = [name for name in stored.columns if name in sent and name not in frozen]
+    new, is_new = F.col("_new"), F.isnull("_stored")
+    updated = {name: F.when(new.isNull(), F.col(name)).when(~is_new, new[name]) for name in updatable}
+    offered = incoming.select(key, F.struct(*sent).alias("_new")).hint("merge")
+    both = stored.withColumn("_stored", F.lit(True)).join(offered, key, "right" if drop_absent else "full")
+    matched = materialize(both.withColumns({**updated, "_new": F.when(is_new, new)}))
+    return matched.where(~is_new).select(*stored.columns), matched.where(is_new).select(key, "_new.*")
 
 
 def unseen_rows(offered: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -24,9 +24,18 @@ RECEIPT_TABLE = "fact_receipt"
 # A row counts as restated if one of these changes, and not just a surrogate key.
 FIGURES = ("event_date_fk", *facts.MEASURES)
 
+# Up to so many keys may be broadcast. Keys compress too well for the size of their files to tell.
+FEW_KEYS = 100_000
+
 _CATEGORY_SHEETS = (schemas.CATEGORY, schemas.CATEGORY_BRIDGE)
 
 
+def _distinct(*keys: DataFrame) -> DataFrame:
+    """Each of the keys once, written down. Unless they are few, they are joined by a shuffle."""
+    written = materialize(union_all(keys).distinct())
+    return written if written.count() <= FEW_KEYS else written.hint("merge")
+
+
 def _among(rows: DataFrame, key: Column | str, keys: DataFrame) -> DataFrame:
     """The rows whose key is in the only column of ``keys``."""
     return rows.withColumn("_key", as_column(key)).join(keys.toDF("_key"), "_key", "left_semi").drop("_key")
@@ -35,14 +44,10 @@ def _among(rows: DataFrame, key: Column | str, keys: DataFrame) -> DataFrame:
 def _reached_reservations(sheets: Sheets, arrivals: Arrivals) -> DataFrame:
     """The ids of all reservations that a new row can have reached, through any chain of lookups."""
     new, rows = arrivals.new_rows, sheets.typed
-
-    def distinct(*keys: DataFrame) -> DataFrame:
-        return materialize(union_all(keys).distinct())
-
     hosts = arrivals.new_keys(schemas.BENEFICIARY).union(new(schemas.COMPLAINT).select("id_beneficiary"))
     days = new(schemas.VISITORS).select(calendar_day("date").alias("day"))
     starts = (hosts, days, arrivals.new_keys(schemas.PROVIDER), new(schemas.MARKETING_SPEND).select("month"))
-    hosts, days, providers, months = concurrently(sheets.spark, distinct, starts)
+    hosts, days, providers, months = concurrently(sheets.spark, _distinct, starts)
     events = [
         new(EVENT),
         _among(rows(EVENT), "id_beneficiary", hosts),
@@ -52,21 +57,27 @@ def _reached_reservations(sheets: Sheets, arrivals: Arrivals) -> DataFrame:
     reached = [
         new(RESERVATION),
         new(EVALUATION),
-        _among(rows(RESERVATION), "id_event", distinct(*(each.select("id_event") for each in events))),
-        _among(rows(RESERVATION), "id_service", distinct(*(each.select("id_service") for each in services))),
+        _among(rows(RESERVATION), "id_event", _distinct(*(each.select("id_event") for each in events))),
+        _among(rows(RESERVATION), "id_service", _distinct(*(each.select("id_service") for each in services))),
         _among(rows(RESERVATION), month_start(calendar_day("reservation_date")), months),
     ]
-    return distinct(*(each.select("id_reservation") for each in reached))
+    return _distinct(*(each.select("id_reservation") for each in reached))
 
 
 def _lookups_for(reservations: DataFrame, sheets: Sheets, warehouse: Store) -> Lookups:
-    """The lookups, with the large sheets and dimensions cut down to what these reservations lead to."""
+    """The lookups, with the large sheets and dimensions cut down to what these reservations lead to.
+
+    For many reservations, cutting the sheets beforehand would shuffle all their raw text. The lookup of
+    the reservation then makes the cut, in the shuffle of parsed columns that it needs anyway.
+    """
+    if reservations.count() > FEW_KEYS:
+        return Lookups(sheets, warehouse, only=[reservations])
 
     def narrowed(sheet: schemas.Sheet, link: str, keys: DataFrame) -> DataFrame:
         return materialize(_among(sheets.raw(sheet), sheet.columns[link](link), keys))
 
     rows = {sheet: narrowed(sheet, "id_reservation", reservations) for sheet in (RESERVATION, EVALUATION)}
-    events = materialize(rows[RESERVATION].select(EVENT.parsed_key().alias("id_event")).distinct())
+    events = _distinct(rows[RESERVATION].select(EVENT.parsed_key().alias("id_event")))
     evaluations = rows[EVALUATION].select(EVALUATION.parsed_key().alias("id_evaluation"))
     relevant = sheets.replacing({**rows, EVENT: narrowed(EVENT, "id_event", events)}, "narrowed")
     return Lookups(relevant, warehouse, only=(reservations, events, evaluations))

@@ -48,10 +48,8 @@ def _as_inserted(dimension: Dimension, new: DataFrame, members: DataFrame, start
 
 def _upserted(dimension: Dimension, stored: DataFrame, members: DataFrame) -> DataFrame:
     highest_key = stored.agg(F.max(dimension.surrogate)).first()[0] or 0
-    inserted = _as_inserted(dimension, members.join(stored, dimension.key, "left_anti"), members, highest_key + 1)
-    if dimension.rebuilt:
-        stored = stored.join(members, dimension.key, "left_semi").select(*stored.columns)
-    return update_matching(stored, members, dimension.key, dimension.frozen).unionByName(inserted)
+    updated, new = update_matching(stored, members, dimension.key, dimension.frozen, drop_absent=dimension.rebuilt)
+    return updated.unionByName(_as_inserted(dimension, new, members, highest_key + 1))
 
 
 def load_dimension(dimension: Dimension, sheets: Sheets, warehouse: Store, keep_keys: bool = False) -> DataFrame:

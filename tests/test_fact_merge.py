@@ -1,11 +1,14 @@
 """Changed exports must reach the stored fact, and a merge must do no more than they call for."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from fetemart.plans.warehouse import fact_jobs, fact_merge, facts, sql
+from fetemart.plans.warehouse import dimensions, fact_jobs, fact_merge, facts, sql
 from fetemart.plans.warehouse.full_run import warehouse_load
+from fetemart.plans.warehouse.loader import load_dimension
 from fetemart.sources.schemas import MARKETING_SPEND
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
@@ -79,3 +82,31 @@ def test_patches_replace_add_and_empty_partitions(spark, tmp_path):
     assert sorted(Store(spark, str(tmp_path)).read("years").collect()) == [("a", 1), ("d", 2), ("e", 4)]
     table.patch(rows(), "", "year", [1, 2, 4])
     assert_same_rows(Store(spark, str(tmp_path)).read("years"), rows())
+
+
+def test_an_upsert_computes_each_member_once(spark, tmp_path):
+    computed, warehouse = spark.sparkContext.accumulator(0), Store(spark, f"{tmp_path}/out")
+    counting = F.udf(lambda key: computed.add(1) or key, "bigint", useArrow=False).asNondeterministic()
+
+    def members(sheets):
+        return dimensions.EVENT.members(sheets).withColumn("id_event", counting("id_event"))
+
+    def sheets(name, *ids):
+        rows = [{"id_event": each, "title": name} for each in ids]
+        return Sheets.exported(spark, write_exports(tmp_path / name, stg_event=rows))
+
+    load_dimension(dimensions.EVENT, sheets("old", "7", "8"), warehouse)
+    stored = load_dimension(replace(dimensions.EVENT, members=members), sheets("new", "9", "8"), warehouse)
+    assert sorted(row[:3] for row in stored.collect()) == [(1, 7, "old"), (2, 8, "new"), (3, 9, "new")]
+    assert computed.value == 2
+
+
+def test_a_merge_that_reaches_many_reservations_copies_no_raw_sheet(spark, tmp_path, monkeypatch):
+    rows, warehouse = matched_bookings(days=3), Store(spark, f"{tmp_path}/out")
+    fact_merge.merge_fact(Sheets.exported(spark, write_exports(tmp_path / "old", **rows)), warehouse)
+    rows["stg_evaluation"].append({"id_evaluation": "9", "id_reservation": "1", "rating": "4"})
+    monkeypatch.setattr(fact_merge, "FEW_KEYS", 0)
+    monkeypatch.delattr(Sheets, "replacing")
+    report = fact_merge.merge_and_report(Sheets.exported(spark, write_exports(tmp_path / "new", **rows)), warehouse)
+    changes = report.select("id_reservation", "change", "rating")
+    assert sorted(changes.collect()) == [(0, "kept", 0), (1, "updated", 4), (2, "kept", 0)]
