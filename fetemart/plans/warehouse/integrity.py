@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fetemart.operators.frames import constant_rows, constants, union_all, where_present
@@ -23,11 +23,38 @@ def _foreign_keys(fact: Fact, columns: Sequence[str]) -> dict[str, Dimension]:
     return {each.surrogate: each for each in fact.dimensions} | dict.fromkeys(days, dimensions.DATE)
 
 
+def _screened(keys: DataFrame, is_link: Column) -> list[Row]:
+    """For each check that has keys: its ``checked_rows``, and ``doubtful`` unless it surely holds.
+
+    Keys are shuffled as one bit of their ``number``, 64 to a row. Equal keys have equal numbers, so a
+    repeated or null key leaves fewer bits than uses, and a dangling one a bit that no member has.
+    """
+    bit, uses, used = F.expr("shiftleft(1L, int(number & 63))"), F.col("uses"), F.col("used")
+    words = keys.groupBy("check_no", F.shiftright("number", 6)).agg(
+        F.count_if("is_use").alias("uses"),
+        F.zeroifnull(F.bit_or(F.when(F.col("is_use"), bit))).alias("used"),
+        F.zeroifnull(F.bit_or(F.when(~F.col("is_use"), bit))).alias("held"),
+    )
+    doubtful = F.when(is_link, used.bitwiseAND(F.col("held")) != used).otherwise(F.bit_count(used) < uses)
+    totals = words.groupBy("check_no").agg(F.sum(uses).alias("checked_rows"), F.bool_or(doubtful).alias("doubtful"))
+    return totals.collect()
+
+
+def _violating_rows(keys: DataFrame, is_link: Column) -> dict[int, int]:
+    """By check, the rows that break it. It compares how often each key is used with how often a member holds it."""
+    uses = F.col("uses")
+    broken = F.when(is_link, F.col("members") == 0).otherwise(F.isnull("number") | (uses > 1))
+    counts = keys.groupBy("check_no", "number", "text").agg(
+        F.count_if("is_use").alias("uses"), F.count_if(~F.col("is_use")).alias("members")
+    )
+    return dict(counts.where(broken).groupBy("check_no").agg(F.sum(uses)).collect())
+
+
 def check_constraints(fact: Fact, checked: Sequence[Dimension], warehouse: Store) -> DataFrame:
     """One row per foreign key of the fact and per business key of the ``checked`` dimensions.
 
-    Each check compares how often a key is used with how often it is held by a member. One aggregate
-    serves them all, so the fact is scanned once and a popular key collapses before the shuffle.
+    One aggregate of bitmaps tests every key of all checks, so a sound fact is scanned once. Only the
+    checks that it leaves in doubt are counted key by key.
     """
     rows = read_fact(fact, warehouse)
     links = _foreign_keys(fact, rows.columns)
@@ -35,28 +62,28 @@ def check_constraints(fact: Fact, checked: Sequence[Dimension], warehouse: Store
     checks += [(dimension.name, dimension.key, "unique") for dimension in checked]
 
     def keys_of(dimension: Dimension, check_no: int, key: str, is_use: bool) -> DataFrame:
-        return warehouse.read(dimension.name).selectExpr(f"{check_no} AS check_no", key, f"{is_use} AS is_use")
+        members, number, text = warehouse.read(dimension.name), f"bigint({key})", "string(NULL)"
+        if dict(members.dtypes)[key] == "string":
+            number, text = f"if({key} IS NULL, NULL, xxhash64({key}))", key
+        columns = {"check_no": check_no, "number": number, "text": text, "is_use": is_use}
+        return members.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
-    linked = rows.select(F.posexplode(F.array(*links)).alias("check_no", "surrogate"), F.lit(True).alias("is_use"))
-    keys = [
-        where_present(linked, "surrogate"),
-        *(keys_of(each, no, f"{each.surrogate} AS surrogate", False) for no, each in enumerate(links.values())),
-        *(keys_of(each, no, f"string({each.key}) AS key", True) for no, each in enumerate(checked, len(links))),
+    linked = rows.select(F.posexplode(F.array(*links)).alias("check_no", "number"), F.lit(True).alias("is_use"))
+    parts = [
+        where_present(linked, "number"),
+        *(keys_of(each, no, each.surrogate, False) for no, each in enumerate(links.values())),
+        *(keys_of(each, no, each.key, True) for no, each in enumerate(checked, len(links))),
     ]
-    uses = F.col("uses")
-    broken = F.when(F.col("check_no") < len(links), F.col("members") == 0).otherwise(F.isnull("key") | (uses > 1))
-    counts = (
-        union_all(keys, pad=True)
-        .groupBy("check_no", "surrogate", "key")
-        .agg(F.count_if("is_use").alias("uses"), F.count_if(~F.col("is_use")).alias("members"))
-        .groupBy("check_no")
-        .agg(F.sum(uses).alias("checked_rows"), F.sum(F.when(broken, uses)).alias("violating_rows"))
-    )
-    names = constants(
-        "check_no int, table_name string, column_name string, constraint_type string",
-        ((no, *check) for no, check in enumerate(checks)),
+    keys, is_link = union_all(parts, pad=True), F.col("check_no") < len(links)
+    screened = _screened(keys, is_link)
+    sizes = {row.check_no: row.checked_rows for row in screened}
+    doubtful = [row.check_no for row in screened if row.doubtful]
+    violations = _violating_rows(keys.where(F.col("check_no").isin(doubtful)), is_link) if doubtful else {}
+    report = constants(
+        "table_name string, column_name string, constraint_type string, checked_rows bigint, violating_rows bigint",
+        ((*check, sizes.get(no, 0), violations.get(no, 0)) for no, check in enumerate(checks)),
     )
-    return constant_rows(warehouse.spark, names).join(counts, "check_no", "left").drop("check_no").fillna(0)
+    return constant_rows(warehouse.spark, report)
 
 
 def enforce_constraints(fact: Fact, checked: Sequence[Dimension], warehouse: Store) -> None:
