@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetemart.operators.frames import where_present
+
 # One column or several.
 Key = str | list[str]
 
@@ -22,6 +24,9 @@ SALTS_PER_PARTITION = 256
 
 _SALT = "_salt"
 
+# What ``xxhash64`` gives for null: its seed.
+_NULL_HASH = 42
+
 
 class HotKeys:
     """The hot values of several keys of some rows. One pass over a sample finds them all, when first needed."""
@@ -54,7 +59,7 @@ KeyedLike = DataFrame | HotKeys | None
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Key, spread_by: str = "row_no", keyed_like: KeyedLike = None
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: Column | str = "row_no", keyed_like: KeyedLike = None
 ) -> DataFrame:
     """Add the columns of ``table``, which has each key once, to ``rows``; null where there is no match.
 
@@ -80,6 +85,15 @@ def shuffled_lookup(
     return _salted_join(rows, table.hint("merge"), key, spread_by, keyed_like)
 
 
+def shuffled_matches(rows: DataFrame, table: DataFrame, key: str, keyed_like: KeyedLike = None) -> DataFrame:
+    """``shuffled_lookup`` that keeps only the rows with a match.
+
+    Null keys go before the shuffle and so need no salt. Unless a real key is hot, both sides are
+    partitioned by the key alone, which the steps before and after the join can share.
+    """
+    return _salted_join(where_present(rows, key), table.hint("merge"), key, "row_no", keyed_like, "inner")
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many partitions the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -96,16 +110,18 @@ def is_small(frame: DataFrame) -> bool:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= threshold
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: Key, spread_by: str, keyed_like: KeyedLike) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: Key, spread_by: Column | str, keyed_like: KeyedLike, how: str = "left"
+) -> DataFrame:
     columns = [key] if isinstance(key, str) else key
     # Equal keys must hash alike on both sides, also if one side holds them in a narrower type.
     key_hash = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in columns))
     key_name = ", ".join(columns)
     if not isinstance(keyed_like, HotKeys):
         keyed_like = HotKeys((rows if keyed_like is None else keyed_like).select(*columns), {key_name: key_hash})
-    salts = keyed_like.salts[key_name]
+    salts = {value: ways for value, ways in keyed_like.salts[key_name].items() if how == "left" or value != _NULL_HASH}
     if not salts:
-        return rows.join(table, columns, "left")
+        return rows.join(table, columns, how)
 
     listed = (F.from_json(F.lit(json.dumps(list(each))), "array<bigint>") for each in (salts, salts.values()))
     salts_by_hash = F.map_from_arrays(*listed).cast("map<bigint, int>")
@@ -113,4 +129,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: Key, spread_by: str, ke
     # The partition id also spreads identical copies. Unlike a random salt, it is the same on a retry.
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways).cast("int"))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copies, [*columns, _SALT], "left").drop(_SALT)
+    return dealt.join(copies, [*columns, _SALT], how).drop(_SALT)

@@ -60,7 +60,7 @@ def matched_reservations(lookups: Lookups) -> DataFrame:
     Versions merge, each measure taking its maximum, right after the lookups by reservation. They
     are partitioned by reservation then, so the merge needs no shuffle of its own.
     """
-    rated = passing_so_far(lookups.with_reservation(fact_input(lookups.sheets)))
+    rated = passing_so_far(lookups.with_reservation(fact_input(lookups.sheets), members_only=True))
     grain = ["id_reservation", "id_service", "id_event", "ds"]
     merged = rated.groupBy(*grain).agg(*(F.max(name).alias(name) for name in rated.columns if name not in grain))
     return lookups.with_context(merged, strict=True)
@@ -69,7 +69,7 @@ def matched_reservations(lookups: Lookups) -> DataFrame:
 def first_bookings(lookups: Lookups) -> DataFrame:
     """The first row of each member of the reservation dimension, after the lookups by reservation."""
     first_rows = first_per_key(fact_input(lookups.sheets), "id_reservation")
-    return where_present(lookups.with_reservation(first_rows), "reservation_sk")
+    return lookups.with_reservation(first_rows, members_only=True)
 
 
 def each_version_once(rows: DataFrame) -> DataFrame:
@@ -78,8 +78,7 @@ def each_version_once(rows: DataFrame) -> DataFrame:
 
 
 def _keyed_versions(lookups: Lookups) -> DataFrame:
-    keyed = lookups.with_reservation(fact_input(lookups.sheets), rated=False)
-    return each_version_once(where_present(keyed, "reservation_sk"))
+    return each_version_once(lookups.with_reservation(fact_input(lookups.sheets), rated=False, members_only=True))
 
 
 def _strict_rows(lookups: Lookups) -> DataFrame:

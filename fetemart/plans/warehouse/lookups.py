@@ -14,7 +14,7 @@ from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import calendar_day, date_key
 from fetemart.operators.dedup import last_per_key
 from fetemart.operators.frames import computed_once, where_present
-from fetemart.operators.lookup import KeyedLike, lookup, shuffled_lookup
+from fetemart.operators.lookup import KeyedLike, lookup, shuffled_lookup, shuffled_matches
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension
@@ -127,12 +127,16 @@ class Lookups:
         """Look reservation rows up in tables given by the name of their key."""
         return entities.follow_links(rows, self.sheets, RESERVATION, **tables)
 
-    def with_reservation(self, rows: DataFrame, rated: bool = True) -> DataFrame:
-        """Add the keys and measures that hang on ``id_reservation``; null where a lookup fails."""
+    def with_reservation(self, rows: DataFrame, rated: bool = True, members_only: bool = False) -> DataFrame:
+        """Add the keys and measures that hang on ``id_reservation``; null where a lookup fails.
+
+        With ``members_only``, a row whose reservation is no member is dropped.
+        """
         table = self.reservations()
         if rated:
             table = table.join(self.evaluations().hint("merge"), "id_reservation", "left")
-        return shuffled_lookup(rows, table, "id_reservation", keyed_like=self.sheets.hot_keys(RESERVATION))
+        join = shuffled_matches if members_only else shuffled_lookup
+        return join(rows, table, "id_reservation", keyed_like=self.sheets.hot_keys(RESERVATION))
 
     def with_context(self, rows: DataFrame, events: DataFrame | None = None, strict: bool = False) -> DataFrame:
         """Add those that hang on the event, the service and the day; null where a lookup fails.
@@ -141,10 +145,11 @@ class Lookups:
         ``events`` stands in for the usual lookup table if a fact needs more columns.
         """
         kept = passing_so_far if strict else lambda resolved: resolved
-        events = entities.with_traffic(self.events() if events is None else events, self.sheets, "event_day")
-        rows = kept(self.attach(rows, id_event=events))
-        rows = kept(self.attach(rows, id_service=self.services()))
-        rows = kept(entities.with_marketing(rows, self.sheets))
+        tables = {"id_service": self.services(), "id_event": self.events() if events is None else events}
+        # Events add the most columns and fail the most rows, so they come first only if those are dropped.
+        for key in reversed(tables) if strict else tables:
+            rows = kept(self.attach(rows, **{key: kept(tables[key])}))
+        rows = kept(entities.with_marketing(entities.with_traffic(rows, self.sheets, "event_day"), self.sheets))
         return rows.withColumns({"reservation_date_fk": date_key("ds"), "event_date_fk": date_key("event_day")})
 
     def _stored(self, dimension: Dimension) -> DataFrame:
@@ -154,9 +159,12 @@ class Lookups:
         return members
 
     def _last_about(self, sheet: Sheet, subject: str, dimension: Dimension) -> DataFrame:
-        """The last row with an id of its own that names each subject, with that id's surrogate key."""
-        latest = last_per_key(self.sheets.typed(sheet).where(F.isnotnull(sheet.key)), subject)
-        return self._with_key(latest, dimension, keyed_like=self.sheets.hot_keys(sheet))
+        """The last row with an id of its own that names each subject, with that id's surrogate key.
+
+        The key is added first, so that the result is partitioned by the subject for the join that follows.
+        """
+        named = where_present(self.sheets.typed(sheet), sheet.key, subject)
+        return last_per_key(self._with_key(named, dimension, keyed_like=self.sheets.hot_keys(sheet)), subject)
 
     def _with_key(self, members: DataFrame, dimension: Dimension, keyed_like: KeyedLike = None) -> DataFrame:
         """Add the surrogate key to rows that are known to name members.
@@ -167,4 +175,4 @@ class Lookups:
             return members.withColumn(dimension.surrogate, F.col(dimension.key))
         if keyed_like is None:
             return members.join(self.keys(dimension), dimension.key, "left")
-        return lookup(members, self.keys(dimension), dimension.key, keyed_like=keyed_like)
+        return shuffled_lookup(members, self.keys(dimension), dimension.key, keyed_like=keyed_like)
