@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from fetemart.sources import files
 from fetemart.sources.scratch import scratch_folder
 
+COMPRESSION = "zstd"
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|patch)-?(.*)")
 
@@ -96,7 +98,7 @@ class Table:
     ) -> None:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         if partition_by and not self._partitions(folder):
             # An empty partitioned write leaves no file to hold the schema.
             rows.limit(0).write.parquet(folder, mode="append")

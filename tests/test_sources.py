@@ -3,6 +3,7 @@ import random
 import uuid
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -122,3 +123,12 @@ def test_a_large_spreadsheet_is_split_unless_a_cell_spans_lines(spark, tmp_path,
     read = SPREADSHEET_CSV.read(session, f"{tmp_path}/sheet.csv", "id string, text string")
     assert sorted(read.collect()) == sorted(rows)
     assert (read.select(F.spark_partition_id()).distinct().count() > 1) == splits
+
+
+def test_a_stored_table_is_smaller_than_plain_parquet(spark, tmp_path):
+    keys = spark.range(100_000, numPartitions=1)
+    keys.write.parquet(f"{tmp_path}/plain")
+    Store(spark, str(tmp_path)).table("stored").replace(keys)
+    plain, stored = (next((tmp_path / name).rglob("*.parquet")) for name in ("plain", "stored"))
+    assert pq.read_table(stored) == pq.read_table(plain)
+    assert stored.stat().st_size < plain.stat().st_size / 2
