@@ -16,19 +16,23 @@ FIRST_ROW_NO = "first_row_no"
 
 def _pick(rows: DataFrame, keys: Sequence[str], pick: str, order: str, extra: Sequence[Column]) -> DataFrame:
     # One aggregate per column, not one of a struct: Catalyst can then prune the unused ones, and
-    # fixed-width columns stay in a hash aggregate.
-    picked = [F.expr(f"{pick}(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in keys]
+    # fixed-width columns stay in a hash aggregate. Each shuffles a copy of the order, which the order itself can spare.
+    picked = [
+        F.expr(f"{pick}(`{name}`)" if name == order else f"{pick}_by(`{name}`, `{order}`)").alias(name)
+        for name in rows.columns
+        if name not in keys
+    ]
     return where_present(rows, *keys).groupBy(*keys).agg(*picked, *extra)
 
 
 def first_per_key(rows: DataFrame, *keys: str, order: str = "row_no", extra: Sequence[Column] = ()) -> DataFrame:
     """The first row of each non-null key, with any ``extra`` aggregates over all its rows."""
-    return _pick(rows, keys, "min_by", order, extra)
+    return _pick(rows, keys, "min", order, extra)
 
 
 def last_per_key(rows: DataFrame, *keys: str, order: str = "row_no", extra: Sequence[Column] = ()) -> DataFrame:
     """The last row of each non-null key, with any ``extra`` aggregates over all its rows."""
-    return _pick(rows, keys, "max_by", order, extra)
+    return _pick(rows, keys, "max", order, extra)
 
 
 def first_per_key_ignoring_case(rows: DataFrame, *keys: str) -> DataFrame:

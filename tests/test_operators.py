@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fetemart.operators.dedup import first_per_key, last_per_key
 from fetemart.operators.lookup import HotKeys, lookup
 from fetemart.operators.merge import apply_changes, change_set
 from fetemart.operators.numbering import number_rows, rank_rows
@@ -108,3 +109,10 @@ def test_gaps_are_filled_over_a_given_span(spark):
     rows = spark.createDataFrame([(date(2024, 2, 1), 7), (date(2024, 4, 1), 8)], "month date, y int")
     filled = Series(period="month", grain=MONTHLY).fill_gaps(rows, span=(date(2023, 12, 1), date(2024, 5, 1)))
     assert [row.y for row in sorted(filled.collect())] == [0, 0, 7, 0, 8, 0]
+
+
+@pytest.mark.parametrize(("pick", "chosen"), [(first_per_key, (7, 1, None)), (last_per_key, (7, 3, 30))])
+def test_picking_a_row_shuffles_its_order_as_one_value(spark, pick, chosen):
+    rows = spark.createDataFrame([(7, 2, 20), (7, 1, None), (7, 3, 30), (None, 4, 0)], "key int, row_no int, x int")
+    assert "_by(row_no" not in physical_plan(pick(rows, "key"))
+    assert pick(rows, "key").collect() == [chosen]
