@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetemart.functions.text import blank_to_null, is_blank
-from fetemart.operators.lookup import lookup, shuffle_partitions
+from fetemart.operators.lookup import lookup
 from fetemart.operators.numbering import rank_rows
 from fetemart.sources.scratch import cached, materialize
 
@@ -21,6 +21,7 @@ HASH_WIDTH = 1 << 20
 # The fit ends when the loss has stopped falling by this share, however many iterations that takes.
 TOLERANCE = 1e-3
 MIN_ROWS_PER_TASK = 4000
+MAX_ROWS_PER_TASK = 250_000
 
 # The variance of the weights' prior. Words are not standardised, which would favour the rare ones.
 PRIOR_VARIANCE = 3.0
@@ -34,6 +35,12 @@ def _hashed_words(text: str) -> Column:
     return F.transform(words, lambda word: F.pmod(F.hash(word), HASH_WIDTH).cast("string"))
 
 
+def _training_tasks(rows: int, cores: int) -> int:
+    """Each task shuffles a whole gradient per iteration, so a core gets several only when they are full."""
+    waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
+    return min(math.ceil(rows / MIN_ROWS_PER_TASK), cores * waves)
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """A fitted classifier. ``classes`` numbers the training labels from 0, the most frequent first."""
@@ -55,7 +62,7 @@ class TextClassifier:
             return cls(classes, top_share=most / total if count else None)
 
         # Training costs far more per byte than a scan, so the input's own partitions are too coarse.
-        tasks = min(math.ceil(total / MIN_ROWS_PER_TASK), shuffle_partitions(examples))
+        tasks = _training_tasks(total, examples.sparkSession.sparkContext.defaultParallelism)
         spread = lookup(examples, classes, "predicted", spread_by=text).repartition(tasks)
         regression = LogisticRegression(
             labelCol="_class",

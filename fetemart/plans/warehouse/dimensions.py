@@ -64,11 +64,12 @@ def _services(sheets: Sheets) -> DataFrame:
 
 
 def _with_titles(new: DataFrame, members: DataFrame) -> DataFrame:
+    all_new = new is members
     new, untitled = materialize(new), F.isnull("given_title")
     if new.where(untitled).isEmpty():
         titled = new.withColumn("title", F.col("given_title"))
     else:
-        examples = members.where(~untitled & ~is_blank("first_description"))
+        examples = (new if all_new else members).where(~untitled & ~is_blank("first_description"))
         classifier = TextClassifier.fit(examples, text="first_description", label="given_title")
         titled = classifier.fill_gaps(new, "first_description", "given_title", "title")
     return titled.select(
