@@ -22,17 +22,18 @@ def warehouse_imputed_load(spark: SparkSession, source_dir: str, output_dir: str
     given, warehouse = Sheets.exported(spark, source_dir), Store(spark, output_dir)
     completed = completed_sheets(given, warehouse, label=given.fingerprint())
     refresh_dimensions(dimensions.ALL, completed, warehouse)
-    fact = facts.load_fact(facts.STRICT, completed, warehouse).withColumn("_row", F.hash(*facts.GRAIN))
+    fact = facts.load_fact(facts.STRICT, completed, warehouse)
 
     titles = warehouse.read(dimensions.SERVICE.name).selectExpr("id_service", "title AS service_title")
+    # The lookups that add text come last, so that it passes the fewest shuffles.
     details = {
-        "id_service": given.last(SERVICE).selectExpr("id_service", "price IS NULL AS price_imputed"),
         "id_event": given.last(EVENT).selectExpr("id_event", "budget IS NULL AS budget_imputed"),
+        "id_service": given.last(SERVICE).selectExpr("id_service", "price IS NULL AS price_imputed"),
         "provider_sk": warehouse.read(dimensions.PROVIDER.name).selectExpr("provider_sk", "email AS provider_email"),
     }
     details["id_service"] = details["id_service"].join(titles, "id_service")
     hot_keys = HotKeys(fact.select(*details), {key: F.xxhash64(key) for key in details})
     for key, table in details.items():
-        fact = lookup(fact, table, key, spread_by="_row", keyed_like=hot_keys)
+        fact = lookup(fact, table, key, spread_by=F.hash(*facts.GRAIN), keyed_like=hot_keys)
     estimates = ("price", "budget", "price_imputed", "budget_imputed")
     return fact.select(*facts.GRAIN, "final_price", *estimates, "service_title", "provider_email")

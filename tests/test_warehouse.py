@@ -1,5 +1,7 @@
 """Loading into a warehouse that is not empty: upserts, reruns, restarts and merges."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +198,9 @@ def test_imputation_changes_nothing_in_the_fact_but_its_gaps(result, folder):
         was, imputed = rows[f"{measure}_was"], rows[f"{measure}_imputed"]
         assert imputed.any() and (was[imputed] == 0).all()
         assert ((rows[measure] != was) == imputed).all()
+
+
+def test_the_imputed_report_adds_titles_only_after_the_shuffle_by_event(large_table_spark, tmp_path):
+    report = warehouse_imputed_load(large_table_spark, write_exports(tmp_path, **matched_bookings(days=1)))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join LeftOuter, \(+(\w+)#", plan) == ["provider_sk", "id_service", "id_event"]
