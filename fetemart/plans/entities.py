@@ -57,9 +57,12 @@ def follow_links(rows: DataFrame, sheets: Sheets, sheet: Sheet, **tables: DataFr
 def reservations_with(sheets: Sheets, **tables: DataFrame) -> DataFrame:
     """One row per reservation, with the columns of tables given by the name of their key.
 
-    Name ``id_reservation`` first: the reservations are partitioned by it until the next lookup.
+    A table by ``id_reservation`` is joined first and unsalted: the rows hold each id once and are partitioned by it.
     """
-    return follow_links(reservations(sheets), sheets, RESERVATION, **tables)
+    rows = reservations(sheets)
+    if "id_reservation" in tables:
+        rows = rows.join(tables.pop("id_reservation").hint("merge"), "id_reservation", "left")
+    return follow_links(rows, sheets, RESERVATION, **tables)
 
 
 def services_with(sheets: Sheets, **tables: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from fetemart.operators.dedup import last_per_key, top_per_group
 from fetemart.operators.frames import constants, where_present
 from fetemart.operators.lookup import lookup
 from fetemart.plans import entities
-from fetemart.sources.schemas import BENEFICIARY, EVALUATION, EVENT, SERVICE
+from fetemart.sources.schemas import BENEFICIARY, EVALUATION, EVENT, RESERVATION, SERVICE
 from fetemart.sources.scratch import materialize
 from fetemart.sources.sheets import Sheets
 
@@ -54,11 +54,10 @@ def _experiences(sheets: Sheets, events: DataFrame, services: DataFrame) -> Data
     ratings = last_per_key(rated, "id_reservation").select("id_reservation", "rating")
     offered = services.select("id_service", F.lit(True).alias("offered"))
     stars = clamp(F.coalesce("rating", F.lit(NEUTRAL_RATING)), 1, 5)
-    booked = entities.reservations_with(
-        sheets, id_reservation=ratings, id_event=events.drop("row_no"), id_service=offered
-    )
-    return booked.where(F.col("offered") & ~F.col("cancelled") & (stars > 1)).select(
-        "row_no", "id_beneficiary", "peer_group", "id_service", ((stars - 1) / 4).alias("satisfaction")
+    enjoyed = entities.reservations_with(sheets, id_reservation=ratings).where(~F.col("cancelled") & (stars > 1))
+    booked = entities.follow_links(enjoyed, sheets, RESERVATION, id_service=offered, id_event=events.drop("row_no"))
+    return booked.where("offered").select(
+        "id_beneficiary", "peer_group", "id_service", ((stars - 1) / 4).alias("satisfaction")
     )
 
 
@@ -73,12 +72,12 @@ class _Tastes:
         }
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the sums that the rows' columns lead to, and 0 for the others."""
-        rows = rows.withColumn("_row", F.hash(*rows.columns))
+        """Add the sums that the rows lack and their columns lead to, and 0 for the others."""
         described = rows
         for name, key in _SUMS.items():
-            if set(key) <= set(rows.columns):
-                described = lookup(described, self.sums[name], key, spread_by="_row", keyed_like=rows)
+            if name not in rows.columns and set(key) <= set(rows.columns):
+                ids = F.hash(*(each for each in _SUMS["own"] if each in rows.columns))
+                described = lookup(described, self.sums[name], key, spread_by=ids, keyed_like=rows)
         return described.withColumns({name: or_zero(name) if name in described.columns else F.lit(0) for name in _SUMS})
 
     def score(self, personal: Column | int, collective: Column | int, left_out: Column | int = 0) -> Column:
@@ -106,23 +105,33 @@ def recommend_services(sheets: Sheets, count: int = RECOMMENDATIONS) -> DataFram
     tastes = _Tastes(experiences)
     score = tastes.score(*tastes.strengths(experiences))
 
-    def best(candidates: DataFrame, by: str) -> DataFrame:
-        scored = tastes.attach(materialize(candidates.distinct())).withColumn("score", score)
-        return top_per_group(scored, [by], [F.desc("score"), "id_service"], count)
+    def best(scored: DataFrame, by: str, most: int = count) -> DataFrame:
+        return top_per_group(scored, [by], [F.desc("score"), "id_service"], most)
 
     favourites = tastes.sums["overall"].orderBy(F.desc("overall"), "id_service").take(count)
     overall_best = F.lit([row.id_service for row in favourites]).cast("array<bigint>")
     everywhere = tastes.sums["group_total"].select("peer_group", F.explode(overall_best).alias("id_service"))
-    of_groups = best(everywhere.union(tastes.sums["in_group"].drop("in_group")), "peer_group")
-    group_best = of_groups.groupBy("peer_group").agg(F.collect_list("id_service").alias("best"))
+    in_groups = materialize(everywhere.union(tastes.sums["in_group"].drop("in_group")).distinct())
+    of_groups = best(tastes.attach(in_groups).withColumn("score", score), "peer_group")
+
+    # Suggestions and people bring their sums along, so only the services that someone liked are looked up.
+    suggestion = F.struct("id_service", "overall", "in_group", "group_total")
+    group_best = materialize(of_groups.groupBy("peer_group").agg(F.collect_list(suggestion).alias("best")))
+    fallback = F.array(*(F.struct(*map(F.lit, (*row, 0, 0))) for row in favourites))
+    suggestions = F.inline(F.coalesce("best", fallback.cast(group_best.schema["best"].dataType.simpleString())))
 
     plans = last_per_key(events, "id_beneficiary").select("id_beneficiary", "peer_group")
     people = sheets.last(BENEFICIARY).select("id_beneficiary").join(plans, "id_beneficiary", "left")
-    people = materialize(people.fillna(EVERYONE))
-    suggested = lookup(people, materialize(group_best), "peer_group", spread_by="id_beneficiary")
-    suggested = suggested.select(*people.columns, F.explode(F.coalesce("best", overall_best)).alias("id_service"))
-    liked = lookup(tastes.sums["own"].drop("own"), people, "id_beneficiary", spread_by="id_service")
-    chosen = best(suggested.unionByName(where_present(liked, "peer_group")), "id_beneficiary")
+    people = materialize(people.fillna(EVERYONE).join(tastes.sums["own_total"], "id_beneficiary", "left"))
+    suggested = lookup(people, group_best, "peer_group", spread_by="id_beneficiary")
+    suggested = suggested.select(*people.columns, suggestions, F.lit(0.0).alias("own"))
+    liked = lookup(tastes.sums["own"], people, "id_beneficiary", spread_by="id_service")
+    candidates = tastes.attach(suggested).unionByName(tastes.attach(materialize(where_present(liked, "peer_group"))))
+
+    # A suggestion that was liked too comes twice, and its higher score is the one that counts the liking.
+    leading = best(candidates.withColumn("score", score), "id_beneficiary", 2 * count)
+    scored = leading.groupBy("id_beneficiary", "peer_group", "id_service").agg(F.max("score").alias("score"))
+    chosen = best(scored, "id_beneficiary")
     priced = lookup(chosen, services, "id_service", spread_by="id_beneficiary", keyed_like=suggested)
     return priced.select("id_beneficiary", "rank", "id_service", "price", "peer_group", "score")
 

@@ -75,3 +75,17 @@ def test_recommendations_follow_tastes_where_there_are_any(spark, tmp_path, monk
     )
     personal, popular, _ = later_bookings_foreseen(spark, monkeypatch, folder)
     assert personal == 400 and popular < 50
+
+
+def test_suggestions_are_not_looked_up_per_person_and_a_liked_one_comes_once(large_table_spark, tmp_path):
+    booked = ["1", "1", "1", "2", "2", "3"]
+    folder = write_exports(
+        tmp_path,
+        stg_beneficiary=[{"id_beneficiary": "1"}, {"id_beneficiary": "2"}],
+        stg_event=[{"id_event": "1", "id_beneficiary": "1"}],
+        stg_service=[{"id_service": each} for each in "123"],
+        stg_reservation=[{"id_reservation": str(n), "id_event": "1", "id_service": it} for n, it in enumerate(booked)],
+    )
+    chosen = recommendations.recommend_services(Sheets.exported(large_table_spark, folder), count=2)
+    assert "Join [id_beneficiary" not in chosen._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row[:3] for row in chosen.collect()) == [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 2)]
