@@ -124,7 +124,8 @@ def season_weather_revenue(spark: SparkSession, source_dir: str, output_dir: str
     """
     warehouse = Store(spark, output_dir)
     fact = facts.load_fact(facts.SEASON, Sheets.exported(spark, source_dir), warehouse)
-    booked = first_per_key(fact, "reservation_sk").join(warehouse.read(dimensions.RESERVATION.name), "reservation_sk")
+    members = warehouse.read(dimensions.RESERVATION.name).hint("merge")
+    booked = first_per_key(fact, "reservation_sk").join(members, "reservation_sk")
     cancelled = entities.is_cancelled("status")
     return (
         lookup(booked, warehouse.read(dimensions.SEASON.name), "season_sk", keyed_like=fact)
