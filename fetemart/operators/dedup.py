@@ -14,14 +14,19 @@ from fetemart.operators.frames import where_present
 FIRST_ROW_NO = "first_row_no"
 
 
+def _picked(name: str, pick: str, order: str) -> Column:
+    return F.expr(f"{pick}(`{name}`)" if name == order else f"{pick}_by(`{name}`, `{order}`)")
+
+
+def first_value(name: str, order: str = "row_no") -> Column:
+    """An aggregate: the column's value in the first row of the group, null included."""
+    return _picked(name, "min", order)
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], pick: str, order: str, extra: Sequence[Column]) -> DataFrame:
     # One aggregate per column, not one of a struct: Catalyst can then prune the unused ones, and
     # fixed-width columns stay in a hash aggregate. Each shuffles a copy of the order, which the order itself can spare.
-    picked = [
-        F.expr(f"{pick}(`{name}`)" if name == order else f"{pick}_by(`{name}`, `{order}`)").alias(name)
-        for name in rows.columns
-        if name not in keys
-    ]
+    picked = [_picked(name, pick, order).alias(name) for name in rows.columns if name not in keys]
     return where_present(rows, *keys).groupBy(*keys).agg(*picked, *extra)
 
 

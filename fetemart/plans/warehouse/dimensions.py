@@ -18,8 +18,7 @@ PERSONAL_FIELDS = ("first_name", "last_name", "email", "phone")
 
 
 def _as_last_corrected(sheets: Sheets, sheet: Sheet, *attributes: Column | str) -> DataFrame:
-    latest = last_per_key(sheets.typed(sheet), sheet.key, extra=[F.min("row_no").alias(FIRST_ROW_NO)])
-    return latest.select(sheet.key, *attributes, FIRST_ROW_NO)
+    return sheets.last(sheet, {FIRST_ROW_NO: "row_no"}).select(sheet.key, *attributes, FIRST_ROW_NO)
 
 
 def _as_first_sent(sheets: Sheets, sheet: Sheet, *attributes: Column | str) -> DataFrame:
@@ -54,12 +53,8 @@ def _providers(sheets: Sheets) -> DataFrame:
 
 
 def _services(sheets: Sheets) -> DataFrame:
-    first_row = [
-        blank_to_null(F.min_by("title", "row_no")).alias("given_title"),
-        F.min_by("description", "row_no").alias("first_description"),
-        F.min("row_no").alias(FIRST_ROW_NO),
-    ]
-    services = last_per_key(sheets.typed(schemas.SERVICE), "id_service", extra=first_row)
+    first_row = {"first_title": "title", "first_description": "description", FIRST_ROW_NO: "row_no"}
+    services = sheets.last(schemas.SERVICE, first_row).withColumn("given_title", blank_to_null("first_title"))
     return services.select("id_service", "description", "given_title", "first_description", FIRST_ROW_NO)
 
 

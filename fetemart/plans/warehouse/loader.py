@@ -60,9 +60,10 @@ def load_dimension(dimension: Dimension, sheets: Sheets, warehouse: Store, keep_
     to be merged rather than reloaded.
     """
     table, label = warehouse.table(dimension.name), sheets.fingerprint(dimension.sources)
-    members = dimension.members(sheets)
     if table.exists() and (keep_keys or not dimension.rebuilt):
-        return table.replace(_upserted(dimension, table.read(), members), label)
+        return table.replace(_upserted(dimension, table.read(), dimension.members(sheets)), label)
+    # Numbering shuffles the members by arrival, so it has no use for a partitioning by key.
+    members = dimension.members(sheets.in_place())
     return table.replace(_as_inserted(dimension, members, members, start=1), label)
 
 

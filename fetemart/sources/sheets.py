@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from datetime import date
 from functools import cache
 from threading import Lock
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetemart.functions.parsing import parse_id
-from fetemart.operators.dedup import first_per_key, last_per_key
-from fetemart.operators.lookup import HotKeys
+from fetemart.operators.dedup import first_per_key, first_value, last_per_key
+from fetemart.operators.lookup import HotKeys, is_small
+from fetemart.operators.repeats import split_by_repeats
 from fetemart.sources import files
 from fetemart.sources.delimited import SPREADSHEET_CSV
 from fetemart.sources.schemas import (
@@ -80,6 +82,7 @@ class Sheets:
         self._read = cache(read)
         self._parse = cache(lambda sheet: parse_sheet(self._read(sheet), sheet))
         self._profile = cache(lambda sheet: _profile_links(self._read(sheet), sheet))
+        self._in_place = False
 
     @classmethod
     def exported(cls, spark: SparkSession, folder: str) -> "Sheets":
@@ -128,6 +131,15 @@ class Sheets:
 
         return Sheets(self.spark, read, lambda chosen: f"{self.fingerprint(chosen)}-{description}")
 
+    def in_place(self) -> "Sheets":
+        """These sheets, where ``first`` and ``last`` of a large one shuffle only the rows of keys that may repeat.
+
+        They give the same rows, but not partitioned by key. That pays if the next step shuffles by something else.
+        """
+        sheets = copy(self)
+        sheets._in_place = True
+        return sheets
+
     def raw(self, sheet: Sheet) -> DataFrame:
         """All rows, with their cells as text."""
         return self._read(sheet)
@@ -142,8 +154,20 @@ class Sheets:
 
     def first(self, sheet: Sheet) -> DataFrame:
         """The typed row that arrived first for each business key."""
-        return first_per_key(self.typed(sheet), sheet.key)
+        return self._one_per_key(sheet, first_per_key, {})
 
-    def last(self, sheet: Sheet) -> DataFrame:
-        """The typed row that arrived last for each business key."""
-        return last_per_key(self.typed(sheet), sheet.key)
+    def last(self, sheet: Sheet, from_first: Mapping[str, str] | None = None) -> DataFrame:
+        """The typed row that arrived last for each business key.
+
+        ``from_first`` maps the names of further columns to those of the key's first row that fill them.
+        """
+        return self._one_per_key(sheet, last_per_key, from_first or {})
+
+    def _one_per_key(self, sheet: Sheet, pick: Callable[..., DataFrame], from_first: Mapping[str, str]) -> DataFrame:
+        rows = self.typed(sheet)
+        extra = [first_value(column).alias(name) for name, column in from_first.items()]
+        if not self._in_place or is_small(rows):
+            return pick(rows, sheet.key, extra=extra)
+        single, others = split_by_repeats(rows, sheet.key)
+        own = (F.col(column).alias(name) for name, column in from_first.items())
+        return pick(others, sheet.key, extra=extra).unionByName(single.select("*", *own))
