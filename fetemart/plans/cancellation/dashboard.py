@@ -95,7 +95,9 @@ def cancellation_time_split(spark: SparkSession, source_dir: str, output_dir: st
 
 def cancellation_dashboard_series(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the chart table: actual monthly rates by category beside the modelled overall rate."""
-    return chart_table(stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir)))
+    bookings = stored_bookings(Sheets.exported(spark, source_dir), Store(spark, output_dir))
+    # The chart reads the bookings twice, and these columns cost far less to store than to join again.
+    return chart_table(materialize(bookings.select("event_day", "id_category", "category_name", "cancelled", "price")))
 
 
 def chart_table(bookings: DataFrame) -> DataFrame:

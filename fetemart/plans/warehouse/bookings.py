@@ -36,11 +36,11 @@ def read_bookings(warehouse: Store) -> DataFrame:
     """The bookings from the fact and dimensions as they are stored. No sheet is needed."""
     fact = facts.read_fact(facts.STRICT, warehouse).withColumn("_row", F.hash(*facts.GRAIN))
     categories = warehouse.read(dimensions.CATEGORY.name).select("category_sk", "id_category", "category_name")
-    cancelled = is_cancelled("status").alias("cancelled")
-    statuses = warehouse.read(dimensions.RESERVATION.name).select("reservation_sk", cancelled)
+    cancellations = warehouse.read(dimensions.RESERVATION.name).where(is_cancelled("status"))
+    statuses = cancellations.select("reservation_sk", F.lit(True).alias("cancelled"))
     described = fact
     for join, key, table in ((lookup, "category_sk", categories), (shuffled_lookup, "reservation_sk", statuses)):
         # Knowing the key to be unique, Catalyst drops the join if none of its columns is used.
         described = join(described, table.dropDuplicates([key]), key, spread_by="_row", keyed_like=fact)
     days = {"ds": day_of_key("reservation_date_fk"), "event_day": day_of_key("event_date_fk")}
-    return described.withColumns(days).select(*COLUMNS)
+    return described.withColumns({**days, "cancelled": F.isnotnull("cancelled")}).select(*COLUMNS)

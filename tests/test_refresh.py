@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from fetemart.cli import all_jobs
-from fetemart.plans.cancellation.dashboard import cancellation_monthly_features
+from fetemart.plans.cancellation.dashboard import cancellation_dashboard_series, cancellation_monthly_features
 from fetemart.plans.demand.forecasts import forecast_holdout
 from fetemart.plans.demand.series import daily_category_series, forecast_features
 from fetemart.plans.marts.refresh import analytics_refresh_run, refresh_analytics
@@ -66,3 +66,8 @@ def test_no_analysis_of_a_refresh_joins_the_warehouse_again(spark, warehouse, tm
     monkeypatch.setattr(Table, "replace", lambda _, rows: read.extend(rows.inputFiles()) or rows)
     refresh_analytics(spark, warehouse, str(tmp_path))
     assert read and not any(warehouse in name for name in read)
+
+
+def test_the_cancellation_chart_does_not_join_the_warehouse_again(spark, exports, warehouse):
+    read = cancellation_dashboard_series(spark, exports["sample"], warehouse).inputFiles()
+    assert read and not any(warehouse in name for name in read)
