@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPRESSION = "zstd"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -38,7 +39,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, into the shared folder, and continue from the written files."""
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=COMPRESSION)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

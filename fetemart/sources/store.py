@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fetemart.sources import files
-from fetemart.sources.scratch import scratch_folder
-
-COMPRESSION = "zstd"
+from fetemart.sources.scratch import COMPRESSION, scratch_folder
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|patch)-?(.*)")
