@@ -14,7 +14,7 @@ from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import calendar_day, date_key
 from fetemart.operators.dedup import last_per_key
 from fetemart.operators.frames import computed_once, where_present
-from fetemart.operators.lookup import KeyedLike, lookup, shuffled_lookup, shuffled_matches
+from fetemart.operators.lookup import KeyedLike, is_small, lookup, shuffled_lookup, shuffled_matches
 from fetemart.plans import entities
 from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import Dimension
@@ -105,8 +105,10 @@ class Lookups:
         if with_complaint:
             complaints = self._last_about(COMPLAINT, "id_beneficiary", dimensions.COMPLAINT)
             hosts = hosts.join(complaints.select("id_beneficiary", "complaint_sk"), "id_beneficiary", "left")
-        events = self._with_key(self.sheets.last(EVENT), dimensions.EVENT)
-        return lookup(events, hosts, "id_beneficiary", keyed_like=self.sheets.hot_keys(EVENT)).select(
+        # The key is added last, so that its shuffle by event also serves the join with the reservations.
+        events = (self.sheets if is_small(hosts) else self.sheets.in_place()).last(EVENT)
+        hosted = lookup(events, hosts, "id_beneficiary", keyed_like=self.sheets.hot_keys(EVENT))
+        return self._with_key(hosted, dimensions.EVENT).select(
             "id_event",
             "event_sk",
             "event_date",

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from fetemart.plans.warehouse import facts
+from fetemart.plans.warehouse import dimensions, facts
+from fetemart.plans.warehouse.loader import refresh_dimensions
 from fetemart.plans.warehouse.lookups import Lookups
 from fetemart.sources.sheets import Sheets
+from fetemart.sources.store import Store
 from tests.support import matched_bookings, write_exports
 
 
@@ -19,3 +21,14 @@ def test_many_rows_without_an_id_cost_no_further_shuffle(large_table_spark, tmp_
     # One each for the rows, the members and the evaluations.
     assert len(re.findall(r"Exchange hashpartitioning\(id_reservation", plan)) == 3
     assert found.count() == 3
+
+
+def test_events_come_partitioned_for_the_join_by_event(large_table_spark, tmp_path):
+    sheets = Sheets.exported(large_table_spark, write_exports(tmp_path, **matched_bookings(days=1)))
+    warehouse = Store(large_table_spark)
+    refresh_dimensions([dimensions.EVENT, dimensions.BENEFICIARY], sheets, warehouse)
+    events = Lookups(sheets, warehouse).events(with_complaint=False)
+    by_event = events.dropDuplicates(["id_event"])
+    plans = (frame._jdf.queryExecution().executedPlan().toString() for frame in (events, by_event))
+    assert len({plan.count("Exchange hashpartitioning") for plan in plans}) == 1
+    assert events.select("id_event", "event_sk", "beneficiary_sk").collect() == [(1, 1, 1)]
