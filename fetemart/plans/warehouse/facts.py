@@ -92,7 +92,7 @@ def _lenient_rows(lookups: Lookups) -> DataFrame:
 def _key_rows(lookups: Lookups) -> DataFrame:
     surrogates = [dimension.surrogate for dimension in KEYS.dimensions]
     linked = lookups.attach(
-        _keyed_versions(lookups), id_service=lookups.keys(dimensions.SERVICE), id_event=lookups.keys(dimensions.EVENT)
+        _keyed_versions(lookups), id_event=lookups.keys(dimensions.EVENT), id_service=lookups.keys(dimensions.SERVICE)
     )
     return where_present(linked, *surrogates).select("row_no", *surrogates)
 
@@ -137,8 +137,11 @@ def year_of(fact: Fact) -> Column:
 
 
 def in_stored_order(fact: Fact, rows: DataFrame) -> DataFrame:
-    """The rows with their ``YEAR``, sorted for the writer."""
-    return rows.withColumn(YEAR, year_of(fact)).sortWithinPartitions(YEAR, fact.day_key) if fact.day_key else rows
+    """The rows with their ``YEAR``, sorted for the writer. Reservation keys compress better if they ascend."""
+    reservation = dimensions.RESERVATION.surrogate
+    if not fact.day_key:
+        return rows.sortWithinPartitions(reservation)
+    return rows.withColumn(YEAR, year_of(fact)).sortWithinPartitions(YEAR, fact.day_key, reservation)
 
 
 def read_fact(fact: Fact, warehouse: Store) -> DataFrame:
