@@ -47,10 +47,12 @@ def reservations(sheets: Sheets) -> DataFrame:
     return first_per_key(reservation_rows(sheets), "id_reservation")
 
 
-def follow_links(rows: DataFrame, sheets: Sheets, sheet: Sheet, **tables: DataFrame) -> DataFrame:
+def follow_links(
+    rows: DataFrame, sheets: Sheets, sheet: Sheet, spread_by: Column | str = "row_no", **tables: DataFrame
+) -> DataFrame:
     """Look rows that stem from a sheet up in tables, each given by the name of its key."""
     for key, table in tables.items():
-        rows = lookup(rows, table, key, keyed_like=sheets.hot_keys(sheet))
+        rows = lookup(rows, table, key, spread_by, keyed_like=sheets.hot_keys(sheet))
     return rows
 
 

@@ -58,12 +58,13 @@ def matched_reservations(lookups: Lookups) -> DataFrame:
     """The versions of reservations that pass every mandatory lookup, one row per ``GRAIN``.
 
     Versions merge, each measure taking its maximum, right after the lookups by reservation. They
-    are partitioned by reservation then, so the merge needs no shuffle of its own.
+    are partitioned by reservation then, so the merge needs no shuffle of its own. The grain tells
+    the merged rows apart, so it spreads those of a hot key and ``row_no`` need not travel with them.
     """
-    rated = passing_so_far(lookups.with_reservation(fact_input(lookups.sheets), members_only=True))
+    rated = passing_so_far(lookups.with_reservation(fact_input(lookups.sheets), members_only=True)).drop("row_no")
     grain = ["id_reservation", "id_service", "id_event", "ds"]
     merged = rated.groupBy(*grain).agg(*(F.max(name).alias(name) for name in rated.columns if name not in grain))
-    return lookups.with_context(merged, strict=True)
+    return lookups.with_context(merged, strict=True, spread_by=F.xxhash64(*grain))
 
 
 def first_bookings(lookups: Lookups) -> DataFrame:

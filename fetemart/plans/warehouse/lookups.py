@@ -125,9 +125,9 @@ class Lookups:
         days = self.sheets.typed(EVENT).select(held_on)
         return lookup(events.select("*", held_on), seasons, "held_on", spread_by="id_event", keyed_like=days)
 
-    def attach(self, rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, spread_by: Column | str = "row_no", **tables: DataFrame) -> DataFrame:
         """Look reservation rows up in tables given by the name of their key."""
-        return entities.follow_links(rows, self.sheets, RESERVATION, **tables)
+        return entities.follow_links(rows, self.sheets, RESERVATION, spread_by, **tables)
 
     def with_reservation(self, rows: DataFrame, rated: bool = True, members_only: bool = False) -> DataFrame:
         """Add the keys and measures that hang on ``id_reservation``; null where a lookup fails.
@@ -140,7 +140,9 @@ class Lookups:
         join = shuffled_matches if members_only else shuffled_lookup
         return join(rows, table, "id_reservation", keyed_like=self.sheets.hot_keys(RESERVATION))
 
-    def with_context(self, rows: DataFrame, events: DataFrame | None = None, strict: bool = False) -> DataFrame:
+    def with_context(
+        self, rows: DataFrame, events: DataFrame | None = None, strict: bool = False, spread_by: Column | str = "row_no"
+    ) -> DataFrame:
         """Add those that hang on the event, the service and the day; null where a lookup fails.
 
         With ``strict``, a row that fails a mandatory lookup is dropped before the next shuffle.
@@ -150,7 +152,7 @@ class Lookups:
         tables = {"id_service": self.services(), "id_event": self.events() if events is None else events}
         # Events add the most columns and fail the most rows, so they come first only if those are dropped.
         for key in reversed(tables) if strict else tables:
-            rows = kept(self.attach(rows, **{key: kept(tables[key])}))
+            rows = kept(self.attach(rows, spread_by, **{key: kept(tables[key])}))
         rows = kept(entities.with_marketing(entities.with_traffic(rows, self.sheets, "event_day"), self.sheets))
         return rows.withColumns({"reservation_date_fk": date_key("ds"), "event_date_fk": date_key("event_day")})
 

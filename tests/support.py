@@ -52,6 +52,20 @@ def stored_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffles(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a frame, and give the columns and the number of rows of each of its shuffles."""
+    frame.collect()
+    found, pending = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.longMetric("shuffleRecordsWritten").value()))
+    return found
+
+
 def matched_bookings(days: int) -> dict[str, list[dict]]:
     """Exports in which one reservation a day, from January 2024, passes every lookup with a demand of 5."""
     held = stamp(date(2024, 12, 24))

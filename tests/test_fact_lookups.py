@@ -9,7 +9,7 @@ from fetemart.plans.warehouse.loader import refresh_dimensions
 from fetemart.plans.warehouse.lookups import Lookups
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
-from tests.support import matched_bookings, write_exports
+from tests.support import matched_bookings, shuffles, write_exports
 
 
 @pytest.mark.parametrize("derive", [facts.first_bookings, facts.matched_reservations])
@@ -32,3 +32,13 @@ def test_events_come_partitioned_for_the_join_by_event(large_table_spark, tmp_pa
     plans = (frame._jdf.queryExecution().executedPlan().toString() for frame in (events, by_event))
     assert len({plan.count("Exchange hashpartitioning") for plan in plans}) == 1
     assert events.select("id_event", "event_sk", "beneficiary_sk").collect() == [(1, 1, 1)]
+
+
+def test_bookings_of_a_hot_service_are_spread_without_carrying_their_row_number(large_table_spark, tmp_path):
+    rows = matched_bookings(days=3)
+    rows["stg_reservation"] *= 2000
+    found = facts.matched_reservations(Lookups(Sheets.exported(large_table_spark, write_exports(tmp_path, **rows))))
+    loaded = found.select(*facts.COLUMNS)
+    carried = {name for columns, _ in shuffles(loaded) if "final_price" in columns for name in columns}
+    assert "_salt" in carried and "row_no" not in carried
+    assert sorted(row.id_reservation for row in loaded.collect()) == [0, 1, 2]
