@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fetemart.functions.arithmetic import or_zero
 from fetemart.functions.dates import calendar_day, date_key
-from fetemart.operators.dedup import last_per_key
+from fetemart.operators.dedup import top_per_group
 from fetemart.operators.frames import computed_once, where_present
 from fetemart.operators.lookup import KeyedLike, is_small, lookup, shuffled_lookup, shuffled_matches
 from fetemart.plans import entities
@@ -166,9 +166,11 @@ class Lookups:
         """The last row with an id of its own that names each subject, with that id's surrogate key.
 
         The key is added first, so that the result is partitioned by the subject for the join that follows.
+        Ranking shuffles ``row_no`` once, where an aggregate would send a copy of it with every column.
         """
         named = where_present(self.sheets.typed(sheet), sheet.key, subject)
-        return last_per_key(self._with_key(named, dimension, keyed_like=self.sheets.hot_keys(sheet)), subject)
+        keyed = self._with_key(named, dimension, keyed_like=self.sheets.hot_keys(sheet))
+        return top_per_group(keyed, [subject], [F.desc("row_no")], 1).drop("rank")
 
     def _with_key(self, members: DataFrame, dimension: Dimension, keyed_like: KeyedLike = None) -> DataFrame:
         """Add the surrogate key to rows that are known to name members.

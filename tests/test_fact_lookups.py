@@ -42,3 +42,11 @@ def test_bookings_of_a_hot_service_are_spread_without_carrying_their_row_number(
     carried = {name for columns, _ in shuffles(loaded) if "final_price" in columns for name in columns}
     assert "_salt" in carried and "row_no" not in carried
     assert sorted(row.id_reservation for row in loaded.collect()) == [0, 1, 2]
+
+
+def test_the_last_evaluation_is_found_by_shuffling_each_column_and_reservation_once(large_table_spark, tmp_path):
+    sent = [("1", "7", "5"), ("2", "8", "4"), ("3", "7", "2"), (None, "7", "1"), ("4", "8", None), ("5", None, "3")]
+    rows = [dict(zip(("id_evaluation", "id_reservation", "rating"), cells)) for cells in sent]
+    latest = Lookups(Sheets.exported(large_table_spark, write_exports(tmp_path, stg_evaluation=rows))).evaluations()
+    assert [(len(columns), count) for columns, count in shuffles(latest)] == [(4, 2)]
+    assert sorted(latest.collect()) == [(7, 3, 2), (8, 4, 0)]
