@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from fetemart.operators.frames import where_present
 
@@ -9,6 +10,25 @@ from fetemart.operators.frames import where_present
 BUCKETS = 1 << 15
 WORDS_PER_BUCKET = 16
 
+# Ids that differ only in so many low bits are counted together, each in one digit of a BIGINT.
+NEIGHBOUR_BITS = 4
+DIGIT_BITS = 3
+
+
+def _maybe_repeated(keyed: DataFrame, key: str) -> DataFrame:
+    """Every key that occurs more than once, and the neighbours of an id whose count overflows its digit."""
+    if keyed.schema[key].dataType != LongType():
+        return keyed.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key)
+    neighbours = 1 << NEIGHBOUR_BITS
+    one = F.expr(f"shiftleft(1L, int(`{key}` & {neighbours - 1}) * {DIGIT_BITS})")
+    groups = keyed.groupBy(F.col(key).bitwiseAND(-neighbours).alias("_lowest"))
+    tallies = groups.agg(F.try_sum(one).alias("_digits"), F.count("*").alias("_rows"))
+    counts = [f"(shiftright(_digits, {place * DIGIT_BITS}) & {(1 << DIGIT_BITS) - 1})" for place in range(neighbours)]
+    # Any carry makes the digits add up to less than the rows.
+    checked = tallies.withColumn("_exact", F.expr(" + ".join(counts)).eqNullSafe(F.col("_rows")))
+    each = checked.selectExpr("_lowest", "_exact", f"posexplode(array({', '.join(counts)})) AS (_place, _count)")
+    return each.where("NOT _exact OR _count > 1").select((F.col("_lowest") + F.col("_place")).alias(key))
+
 
 def split_by_repeats(rows: DataFrame, key: str, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
     """The rows whose key surely occurs once, and all other rows that have a key.
@@ -20,7 +40,7 @@ def split_by_repeats(rows: DataFrame, key: str, buckets: int = BUCKETS) -> tuple
     place = {"_bucket": F.pmod(F.hash(key), buckets), "_mark": F.pmod(F.xxhash64(key), bits).cast("int")}
     word, bit = F.shiftright("_mark", 6), F.expr("shiftleft(1L, _mark % 64)")
     keyed = where_present(rows, key)
-    repeated = keyed.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    repeated = _maybe_repeated(keyed, key)
     words = F.array(*(F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(WORDS_PER_BUCKET)))
     # Marks are far narrower than the buckets that a partial aggregate would shuffle.
     bitmap = repeated.withColumns(place).repartition("_bucket").groupBy("_bucket").agg(words.alias("_words"))

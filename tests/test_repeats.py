@@ -9,7 +9,7 @@ from fetemart.plans.warehouse import dimensions
 from fetemart.plans.warehouse.loader import load_dimension
 from fetemart.sources.sheets import Sheets
 from fetemart.sources.store import Store
-from tests.support import write_exports
+from tests.support import shuffles, write_exports
 
 
 @pytest.mark.parametrize(("buckets", "fewest_singles"), [(BUCKETS, 1990), (1, 1)])
@@ -28,3 +28,21 @@ def test_a_dimension_groups_only_the_rows_of_repeated_keys(large_table_spark, tm
     stored = load_dimension(dimensions.EVALUATION, Sheets.exported(large_table_spark, folder), Store(large_table_spark))
     assert sorted(stored.collect()) == [(1, 7, None), (2, 5, "only"), (3, 6, "late")]
     assert [row.id_evaluation for rows in grouped for row in rows.collect()] == [7, 7]
+
+
+def test_neighbouring_ids_are_counted_in_one_shuffled_row(spark):
+    _, others = split_by_repeats(spark.range(1600, numPartitions=2).selectExpr("greatest(id, 1) AS key"), "key")
+    assert max(count for _, count in shuffles(others)) == 100
+    assert others.collect() == [(1,), (1,)]
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+@pytest.mark.parametrize("session", ["spark", "large_table_spark"])
+def test_a_key_is_found_repeated_however_often_it_comes(request, session, key_type):
+    repeated = {-(2**63): 2, -1: 3, 16: 7, 32: 8, 48: 9, 79: 8, 80: 65, 111: 2**19 + 1, 2**63 - 1: 2}
+    once = {-(2**63) + 1: 1, -2: 1, 17: 1, 2**63 - 2: 1}
+    sent = request.getfixturevalue(session).createDataFrame(list((repeated | once).items()), "key bigint, times int")
+    rows = sent.selectExpr(f"cast(key AS {key_type}) AS key", "explode(sequence(1, times))")
+    single, others = split_by_repeats(rows, "key")
+    assert sorted(int(row.key) for row in single.collect()) == sorted(once)
+    assert {int(key): count for key, count in others.groupBy("key").count().collect()} == repeated
