@@ -20,6 +20,9 @@ from fetemart.sources.scratch import COMPRESSION, scratch_folder
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|patch)-?(.*)")
 
+# These pages hold integers as packed differences, which leaves little of keys that ascend.
+_PAGE_FORMAT = {"parquet.writer.version": "v2"}
+
 
 class _Write(NamedTuple):
     number: int
@@ -96,7 +99,8 @@ class Table:
     ) -> None:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+        writer = rows.write.options(**_PAGE_FORMAT)
+        writer.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         if partition_by and not self._partitions(folder):
             # An empty partitioned write leaves no file to hold the schema.
             rows.limit(0).write.parquet(folder, mode="append")

@@ -1,9 +1,17 @@
 import pytest
 
 from fetemart.plans.warehouse import facts
+from fetemart.sources.store import Store
 
 
 @pytest.mark.parametrize(("fact", "order"), [(facts.KEYS, [1, 2, 3]), (facts.SEASON, [2, 1, 3])])
 def test_a_fact_is_stored_by_its_day_and_then_by_reservation(spark, fact, order):
     rows = spark.createDataFrame([(3, 20240102), (1, 20240102), (2, 20240101)], "reservation_sk bigint, date_id int")
     assert [row.reservation_sk for row in facts.in_stored_order(fact, rows.coalesce(1)).collect()] == order
+
+
+def test_ascending_keys_are_stored_in_less_than_a_bit_each(spark, tmp_path):
+    keys = range(3_000_000_000, 3_000_100_000)
+    stored = Store(spark, str(tmp_path)).table("keys").replace(spark.range(keys.start, keys.stop, numPartitions=1))
+    assert 8 * sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < len(keys)
+    assert stored.toArrow()["id"].to_pylist() == list(keys)
